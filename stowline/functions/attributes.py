@@ -1,8 +1,8 @@
 """Attributes of a store item.
 
-An item is a VARIANT object whose values carry a type tag: ``{"size": {"N": "12"}}`` is a number
-and ``{"size": {"S": "12"}}`` is text. One attribute may have either tag in different items, and
-a value is only ever read as what its tag says.
+An item is a map from attribute name to tagged value: ``{"size": {"N": "12"}}`` is a number and
+``{"size": {"S": "12"}}`` is text. One attribute may have either tag in different items, and a
+value is only ever read as what its tag says.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.cells import cast_if_matches, value_pattern
 
+ITEM_TYPE = "map<string, map<string, string>>"
 TEXT_TAG = "S"
 NUMBER_TAG = "N"
 NUMBER_TYPE = "decimal(38,10)"
@@ -43,8 +44,4 @@ def exact_number(text: Column) -> Column:
 
 
 def _tagged_value(item: str, name: str, tag: str) -> Column:
-    if name.isidentifier():
-        return F.try_variant_get(item, f"$.{name}.{tag}", "string")
-    # A path cannot spell every name, so unusual ones are looked up in a map of the item.
-    attributes = F.try_variant_get(item, "$", "map<string, variant>")
-    return F.try_variant_get(F.try_element_at(attributes, F.lit(name)), f"$.{tag}", "string")
+    return F.col(item)[name][tag]

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.jobs.loading import Load, publish_load
-from stowline.operators.conform import FAULTS, RAW, conform, fits
+from stowline.operators.conform import RAW, REASON, conform, fits
+from stowline.operators.rowwise import spread
 from stowline.schemas import wholesale
 from stowline.schemas.spec import Field, TableSpec
 from stowline.session import run_together
@@ -46,13 +47,13 @@ def load_warehouse(
 def load_cells(database: Database, table: TableSpec, cells: DataFrame) -> Load:
     """Store the rows that fit the table's declaration, and quarantine the others.
 
-    The quarantine keeps each row's ``raw`` cells and its ``faults``. Columns of ``cells`` that the
+    The quarantine keeps each row's ``raw`` cells and the ``reason``. Columns of ``cells`` that the
     table does not declare go to both. Keys are not enforced; the audits report on those.
     """
     extras = tuple(Field(name, kind) for name, kind in cells.dtypes if name not in table.columns)
-    checked = conform(cells, table)
+    checked = conform(spread(cells), table)
     stored = TableSpec(table.name, table.fields + extras)
-    evidence = Field(RAW, dict(checked.dtypes)[RAW]), FAULTS
+    evidence = Field(RAW, dict(checked.dtypes)[RAW]), Field(REASON)
     return publish_load(database, stored, checked, fits(), stored.fields + evidence)
 
 

@@ -7,14 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Features are hashed into this many slots, which fixes the model's size whatever the data.
-FEATURE_SLOTS = 1 << 18
+_SCORE_BANDS = 5000
+
+# Stating the number of classes saves Spark ML a pass to find it.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -28,21 +29,22 @@ class Classifier:
     base_log_odds: float = 0.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Column, label: Column, prior_rows: float) -> Classifier:
+    def fit(
+        cls, rows: DataFrame, features: Column, label: Column, prior_rows: float, slots: int
+    ) -> Classifier:
         """Learn from the rows whose boolean ``label`` is not null.
 
         Each feature starts as if seen in ``prior_rows`` rows at the base rate, so a rare one has
         little say. Weighting the classes equally is what gives the smoothing that meaning.
+        Features are hashed into ``slots``, which fixes the model's size whatever the data.
         """
         examples = rows.select(features.alias("_tokens"), label.cast("double").alias("_label"))
-        examples = examples.where(F.col("_label").isNotNull())
+        examples = examples.dropna(subset="_label").withMetadata("_label", _TWO_CLASSES)
         rate = examples.agg(F.avg("_label")).first()[0]
         if rate in (None, 0, 1):
             return cls()
         weight = F.when(F.col("_label") == 1, 1 / rate).otherwise(1 / (1 - rate))
-        hashing = HashingTF(
-            inputCol="_tokens", outputCol="_vector", numFeatures=FEATURE_SLOTS, binary=True
-        )
+        hashing = HashingTF(inputCol="_tokens", outputCol="_vector", numFeatures=slots, binary=True)
         bayes = NaiveBayes(
             featuresCol="_vector",
             labelCol="_label",
@@ -69,8 +71,17 @@ class Classifier:
 
 
 def area_under_roc(rows: DataFrame, score: str, label: Column) -> float | None:
-    """How well the score ranks the labelled rows; None unless both classes are among them."""
-    labelled = rows.select(score, label.cast("double").alias("label")).dropna()
-    if labelled.agg(F.avg("label")).first()[0] in (None, 0, 1):
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+    """How well the score ranks the labelled rows; None unless both classes are among them.
+
+    It takes one pass and no sort: scores are counted in fine bands, and a band counts as a tie.
+    """
+    bands = (
+        rows.groupBy(F.floor(F.col(score) * _SCORE_BANDS))
+        .agg(F.count_if(label), F.count_if(~label))
+        .collect()
+    )
+    positives = negatives = wins = 0
+    for _, positive, negative in sorted(bands):
+        wins += positive * (negatives + negative / 2)
+        positives, negatives = positives + positive, negatives + negative
+    return wins / (positives * negatives) if positives and negatives else None

@@ -11,6 +11,7 @@ from stowline.sources.storage import materialize
 _SHOWN = ("flightdate", "carrier", "flightnum", "origin", "dest", "crsdeptime", "arrdel15")
 _MILES_PER_BAND = 500
 _PRIOR_ROWS = 100
+_FEATURE_SLOTS = 1 << 16
 
 
 def score_delays(flights: DataFrame, from_year: int) -> tuple[DataFrame, float | None]:
@@ -20,8 +21,8 @@ def score_delays(flights: DataFrame, from_year: int) -> tuple[DataFrame, float |
     """
     late = F.when(F.col("arrdel15").isin(0, 1), F.col("arrdel15") == 1)
     features = _schedule_features()
-    model = Classifier.fit(flights.where(F.col("yr") < from_year), features, late, _PRIOR_ROWS)
-    later = flights.where(F.col("yr") >= from_year)
+    earlier, later = flights.where(F.col("yr") < from_year), flights.where(F.col("yr") >= from_year)
+    model = Classifier.fit(earlier, features, late, _PRIOR_ROWS, _FEATURE_SLOTS)
     scored = materialize(model.score(later, features, "late_score").select(*_SHOWN, "late_score"))
     return scored, area_under_roc(scored, "late_score", late)
 

@@ -1,16 +1,14 @@
 """A trained detector for phone numbers of any national form, also inside running text.
 
-Every run of digits and separators is a candidate. A classifier weighs its shape, the words next
-to it and the name of its column. Nobody has to label examples: columns of known content teach it
-the shapes, and the unmistakable numbers, dates and addresses in text teach it the contexts.
+Every run of digits and separators is a candidate. A classifier weighs its shape, the words
+before it and the name of its column. Nobody has to label examples: columns of known content
+teach it the shapes, and the unmistakable numbers, dates and addresses in text the contexts.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +17,46 @@ from stowline.functions import phones
 from stowline.functions.cells import any_of, column, fully_matches
 from stowline.models.classifier import Classifier
 from stowline.operators.redaction import entity_report, text_columns
+from stowline.operators.rowwise import spread
 from stowline.sources.storage import materialize
 
 # The least score at which a candidate is redacted. A higher sensitivity redacts more.
 SENSITIVITIES = {"LOW": 0.99, "MEDIUM": 0.5, "HIGH": 0.05}
 
 _DIGIT_RUN = r"(?<![0-9])\+?\(?[0-9](?:(?:[ .-]|\) ?| ?\()?[0-9]){5,14}(?![0-9])"
-_CANDIDATE = rf"(?! ){phones.PHONE_IN_TEXT}|{_DIGIT_RUN}"
+_CANDIDATE = rf"(?=[+(0-9])(?:{phones.PHONE_IN_TEXT}|{_DIGIT_RUN})"
 _DATE = "(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
 _NETWORK_ADDRESS = r"(?!(?:[0-9]{2}\.){3}[0-9]{2}\z)(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 _FEWEST_DIGITS = 7
-_CONTEXT_WORDS = 3
+_WORDS_BEFORE = 3
 _PRIOR_ROWS = 5
+_FEATURE_SLOTS = 1 << 16
 
 
-@dataclass(frozen=True)
-class Lesson:
-    """A table to learn from, and what is known about the numbers in some of its columns."""
+def find_candidates(rows: DataFrame, row_key: Column) -> DataFrame:
+    """One row per candidate in a text column, with all that training and redacting need.
 
-    rows: DataFrame
-    phone_columns: Sequence[str] = ()
-    other_number_columns: Sequence[str] = ()
+    The candidates of one cell share a ``cell_id``; ``row_key`` is only carried along.
+    """
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), column(name).alias("cell"))
+        for name in text_columns(rows)
+    ]
+    index = F.col("index")
+    numbers = F.regexp_extract_all("cell", F.lit(_CANDIDATE), 0)
+    return materialize(
+        spread(rows)
+        .select(row_key.alias("row_key"), F.inline(F.array(*cells)))
+        .where(F.col("cell").rlike("[0-9][0-9 ().-]{5}"))
+        .withColumns({"cell_id": F.monotonically_increasing_id(), "gaps": F.split("cell", _CANDIDATE)})
+        .select("*", F.posexplode(numbers).alias("index", "number"))
+        .select(
+            *("row_key", "column_name", "cell_id", "index", "number"),
+            F.get("gaps", index).alias("before"),
+            F.get("gaps", index + 1).alias("after"),
+        )
+        .withColumn("features", _features())
+    )
 
 
 @dataclass(frozen=True)
@@ -47,100 +64,82 @@ class PhoneDetector:
     """Redacts the candidates that its classifier takes for phone numbers."""
 
     classifier: Classifier
+    sensitivity: str = "HIGH"
+    mask: str = phones.MASK
+
+    def __post_init__(self) -> None:
+        if self.sensitivity not in SENSITIVITIES:
+            raise ValueError(f"the sensitivity must be one of {', '.join(SENSITIVITIES)}")
 
     @classmethod
-    def fit(cls, *lessons: Lesson) -> PhoneDetector:
-        """Learn from the candidates of the given tables that rules can label with confidence."""
-        examples = reduce(
-            DataFrame.union,
-            (_candidates(lesson.rows).select("features", _label(lesson)) for lesson in lessons),
+    def fit(
+        cls,
+        candidates: DataFrame,
+        phone_columns: Sequence[str] = ("phone", "fax"),
+        other_number_columns: Sequence[str] = ("postalcode",),
+        **settings: str,
+    ) -> PhoneDetector:
+        """Learn from the candidates that their form or their column labels with confidence."""
+        name = F.col("column_name")
+        look_alike = any_of(
+            [
+                _digit_count() < _FEWEST_DIGITS,
+                name.isin(list(other_number_columns)),
+                fully_matches(F.col("number"), f"{_DATE}|{_NETWORK_ADDRESS}"),
+            ]
+        )
+        label = (
+            F.when(_is_unmistakable(), True)
+            .when(look_alike, False)
+            .when(name.isin(list(phone_columns)), True)
+        )
+        features = F.col("features")
+        return cls(Classifier.fit(candidates, features, label, _PRIOR_ROWS, _FEATURE_SLOTS), **settings)
+
+    def redact_cells(self, candidates: DataFrame) -> DataFrame:
+        """The cells with a phone number: where they are, ``phone_count`` and ``redacted_text``."""
+        is_phone = (F.col("score") >= SENSITIVITIES[self.sensitivity]) | _is_unmistakable()
+        shown = F.concat("before", F.when(is_phone, self.mask).otherwise(F.col("number")))
+        pieces = F.sort_array(F.collect_list(F.struct("index", shown.alias("text"))))["text"]
+        text = F.concat(F.array_join(pieces, ""), F.max_by("after", "index"))
+        return (
+            self.classifier.score(candidates, F.col("features"), "score")
+            .groupBy("cell_id", "row_key", "column_name")
+            .agg(F.count_if(is_phone).cast("int").alias("phone_count"), text.alias("redacted_text"))
+            .where(F.col("phone_count") > 0)
+            .drop("cell_id")
         )
-        examples = materialize(examples.dropna())
-        return cls(Classifier.fit(examples, F.col("features"), F.col("label"), _PRIOR_ROWS))
 
-    def redact(
-        self, rows: DataFrame, sensitivity: str = "HIGH", mask: str = phones.MASK
-    ) -> DataFrame:
+    def redact_table(self, rows: DataFrame) -> DataFrame:
         """Mask the phone numbers in every text column, and add ``DetectedEntities``."""
-        if sensitivity not in SENSITIVITIES:
-            raise ValueError(f"the sensitivity must be one of {', '.join(SENSITIVITIES)}")
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        scored = self.classifier.score(_candidates(numbered, "_row"), F.col("features"), "score")
-        hits = (
-            scored.where(_is_unmistakable() | (F.col("score") >= SENSITIVITIES[sensitivity]))
-            .groupBy("_row")
-            .agg(F.collect_list(F.struct("column_name", "index")).alias("_hits"))
+        change = F.struct("column_name", F.struct("phone_count", "redacted_text"))
+        changes = (
+            self.redact_cells(find_candidates(numbered, F.col("_row")))
+            .groupBy(F.col("row_key").alias("_row"))
+            .agg(F.map_from_entries(F.collect_list(change)).alias("_changes"))
         )
-        found = {name: _hits_in(name) for name in text_columns(rows)}
-        redacted = {name: _mask_hits(column(name), found[name], mask) for name in found}
-        return numbered.join(hits, "_row", "left").select(
+        found = {name: F.try_element_at("_changes", F.lit(name)) for name in text_columns(rows)}
+        redacted = {name: F.coalesce(found[name]["redacted_text"], column(name)) for name in found}
+        return numbered.join(changes, "_row", "left").select(
             *(redacted.get(name, column(name)).alias(name) for name in rows.columns),
-            entity_report({name: F.array_size(indexes) for name, indexes in found.items()}),
+            entity_report({name: cell["phone_count"] for name, cell in found.items()}),
         )
 
 
-def _candidates(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per candidate: its column, its ``index`` in the cell, its text and features."""
-    names = text_columns(rows)
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(" ".join(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name))).alias("heading"),
-            column(name).alias("cell"),
-        )
-        for name in names
-    ]
-    gaps = F.split("cell", _CANDIDATE)
-    numbers = F.regexp_extract_all("cell", F.lit(_CANDIDATE), 0)
-    in_context = F.arrays_zip(
-        F.slice("gaps", 1, F.size("gaps") - 1).alias("before"),
-        numbers.alias("number"),
-        F.slice("gaps", 2, F.size("gaps")).alias("after"),
-    )
-    return (
-        rows.select(*kept, F.inline(F.array(*cells)))
-        .where(F.col("cell").rlike("[0-9][0-9 ().-]{4}"))
-        .withColumn("gaps", gaps)
-        .select(*kept, "column_name", "heading", F.posexplode(in_context).alias("index", "found"))
-        .select(*kept, "column_name", "heading", "index", "found.*")
-        .select(*kept, "column_name", "index", "number", _features().alias("features"))
-    )
-
-
 def _features() -> Column:
-    def words(text: Column, nearest_last: bool = False) -> Column:
-        found = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
-        return F.slice(F.reverse(found) if nearest_last else found, 1, _CONTEXT_WORDS)
-
-    def tagged(tag: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat(F.lit(f"{tag}="), value))
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
 
     before, after = F.col("before"), F.col("after")
     # A number alone in its cell has no neighbours, so the column's name is its context.
     alone = (F.trim(before) == "") & (F.trim(after) == "")
-    return F.concat(
-        tagged("shape", F.array(F.regexp_replace("number", "[0-9]", "9"))),
-        tagged("digits", F.array(_digit_count().cast("string"))),
-        tagged("before", words(F.when(alone, F.col("heading")).otherwise(before), True)),
-        tagged("after", F.slice(words(after), 1, 1)),
-    )
-
-
-def _label(lesson: Lesson) -> Column:
-    number, name = F.col("number"), F.col("column_name")
-    look_alike = any_of(
-        [
-            _digit_count() < _FEWEST_DIGITS,
-            fully_matches(number, f"{_DATE}|{_NETWORK_ADDRESS}"),
-            name.isin(list(lesson.other_number_columns)),
-        ]
-    )
-    return (
-        F.when(_is_unmistakable(), True)
-        .when(look_alike, False)
-        .when(name.isin(list(lesson.phone_columns)), True)
-        .alias("label")
+    lead_in = words(F.when(alone, F.col("column_name")).otherwise(before))
+    form = F.array(
+        F.concat(F.lit("shape="), F.translate("number", "012345678", "999999999")),
+        F.concat(F.lit("digits="), _digit_count().cast("string")),
     )
+    return F.concat(form, F.slice(F.reverse(lead_in), 1, _WORDS_BEFORE))
 
 
 def _is_unmistakable() -> Column:
@@ -149,16 +148,3 @@ def _is_unmistakable() -> Column:
 
 def _digit_count() -> Column:
     return F.length(F.translate("number", " +().-", ""))
-
-
-def _hits_in(name: str) -> Column:
-    return F.filter("_hits", lambda hit: hit["column_name"] == name)["index"]
-
-
-def _mask_hits(cell: Column, indexes: Column, mask: str) -> Column:
-    numbers = F.transform(
-        F.regexp_extract_all(cell, F.lit(_CANDIDATE), 0),
-        lambda number, index: F.when(F.array_contains(indexes, index), mask).otherwise(number),
-    )
-    pieces = F.zip_with(F.split(cell, _CANDIDATE), numbers, lambda a, b: F.concat_ws("", a, b))
-    return F.when(F.array_size(indexes) > 0, F.array_join(pieces, "")).otherwise(cell)

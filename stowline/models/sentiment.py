@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.models.classifier import Classifier, area_under_roc
+from stowline.operators.rowwise import spread
 from stowline.schemas.reviews import NEGATIVE, POSITIVE
 from stowline.sources.storage import materialize
 
 # A word, together with a negation before it: "not bitter" is no evidence for "bitter".
 _TERM = r"(?:(?:not|never|no|\p{L}{2,6}n't) )?[\p{L}\p{N}]++"
 _PRIOR_ROWS = 20
+_FEATURE_SLOTS = 1 << 18
 
 
 def score_sentiment(reviews: DataFrame, may_train: Column) -> tuple[DataFrame, float | None]:
@@ -26,9 +28,9 @@ def score_sentiment(reviews: DataFrame, may_train: Column) -> tuple[DataFrame, f
     text = F.lower(F.concat_ws("\n", "review_headline", "review_body"))
     terms = F.regexp_extract_all(text, F.lit(_TERM), 0)
 
-    model = Classifier.fit(reviews.where(in_training), terms, label, _PRIOR_ROWS)
+    model = Classifier.fit(reviews.where(in_training), terms, label, _PRIOR_ROWS, _FEATURE_SLOTS)
     scored = materialize(
-        model.score(reviews, terms, "positive_score").select(
+        model.score(spread(reviews), terms, "positive_score").select(
             "num", in_training.alias("in_training"), "positive_score", label.alias("label")
         )
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.cells import parse_cell
 from stowline.schemas.spec import Field, TableSpec
 
-FAULTS = Field("faults", "array<struct<column: string, reason: string>>")
+REASON = "reason"
 RAW = "raw"
 
 
@@ -16,20 +18,31 @@ def conform(cells: DataFrame, table: TableSpec) -> DataFrame:
     """Give each of the table's columns its type, and say what is wrong with each row.
 
     No row is dropped, no value is repaired and no cell fails the job; other columns pass through.
-    ``faults`` lists the cells that are "missing", "too_long" or "malformed", in table order.
-    ``raw`` holds the original cells of a row with faults, and is null otherwise.
+    A row that does not fit gets its original cells in ``raw``, and a ``reason`` such as
+    "order_id:missing,city:too_long,quantity:malformed". Both are null for a row that fits.
     """
     given_types = dict(cells.dtypes)
     typed = cells.withColumn(RAW, F.struct(*table.columns)).withColumns(
-        {field.name: _typed(field, given_types[field.name]) for field in table.fields}
+        {
+            field.name: _typed(field)
+            for field in table.fields
+            if field.type != given_types[field.name]
+        }
     )
-    faults = F.array_compact(F.array(*map(_fault, table.fields)))
-    return typed.withColumn(FAULTS.name, faults).withColumn(RAW, F.when(~fits(), F.col(RAW)))
+    faults = (fault for field in table.fields for fault in _faults(field))
+    judged = typed.withColumn(REASON, F.concat_ws(",", *faults))
+    has_fault = F.col(REASON) != ""
+    return judged.withColumns({name: F.when(has_fault, F.col(name)) for name in (RAW, REASON)})
 
 
 def fits() -> Column:
-    """Whether a conformed row has no faults."""
-    return F.size(FAULTS.name) == 0
+    """Whether nothing is wrong with a conformed row."""
+    return F.col(REASON).isNull()
+
+
+def bad_columns() -> Column:
+    """The columns that a conformed row's reason names, in table order, separated by commas."""
+    return F.regexp_replace(REASON, ":[a-z_]+", "")
 
 
 def with_defaults(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -44,20 +57,16 @@ def with_defaults(rows: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
-def _typed(field: Field, given_type: str) -> Column:
-    cell = F.col(field.name)
-    if field.type in (given_type, "string"):
-        return cell.cast(field.type)
-    return parse_cell(cell.cast("string"), field.type)
-
-
-def _fault(field: Field) -> Column:
-    value, raw = F.col(field.name), F.col(RAW)[field.name]
+def _typed(field: Field) -> Column:
+    text = F.col(field.name).cast("string")
+    return text if field.type == "string" else parse_cell(text, field.type)
 
-    def fault(reason: str) -> Column:
-        return F.struct(F.lit(field.name).alias("column"), F.lit(reason).alias("reason"))
 
-    cases = F.when(raw.isNull(), fault("missing") if field.required else None)
+def _faults(field: Field) -> Iterator[Column]:
+    value, raw = F.col(field.name), F.col(f"{RAW}.{field.name}")
+    if field.required:
+        yield F.when(raw.isNull(), f"{field.name}:missing")
     if field.max_length:
-        return cases.when(F.length(value) > field.max_length, fault("too_long"))
-    return cases.when(value.isNull(), fault("malformed"))
+        yield F.when(F.length(value) > field.max_length, f"{field.name}:too_long")
+    if field.type != "string":
+        yield F.when(value.isNull() & raw.isNotNull(), f"{field.name}:malformed")

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import balanced_join, dominant_keys, salted_join
-from stowline.sources.sizing import fits_broadcast
+from stowline.sources.sizing import estimated_bytes, fits_broadcast
 from stowline.sources.storage import materialize
 
 STEPS_PER_JOB = 10
+_LINK_BYTES_PER_TASK = 1 << 20
 
 
 def fewest_hops(edges: DataFrame, start: str | None) -> DataFrame:
@@ -56,10 +57,13 @@ def _with_keep_edges(edges: DataFrame) -> DataFrame:
 def _settle(links: DataFrame, initial: Column, gather: Column, changed: Column) -> DataFrame:
     """Replace each node's value by ``gather`` over its incoming links until none has changed."""
     hubs = None if fits_broadcast(links) else dominant_keys(links, "node")
+    # Tasks are sized to the graph: for a small one, scheduling shuffles costs more than the work.
+    tasks = 1 + estimated_bytes(links) // _LINK_BYTES_PER_TASK
     receiver = F.col("target").alias("node")
     gathered = gather.alias("value"), F.max(F.when(F.col("keep"), F.col("value"))).alias("before")
     values = links.where("keep").select("node", initial.alias("value"))
     while True:
+        values = values.coalesce(tasks)
         for _ in range(STEPS_PER_JOB):
             if hubs is None:
                 sent = values.join(F.broadcast(links), "node")

@@ -11,47 +11,51 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.attributes import NUMBER_TAG, TEXT_TAG, exact_number, text_attribute
+from stowline.functions.attributes import (
+    ITEM_TYPE,
+    NUMBER_TAG,
+    TEXT_TAG,
+    exact_number,
+    text_attribute,
+)
 from stowline.operators.keyed import latest_per_key
 from stowline.operators.ordering import in_sequence, with_position
+from stowline.operators.rowwise import spread
 from stowline.sources.storage import materialize
 
 STORE_NAME = "mystore"
 KEY = ("clientid", "created")
 VERSION = ("batch_id", "put_position")
 
-_END_MARK = "end of request"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def read_entries(requests: DataFrame, store_name: str = STORE_NAME) -> DataFrame:
     """One row per list entry addressed to the store, and one per unreadable request.
 
-    Columns: the version, the key, the ``item`` as VARIANT and ``refusal``. That is null for a
-    put, "missing_key" for an entry without both key values as non-empty text, and
-    "unreadable_file" for a body that is not JSON, which gets position 0 and is kept in ``body``.
+    Columns: the version, the key, the ``item`` and ``refusal``. That is null for a put,
+    "missing_key" for an entry without both key values as non-empty text, and "unreadable_file"
+    for a body that is not JSON, which gets position 0 and is kept in ``body``.
     """
-    if not store_name.replace("-", "_").replace(".", "_").isidentifier():
-        raise ValueError(f"invalid store name {store_name!r}")
-    # Spark's parser stops after the first JSON value. Reaching the mark shows nothing followed it.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    readable = F.try_variant_get("framed", "$[1]", "string").eqNullSafe(_END_MARK)
-    listed = F.try_variant_get("framed", f"$[0]['{store_name}']", "array<variant>")
+    readable = F.col("framed.end_of_request").isNotNull()
     has_key = (F.col("clientid") != "") & (F.col("created") != "")
-    refusal = (
-        F.when(~F.col("readable"), "unreadable_file").when(has_key, None).otherwise("missing_key")
-    )
+    unreadable = F.col("body").isNotNull()
+    refusal = F.when(unreadable, "unreadable_file").when(has_key, None).otherwise("missing_key")
     return (
-        requests.withColumn("framed", framed)
+        _parsed(spread(requests), store_name)
         .select(
             "batch_id",
-            readable.alias("readable"),
             F.when(~readable, F.col("body")).alias("body"),
-            F.when(readable, listed).alias("entries"),
+            F.when(readable, F.col("framed.request")[store_name]).alias("entries"),
         )
-        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
-        .where(~F.col("readable") | F.col("index").isNotNull())
+        .select("batch_id", "body", F.posexplode_outer("entries").alias("index", "entry"))
+        .where(unreadable | F.col("index").isNotNull())
         .withColumn("put_position", F.coalesce(F.col("index") + 1, F.lit(0)))
-        .withColumn("item", F.try_variant_get("entry", "$.PutRequest.Item", "variant"))
+        .withColumn("item", F.col("entry.PutRequest.Item"))
         .withColumns({name: text_attribute(name) for name in KEY})
         .select(*VERSION, *KEY, "item", refusal.alias("refusal"), "body")
     )
@@ -78,14 +82,13 @@ def refused_entries(entries: DataFrame) -> DataFrame:
 def put_outcomes(entries: DataFrame) -> DataFrame:
     """Whether each entry was "inserted", "replaced", "unchanged" or "refused".
 
-    A VARIANT keeps its fields sorted, so equal items have equal JSON however they were laid out.
-    Only the SHA-256 digest of that JSON is shuffled.
+    Items are compared by a SHA-256 digest of their sorted attributes, so none is shuffled.
     """
-    digests = materialize(
-        entries.where(F.col("put_position") > 0).select(
-            *VERSION, *KEY, "refusal", F.unhex(F.sha2(F.to_json("item"), 256)).alias("digest")
-        )
-    )
+    names = F.sort_array(F.map_keys("item"))
+    content = F.struct(names, F.transform(names, lambda name: F.col("item")[name]))
+    digest = F.unhex(F.sha2(F.to_json(content), 256)).alias("digest")
+    listed = entries.where(F.col("put_position") > 0)
+    digests = materialize(listed.select(*VERSION, *KEY, "refusal", digest))
     is_put = F.col("refusal").isNull()
     puts = in_sequence(digests.where(is_put), KEY, VERSION, "nth_put", {"before": "digest"})
     outcome = (
@@ -99,10 +102,9 @@ def put_outcomes(entries: DataFrame) -> DataFrame:
 
 def decode_attributes(items: DataFrame) -> DataFrame:
     """One row per item and text or number attribute, whatever attributes the items have."""
-    tagged = F.try_variant_get("item", "$", "map<string, map<string, string>>")
     number = F.when(F.col("tag") == NUMBER_TAG, exact_number(F.col("value_text")))
     return (
-        items.select(*KEY, F.explode_outer(tagged).alias("attribute", "by_tag"))
+        items.select(*KEY, F.explode("item").alias("attribute", "by_tag"))
         .select(*KEY, "attribute", F.explode("by_tag").alias("tag", "value_text"))
         .where(F.col("tag").isin(TEXT_TAG, NUMBER_TAG) & F.col("value_text").isNotNull())
         .withColumn("value_number", number)
@@ -150,6 +152,23 @@ def next_page(items: DataFrame, page_size: int, after: tuple[str, str] | None =
     return items.orderBy(*KEY).limit(page_size)
 
 
+def _parsed(requests: DataFrame, store_name: str) -> DataFrame:
+    """Add ``framed``: the parsed ``request``, and an ``end_of_request`` that is null for bad JSON.
+
+    Spark's parsers stop after the first value, so the body is framed to expose anything after it.
+    The fast parser gives up on a whole list for one entry of another shape; such a request is
+    parsed again as VARIANT, which blanks just that entry.
+    """
+    entries = f"array<struct<PutRequest: struct<Item: {ITEM_TYPE}>>>"
+    request = f"struct<`{store_name.replace('`', '``')}`: {entries}>"
+    schema = f"struct<request: {request}, end_of_request: boolean, misfit: string>"
+    text = F.concat(F.lit('{"request":'), "body", F.lit(',"end_of_request":true}'))
+    lenient = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    return requests.withColumn("framed", F.from_json(text, schema, _STRICT_JSON)).withColumn(
+        "framed", F.when(F.col("framed.misfit").isNull(), F.col("framed")).otherwise(lenient)
+    )
+
+
 def _require_page_size(page_size: int) -> None:
     if page_size < 1:
         raise ValueError("the page size must be at least 1")

@@ -36,16 +36,16 @@ def usage() -> Column:
 def usage_points(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The metric points of the valid samples, and the invalid samples unchanged."""
     points = (
-        with_metric_identity(samples.where(is_valid()))
-        .withColumn("metric_value", usage())
+        samples.where(is_valid())
+        .withColumns({**identity_columns(), "metric_value": usage()})
         .select("namespace", "metric_name", "instance_id", "sampled_at", "metric_value", "unit")
     )
     return points, samples.where(usage().isNull())
 
 
-def with_metric_identity(rows: DataFrame) -> DataFrame:
-    """Add the metric's namespace, name and unit."""
-    return rows.withColumns({name: F.lit(value) for name, value in METRIC.items()})
+def identity_columns() -> dict[str, Column]:
+    """The metric's namespace, name and unit."""
+    return {name: F.lit(value) for name, value in METRIC.items()}
 
 
 def period_of(minutes: int) -> Column:
@@ -113,7 +113,7 @@ def silent_stretches(hours: DataFrame, hour: str, minute_bits: str) -> DataFrame
     """The runs of unreported minutes between two reported ones.
 
     ``hours`` has a row per machine and numbered hour, with one bit for each reported minute.
-    Only those rows are sorted; minutes are unpacked just for the hours in which a gap ends.
+    Only those rows are shuffled and sorted; the minutes are unpacked afterwards.
     """
     bits = F.col(minute_bits)
 
@@ -121,17 +121,14 @@ def silent_stretches(hours: DataFrame, hour: str, minute_bits: str) -> DataFrame
         return F.when(mask > 0, F.col(hour) * 60 + F.length(F.bin(mask)) - 1)
 
     earlier_hours = F.lag(last_minute(bits)).over(Window.partitionBy("instance_id").orderBy(hour))
-    run_starts = F.filter(
-        F.sequence(F.lit(0), F.lit(59)), lambda minute: F.getbit("run_starts", minute) == 1
-    )
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
     earlier_minutes = bits.bitwiseAND(minute_bit(F.col("minute")) - 1)
     first_missing = F.coalesce(last_minute(earlier_minutes), "reported_before") + 1
     resumed = F.col(hour) * 60 + F.col("minute")
     return (
         hours.withColumn("reported_before", earlier_hours)
-        .withColumn("run_starts", bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
-        .withColumn("minute", F.explode(run_starts))
-        .where(resumed > first_missing)
+        .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(59))))
+        .where((F.getbit(run_starts, "minute") == 1) & (resumed > first_missing))
         .select(
             "instance_id",
             minute_time(first_missing).alias("gap_start"),

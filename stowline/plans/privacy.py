@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions import phones
-from stowline.models.phone_detector import Lesson, PhoneDetector
-from stowline.operators.redaction import REPORT_COLUMN, detection_report, text_columns
+from stowline.models.phone_detector import PhoneDetector, find_candidates
+from stowline.operators.redaction import detection_report
+from stowline.session import run_together
 from stowline.sources.tables import load_table
 
 _REVIEW_TEXTS = ("review_headline", "review_body")
@@ -38,23 +39,14 @@ def phone_entity_detection_model(
     """
     customers = load_table(spark, data_dir, "trade_customers")
     reviews = load_table(spark, data_dir, "product_reviews").select("num", *_REVIEW_TEXTS)
-    detector = PhoneDetector.fit(
-        Lesson(customers, phone_columns=("phone", "fax"), other_number_columns=("postalcode",)),
-        Lesson(reviews),
-    )
-    in_customers = _findings(detector.redact(customers, sensitivity), "trade_customers")
-    return in_customers.union(_findings(detector.redact(reviews, sensitivity), "product_reviews"))
-
-
-def _findings(redacted: DataFrame, table: str) -> DataFrame:
-    """One row per changed cell. The table's first column identifies its row."""
-    names = text_columns(redacted)
-    cells = F.map_from_arrays(F.lit(names), F.array(*names))
-    return redacted.withColumn("_entity", F.explode(REPORT_COLUMN)).select(
-        F.lit(table).alias("table_name"),
-        F.col(redacted.columns[0]).cast("string").alias("row_key"),
-        F.col("_entity.column").alias("column_name"),
-        "_entity.entity_type",
-        F.col("_entity.value_count").alias("phone_count"),
-        cells[F.col("_entity.column")].alias("redacted_text"),
+    in_customers, in_reviews = run_together(
+        spark,
+        lambda: find_candidates(customers, phones.redact_cell(F.col("customerid"))),
+        lambda: find_candidates(reviews, F.col("num").cast("string")),
     )
+    detector = PhoneDetector.fit(in_customers.union(in_reviews), sensitivity=sensitivity)
+
+    def findings(table: str, candidates: DataFrame) -> DataFrame:
+        return detector.redact_cells(candidates).select(F.lit(table).alias("table_name"), "*")
+
+    return findings("trade_customers", in_customers).union(findings("product_reviews", in_reviews))

@@ -16,11 +16,12 @@ from stowline.functions.money import exact_total
 from stowline.jobs.sale import Campaign, price_list, run_campaign
 from stowline.jobs.shop_database import build_shop_database
 from stowline.jobs.warehouse import load_cells
+from stowline.operators.conform import bad_columns
 from stowline.operators.metrics import usage_points
 from stowline.plans.shop import FEBRUARY_2024
 from stowline.schemas import shop, wholesale
 from stowline.sources.catalog import Database, scratch_database
-from stowline.sources.parquet import clustered, write_parquet
+from stowline.sources.parquet import clustered, gathered, write_parquet
 from stowline.sources.storage import require_apart, scratch_path, subpath
 from stowline.sources.stored_table import StoredTable
 from stowline.sources.tables import load_table, table_path
@@ -88,7 +89,7 @@ def orders_partitioned_export(
     require_apart(spark, table_path(data_dir, "trade_orders"), output)
     orders = load_table(spark, data_dir, "trade_orders")
     return (
-        write_parquet(orders, output, partition_keys, mode="overwrite")
+        write_parquet(gathered(orders, partition_keys), output, partition_keys, mode="overwrite")
         .groupBy(*partition_keys)
         .agg(
             F.count("*").alias("row_count"),
@@ -108,8 +109,7 @@ def order_details_typed_load(
     table = wholesale.ORDER_DETAILS.spelled_as(lines.columns)
     load = load_cells(database or scratch_database(spark, "order_lines"), table, lines)
     accepted = load.loaded.withColumns({"accepted": F.lit(True), "bad_columns": F.lit("")})
-    bad_columns = F.array_join("faults.column", ",")
-    return accepted.union(load.rejected.select(*load.loaded.columns, F.lit(False), bad_columns))
+    return accepted.union(load.rejected.select(*load.loaded.columns, F.lit(False), bad_columns()))
 
 
 def memory_usage_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from stowline.functions.money import exact_total, net_value
 from stowline.operators.baskets import frequent_pairs
 from stowline.operators.joins import balanced_join
 from stowline.operators.ordering import top_per_group
+from stowline.operators.rowwise import computed_once
 from stowline.schemas.wholesale import DISCOUNT, MONEY, QUANTITY
 from stowline.sources.tables import load_table
 
@@ -35,7 +36,7 @@ def monthly_category_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = balanced_join(lines.drop("productid"), months, "orderid", "left", unique_right=True)
     return lines.groupBy("order_month", "categoryid").agg(
         F.count("*").alias("line_count"),
-        F.sum("quantity").alias("units"),
+        F.sum("units").alias("units"),
         exact_total(F.col("net"), scale=4).alias("net_sales"),
     )
 
@@ -43,11 +44,12 @@ def monthly_category_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_country(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the most units sold in each country that orders are shipped to."""
     countries = _per_order(spark, data_dir, F.min("ship_country").alias("ship_country")).dropna()
-    lines = load_table(spark, data_dir, "order_details").select("orderid", "productid", _quantity())
+    lines = computed_once(load_table(spark, data_dir, "order_details"), units=_units())
+    counted = lines.select("orderid", "productid", "units").dropna()
     totals = (
-        balanced_join(lines.dropna(), countries, "orderid", unique_right=True)
+        balanced_join(counted, countries, "orderid", unique_right=True)
         .groupBy("ship_country", "productid")
-        .agg(F.sum("quantity").alias("total_units_sold"))
+        .agg(F.sum("units").alias("total_units_sold"))
     )
     order = [F.desc("total_units_sold"), "productid"]
     ranked = top_per_group(totals, ["ship_country"], order, limit, "sales_rank")
@@ -105,12 +107,16 @@ def _per_order(spark: SparkSession, data_dir: str, aggregate: Column) -> DataFra
 
 
 def _priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose price, quantity and discount are all readable, with their ``net`` value."""
-    price, discount = parse_cell(F.col("unitprice"), MONEY), parse_cell(F.col("discount"), DISCOUNT)
-    net = net_value(price, _quantity(), discount).alias("net")
-    lines = load_table(spark, data_dir, "order_details")
-    return lines.select("orderid", "productid", _quantity(), net).dropna(subset="net")
-
-
-def _quantity() -> Column:
-    return parse_cell(F.col("quantity"), QUANTITY).alias("quantity")
+    """The lines whose figures are all readable, with their ``units`` and ``net`` value."""
+    lines = computed_once(
+        load_table(spark, data_dir, "order_details"),
+        units=_units(),
+        price=parse_cell(F.col("unitprice"), MONEY),
+        rebate=parse_cell(F.col("discount"), DISCOUNT),
+    ).dropna(subset=["units", "price", "rebate"])
+    net = net_value(F.col("price"), F.col("units"), F.col("rebate"))
+    return lines.select("orderid", "productid", "units", net.alias("net"))
+
+
+def _units() -> Column:
+    return parse_cell(F.col("quantity"), QUANTITY)

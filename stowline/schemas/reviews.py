@@ -20,6 +20,8 @@ COLUMNS = (
     "sentiment_grcry",
 )
 
+FILE = ", ".join(f"{name} {'bigint' if name == 'num' else 'string'}" for name in COLUMNS)
+
 # The sentiment labels, spelt as the export spells them.
 POSITIVE = "positive"
 NEGATIVE = "negaitve"

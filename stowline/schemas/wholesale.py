@@ -15,6 +15,11 @@ PRODUCT_FILE = (
     "quantityperunit string, unitprice string, unitsinstock string, unitsonorder string, "
     "reorderlevel string, discontinued string"
 )
+CUSTOMER_FILE = (
+    "customerid string, companyname string, contactname string, contacttitle string, "
+    "address string, city string, region string, postalcode string, country string, "
+    "phone string, fax string"
+)
 ORDER_LINE_FILE = (
     "orderid bigint, productid bigint, unitprice string, quantity string, discount string"
 )

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from stowline.functions.cells import column
 from stowline.sources.storage import escape_glob, make_folder, subpath
 
+_MAX_FILES_PER_TASK = 32
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_keys: Sequence[str] = (), mode: str = "errorifexists"
 ) -> DataFrame:
     """Write snappy Parquet, one folder per value of the partition keys, and return it as stored.
 
-    Rows are rebalanced by key first, so a rare value gets one file and a dominant one is written
-    by many tasks. An empty key is stored as null. ``mode`` is one of Spark's save modes, or
-    ``"overwrite_partitions"`` to replace only the folders for which there are new rows.
+    Nothing is shuffled: each task writes a file for each value it holds. An empty key is stored
+    as null. ``mode`` is one of Spark's save modes, or ``"overwrite_partitions"`` to replace only
+    the folders for which there are new rows.
     """
-    balanced = rows.hint("rebalance", *partition_keys) if partition_keys else rows
     per_partition = mode == "overwrite_partitions"
     (
-        balanced.write.mode("overwrite" if per_partition else mode)
+        rows.write.mode("overwrite" if per_partition else mode)
         .option("partitionOverwriteMode", "dynamic" if per_partition else "static")
         .parquet(path, partitionBy=list(partition_keys), compression="snappy")
     )
@@ -31,6 +32,17 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def gathered(rows: DataFrame, partition_keys: Sequence[str]) -> DataFrame:
+    """Rows brought together by key, if there are so many values that the files would be tiny.
+
+    Spark's rebalancing splits a dominant value over several tasks again.
+    """
+    if not partition_keys:
+        return rows
+    folders = rows.agg(F.approx_count_distinct(F.xxhash64(*partition_keys))).first()[0]
+    return rows.hint("rebalance", *partition_keys) if folders > _MAX_FILES_PER_TASK else rows
+
+
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows arranged so that written files cover value ranges that meet only at their ends.
 
@@ -53,9 +65,9 @@ def write_routed(rows: DataFrame, accepted: Column, path: str) -> tuple[str, str
 
     Returns the two folders. Both exist afterwards, even if no row went there.
     """
-    route = F.when(accepted, "accepted").otherwise("rejected")
-    rows.withColumn("route", route).write.parquet(path, partitionBy="route", compression="snappy")
-    folders = subpath(path, "route=accepted"), subpath(path, "route=rejected")
+    routed = rows.withColumn("accepted", accepted.eqNullSafe(True))
+    routed.write.parquet(path, partitionBy="accepted", compression="snappy")
+    folders = subpath(path, "accepted=true"), subpath(path, "accepted=false")
     for folder in folders:
         make_folder(rows.sparkSession, folder)
     return folders

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.schemas.data_folder import SCHEMAS
 from stowline.schemas.spec import TableSpec
-from stowline.sources.storage import subpath
+from stowline.sources.storage import escape_glob, subpath
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,8 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of the data folder. A declared one is read without opening a file for its schema."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(escape_glob(table_path(data_dir, name)))
 
 
 def literal_rows(spark: SparkSession, table: TableSpec, rows: Sequence[Sequence]) -> DataFrame:

@@ -12,10 +12,13 @@ from stowline.jobs.item_store import ItemStore
 from stowline.operators.items import STORE_NAME
 from stowline.operators.redaction import redact_table
 from stowline.schemas import wholesale
-from stowline.sources.delimited import STANDARD, text_schema
-from stowline.sources.storage import cached, escape_glob
+from stowline.sources.delimited import STANDARD, read_csv, text_schema
+from stowline.sources.storage import escape_glob
 from stowline.streaming.runner import run_batches, run_writer, stream_files
-from stowline.streaming.state import accumulated, output_table
+from stowline.streaming.state import accumulate, output_table
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_DELIVERY = 10_000
 
 
 def redact_new_files(
@@ -45,36 +48,34 @@ def total_product_units(
 ) -> DataFrame:
     """Keep the table ``totals`` of lines and units per product as order-line files arrive.
 
-    A file is known by its name: offered again, in whatever folder, it does not count again.
-    The table ``applied`` records each file with what it added to each product.
+    A file is known by its name: offered again, in whatever folder, it is not read again. The
+    table ``applied`` records the files that count. The stream carries file names only, and each
+    delivery is read as a batch, which lets several tasks share one outsized file.
     """
-    options = {**STANDARD.options, "fileNameOnly": True}
-    lines = stream_files(spark, input_path, wholesale.ORDER_LINE_FILE, "csv", **options).select(
-        "_metadata.file_name", "_metadata.file_path", "productid", "quantity"
-    )
-    applied = output_table(lines, output, "applied")
-    totals = output_table(lines, output, "totals", ("productid",))
-    figures = dict.fromkeys(("line_count", "total_units_sold"), F.sum)
-
-    def handle(rows: DataFrame, token: str) -> None:
-        per_file = rows.groupBy("file_name", "file_path", "productid").agg(
-            F.count("*").alias("line_count"),
-            F.sum(parse_cell(F.col("quantity"), wholesale.QUANTITY)).alias("total_units_sold"),
-        )
-        with cached(per_file):
-            files = per_file.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
-            if applied.exists():
-                done = applied.read().select("file_name").distinct()
-                files = files.join(done, "file_name", "left_anti")
-            added = applied.append(per_file.join(files, files.columns, "left_semi"), token)
+    arrivals = stream_files(
+        spark, input_path, _FILE_LISTING, "binaryFile", maxFilesPerTrigger=_FILES_PER_DELIVERY
+    ).select("_metadata.file_name", "path")
+    applied = output_table(arrivals, output, "applied")
+    totals = output_table(arrivals, output, "totals", ("productid",))
+    figures = {
+        "line_count": F.count("*"),
+        "total_units_sold": F.sum(parse_cell(F.col("quantity"), wholesale.QUANTITY)),
+    }
+
+    def handle(files: DataFrame, token: str) -> None:
+        files = files.groupBy("file_name").agg(F.min("path").alias("path"))
+        if applied.exists():
+            files = files.join(applied.read(), "file_name", "left_anti")
+        paths = [escape_glob(file["path"]) for file in applied.append(files, token).collect()]
         delivery = (
-            added.where(F.col("productid").isNotNull())
+            read_csv(spark, paths, wholesale.ORDER_LINE_FILE)
+            .where(F.col("productid").isNotNull())
             .groupBy("productid")
-            .agg(*(F.sum(name).alias(name) for name in figures))
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
-        totals.upsert(accumulated(totals, delivery, figures), token)
+        accumulate(totals, delivery, dict.fromkeys(figures, F.sum), token)
 
-    run_batches(lines, output, handle, every)
+    run_batches(arrivals, output, handle, every)
     return totals.read()
 
 

@@ -13,7 +13,7 @@ from stowline.functions.clock import epoch_hour, epoch_minute
 from stowline.operators import metrics
 from stowline.sources.stored_table import StoredTable
 from stowline.streaming.runner import run_batches
-from stowline.streaming.state import HOUR, accumulated, by_hour, output_table
+from stowline.streaming.state import HOUR, accumulate, output_table
 
 DEFAULT_THRESHOLD = 80.0
 
@@ -118,7 +118,7 @@ def find_reporting_gaps(samples: DataFrame, output: str, every: str | None = Non
             .groupBy(epoch_hour(F.col("sampled_at")).alias(HOUR), "instance_id")
             .agg(F.bit_or(metrics.minute_bit(F.minute("sampled_at"))).alias("minutes"))
         )
-        reported.upsert(by_hour(accumulated(reported, hours, {"minutes": F.bit_or})), token)
+        accumulate(reported, hours, {"minutes": F.bit_or}, token)
 
     run_batches(samples, output, handle, every)
     return metrics.silent_stretches(reported.read(), HOUR, "minutes")
@@ -151,9 +151,8 @@ def route_late_samples(
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .withColumn(HOUR, epoch_hour(F.col("minute_start")))
         )
-        totals = accumulated(minutes, counted, dict.fromkeys(figures, F.sum))
-        average = F.try_divide("usage_sum", "timely_samples")
-        minutes.upsert(by_hour(totals.withColumn("avg_usage", average)), token)
+        average = {"avg_usage": F.try_divide("usage_sum", "timely_samples")}
+        accumulate(minutes, counted, dict.fromkeys(figures, F.sum), token, average)
 
     run_batches(samples, output, handle, every)
     return minutes.read().drop(HOUR, "usage_sum")
@@ -187,8 +186,8 @@ def _add(metric: StoredTable, rows: DataFrame, period_minutes: int, token: str)
     periods = metrics.usage_by_period(rows, period_minutes)
     periods = periods.withColumn(HOUR, epoch_hour(F.col("period_start")))
     merges = {"samples": F.sum, "usage_sum": F.sum, "max_usage": F.max}
-    totals = accumulated(metric, periods, merges).withColumn("avg_usage", metrics.average_usage())
-    return metric.upsert(by_hour(metrics.with_metric_identity(totals)), token)
+    derived = {"avg_usage": metrics.average_usage(), **metrics.identity_columns()}
+    return accumulate(metric, periods, merges, token, derived)
 
 
 def _revised_changes(

@@ -17,11 +17,12 @@ from stowline.functions.cells import cast_if_matches, parse_cell
 from stowline.functions.clock import epoch_hour
 from stowline.functions.payloads import decode_base64, utf8_text
 from stowline.operators.ordering import in_sequence
+from stowline.operators.rowwise import computed_once
 from stowline.schemas.wholesale import QUANTITY
 from stowline.sources.parquet import clustered
 from stowline.sources.stored_table import StoredTable
 from stowline.streaming.runner import run_batches
-from stowline.streaming.state import HOUR, accumulated, by_hour, output_table, stored_near, unseen
+from stowline.streaming.state import HOUR, accumulate, by_hour, output_table, stored_near, unseen
 
 ORDER_LINE_STREAM = "order-lines"
 
@@ -173,7 +174,7 @@ def rank_products(
     def handle(rows: DataFrame, token: str) -> None:
         fresh = lines.append(by_hour(unseen(lines, _order_lines(rows))), token)
         units = fresh.groupBy("productid").agg(F.sum("quantity").alias("total_units_sold"))
-        totals.upsert(accumulated(totals, units, {"total_units_sold": F.sum}), token)
+        accumulate(totals, units, {"total_units_sold": F.sum}, token)
         named = names.join(totals.read(), "productid")
         ranking.replace(named.orderBy(F.desc("total_units_sold"), "productid").limit(limit), token)
 
@@ -231,20 +232,18 @@ def _arrival_hour() -> Column:
 
 
 def _texts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("text", utf8_text(decode_base64(F.col("data")))).dropna(subset="text")
+    return computed_once(rows, text=utf8_text(decode_base64(F.col("data")))).dropna(subset="text")
 
 
 def _order_lines(rows: DataFrame) -> DataFrame:
-    """The product and quantity of each payload ``orderid,productid,unitprice,quantity,discount``."""
-    fields = F.when(F.size("fields") == 5, F.col("fields"))
-    return (
-        _texts(rows.where(F.col("stream_name") == ORDER_LINE_STREAM))
-        .withColumn("fields", F.split("text", ","))
-        .select(
-            _arrival_hour(),
-            _SEQUENCE,
-            cast_if_matches(fields[1], "[0-9]{1,18}", "bigint").alias("productid"),
-            parse_cell(fields[3], QUANTITY).alias("quantity"),
-        )
-        .dropna()
+    """Product and quantity of each payload ``orderid,productid,unitprice,quantity,discount``."""
+    texts = _texts(rows.where(F.col("stream_name") == ORDER_LINE_STREAM))
+    lines = computed_once(texts, fields=F.split("text", ",")).where(F.size("fields") == 5)
+    figures = computed_once(
+        lines,
+        productid=cast_if_matches(F.get("fields", 1), "[0-9]{1,18}", "bigint"),
+        quantity=parse_cell(F.get("fields", 3), QUANTITY),
+    )
+    return figures.select(_arrival_hour(), _SEQUENCE, "productid", "quantity").dropna(
+        subset=["productid", "quantity"]
     )

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.sources.storage import subpath
+from stowline.sources.storage import cached, subpath
 from stowline.sources.stored_table import StoredTable
 
 HOUR = "epoch_hour"
@@ -44,23 +44,30 @@ def unseen(table: StoredTable, rows: DataFrame) -> DataFrame:
     return fresh.join(stored_near(table, rows), table.key, "left_anti").select(*rows.columns)
 
 
-def accumulated(
-    table: StoredTable, partial: DataFrame, merges: Mapping[str, Callable[[str], Column]]
+def accumulate(
+    table: StoredTable,
+    partial: DataFrame,
+    merges: Mapping[str, Callable[[str], Column]],
+    token: str,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The new totals of the keys in ``partial``, which has one row of figures per key.
+    """Merge one row of figures per key into the table; returns the new totals of those keys.
 
-    ``merges`` names the aggregate that combines each figure with its stored value.
+    ``merges`` names the aggregate that combines each figure with its stored value. ``derived``
+    columns, such as a mean, are worked out from the totals and stored with them.
     """
+
+    def store(totals: DataFrame) -> DataFrame:
+        return table.upsert(by_hour(totals.withColumns(dict(derived or {}))), token)
+
     if not table.exists():
-        return partial
-    stored = stored_near(table, partial).join(partial, table.key, "left_semi")
-    return (
-        partial.union(stored.select(*partial.columns))
-        .groupBy(*table.key)
-        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-    )
+        return store(partial)
+    with cached(partial):
+        stored = stored_near(table, partial).join(partial, table.key, "left_semi")
+        both = partial.union(stored.select(*partial.columns)).groupBy(*table.key)
+        return store(both.agg(*(merge(name).alias(name) for name, merge in merges.items())))
 
 
 def by_hour(rows: DataFrame) -> DataFrame:
     """Rows ordered inside each file, so that reading a few hours skips the pages of the rest."""
-    return rows.sortWithinPartitions(HOUR)
+    return rows.sortWithinPartitions(HOUR) if HOUR in rows.columns else rows
