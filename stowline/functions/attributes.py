@@ -7,6 +7,10 @@ value is only ever read as what its tag says.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +21,14 @@ TEXT_TAG = "S"
 NUMBER_TAG = "N"
 NUMBER_TYPE = "decimal(38,10)"
 
+COMPARISONS = {
+    "=": operator.eq,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+}
+
 
 def text_attribute(name: str, item: str = "item") -> Column:
     """The attribute's text, or null if it is absent or not tagged as text."""
@@ -38,6 +50,19 @@ def number_attributes(*names: str) -> list[Column]:
     return [number_attribute(name).alias(name) for name in names]
 
 
+def only_attributes(names: Sequence[str]) -> Column:
+    """The item cut down to the named attributes. It is empty, not null, if it has none of them."""
+    return F.map_filter("item", lambda name, _: name.isin(*names))
+
+
+def attribute_compares(name: str, comparison: str, operand: str | int | Decimal) -> Column:
+    """Whether the attribute compares so with the operand. Text and numbers never match."""
+    if comparison not in COMPARISONS:
+        raise ValueError(f"the comparison must be one of {' '.join(COMPARISONS)}")
+    value = text_attribute(name) if isinstance(operand, str) else number_attribute(name)
+    return COMPARISONS[comparison](value, F.lit(operand))
+
+
 def exact_number(text: Column) -> Column:
     """The number that the text of an N value states, or null."""
     return cast_if_matches(text, value_pattern(NUMBER_TYPE), NUMBER_TYPE)

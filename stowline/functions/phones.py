@@ -22,7 +22,9 @@ _POSTAL_CODE_OR_DATE = "[0-9]{5}-[0-9]{3}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def is_phone(cell: Column) -> Column:
     """Whether the whole cell is one phone number."""
-    return fully_matches(cell, rf"(?!(?:{_POSTAL_CODE_OR_DATE})\z){_SEVEN_DIGITS_OR_MORE}")
+    pattern = rf"(?!(?:{_POSTAL_CODE_OR_DATE})\z){_SEVEN_DIGITS_OR_MORE}"
+    # Digits and separators sort before the colon, so one comparison rules out names and words.
+    return (cell < ":") & fully_matches(cell, pattern)
 
 
 def count_in_text(text: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.schemas import flights
@@ -12,10 +12,11 @@ from stowline.schemas.spec import TableSpec
 from stowline.sources.catalog import CatalogTable, Database, temporary_database
 from stowline.sources.delimited import read_csv
 from stowline.sources.parquet import write_parquet
-from stowline.sources.storage import materialize, require_apart, subpath
+from stowline.sources.storage import materialize, require_outside, subpath
 
 YEAR = flights.YEAR.name
 MONTH = flights.MONTH_FOLDER.name
+FIRST_MONTHS = (1, 2, 3, 4)
 
 
 def convert_to_lake(spark: SparkSession, csv_path: str, lake_path: str) -> DataFrame:
@@ -24,20 +25,35 @@ def convert_to_lake(spark: SparkSession, csv_path: str, lake_path: str) -> DataF
     The files must hold whole years: each year in them replaces its folder, so a rerun adds no
     row twice, and other years stay. A cell that does not fit its type fails the job.
     """
-    require_apart(spark, csv_path, lake_path)
+    require_outside(spark, csv_path, lake_path)
     rows = read_csv(spark, csv_path, flights.LAKE.schema, strict=True)
     return control_totals(write_parquet(rows, lake_path, [YEAR], "overwrite_partitions"))
 
 
 def control_totals(lake: DataFrame) -> DataFrame:
-    """Figures per year that would show lost rows, lost leading zeros or text split at commas."""
-    return lake.groupBy(YEAR).agg(
-        F.count("*").alias("flight_count"),
-        F.count_distinct("flightnum").alias("flight_numbers"),
-        F.count_distinct("origincityname").alias("origin_cities"),
-        F.expr("min(DISTINCT flightnum)").alias("first_flightnum"),
-        F.count_if(F.col("arrdelay").isNull()).alias("missing_arrdelay"),
-        F.sum("distance").alias("total_distance"),
+    """Figures per year that would show lost rows, lost leading zeros or text split at commas.
+
+    The flights are first counted per flight number and per city, in one hash aggregation. Taking
+    the least text directly would make Spark sort them all.
+    """
+    sets = [[YEAR, "flightnum"], [YEAR, "origincityname"]]
+    per_value = lake.groupingSets(sets, YEAR, "flightnum", "origincityname").agg(
+        (F.grouping("flightnum") == 1).alias("is_city"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("arrdelay").isNull()).alias("missing"),
+        F.sum("distance").alias("miles"),
+    )
+
+    def total(figure: str) -> Column:
+        return F.sum(F.when(F.col("is_city"), F.col(figure)))
+
+    return per_value.groupBy(YEAR).agg(
+        total("rows").alias("flight_count"),
+        F.count("flightnum").alias("flight_numbers"),
+        F.count("origincityname").alias("origin_cities"),
+        F.min("flightnum").alias("first_flightnum"),
+        total("missing").alias("missing_arrdelay"),
+        total("miles").alias("total_distance"),
     )
 
 
@@ -75,7 +91,7 @@ def refresh_lake(table: CatalogTable) -> DataFrame:
 
 
 def register_months(
-    database: Database, table_name: str, csv_path: str, months: Iterable[int] = (1, 2, 3, 4)
+    database: Database, table_name: str, csv_path: str, months: Iterable[int] = FIRST_MONTHS
 ) -> CatalogTable:
     """Declare a table over the ``mon=<month>`` CSV folders in which only ``months`` show."""
     spec = TableSpec(table_name, flights.CALENDAR.fields)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import items
+from stowline.operators.items import KEY, VERSION
 from stowline.operators.keyed import newer_than
 from stowline.sources.parquet import clustered
 from stowline.sources.storage import cached, escape_glob, subpath
@@ -20,8 +21,8 @@ class ItemStore:
 
     def __init__(self, spark: SparkSession, path: str, name: str = items.STORE_NAME) -> None:
         self.name = name
-        self.items = StoredTable(spark, subpath(path, "items"), items.KEY)
-        self.refused = StoredTable(spark, subpath(path, "refused"), items.VERSION)
+        self.items = StoredTable(spark, subpath(path, "items"), KEY)
+        self.refused = StoredTable(spark, subpath(path, "refused"), VERSION)
 
     def apply(self, requests: DataFrame) -> None:
         """Insert or replace whole items from requests with a ``batch_id`` and a JSON ``body``.
@@ -29,12 +30,13 @@ class ItemStore:
         A put counts only if it comes after the stored one, so requests may be applied late, in
         any order and more than once. Only the winning puts are written, clustered by key.
         """
-        with cached(items.read_entries(requests, self.name)) as entries:
-            self.refused.upsert(items.refused_entries(entries).distinct())
-            puts = items.winning_puts(entries)
+        entries = items.without_replaced_puts(items.read_entries(requests, self.name))
+        with cached(entries):
+            self.refused.upsert(items.refused_entries(entries))
+            puts = entries.where(F.col("refusal").isNull()).select(*KEY, *VERSION, "item")
             if self.items.exists():
-                puts = newer_than(puts, self.items.read(), items.KEY, items.VERSION)
-            self.items.upsert(clustered(puts, items.KEY))
+                puts = newer_than(puts, self.items.lookup(puts), KEY, VERSION)
+            self.items.upsert(clustered(puts, KEY))
 
     def scan(self) -> DataFrame:
         """All items: their key, the version of the put that stored them, and the whole ``item``."""

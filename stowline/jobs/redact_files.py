@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowline.functions.phones import MASK
+from stowline.models.phone_detector import PhoneDetector, find_candidates
 from stowline.operators.redaction import redact_table
 from stowline.sources.delimited import read_csv_by_header
 from stowline.sources.parquet import write_parquet
-from stowline.sources.storage import require_apart
+from stowline.sources.storage import require_outside
 
 
 def redact_files(
@@ -20,11 +22,19 @@ def redact_files(
     mask: str = MASK,
     partition_keys: Sequence[str] = (),
     mode: str = "errorifexists",
+    sensitivity: str | None = None,
 ) -> DataFrame:
     """Redact the CSV files under ``input_path``, whatever their columns, into snappy Parquet.
 
-    Returns the output, and only once it is completely written.
+    Numbers are found by fixed rules or, given a ``sensitivity``, by a detector that is trained on
+    the files themselves. Returns the output, and only once it is completely written.
     """
-    require_apart(spark, input_path, output_path)
+    require_outside(spark, input_path, output_path)
     cells, _ = read_csv_by_header(spark, input_path)
-    return write_parquet(redact_table(cells, mask), output_path, partition_keys, mode)
+    if sensitivity is None:
+        redacted = redact_table(cells, mask)
+    else:
+        examples = find_candidates(cells, F.lit(0))
+        detector = PhoneDetector.fit(examples, sensitivity=sensitivity, mask=mask)
+        redacted = detector.redact_table(cells)
+    return write_parquet(redacted, output_path, partition_keys, mode)

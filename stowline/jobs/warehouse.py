@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ from stowline.sources.stored_table import StoredTable
 log = logging.getLogger(__name__)
 
 
+class HeaderMismatch(NamedTuple):
+    """Files whose header has ``surplus`` columns, which are dropped, or lacks ``missing`` ones."""
+
+    files: tuple[str, ...]
+    surplus: list[str]
+    missing: list[str]
+
+    def __str__(self) -> str:
+        files = f"{len(self.files)} file(s) like {self.files[0]}"
+        return f"{files} have surplus columns {self.surplus} and lack columns {self.missing}"
+
+
 def load_warehouse(
     database: Database, source: str, tables: Sequence[TableSpec] = wholesale.TABLES
 ) -> DataFrame:
@@ -57,26 +70,33 @@ def load_cells(database: Database, table: TableSpec, cells: DataFrame) -> Load:
     return publish_load(database, stored, checked, fits(), stored.fields + evidence)
 
 
-def stage_export(spark: SparkSession, files: str, table: TableSpec, path: str) -> DataFrame:
-    """Store an export's cells under the table's column names, unchecked, and return them."""
-    return StoredTable(spark, path).replace(read_export(spark, files, table))
+def stage_export(
+    spark: SparkSession, files: str, table: TableSpec, path: str
+) -> tuple[DataFrame, list[HeaderMismatch]]:
+    """Store an export's cells under the table's column names, unchecked.
+
+    Returns them as stored, and how the files' headers differ from the table.
+    """
+    cells, mismatches = _read_export(spark, files, table)
+    return StoredTable(spark, path).replace(cells), mismatches
 
 
-def read_export(spark: SparkSession, files: str, table: TableSpec) -> DataFrame:
-    """The cells of the table's columns, found by header name. Mismatches are logged."""
+def _read_export(
+    spark: SparkSession, files: str, table: TableSpec
+) -> tuple[DataFrame, list[HeaderMismatch]]:
     cells, layouts = read_csv_by_header(spark, files, table.columns)
+    mismatches = []
     for layout in layouts:
         surplus, missing = layout.surplus(table.columns), layout.missing(table.columns)
         if surplus or missing:
-            log.warning(
-                "%s: %d file(s) like %s have surplus columns %s and lack columns %s",
-                *(table.name, len(layout.files), layout.files[0], surplus, missing),
-            )
-    return cells
+            mismatches.append(HeaderMismatch(layout.files, surplus, missing))
+            log.warning("%s: %s", table.name, mismatches[-1])
+    return cells, mismatches
 
 
 def _load_export(database: Database, table: TableSpec, files: str) -> DataFrame:
-    load = load_cells(database, table, read_export(database.spark, files, table))
+    cells, _ = _read_export(database.spark, files, table)
+    load = load_cells(database, table, cells)
     stored = load.loaded.select(F.lit(True).alias("ok")).union(load.rejected.select(F.lit(False)))
     return stored.agg(
         F.lit(table.name).alias("table_name"),

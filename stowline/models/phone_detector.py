@@ -25,6 +25,7 @@ SENSITIVITIES = {"LOW": 0.99, "MEDIUM": 0.5, "HIGH": 0.05}
 
 _DIGIT_RUN = r"(?<![0-9])\+?\(?[0-9](?:(?:[ .-]|\) ?| ?\()?[0-9]){5,14}(?![0-9])"
 _CANDIDATE = rf"(?=[+(0-9])(?:{phones.PHONE_IN_TEXT}|{_DIGIT_RUN})"
+_MAY_HOLD_CANDIDATE = "[0-9][0-9 ().-]{5}"
 _DATE = "(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
 _NETWORK_ADDRESS = r"(?!(?:[0-9]{2}\.){3}[0-9]{2}\z)(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 _FEWEST_DIGITS = 7
@@ -42,19 +43,21 @@ def find_candidates(rows: DataFrame, row_key: Column) -> DataFrame:
         F.struct(F.lit(name).alias("column_name"), column(name).alias("cell"))
         for name in text_columns(rows)
     ]
-    index = F.col("index")
-    numbers = F.regexp_extract_all("cell", F.lit(_CANDIDATE), 0)
+    gaps = F.col("gaps")
+    pieces = F.arrays_zip(
+        gaps.alias("before"),
+        F.regexp_extract_all("cell", F.lit(_CANDIDATE), 0).alias("number"),
+        F.slice(gaps, 2, F.size(gaps)).alias("after"),
+    )
     return materialize(
         spread(rows)
         .select(row_key.alias("row_key"), F.inline(F.array(*cells)))
-        .where(F.col("cell").rlike("[0-9][0-9 ().-]{5}"))
-        .withColumns({"cell_id": F.monotonically_increasing_id(), "gaps": F.split("cell", _CANDIDATE)})
-        .select("*", F.posexplode(numbers).alias("index", "number"))
-        .select(
-            *("row_key", "column_name", "cell_id", "index", "number"),
-            F.get("gaps", index).alias("before"),
-            F.get("gaps", index + 1).alias("after"),
-        )
+        .where(F.col("cell").rlike(_MAY_HOLD_CANDIDATE))
+        .withColumn("cell_id", F.monotonically_increasing_id())
+        .withColumn("gaps", F.split("cell", _CANDIDATE))
+        .select("*", F.posexplode(pieces).alias("index", "piece"))
+        .select("row_key", "column_name", "cell_id", "index", "piece.*")
+        .where(F.col("number").isNotNull())
         .withColumn("features", _features())
     )
 
@@ -93,8 +96,8 @@ class PhoneDetector:
             .when(look_alike, False)
             .when(name.isin(list(phone_columns)), True)
         )
-        features = F.col("features")
-        return cls(Classifier.fit(candidates, features, label, _PRIOR_ROWS, _FEATURE_SLOTS), **settings)
+        model = Classifier.fit(candidates, F.col("features"), label, _PRIOR_ROWS, _FEATURE_SLOTS)
+        return cls(model, **settings)
 
     def redact_cells(self, candidates: DataFrame) -> DataFrame:
         """The cells with a phone number: where they are, ``phone_count`` and ``redacted_text``."""

@@ -30,7 +30,7 @@ def frequent_pairs(
     """
     if minimum < 1:
         raise ValueError("the minimum must be at least 1")
-    holdings = _sized_holdings(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")))
+    holdings = _sized_holdings(rows.select(basket, item).toDF("basket", "item"))
     items = _frequent_items(holdings, minimum)
     proposers = balanced_join(holdings, items, "item", unique_right=True).where(
         ~F.array_contains("held_back", F.struct("size", "basket"))

@@ -45,6 +45,12 @@ def bad_columns() -> Column:
     return F.regexp_replace(REASON, ":[a-z_]+", "")
 
 
+def count_faults(conformed: DataFrame, *group: str) -> DataFrame:
+    """The ``row_count`` of each ``fault`` in each ``column_name``, per group."""
+    faults = conformed.select(*group, F.explode(F.str_to_map(REASON)).alias("column_name", "fault"))
+    return faults.groupBy(*faults.columns).agg(F.count("*").alias("row_count"))
+
+
 def with_defaults(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Rows in the table's shape: absent columns get their default, explicit nulls stay null."""
     return rows.select(

@@ -72,6 +72,13 @@ def winning_puts(entries: DataFrame, columns: Mapping[str, Column] | None = None
     return latest_per_key(puts, KEY, VERSION)
 
 
+def without_replaced_puts(entries: DataFrame) -> DataFrame:
+    """The entries that a store has to keep: the last put of each key, and each refused one."""
+    own_group = F.when(F.col("refusal").isNotNull(), F.struct(*VERSION))
+    grouped = entries.withColumn("_refused", own_group)
+    return latest_per_key(grouped, (*KEY, "_refused"), VERSION).drop("_refused")
+
+
 def refused_entries(entries: DataFrame) -> DataFrame:
     """What cannot be stored: its version, the ``refusal`` and the offending JSON ``text``."""
     return entries.where(F.col("refusal").isNotNull()).select(
@@ -144,12 +151,15 @@ def paginate(items: DataFrame, page_size: int) -> DataFrame:
 def next_page(items: DataFrame, page_size: int, after: tuple[str, str] | None = None) -> DataFrame:
     """The page that follows the key ``after``, the last key of the page before, or the first."""
     _require_page_size(page_size)
-    if after is not None:
-        client, created = after
-        items = items.where(F.col("clientid") >= client).where(
-            (F.col("clientid") > client) | (F.col("created") > created)
-        )
-    return items.orderBy(*KEY).limit(page_size)
+    return (items if after is None else after_key(items, after)).orderBy(*KEY).limit(page_size)
+
+
+def after_key(items: DataFrame, key: tuple[str, str]) -> DataFrame:
+    """The items that follow a key. The first condition lets a scan skip the earlier clients."""
+    client, created = key
+    return items.where(F.col("clientid") >= client).where(
+        (F.col("clientid") > client) | (F.col("created") > created)
+    )
 
 
 def _parsed(requests: DataFrame, store_name: str) -> DataFrame:

@@ -22,9 +22,7 @@ def newer_than(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
     """The incoming rows whose key is not stored, or is stored in an earlier version."""
-    known = stored.select(*key, F.struct(*version).alias("_stored")).join(
-        incoming.select(*key), list(key), "left_semi"
-    )
+    known = stored.select(*key, F.struct(*version).alias("_stored"))
     return (
         incoming.join(known, list(key), "left")
         .where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored")))

@@ -154,8 +154,9 @@ def histogram_percentiles(
             "total": F.sum("samples").over(whole),
         }
     )
+    reached, total = F.col("reached"), F.col("total")
     percentiles = [
-        F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("usage"))).alias(name)
+        F.min(F.when(reached * 100 >= total * percent, F.col("usage"))).alias(name)
         for name, percent in percents.items()
     ]
     return running.groupBy(*group).agg(F.sum("samples").alias("samples"), *percentiles)

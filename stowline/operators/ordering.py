@@ -24,8 +24,8 @@ def top_per_group(
 
     Spark applies the limit in every task before the shuffle, so a huge group arrives small.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= limit)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:

@@ -13,10 +13,11 @@ _WORTH_A_TASK_BYTES = 128 << 10
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input too small to keep the cores busy. A larger one is left as it is."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    """Share out an input too small to keep half the cores busy. A larger one is left as it is."""
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    scan_tasks = 1 + size // _SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import constraints
+from stowline.operators.conform import conform, count_faults
 from stowline.schemas import shop, wholesale
 from stowline.schemas.spec import TableSpec
 from stowline.sources.tables import load_table
@@ -84,6 +85,11 @@ def foreign_key_orphans(
     return reduce(DataFrame.union, findings)
 
 
+def order_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a load would reject order lines: the missing and malformed cells per file and column."""
+    return count_faults(conform(*_declared(spark, data_dir, "order_details")), "shard")
+
+
 def _audit(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,7 @@
 """The audits in DuckDB SQL."""
 
+from stowline.plans.sql_parts import DISCOUNT, QUANTITY, UNIT_PRICE
+
 _REQUIRED = {
     "products": ("productid", "productname", "discontinued"),
     "order_details": ("orderid", "productid", "unitprice", "quantity", "discount"),
@@ -74,3 +76,19 @@ FOREIGN_KEY_ORPHANS = " UNION ALL ".join(
         GROUP BY c.{column}"""
     for child, column, parent, key in _FOREIGN_KEYS
 )
+
+_ORDER_LINE_VALUES = {
+    "orderid": "orderid",
+    "productid": "productid",
+    "unitprice": UNIT_PRICE,
+    "quantity": QUANTITY,
+    "discount": DISCOUNT,
+}
+
+ORDER_LINE_FAULTS = " UNION ALL ".join(
+    f"""
+    SELECT shard, '{column}' AS column_name, if({column} IS NULL, 'missing', 'malformed') AS fault,
+           count(*) AS row_count
+    FROM order_details WHERE {value} IS NULL GROUP BY ALL"""
+    for column, value in _ORDER_LINE_VALUES.items()
+)

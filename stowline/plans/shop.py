@@ -21,9 +21,14 @@ from stowline.sources.tables import load_table
 FEBRUARY_2024 = (date(2024, 2, 1), date(2024, 2, 29))
 
 
+def customer_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city and state of every customer row, without anything that names the person."""
+    return _customers(spark, data_dir).select("city", "state")
+
+
 def customer_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of city and state in which customers live."""
-    return _customers(spark, data_dir).select("city", "state").distinct()
+    return customer_cities(spark, data_dir).distinct()
 
 
 def customers_in_city(

@@ -1,5 +1,7 @@
 """The shop reports in DuckDB SQL."""
 
+CUSTOMER_CITIES = "SELECT city, state FROM shop_customers"
+
 CUSTOMER_LOCATIONS = "SELECT DISTINCT city, state FROM shop_customers"
 
 CUSTOMERS_IN_CITY = """

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.attributes import (
+    attribute_compares,
     number_attribute,
     number_attributes,
     text_attribute,
@@ -88,13 +89,24 @@ def store_projection(
 
 def store_size_filter(spark: SparkSession, data_dir: str, size: int | Decimal = 12) -> DataFrame:
     """The items whose size is a number equal to or greater than ``size``. Text never matches."""
-    wanted = {"size_n": number_attribute("size"), "category": text_attribute("category")}
-    comparison = F.when(F.col("size_n") == size, "equal").otherwise("greater")
-    return (
-        _items(spark, data_dir, wanted)
-        .where(F.col("size_n") >= size)
-        .select(*KEY, comparison.alias("comparison"), *wanted)
-    )
+    equal, greater = (attribute_compares("size", sign, size) for sign in ("=", ">"))
+    wanted = {
+        "comparison": F.when(equal, "equal").when(greater, "greater"),
+        "size_n": number_attribute("size"),
+        "category": text_attribute("category"),
+    }
+    return _items(spark, data_dir, wanted).dropna(subset="comparison").select(*KEY, *wanted)
+
+
+def store_client_scan(
+    spark: SparkSession, data_dir: str, clientid: str = "chris@example.com"
+) -> DataFrame:
+    """Every attribute of one client's items, by a filtered scan instead of a lookup by key.
+
+    A put never moves an item to another client, so the filter is applied before the shuffle.
+    """
+    own_entries = _entries(spark, data_dir).where(attribute_compares("clientid", "=", clientid))
+    return items.decode_attributes(items.winning_puts(own_entries))
 
 
 def store_paged_scan(spark: SparkSession, data_dir: str, page_size: int = 2) -> DataFrame:
@@ -113,6 +125,11 @@ def store_put_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.put_outcomes(_entries(spark, data_dir))
 
 
+def store_refused_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What senders have to send again: unreadable files, at position 0, and puts without a key."""
+    return items.refused_entries(_entries(spark, data_dir)).drop("text")
+
+
 def store_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, distinct clients and revenue per month and category."""
     value = number_attribute("qty").cast("double") * number_attribute("price").cast("double")

@@ -4,7 +4,8 @@ _EXACT_NUMBER = r"'-?[0-9]{1,28}(\.[0-9]{1,10})?'"
 
 
 def _number(text: str) -> str:
-    return f"if(regexp_full_match({text}, {_EXACT_NUMBER}), try_cast({text} AS DECIMAL(38, 10)), NULL)"
+    number = f"try_cast({text} AS DECIMAL(38, 10))"
+    return f"if(regexp_full_match({text}, {_EXACT_NUMBER}), {number}, NULL)"
 
 
 def text_of(attribute: str) -> str:
@@ -62,6 +63,8 @@ FROM (
 WHERE value_text IS NOT NULL
 """
 
+ATTRIBUTES_OF_CLIENT = f"SELECT * FROM ({DECODED_ATTRIBUTES}) WHERE clientid = 'chris@example.com'"
+
 ATTRIBUTE_PROFILE = f"""
 SELECT attribute, tag, count(*) AS item_count, count(DISTINCT value_text) AS distinct_values,
        count(*) / (SELECT count(*) FROM {STORED_ITEMS}) AS item_share,
@@ -98,6 +101,13 @@ FROM contents
 WINDOW history AS (PARTITION BY clientid, created ORDER BY batch_id, put_position)
 """
 
+REFUSED_ENTRIES = f"""
+SELECT batch_id, put_position, 'missing_key' AS refusal
+FROM {_ENTRIES} WHERE coalesce(clientid, '') = '' OR coalesce(created, '') = ''
+UNION ALL
+SELECT batch_id, 0, 'unreadable_file' FROM store_batches WHERE NOT json_valid(body)
+"""
+
 CATEGORY_REVENUE = f"""
 SELECT date_trunc('month', {_CREATED_AT})::DATE AS order_month, {text_of("category")} AS category,
        count(*) AS item_count, count(DISTINCT clientid) AS client_count,

@@ -37,7 +37,8 @@ def shop_database_build(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Build the shop's database; returns how many rows of each source met which outcome."""
-    sources = (load_table(spark, data_dir, f"shop_{t}") for t in ("customers", "products", "orders"))
+    names = "shop_customers", "shop_products", "shop_orders"
+    sources = (load_table(spark, data_dir, name) for name in names)
     outcomes = build_shop_database(database or scratch_database(spark, "shop"), *sources)
     return outcomes.withColumn("table_name", F.concat(F.lit("shop_"), "table_name"))
 

@@ -30,7 +30,8 @@ def stream_record_ingest(
 
 def stream_key_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record's place among those of its partition key, and its predecessor there."""
-    return records.order_by_key(_records(spark, data_dir), _folder(spark, output))
+    stored = records.order_by_key(_records(spark, data_dir), _folder(spark, output))
+    return records.key_positions(stored)
 
 
 def stream_minute_throughput(

@@ -95,7 +95,7 @@ def shipper_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
-    """The pairs of products that at least ``min_orders`` orders hold together, with exact counts."""
+    """The pairs of products that at least ``min_orders`` orders share, with exact counts."""
     lines = load_table(spark, data_dir, "order_details")
     pairs = frequent_pairs(lines, "orderid", "productid", min_orders)
     return pairs.toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")

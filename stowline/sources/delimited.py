@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +19,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stowline.functions.cells import column
 from stowline.schemas.spec import match_key
-from stowline.session import session_with
 from stowline.sources.sizing import estimated_bytes
+from stowline.sources.storage import escape_glob, first_lines
+from stowline.sources.tables import no_rows
 
 # A file up to this size is always read by one task.
 SPLIT_ABOVE_BYTES = 16 << 20
 
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": str(1 << 40),
-    "spark.sql.files.openCostInBytes": str(1 << 40),
-    "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
-}
-
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -101,6 +96,7 @@ def read_csv(
 
     Cells may span lines, so Spark has to read each file in one task. That would stall on a file
     much larger than the others; such files are split if a scan shows that no cell of theirs does.
+    Otherwise their rows are shared out as soon as they are parsed.
     """
     origin = [F.col("_metadata.file_path").alias(source_file)] if source_file else []
     mode = "FAILFAST" if strict else "PERMISSIVE"
@@ -109,15 +105,18 @@ def read_csv(
         options = {**csv_format.options, "recursiveFileLookup": True, **overrides}
         return spark.read.schema(schema).options(**options).csv(paths, mode=mode)
 
-    whole = files()
+    whole, cores = files(), spark.sparkContext.defaultParallelism
     total_bytes = estimated_bytes(whole)
-    if total_bytes > split_above:
-        fair_share = total_bytes // spark.sparkContext.defaultParallelism
-        outsized = F.col("_metadata.file_size") > max(split_above, fair_share)
-        if not _has_open_quote(_lines(spark, paths).where(outsized), csv_format.quote):
-            split = files(multiLine=False, columnPruning=False).where(outsized)
-            return split.select("*", *origin).union(whole.where(~outsized).select("*", *origin))
-    return whole.select("*", *origin)
+    if total_bytes <= split_above:
+        return whole.select("*", *origin)
+    tolerable_share = min(2 / cores, 1 / 4)
+    outsized = F.col("_metadata.file_size") > max(split_above, int(total_bytes * tolerable_share))
+    lines = spark.read.text(paths, recursiveFileLookup=True).where(outsized)
+    if _has_open_quote(lines, csv_format.quote):
+        large = whole.where(outsized).select("*", *origin).repartition(cores)
+    else:
+        large = files(multiLine=False, columnPruning=False).where(outsized).select("*", *origin)
+    return large.union(whole.where(~outsized).select("*", *origin))
 
 
 def read_csv_by_header(
@@ -140,12 +139,11 @@ def read_csv_by_header(
     if not columns:
         raise ValueError(f"no CSV file with a header under {paths}")
     if not layouts:
-        return spark.createDataFrame([], text_schema(columns)), layouts
+        return no_rows(spark, text_schema(columns)), layouts
 
     def read_layout(layout: Layout) -> DataFrame:
-        rows = read_csv(spark, paths, text_schema(layout.header), layout.format, "_file")
-        if len(layouts) > 1:
-            rows = rows.where(F.col("_file").isin(*layout.files))
+        files = paths if len(layouts) == 1 else [escape_glob(file) for file in layout.files]
+        rows = read_csv(spark, files, text_schema(layout.header), layout.format)
         cells = {match_key(name): column(name) for name in layout.header}
         absent = F.lit(None).cast("string")
         return rows.select(*(cells.get(match_key(name), absent).alias(name) for name in columns))
@@ -156,20 +154,14 @@ def read_csv_by_header(
 def find_layouts(
     spark: SparkSession, paths: str | list[str], csv_format: CsvFormat = STANDARD
 ) -> list[Layout]:
-    """Group the files by their first line, the widest header first.
-
-    Each file gets a task that stops after one line, so the cost follows the number of files.
-    """
-    first_lines = (
-        _lines(session_with(spark, _ONE_TASK_PER_FILE), paths, line_end="\n")
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .rdd.mapPartitions(lambda lines: islice(lines, 1))
-    )
-    files_by_line = defaultdict(list)
-    for line, file, offset in first_lines.collect():
-        if offset == 0:
-            files_by_line[line].append(file)
-    layouts = [_layout(line, files, csv_format) for line, files in files_by_line.items()]
+    """Group the files by their first line, the widest header first. Empty files are left out."""
+    listed = spark.read.text(paths, recursiveFileLookup=True).inputFiles()
+    files = sorted(map(unquote, listed))
+    alike = defaultdict(list)
+    for file, (line, ends_in_crlf) in zip(files, first_lines(spark, files), strict=True):
+        if line:
+            alike[line, replace(csv_format, line_end="\r\n" if ends_in_crlf else None)].append(file)
+    layouts = [_layout(line, own_format, group) for (line, own_format), group in alike.items()]
     return sorted(layouts, key=lambda layout: (-len(layout.header), layout.files))
 
 
@@ -178,23 +170,18 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _layout(first_line: str, files: list[str], csv_format: CsvFormat) -> Layout:
+def _layout(first_line: str, csv_format: CsvFormat, files: list[str]) -> Layout:
     cells = csv.reader([first_line], delimiter=csv_format.delimiter, quotechar=csv_format.quote)
     header = tuple(next(cells))
     keys = {match_key(name) for name in header}
-    if not header or "" in keys or len(keys) < len(header):
+    if "" in keys or len(keys) < len(header):
         raise ValueError(f"the header of {files[0]} has an empty or repeated column name")
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    return Layout(header, replace(csv_format, line_end=line_end), tuple(sorted(files)))
-
-
-def _lines(spark: SparkSession, paths: str | list[str], line_end: str | None = None) -> DataFrame:
-    return spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
+    return Layout(header, csv_format, tuple(files))
 
 
 def _has_open_quote(lines: DataFrame, quote: str) -> bool:
-    unquoted = F.replace("value", F.lit(quote), F.lit(""))
-    return not lines.where((F.length("value") - F.length(unquoted)) % 2 == 1).isEmpty()
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))
+    return not lines.where(F.col("value").contains(quote) & (quotes % 2 == 1)).isEmpty()
 
 
 def _unmatched(names: Sequence[str], others: Sequence[str]) -> list[str]:

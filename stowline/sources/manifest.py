@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.sources import storage
 from stowline.sources.delimited import CsvFormat, read_csv, read_csv_by_header, text_schema
+from stowline.sources.tables import no_rows
 
 _DEFAULT_DELIMITERS = {"CSV": ",", "TSV": "\t"}
 
@@ -54,7 +55,7 @@ def read_manifest_files(
     ]
     paths = [pattern for pattern in patterns if storage.matches_anything(spark, pattern)]
     if not paths:
-        return spark.createDataFrame([], text_schema(columns))
+        return no_rows(spark, text_schema(columns))
     if not manifest.format.header:
         return read_csv(spark, paths, text_schema(columns), manifest.format)
     rows, _ = read_csv_by_header(spark, paths, columns, manifest.format)

@@ -6,14 +6,17 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARALLEL_REQUESTS = 32
+
 
 def subpath(folder: str, *names: str) -> str:
     """A path below a folder or URI."""
@@ -53,7 +56,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not paths:
+        return []
+    # Fetched as one text, "{path,path}", since every single path would take several JVM calls.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = subpath(paths[0].getParent().toString(), "")
+    return sorted(listing[1:-1].removeprefix(parent).split(f",{parent}"))
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -71,29 +80,51 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small settings file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
-    finally:
-        stream.close()
+
+
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, bool]]:
+    """Each file's first line that is not empty, and whether it ends in CRLF.
+
+    Only the start of a file is fetched, so like a listing this costs one request per file.
+    """
+    codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(spark._jsc.hadoopConfiguration())
+    line_reader, text = _hadoop(spark, "util.LineReader"), _hadoop(spark, "io.Text")
+
+    def first_line(file: str) -> tuple[str, bool]:
+        file_system, location = _locate(spark, file)
+        stream, codec, line = file_system.open(location), codecs.getCodec(location), text()
+        with closing(line_reader(codec.createInputStream(stream) if codec else stream)) as reader:
+            consumed = reader.readLine(line)
+            while consumed and not line.getLength():
+                consumed = reader.readLine(line)
+        return line.toString().removeprefix("\ufeff"), consumed - line.getLength() == 2
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(first_line, files))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small settings file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that holds the input, which replacing it would destroy."""
-    if subpath(absolute(spark, source), "").startswith(subpath(absolute(spark, output), "")):
+    if _lies_within(spark, source, output):
         raise ValueError(f"the output {output} must not hold the input {source}")
 
 
+def require_outside(spark: SparkSession, source: str, output: str) -> None:
+    """Also refuse an output inside the input folder, where the next run would read it."""
+    require_apart(spark, source, output)
+    if _lies_within(spark, output, source):
+        raise ValueError(f"the output {output} must not lie inside the input {source}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
     folder = subpath(_shared_folder(spark), unique_name("stowline"))
@@ -120,11 +151,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    return subpath(absolute(spark, path), "").startswith(subpath(absolute(spark, folder), ""))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = f"file:{tempfile.mkdtemp(prefix='stowline-')}"
     _remove_at_exit(spark, folder)
@@ -138,5 +173,9 @@ def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _hadoop(spark, "fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

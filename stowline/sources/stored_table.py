@@ -1,9 +1,9 @@
 """A Parquet table that can be replaced, appended to and updated without a crash harming it.
 
 Spark cannot change Parquet rows in place, and overwriting a folder loses it if the job stops. So
-each write goes to a new numbered folder, such as ``0000000007-upsert-<token>``, and counts once
-Spark has marked it with ``_SUCCESS``. Nothing written is ever changed or removed. A table takes
-one writer at a time and any number of readers.
+each write goes to a new numbered folder, and counts once Spark has marked it with ``_SUCCESS``.
+Nothing written is ever changed or removed. A table takes one writer at a time and any number of
+readers.
 """
 
 from __future__ import annotations
@@ -13,39 +13,62 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.sources import storage
+from stowline.sources.parquet import clustered
 
-_FOLDER = re.compile(r"([0-9]{10})-(replace|append|upsert)-([\w.-]+)")
+# A stream adds a folder per batch. This many recent ones are rewritten as one.
+FOLDERS_PER_MERGE = 16
+
+_FOLDER = re.compile(r"([0-9]{10})-from([0-9]+)-(replace|append|upsert)-([\w.-]+)")
 _KEY_FILE = "_key.json"
 _WRITE_NUMBER = "_write"
 
 
 class _Write(NamedTuple):
+    """A folder. It stands for all writes from the number ``first`` to its own."""
+
     number: int
+    first: int
     kind: str
     token: str
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.token}"
+        return f"{self.number:010d}-from{self.first}-{self.kind}-{self.token}"
+
+    @property
+    def span(self) -> int:
+        return self.number - self.first + 1
 
 
 class StoredTable:
-    """A table at ``path``. Upserts need its ``key``, whose columns must never be null.
+    """A table at ``path``. Upserts and lookups need its ``key``, which is unique and never null.
 
     Every write returns the rows as they were written. A write that is repeated with the same
     ``token`` is skipped, and returns the rows of the first one: that makes retries harmless.
+    Merged folders are clustered by ``layout``, by default the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = str(path)
-        self.key = list(key)
-        self._schema: StructType | None = None
+        self._key = list(key)
+        self._layout = list(layout)
+        self._schemas: dict[_Write, StructType] = {}
+
+    @property
+    def key(self) -> list[str]:
+        """The key columns as given, or else as the last upsert recorded them."""
+        if not self._key and self.exists() and (upserts := _upserts(self._current_writes())):
+            recorded = storage.read_text(self.spark, self._path_of(upserts[-1], _KEY_FILE))
+            self._key = json.loads(recorded)
+        return self._key
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -53,32 +76,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        first, *later = self._current_writes()
-        rows = self._scan([first, *later])
-        if upserts := [write for write in later if write.kind == "upsert"]:
-            key = self.key or json.loads(storage.read_text(self.spark, self._key_file))
-            # Only upserted keys are aggregated; while they are few, the bulk is never shuffled.
-            newest = self._scan(upserts).groupBy(*key).agg(F.max(_WRITE_NUMBER).alias("_newest"))
-            same_key = [rows[name] == newest[name] for name in key]
-            is_older = rows[_WRITE_NUMBER] < newest["_newest"]
-            rows = rows.join(newest, [*same_key, is_older], "left_anti")
-        return rows.drop(_WRITE_NUMBER)
+        return self._resolve(self._current_writes())
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. Versions are compared for those keys only."""
+        writes = self._current_writes()
+        wanted = rows.select(*self._required_key()).distinct()
+        found = self._scan(writes).join(wanted, self.key, "left_semi")
+        if _upserts(writes[1:]):
+            newest = F.max(_WRITE_NUMBER).over(Window.partitionBy(*self.key))
+            found = found.withColumn("_current", F.col(_WRITE_NUMBER) == newest).where("_current")
+        return found.drop(_WRITE_NUMBER, "_current")
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write("replace", rows, token)
+        return self._write_once("replace", rows, token)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Add rows, all or none."""
-        return self._write("append", rows, token)
+        """Add rows, all or none. If the table has a key, theirs must be new."""
+        return self._write_once("append", rows, token)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add rows, one per key, each replacing the stored row with its key."""
-        if not self.key:
-            raise ValueError(f"upserting into {self.path} needs the table's key")
-        if not storage.exists(self.spark, self._key_file):
-            storage.write_text(self.spark, self._key_file, json.dumps(self.key))
-        return self._write("upsert", rows, token)
+        self._required_key()
+        return self._write_once("upsert", rows, token)
 
     def update(
         self, where: Column, values: Mapping[str, Column], token: str | None = None
@@ -91,62 +112,97 @@ class StoredTable:
         return self.upsert(rows.where(where).withColumns(typed), token)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last replacement, which no new reader will open."""
-        oldest_needed = self._current_writes()[0].number
-        return [self._path_of(write) for write in self._writes() if write.number < oldest_needed]
+        """The replaced, merged and abandoned folders, which no new reader will open."""
+        current = self._current_writes()
+        earlier = (write for write in self._writes() if write.number < current[-1].number)
+        return [self._path_of(write) for write in earlier if write not in current]
 
-    def _write(self, kind: str, rows: DataFrame, token: str | None) -> DataFrame:
-        earlier = self._writes()
-        for write in earlier:
+    def _write_once(self, kind: str, rows: DataFrame, token: str | None) -> DataFrame:
+        for write in self._writes():
             if write.token == token and self._is_finished(write):
-                return self._scan([write]).drop(_WRITE_NUMBER)
-        if kind != "replace" and self.exists():
-            rows = self._fitted(rows)
-        number = earlier[-1].number + 1 if earlier else 1
-        write = _Write(number, kind, token or storage.unique_name("run"))
+                return self._resolve([write])
+        if kind == "replace" or not self.exists():
+            return self._write(kind, rows, token, first=0)
+        self._merge_recent()
+        return self._write(kind, self._fitted(rows), token)
+
+    def _write(
+        self, kind: str, rows: DataFrame, token: str | None, first: int | None = None
+    ) -> DataFrame:
+        number = 1 + max((write.number for write in self._writes()), default=0)
+        first = number if first is None else first
+        write = _Write(number, first, kind, token or storage.unique_name("run"))
         if not _FOLDER.fullmatch(write.folder):
             raise ValueError(f"a token may hold letters, digits and '_.-' only: {token!r}")
+        if kind == "upsert":
+            storage.write_text(self.spark, self._path_of(write, _KEY_FILE), json.dumps(self.key))
         numbered = rows.withColumn(_WRITE_NUMBER, F.lit(number).cast("bigint"))
-        (
-            numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .option("compression", "snappy")
-            .parquet(self._path_of(write))
-        )
-        self._schema = numbered.schema
-        return self._scan([write]).drop(_WRITE_NUMBER)
+        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._path_of(write), mode="append", compression="snappy")
+        self._schemas = {write: numbered.schema}
+        return self._resolve([write])
+
+    def _merge_recent(self) -> None:
+        """A merge must at least double the span of its oldest folder.
+
+        So the folders to read, and the times a row is rewritten, grow with the log of the writes.
+        """
+        recent = self._current_writes()[1:][-FOLDERS_PER_MERGE:]
+        if len(recent) < FOLDERS_PER_MERGE or recent[0].span > sum(w.span for w in recent[1:]):
+            return
+        rows, layout = self._resolve(recent), self._layout or self.key
+        merged = clustered(rows, layout) if layout else rows.hint("rebalance")
+        kind = "upsert" if _upserts(recent) else "append"
+        self._write(kind, merged, storage.unique_name("merge"), recent[0].first)
+
+    def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
+        rows = self._scan(writes)
+        if upserts := _upserts(writes[1:]):
+            key = self.key
+            # Only upserted keys are aggregated; while they are few, the bulk is never shuffled.
+            newest = self._scan(upserts).groupBy(*key).agg(F.max(_WRITE_NUMBER).alias("_newest"))
+            same_key = [rows[name] == newest[name] for name in key]
+            is_older = rows[_WRITE_NUMBER] < newest["_newest"]
+            rows = rows.join(newest, [*same_key, is_older], "left_anti")
+        return rows.drop(_WRITE_NUMBER)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
-        stored = self._scan(self._current_writes()[-1:]).drop(_WRITE_NUMBER)
+        stored = self._resolve(self._current_writes()[-1:])
         if dict(rows.dtypes) != dict(stored.dtypes):
             raise ValueError(f"{self.path} has columns {stored.dtypes}, not {rows.dtypes}")
         return rows.select(*stored.columns)
 
+    def _required_key(self) -> list[str]:
+        if not self.key:
+            raise ValueError(f"upserts and lookups need the key of {self.path}")
+        return self.key
+
     def _writes(self) -> list[_Write]:
         matches = map(_FOLDER.fullmatch, storage.list_names(self.spark, self.path))
-        return [_Write(int(match[1]), match[2], match[3]) for match in matches if match]
+        return [_Write(int(m[1]), int(m[2]), m[3], m[4]) for m in matches if m]
 
     def _current_writes(self) -> list[_Write]:
-        current = []
-        for write in filter(self._is_finished, reversed(self._writes())):
-            current.append(write)
-            if write.kind == "replace":
-                break
+        current: list[_Write] = []
+        for write in reversed(self._writes()):
+            if (not current or write.number < current[-1].first) and self._is_finished(write):
+                current.append(write)
         if not current:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return current[::-1]
 
     def _is_finished(self, write: _Write) -> bool:
-        return storage.exists(self.spark, storage.subpath(self._path_of(write), "_SUCCESS"))
+        return storage.exists(self.spark, self._path_of(write, "_SUCCESS"))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        known = self._schemas.get(writes[-1])
+        reader = self.spark.read.schema(known) if known else self.spark.read
         rows = reader.parquet(*(storage.escape_glob(self._path_of(write)) for write in writes))
-        self._schema = rows.schema
+        self._schemas[writes[-1]] = rows.schema
         return rows
 
-    def _path_of(self, write: _Write) -> str:
-        return storage.subpath(self.path, write.folder)
+    def _path_of(self, write: _Write, *names: str) -> str:
+        return storage.subpath(self.path, write.folder, *names)
 
-    @property
-    def _key_file(self) -> str:
-        return storage.subpath(self.path, _KEY_FILE)
+
+def _upserts(writes: Sequence[_Write]) -> list[_Write]:
+    return [write for write in writes if write.kind == "upsert"]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.schemas.data_folder import SCHEMAS
 from stowline.schemas.spec import TableSpec
@@ -26,7 +27,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def literal_rows(spark: SparkSession, table: TableSpec, rows: Sequence[Sequence]) -> DataFrame:
     """A ``VALUES`` list in column order, typed as the table: "2024-02-15" becomes a date."""
     if not rows:
-        return spark.createDataFrame([], table.schema)
+        return no_rows(spark, StructType.fromDDL(table.schema))
     typed = [
         F.struct(
             *(
@@ -37,3 +38,8 @@ def literal_rows(spark: SparkSession, table: TableSpec, rows: Sequence[Sequence]
         for row in rows
     ]
     return spark.tvf.inline(F.array(*typed))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, unlike ``createDataFrame([])``."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -13,7 +13,7 @@ from stowline.operators.items import STORE_NAME
 from stowline.operators.redaction import redact_table
 from stowline.schemas import wholesale
 from stowline.sources.delimited import STANDARD, read_csv, text_schema
-from stowline.sources.storage import escape_glob
+from stowline.sources.storage import escape_glob, require_outside
 from stowline.streaming.runner import run_batches, run_writer, stream_files
 from stowline.streaming.state import accumulate, output_table
 
@@ -33,6 +33,7 @@ def redact_new_files(
     All files must have the header ``columns``, by default that of one of them. Spark logs the
     finished output files, and its readers ignore those of a run that was cut off.
     """
+    require_outside(spark, input_path, output)
     if columns is None:
         sample = spark.read.options(**STANDARD.options).csv(input_path, recursiveFileLookup=True)
         columns = sample.columns
@@ -52,6 +53,7 @@ def total_product_units(
     table ``applied`` records the files that count. The stream carries file names only, and each
     delivery is read as a batch, which lets several tasks share one outsized file.
     """
+    require_outside(spark, input_path, output)
     arrivals = stream_files(
         spark, input_path, _FILE_LISTING, "binaryFile", maxFilesPerTrigger=_FILES_PER_DELIVERY
     ).select("_metadata.file_name", "path")

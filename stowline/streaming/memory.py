@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stowline.functions.clock import epoch_hour, epoch_minute
 from stowline.operators import metrics
 from stowline.sources.stored_table import StoredTable
-from stowline.streaming.runner import run_batches
+from stowline.streaming.runner import pin_settings, run_batches
 from stowline.streaming.state import HOUR, accumulate, output_table
 
 DEFAULT_THRESHOLD = 80.0
@@ -25,6 +25,7 @@ def publish_metric(
     samples: DataFrame, output: str, period_minutes: int = 1, every: str | None = None
 ) -> DataFrame:
     """Keep the table ``metric``: each machine's usage per period."""
+    pin_settings(samples, output, period_minutes=period_minutes)
     metric = _metric_table(samples, output)
     run_batches(
         samples, output, lambda rows, token: _add(metric, rows, period_minutes, token), every
@@ -40,6 +41,7 @@ def evaluate_alarms(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the tables ``metric`` and ``alarms``: whether a period's mean exceeds the threshold."""
+    pin_settings(samples, output, period_minutes=period_minutes, threshold=threshold)
     metric = _metric_table(samples, output)
     alarms = output_table(samples, output, "alarms", _PERIOD_KEY)
 
@@ -64,6 +66,7 @@ def announce_closed_periods(
     This suits consumers that cannot take a correction, such as a pager. A period closes when the
     newest sample is ``wait_minutes`` past its end; what arrives for it afterwards is left out.
     """
+    pin_settings(samples, output, period_minutes=period_minutes)
     announcements = output_table(samples, output, "announcements", _PERIOD_KEY)
     # Watermarks need instants. The samples' clock is UTC, whatever the session's zone.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
@@ -89,6 +92,7 @@ def track_alarm_changes(
     The alarm is on while the last ``in_a_row`` clock minutes all exceed the threshold. A late
     sample may add, move or undo a change; an undone one stays in the table with a null state.
     """
+    pin_settings(samples, output, threshold=threshold, in_a_row=in_a_row)
     metric = _metric_table(samples, output)
     history = output_table(samples, output, "history", _CHANGE_KEY)
 
@@ -131,6 +135,7 @@ def route_late_samples(
 
     Lateness is the gap between a sample's own two timestamps, not its place in the stream.
     """
+    pin_settings(samples, output, allowed_delay_minutes=allowed_delay_minutes)
     minutes = output_table(samples, output, "minutes", (HOUR, "minute_start"))
     late = output_table(samples, output, "late")
     deadline = F.col("sampled_at") + F.make_dt_interval(mins=F.lit(allowed_delay_minutes))

@@ -8,6 +8,7 @@ why looking for it among the stored records of that hour is enough.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from stowline.operators.rowwise import computed_once
 from stowline.schemas.wholesale import QUANTITY
 from stowline.sources.parquet import clustered
 from stowline.sources.stored_table import StoredTable
-from stowline.streaming.runner import run_batches
-from stowline.streaming.state import HOUR, accumulate, by_hour, output_table, stored_near, unseen
+from stowline.streaming.runner import pin_settings, run_batches
+from stowline.streaming.state import HOUR, accumulate, by_hour, output_table, same_hours, unseen
 
 ORDER_LINE_STREAM = "order-lines"
 
@@ -75,19 +76,23 @@ def redact_records(records: DataFrame, output: str, every: str | None = None) ->
 
 
 def order_by_key(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Append each delivery to ``records``, grouped by key and in the order of the puts.
-
-    Returns each record's ``key_position`` and predecessor. These are worked out on reading,
-    since one late record would otherwise renumber everything stored after it.
-    """
-    table = _record_table(records, output)
+    """Append each delivery to ``records``, grouped by key and in the order of the puts."""
+    table = _record_table(records, output, layout=(HOUR, *_PARTITION, _SEQUENCE))
 
     def handle(rows: DataFrame, token: str) -> None:
         fresh = unseen(table, rows.select(_arrival_hour(), "*"))
         table.append(clustered(fresh, (*_PARTITION, _SEQUENCE)), token)
 
     run_batches(records, output, handle, every)
-    keys = table.read().select(_SEQUENCE, *_PARTITION)
+    return table.read().drop(HOUR)
+
+
+def key_positions(stored: DataFrame) -> DataFrame:
+    """Each stored record's ``key_position`` among those of its key, and its predecessor there.
+
+    These are worked out on reading, since a late record renumbers everything after it.
+    """
+    keys = stored.select(_SEQUENCE, *_PARTITION)
     previous = {"previous_sequence_number": _SEQUENCE}
     return in_sequence(keys, _PARTITION, [_SEQUENCE], "key_position", previous)
 
@@ -112,7 +117,7 @@ def measure_throughput(records: DataFrame, output: str, every: str | None = None
         affected = table.append(by_hour(unseen(table, sized)), token)
         if minutes.exists():
             touched = affected.select(*minutes.key).distinct()
-            affected = stored_near(table, affected).join(touched, minutes.key, "left_semi")
+            affected = same_hours(table.read(), affected).join(touched, minutes.key, "left_semi")
         figures = affected.groupBy(*minutes.key).agg(
             F.count("*").alias("record_count"),
             F.count_distinct("partition_key").alias("key_count"),
@@ -146,7 +151,7 @@ def collapse_retries(records: DataFrame, output: str, every: str | None = None)
         dated = rows.select(_arrival_hour(), "*")
         firsts = first_puts(unseen(seen, dated).withColumn("put_count", F.lit(1)))
         if kept.exists():
-            firsts = first_puts(firsts.unionByName(kept.read().join(firsts, "digest", "left_semi")))
+            firsts = first_puts(firsts.unionByName(kept.lookup(firsts)))
         # Records are marked as seen last, so a repeated batch still finds them new until then.
         kept.upsert(firsts, token)
         seen.append(by_hour(unseen(seen, dated.select(*seen.key))), token)
@@ -192,6 +197,7 @@ def spot_hot_keys(
     """
     if not 1e-4 <= share <= 1:
         raise ValueError("the share must lie between 0.0001 and 1")
+    pin_settings(records, output, share=share)
     sketch = output_table(records, output, "sketch")
     counters = math.ceil(15 / share)
 
@@ -223,8 +229,8 @@ def spot_hot_keys(
     )
 
 
-def _record_table(records: DataFrame, output: str) -> StoredTable:
-    return output_table(records, output, "records", (HOUR, _SEQUENCE))
+def _record_table(records: DataFrame, output: str, layout: Sequence[str] = ()) -> StoredTable:
+    return output_table(records, output, "records", (HOUR, _SEQUENCE), layout)
 
 
 def _arrival_hour() -> Column:

@@ -7,6 +7,7 @@ off what has arrived and returns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stowline.sources import storage
+from stowline.sources.tables import no_rows
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 _CHECKPOINT = "_checkpoint"
+_SETTINGS = "_settings.json"
+
+# A backlog is worked off in batches of this size, so that a stop costs one batch at most.
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 # By default Spark ignores a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -32,7 +38,7 @@ def stream_files(
 ) -> DataFrame:
     """A growing folder with all that is nested in it, or a single file, as a stream.
 
-    ``options`` go to the reader; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bound a batch.
+    ``options`` go to the reader; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` size a batch.
     """
     pattern = storage.escape_glob(path)
     if storage.is_file(spark, path):
@@ -40,9 +46,21 @@ def stream_files(
         folder, _, name = storage.escape_glob(storage.absolute(spark, path)).rpartition("/")
         pattern = f"{folder}/{{{name}}}"
     settings = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE, **options}
+    if "maxFilesPerTrigger" not in settings:
+        cores = spark.sparkContext.defaultParallelism
+        settings.setdefault("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     return spark.readStream.format(file_format).schema(schema).options(**settings).load(pattern)
 
 
+def pin_settings(stream: DataFrame, output: str, **settings: float) -> None:
+    """Record a job's settings, and refuse others on a restart: their figures would not add up."""
+    spark, path = stream.sparkSession, storage.subpath(output, _SETTINGS)
+    if not storage.exists(spark, storage.subpath(output, _CHECKPOINT)):
+        storage.write_text(spark, path, json.dumps(settings))
+    elif (pinned := json.loads(storage.read_text(spark, path))) != settings:
+        raise ValueError(f"{output} was started with {pinned}; {settings} needs a new folder")
+
+
 def run_batches(
     stream: DataFrame,
     output: str,
@@ -62,8 +80,8 @@ def run_batches(
         handle(rows, f"{stream_id}.{batch_id}")
 
     run_writer(stream.writeStream.outputMode(output_mode).foreachBatch(with_token), output, every)
-    if storage.list_names(spark, output) == [_CHECKPOINT]:
-        handle(spark.createDataFrame([], stream.schema), "no-input-yet")
+    if set(storage.list_names(spark, output)) <= {_CHECKPOINT, _SETTINGS}:
+        handle(no_rows(spark, stream.schema), "no-input-yet")
 
 
 def run_writer(writer: DataStreamWriter, output: str, every: str | None = None) -> None:

@@ -2,8 +2,8 @@
 
 A watermark is what keeps Spark's own state small, and it drops whatever comes later. These jobs
 count every row however late, so state that grows with the rows would pile up on the executors.
-It stays in Parquet instead. A table whose key includes ``epoch_hour`` is read only for the hours
-that a batch touches, so the cost of a batch does not grow with the history.
+It stays in Parquet instead. Of a table whose key includes ``epoch_hour``, a batch reads only the
+hours that it touches; file statistics rule out the rest of the history.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ HOUR = "epoch_hour"
 _MAX_LISTED_HOURS = 2000
 
 
-def output_table(stream: DataFrame, output: str, name: str, key: Sequence[str] = ()) -> StoredTable:
+def output_table(
+    stream: DataFrame, output: str, name: str, key: Sequence[str] = (), layout: Sequence[str] = ()
+) -> StoredTable:
     """A table of the job that writes below ``output``."""
-    return StoredTable(stream.sparkSession, subpath(output, name), key)
+    return StoredTable(stream.sparkSession, subpath(output, name), key, layout)
 
 
-def stored_near(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The stored rows of the hours in which ``rows`` lie; all, if the table has no hours."""
-    stored = table.read()
+def same_hours(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the hours in which ``rows`` lie; all, if they have no hours."""
     if HOUR not in stored.columns:
         return stored
     hours = [row[HOUR] for row in rows.select(HOUR).distinct().take(_MAX_LISTED_HOURS + 1)]
@@ -41,7 +42,8 @@ def unseen(table: StoredTable, rows: DataFrame) -> DataFrame:
     fresh = rows.distinct()
     if not table.exists():
         return fresh
-    return fresh.join(stored_near(table, rows), table.key, "left_anti").select(*rows.columns)
+    known = same_hours(table.lookup(rows), rows)
+    return fresh.join(known, table.key, "left_anti").select(*rows.columns)
 
 
 def accumulate(
@@ -63,7 +65,7 @@ def accumulate(
     if not table.exists():
         return store(partial)
     with cached(partial):
-        stored = stored_near(table, partial).join(partial, table.key, "left_semi")
+        stored = same_hours(table.lookup(partial), partial)
         both = partial.union(stored.select(*partial.columns)).groupBy(*table.key)
         return store(both.agg(*(merge(name).alias(name) for name, merge in merges.items())))
 

@@ -20,9 +20,11 @@ import pyarrow.parquet as pq
 BIG_ID = 9_007_199_254_740_993
 
 _BLANKS = [None, "", " ", " padded ", "tab\there", "NULL", "null", "#first"]
-_CSV_TRAPS = ['say "hi"', '"', '""', "a,b", "back\\", 'back\\"quote', "two\nlines", "cr\r\nlf", "\r"]
+_CSV_TRAPS = ['say "hi"', '"', '""', "a,b", "back\\", 'back\\"quote']
+_CSV_TRAPS += ["two\nlines", "cr\r\nlf", "\r"]
 _UNICODE = ["é", "é", "￮", "\U0001f600", "\U0001f600" * 15, "x" * 41]
 TEXTS = _BLANKS + _CSV_TRAPS + _UNICODE
+_FOLDER_TRAPS = ["a/b", "A/B", "..", "007", "7", "50%", "%41", "k=v", "_x", "*", "a:b"]
 
 _PHONES = ["(171) 555-2222", " 555-3967 ", "40.32.21.21", "+44 (171) 555-0123", "12345-6789"]
 _NEAR_PHONES = ["55-3967", "05432-043", "2020-01-31", "555-3967\n", "١" * 7, " 05432-043"]
@@ -101,7 +103,7 @@ def _trade_orders(rng: random.Random, size: int) -> list[Row]:
         ship_via=_ids(3),
         freight=[None, Decimal("0.01"), Decimal("99999999.99")],
         ship_name=TEXTS,
-        ship_country=[*TEXTS, "a/b", "A/B", "..", "007", "7", "50%", "%41", "k=v", "_x", "*", "a:b"],
+        ship_country=TEXTS + _FOLDER_TRAPS,
     )
 
 
@@ -162,6 +164,7 @@ def _flights(rng: random.Random, size: int) -> list[Row]:
 
 def _product_reviews(rng: random.Random, size: int) -> list[Row]:
     inside = ["product-reviews/", "product-reviews/a b/", "product-reviews/a/_late/"]
+    dates = [None, "1/2/14", "02/29/16", "2/29/15", "13/1/15", "1/1/99", "1/1/2015", "0/1/14"]
     rows = _draw(
         rng,
         size,
@@ -171,7 +174,7 @@ def _product_reviews(rng: random.Random, size: int) -> list[Row]:
         **dict.fromkeys(("vine", "verified_purchase"), [None, "", "1 \t(Y)", "0 \t(N)", " 1", "Y"]),
         review_id=[None] * 20 + ["", *["R0"] * 40, *(f"R{number}" for number in range(200))],
         star_rating=[None, "1", "5", "5", "0", "6", "05", "5\n", "five"],
-        review_date=[None, "1/2/14", "02/29/16", "2/29/15", "13/1/15", "1/1/99", "1/1/2015", "0/1/14"],
+        review_date=dates,
         sentiment_grcry=[None, "", "positive", "Positive", "negaitve", "negative", "end\r"],
         folder=[*inside * 3, "product-reviews-old/", "old/product-reviews/", "../", ""],
     )
@@ -210,7 +213,8 @@ def _stream_records(rng: random.Random, size: int) -> list[Row]:
         text = rng.choice([line, line, line, line + ",", rng.choice(TEXTS[1:] + PHONE_LIKE)])
         payload = rng.choice([text.encode()] * 20 + [b"\xff\xfe", b"\xed\xa0\x80", b"\xc0\x80"])
         encoded = base64.b64encode(payload).decode()
-        return rng.choice([encoded] * 30 + [encoded + "\n", "QQ", "Q===", "====", "QQ==QQ==", "Q-_Q"])
+        broken = [encoded + "\n", "QQ", "Q===", "====", "QQ==QQ==", "Q-_Q"]
+        return rng.choice([encoded] * 30 + broken)
 
     start = datetime(2024, 3, 10, 1, 58)
     records = [

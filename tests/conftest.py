@@ -13,9 +13,12 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving time, which no result may depend on."""
+    """A local session that retries a failed task once.
+
+    Its zone has daylight saving time, which no result may depend on.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -2,17 +2,96 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stowline.sources.stored_table import StoredTable
+
+PRODUCT_HEADER = (
+    "productid,productname,supplierid,categoryid,quantityperunit,unitprice,unitsinstock,"
+    "unitsonorder,reorderlevel,discontinued"
+)
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+class Crash(Exception):
+    """Stands in for whatever stops a job."""
+
+
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of a table, read without Spark."""
+    table = pq.read_table(Path(data_dir) / f"{name}.parquet", columns=list(columns))
+    return list(zip(*(table[column].to_pylist() for column in columns), strict=True))
+
+
+def write_file(path: Path, text: str) -> str:
+    """Write text exactly as given, making the folders above it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def order_line_file(path: Path, *lines: str) -> str:
+    """Write order lines under their header, without a final line break."""
+    return write_file(path, "\n".join(["orderid,productid,unitprice,quantity,discount", *lines]))
+
+
+def parquet_files(folder: Path) -> list[Path]:
+    """The data files anywhere below a folder."""
+    return sorted(folder.rglob("part-*.parquet"))
+
+
+def compressions(folder: Path) -> set[str]:
+    """The codecs of the Parquet files below a folder."""
+    footers = (pq.read_metadata(file) for file in parquet_files(folder))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def crash_at_write(number: int, finished: bool = True) -> Iterator[None]:
+    """Stop at the n-th write to any stored table: just after it, or just before it counts."""
+    write, count = StoredTable._write, itertools.count(1)
+
+    def write_and_crash(table: StoredTable, *arguments, **options) -> DataFrame:
+        written = write(table, *arguments, **options)
+        if next(count) < number:
+            return written
+        if not finished:
+            max(Path(table.path).glob("*/_SUCCESS")).unlink()
+        raise Crash
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", write_and_crash)
+        yield
+
+
 def rows_of(frame: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as plain tuples, in an order that does not depend on the order given."""
     rows = frame.collect() if isinstance(frame, DataFrame) else frame
@@ -47,6 +126,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(frame, rows)
 
 
+def assert_hot_keys(found: DataFrame, keys: list[str]) -> None:
+    """All keys with 1% of the load and none below 0.5%, each estimated to within 0.5%."""
+    loads, estimates = Counter(keys), dict(found.collect())
+    assert {key for key, load in loads.items() if load >= len(keys) / 100} <= set(estimates)
+    for key, estimate in estimates.items():
+        assert abs(estimate - loads[key]) <= len(keys) / 200 <= loads[key]
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     utilities = frame.sparkSession._jvm.PythonSQLUtils

@@ -25,6 +25,7 @@ from stowline.plans import (
 from tests.support import assert_matches_sql
 
 REPORTS = [
+    (shop.customer_cities, shop_sql.CUSTOMER_CITIES),
     (shop.customer_locations, shop_sql.CUSTOMER_LOCATIONS),
     (shop.customers_in_city, shop_sql.CUSTOMERS_IN_CITY),
     (shop.customers_by_state_rules, shop_sql.CUSTOMERS_BY_STATE_RULES),
@@ -59,6 +60,7 @@ REPORTS = [
     (wholesale.products_bought_together, wholesale_sql.PRODUCTS_BOUGHT_TOGETHER),
     (quality.not_null_violations, quality_sql.NOT_NULL_VIOLATIONS),
     (quality.length_violations, quality_sql.LENGTH_VIOLATIONS),
+    (quality.order_line_faults, quality_sql.ORDER_LINE_FAULTS),
     (quality.primary_key_violations, quality_sql.PRIMARY_KEY_VIOLATIONS),
     (quality.foreign_key_orphans, quality_sql.FOREIGN_KEY_ORPHANS),
     (privacy.phone_detection_report, privacy_sql.PHONE_DETECTION_REPORT),
@@ -74,8 +76,10 @@ REPORTS = [
     (store.store_attribute_profile, store_sql.ATTRIBUTE_PROFILE),
     (store.store_projection, store_sql.PROJECTED_ITEMS),
     (store.store_size_filter, store_sql.ITEMS_FROM_SIZE),
+    (store.store_client_scan, store_sql.ATTRIBUTES_OF_CLIENT),
     (store.store_paged_scan, store_sql.PAGED_KEYS),
     (store.store_put_outcomes, store_sql.PUT_OUTCOMES),
+    (store.store_refused_entries, store_sql.REFUSED_ENTRIES),
     (store.store_category_revenue, store_sql.CATEGORY_REVENUE),
     (streams.stream_record_ingest, streams_sql.DECODED_RECORDS),
     (streams.stream_key_order, streams_sql.POSITIONS_BY_KEY),
