@@ -20,7 +20,9 @@ from stowline.plans.index import REPORTS
 from stowline.plans.stored import shop_database_build
 from stowline.schemas.feeds import MEMORY_SAMPLES, RECORDS, WRITE_REQUESTS
 from stowline.sources.catalog import Database
+from stowline.sources.parquet import clustered
 from stowline.sources.stored_table import StoredTable
+from stowline.sources.tables import register_tables
 from stowline.streaming import deliveries, memory, records
 
 
@@ -43,11 +45,28 @@ def report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return REPORTS[name](spark, data_dir)
 
 
+def run_sql(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+    """Run a query in which the tables of a folder go by their names."""
+    register_tables(spark, data_dir)
+    return spark.sql(query)
+
+
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current rows of a table that one of the jobs keeps."""
     return StoredTable(spark, table_path).read()
 
 
+def cluster_table(spark: SparkSession, table_path: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Rewrite a stored table as one folder that is clustered for lookups, in place of an index.
+
+    No job may write the table meanwhile. Returns the folders that it needs no longer.
+    """
+    table = StoredTable(spark, table_path)
+    table.replace(clustered(table.read(), cluster_by))
+    folders = [(folder,) for folder in table.superseded_folders()]
+    return spark.createDataFrame(folders, "superseded_folder string")
+
+
 def load_warehouse(
     spark: SparkSession, data_source: str, database: str, location: str | None = None
 ) -> DataFrame:
@@ -127,7 +146,9 @@ COMMANDS = {
     "store-scan": Command("filter, project and page the item store", scan_items),
     "store-query": Command("fetch one client's items", query_items),
     "report": Command("run a report over a folder of tables", report),
+    "sql": Command("query a folder of tables in SQL", run_sql),
     "read-table": Command("read a table that a job keeps", read_table),
+    "cluster-table": Command("rewrite such a table for lookups", cluster_table),
     "redact-new": Command("redact the CSV files that are new", deliveries.redact_new_files),
     "product-units": Command("add new order lines to totals", deliveries.total_product_units),
     "follow-store": Command("apply streamed requests", deliveries.follow_requests, WRITE_REQUESTS),

@@ -40,7 +40,8 @@ OPTIONS = {
     "output_path": {"help": "the folder to write to"},
     "output_uri": {"help": "the folder to replace with the result"},
     "table_path": {"help": "the folder of a stored table"},
-    # Catalog
+    # Tables
+    "cluster_by": {"nargs": "+", "help": "the columns by which rows are looked up"},
     "database": {"help": "the database's name"},
     "location": {"help": "the folder of a new database, by default in Spark's warehouse"},
     "table": {"help": "the table's name"},
@@ -48,6 +49,7 @@ OPTIONS = {
     "since": {"help": "the first yearly folder to read, compared as text"},
     # Reports
     "name": {"choices": REPORTS, "metavar": "REPORT", "help": f"one of {', '.join(REPORTS)}"},
+    "query": {"help": "the Spark SQL to run"},
     "limit": {"type": int, "help": "the length of the ranking"},
     # Redaction
     "columns": {"nargs": "+", "help": "the header that every file must have"},
@@ -58,7 +60,7 @@ OPTIONS = {
     # Item store
     "store_path": {"help": "the store's folder"},
     "store_name": {"help": "the list in each request that is meant for this store"},
-    "request_files": {"nargs": "+", "help": "batch-write JSON files, in the order to apply them"},
+    "request_files": {"nargs": "+", "help": "JSON files or folders, in the order to apply them"},
     "clientid": {"help": "the partition key to fetch"},
     "attributes": {"nargs": "+", "help": "return only these attributes"},
     "where": {"type": condition, "help": "a filter such as \"size > 12\" or \"size = 'Small'\""},

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from stowline.functions.cells import fully_matches
 
+# The type under which detections are reported, and the text that replaces a number.
 ENTITY_TYPE = "PHONE_NUMBER"
 MASK = "******"
 
+# An optional country code, then "(999) 999-9999".
 PHONE_IN_TEXT = r"\+?[0-9]{0,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}"
 
 _SEVEN_DIGITS_OR_MORE = "(?:[ +().-]*+[0-9]){7}[0-9 +().-]*+"

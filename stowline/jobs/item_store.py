@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stowline.operators import items
 from stowline.operators.items import KEY, VERSION
 from stowline.operators.keyed import newer_than
+from stowline.operators.ordering import with_position
 from stowline.sources.parquet import clustered
 from stowline.sources.storage import cached, escape_glob, subpath
 from stowline.sources.stored_table import StoredTable
@@ -52,12 +53,13 @@ class ItemStore:
         return 1 + max((rows.agg(F.max("batch_id")).first()[0] or 0 for rows in seen), default=0)
 
 
-def read_request_files(spark: SparkSession, files: Sequence[str], first_id: int = 1) -> DataFrame:
-    """A few JSON request files as requests, numbered from ``first_id`` in the order given."""
-    requests = (
-        spark.read.text(escape_glob(file), wholetext=True).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("value").alias("body")
+def read_request_files(spark: SparkSession, paths: Sequence[str], first_id: int = 1) -> DataFrame:
+    """JSON files as requests, numbered from ``first_id``: as listed, and in a folder by name."""
+    files = (
+        spark.read.text(escape_glob(path), wholetext=True, recursiveFileLookup=True).select(
+            F.lit(place).alias("listed"), "_metadata.file_path", F.col("value").alias("body")
         )
-        for batch_id, file in enumerate(files, first_id)
+        for place, path in enumerate(paths)
     )
-    return reduce(DataFrame.union, requests)
+    numbered = with_position(reduce(DataFrame.union, files), ["listed", "file_path"], "place")
+    return numbered.select((F.col("place") + first_id - 1).alias("batch_id"), "body")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowline.functions.phones import MASK
-from stowline.models.phone_detector import PhoneDetector, find_candidates
+from stowline.models.phone_detector import PhoneDetector, SearchedTable
 from stowline.operators.redaction import redact_table
 from stowline.sources.delimited import read_csv_by_header
 from stowline.sources.parquet import write_parquet
@@ -34,7 +33,7 @@ def redact_files(
     if sensitivity is None:
         redacted = redact_table(cells, mask)
     else:
-        examples = find_candidates(cells, F.lit(0))
-        detector = PhoneDetector.fit(examples, sensitivity=sensitivity, mask=mask)
-        redacted = detector.redact_table(cells)
+        table = SearchedTable.of(cells)
+        detector = PhoneDetector.fit(table.candidates, sensitivity=sensitivity, mask=mask)
+        redacted = detector.redact_table(table)
     return write_parquet(redacted, output_path, partition_keys, mode)

@@ -32,12 +32,14 @@ _FEWEST_DIGITS = 7
 _WORDS_BEFORE = 3
 _PRIOR_ROWS = 5
 _FEATURE_SLOTS = 1 << 16
+_ROW = "_row"
 
 
 def find_candidates(rows: DataFrame, row_key: Column) -> DataFrame:
     """One row per candidate in a text column, with all that training and redacting need.
 
-    The candidates of one cell share a ``cell_id``; ``row_key`` is only carried along.
+    The candidates of one cell share a ``cell_id``; ``row_key`` is only carried along. They lie
+    unmasked in the shared scratch folder until the application ends.
     """
     cells = [
         F.struct(F.lit(name).alias("column_name"), column(name).alias("cell"))
@@ -62,6 +64,20 @@ def find_candidates(rows: DataFrame, row_key: Column) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SearchedTable:
+    """A table that needs no key of its own, with its candidates, for training and redacting."""
+
+    numbered: DataFrame
+    candidates: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> SearchedTable:
+        """Number the rows and search them. Written down, the numbers survive a retried task."""
+        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        return cls(numbered, find_candidates(numbered, F.col(_ROW)))
+
+
 @dataclass(frozen=True)
 class PhoneDetector:
     """Redacts the candidates that its classifier takes for phone numbers."""
@@ -113,18 +129,18 @@ class PhoneDetector:
             .drop("cell_id")
         )
 
-    def redact_table(self, rows: DataFrame) -> DataFrame:
+    def redact_table(self, table: SearchedTable) -> DataFrame:
         """Mask the phone numbers in every text column, and add ``DetectedEntities``."""
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         change = F.struct("column_name", F.struct("phone_count", "redacted_text"))
         changes = (
-            self.redact_cells(find_candidates(numbered, F.col("_row")))
-            .groupBy(F.col("row_key").alias("_row"))
+            self.redact_cells(table.candidates)
+            .groupBy(F.col("row_key").alias(_ROW))
             .agg(F.map_from_entries(F.collect_list(change)).alias("_changes"))
         )
+        rows = table.numbered.drop(_ROW)
         found = {name: F.try_element_at("_changes", F.lit(name)) for name in text_columns(rows)}
         redacted = {name: F.coalesce(found[name]["redacted_text"], column(name)) for name in found}
-        return numbered.join(changes, "_row", "left").select(
+        return table.numbered.join(changes, _ROW, "left").select(
             *(redacted.get(name, column(name)).alias(name) for name in rows.columns),
             entity_report({name: cell["phone_count"] for name, cell in found.items()}),
         )

@@ -1,10 +1,12 @@
 """Exact counts of the items that share baskets, such as products that share orders.
 
-Pairing up everything in a basket is quadratic in its size, and most pairs of a huge basket occur
-nowhere else. Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) avoids them. Sort each
-item's baskets by size and hold back its ``minimum - 1`` largest: two items with ``minimum``
-common baskets still meet in one that neither held back. So held-back baskets propose no pairs;
-they are only looked up to complete the counts of the pairs that smaller baskets proposed.
+Pairing up a basket is quadratic in its size, so that is done only for baskets of a bounded size.
+Most pairs of a larger one occur nowhere else, and prefix filtering (Chaudhuri, Ganti and Kaushik,
+ICDE 2006) avoids them: each item holds back its ``minimum - 1`` largest baskets. Two items with
+``minimum`` common baskets still meet in one that neither held back. So held-back baskets propose
+no pairs; they are only looked up to complete the counts of the pairs that others proposed.
+
+An item is also paired with itself, which counts its own baskets in the same pass.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from stowline.sources.storage import materialize
 
 TILE_ITEMS = 256
 
+_HOLDING = ["basket", "item"]
+_PAIR = ["item_a", "item_b"]
+
 
 def frequent_pairs(
     rows: DataFrame, basket: str, item: str, minimum: int = 2, tile_items: int = TILE_ITEMS
@@ -30,53 +35,53 @@ def frequent_pairs(
     """
     if minimum < 1:
         raise ValueError("the minimum must be at least 1")
-    holdings = _sized_holdings(rows.select(basket, item).toDF("basket", "item"))
-    items = _frequent_items(holdings, minimum)
-    proposers = balanced_join(holdings, items, "item", unique_right=True).where(
-        ~F.array_contains("held_back", F.struct("size", "basket"))
-    )
-    pairs = _count_meetings(proposers, tile_items)
-    for side in ("a", "b"):
-        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = balanced_join(pairs, described, f"item_{side}", unique_right=True)
-    return (
-        _add_held_back_baskets(pairs, holdings)
-        .where(F.col("together") >= minimum)
-        .select("item_a", "item_b", "together", "baskets_a", "baskets_b")
-    )
-
-
-def _sized_holdings(rows: DataFrame) -> DataFrame:
-    """Distinct (basket, item) rows with the basket's ``size``."""
-    holdings = materialize(rows.dropna().distinct())
-    sizes = holdings.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(balanced_join(holdings, sizes, "basket", unique_right=True))
-
-
-def _frequent_items(holdings: DataFrame, minimum: int) -> DataFrame:
-    """Items with enough ``baskets``, each with its ``held_back`` ones, the smallest first."""
-    counts = holdings.groupBy("item").agg(F.count("*").alias("baskets"))
-    largest = top_per_group(holdings, ["item"], [F.desc("size"), F.desc("basket")], minimum, "nth")
-    held_back = F.collect_list(F.when(F.col("nth") < minimum, F.struct("size", "basket")))
-    return materialize(
-        counts.where(F.col("baskets") >= minimum).join(
-            largest.groupBy("item").agg(F.sort_array(held_back).alias("held_back")), "item"
-        )
-    )
-
-
-def _count_meetings(holdings: DataFrame, tile_items: int) -> DataFrame:
-    """How often each two items ``met``. A large basket is cut into tiles that meet two by two."""
+    lines = rows.select(basket, item).toDF(*_HOLDING).dropna()
+    large = materialize(_sizes(lines).where(F.col("size") > tile_items))
+    if large.isEmpty():
+        counts = _counted(_pairs_within(_item_sets(lines)))
+    else:
+        sized = balanced_join(lines, large, "basket", "left", unique_right=True)
+        counts = _count_with_large_baskets(sized, minimum, tile_items)
+    frequent = materialize(counts.where(F.col("together") >= minimum))
+
+    with_itself = F.col("item_a") == F.col("item_b")
+    pairs, totals = frequent.where(~with_itself), frequent.where(with_itself).drop("item_b")
+    for key, total in (("item_a", "baskets_a"), ("item_b", "baskets_b")):
+        pairs = balanced_join(pairs, totals.toDF(key, total), key, "left", unique_right=True)
+    return pairs.select(*_PAIR, "together", "baskets_a", "baskets_b")
+
+
+def _count_with_large_baskets(lines: DataFrame, minimum: int, tile_items: int) -> DataFrame:
+    """Exact counts of all pairs that can reach the minimum. Only large baskets have a ``size``."""
+    is_large = F.col("size").isNotNull()
+    holdings = materialize(lines.where(is_large).distinct())
+    largest = top_per_group(holdings, ["item"], [F.desc("size"), "basket"], minimum - 1, "nth")
+    held_back = materialize(largest.select(_HOLDING))
+    proposing = materialize(holdings.select(_HOLDING).join(held_back, _HOLDING, "left_anti"))
+
+    in_small = _pairs_within(_item_sets(lines.where(~is_large)))
+    proposed = materialize(_counted(in_small.union(_pairs_by_tile(proposing, tile_items))))
+
+    def uncounted(holder: str, partner: str, partner_holdings: DataFrame) -> DataFrame:
+        wanted = balanced_join(proposed.select(_PAIR), held_back.toDF("basket", holder), holder)
+        found = wanted.join(partner_holdings.toDF("basket", partner), ["basket", partner], "semi")
+        return found.select(*_PAIR, F.lit(1))
+
+    # A basket that both items held back is found by the first lookup only.
+    rest = uncounted("item_a", "item_b", holdings.select(_HOLDING))
+    rest = rest.union(uncounted("item_b", "item_a", proposing))
+    return proposed.union(rest).groupBy(_PAIR).agg(F.sum("together").alias("together"))
+
+
+def _pairs_by_tile(holdings: DataFrame, tile_items: int) -> DataFrame:
+    """A basket is cut into tiles that meet two by two, so its pairs are made by many tasks."""
     tile_count = F.ceil(F.col("size") / tile_items).cast("int")
-    tiles = holdings.groupBy(
-        "basket", tile_count.alias("tiles"), F.pmod(F.hash("item"), tile_count).alias("tile")
-    ).agg(F.collect_list("item").alias("items"))
-    inside = tiles.select(F.explode("items").alias("item_a"), "items").select(
-        "item_a", F.explode("items").alias("item_b")
+    placed = balanced_join(holdings, _sizes(holdings), "basket", unique_right=True).withColumns(
+        {"tiles": tile_count, "tile": F.pmod(F.hash("item"), tile_count)}
     )
+    tiles = _item_sets(placed, "tiles", "tile")
     between = (
-        tiles.where(F.col("tiles") > 1)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .where(F.col("partner") != F.col("tile"))
         .withColumn("meeting", F.sort_array(F.array("tile", "partner")))
         .repartition(shuffle_width(holdings.sparkSession), "basket", "meeting")
@@ -86,25 +91,24 @@ def _count_meetings(holdings: DataFrame, tile_items: int) -> DataFrame:
         .select("one", F.explode("others").alias("other"))
         .select(F.least("one", "other"), F.greatest("one", "other"))
     )
-    meetings = inside.where(F.col("item_a") < F.col("item_b")).union(between)
-    return materialize(meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met")))
+    return _pairs_within(tiles).union(between)
 
 
-def _add_held_back_baskets(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Complete the counts.
+def _sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("basket").agg(F.count("*").alias("size"))
 
-    Of a pair, take the item that starts holding back at the smaller basket. Every common basket
-    before that one was counted, and every later one is among those that this item held back.
-    """
-    a_starts_first = F.get("held_back_a", 0) <= F.get("held_back_b", 0)
-    uncounted = F.when(a_starts_first, F.col("held_back_a")).otherwise(F.col("held_back_b"))
-    partner = F.when(a_starts_first, F.col("item_b")).otherwise(F.col("item_a"))
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b", "met"]
-    lookups = pairs.select(
-        *pair, partner.alias("item"), F.explode_outer(uncounted["basket"]).alias("basket")
-    )
+
+def _item_sets(lines: DataFrame, *tile: str) -> DataFrame:
+    return lines.groupBy("basket", *tile).agg(F.collect_set("item").alias("items"))
+
+
+def _pairs_within(item_sets: DataFrame) -> DataFrame:
     return (
-        lookups.join(holdings, ["basket", "item"], "left")
-        .groupBy(*pair)
-        .agg((F.col("met") + F.count("size")).alias("together"))
+        item_sets.select(F.explode("items").alias("item_a"), "items")
+        .select("item_a", F.explode("items").alias("item_b"))
+        .where(F.col("item_a") <= F.col("item_b"))
     )
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_PAIR).agg(F.count("*").alias("together"))

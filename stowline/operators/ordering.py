@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.operators.joins import dominant_keys
 from stowline.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -58,20 +59,38 @@ def in_sequence(
     Adds ``position``, from 1, and for each ``{new: old}`` in ``previous`` the preceding row's
     ``old`` as ``new``. ``order`` must be unique within a group.
 
-    Rows are cut into even ranges of (group, order), so a dominant group spans many. The windows
-    run per range; the few groups that cross a border are handed the count and last row so far.
+    Ordinary groups take a plain window. Only those too large for one task are cut into ranges.
     """
+    payload = F.struct(*(F.col(old).alias(new) for new, old in previous.items()))
+    fingerprint = F.xxhash64(*group)
+    dominant = list(dominant_keys(rows.select(fingerprint.alias("group")), "group"))
+    is_dominant = fingerprint.isin(dominant)
+    numbered = _number(rows.where(~is_dominant), group, order, payload)
+    if dominant:
+        in_ranges = _number_in_ranges(rows.where(is_dominant), group, order, payload)
+        numbered = numbered.unionByName(in_ranges)
+    earlier = (F.col("_prior")[new].alias(new) for new in previous)
+    return numbered.select(*rows.columns, F.col("_place").alias(position), *earlier)
+
+
+def _number(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], payload: Column
+) -> DataFrame:
+    within = Window.partitionBy(*group).orderBy(*order)
+    place = F.row_number().over(within).cast("bigint")
+    return rows.withColumns({"_place": place, "_prior": F.lag(payload).over(within)})
+
+
+def _number_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], payload: Column
+) -> DataFrame:
+    """Number each range by itself. A group that crosses a border hands over its count and row."""
     ranges = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ).withColumn("_group", F.struct(*group))
-    payload = F.struct(*(F.col(old).alias(new) for new, old in previous.items()))
-
-    # Both broadcasts hold at most one row per range.
-    at_borders = ranges.groupBy("_range").agg(F.max("_group").alias("_group")).select("_group")
     across = Window.partitionBy("_group").orderBy("_range")
     handover = (
-        ranges.join(F.broadcast(at_borders), "_group", "left_semi")
-        .groupBy("_range", "_group")
+        ranges.groupBy("_range", "_group")
         .agg(F.count("*").alias("_size"), F.max_by(payload, F.struct(*order)).alias("_last"))
         .select(
             "_range",
@@ -81,21 +100,13 @@ def in_sequence(
         )
         .where(F.col("_rows_before") > 0)
     )
-
-    within = Window.partitionBy("_range", *group).orderBy(*order)
-    local = ranges.drop("_group").withColumns(
-        {
-            "_place": F.row_number().over(within),
-            "_prior": F.lag(payload).over(within),
-        }
-    )
-    prior = F.coalesce("_prior", "_row_before")
+    # One group at most crosses into a range, which bounds the broadcast.
     return (
-        local.withColumn("_group", F.struct(*group))
+        _number(ranges, ["_range", *group], order, payload)
         .join(F.broadcast(handover), ["_range", "_group"], "left")
         .select(
             *rows.columns,
-            (F.col("_place") + F.coalesce("_rows_before", F.lit(0))).alias(position),
-            *(prior[new].alias(new) for new in previous),
+            (F.col("_place") + F.coalesce("_rows_before", F.lit(0))).alias("_place"),
+            F.coalesce("_prior", "_row_before").alias("_prior"),
         )
     )

@@ -48,6 +48,11 @@ def entity_report(counts: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*entities)).alias(REPORT_COLUMN)
 
 
+def detected_columns() -> Column:
+    """The columns that a redacted row's report names, separated by commas."""
+    return F.array_join(F.col(REPORT_COLUMN)["column"], ",")
+
+
 def detection_report(rows: DataFrame) -> DataFrame:
     """One row per text column with its counts of phone numbers, from one pass over the table."""
     per_column = []

@@ -26,6 +26,7 @@ from stowline.sources.storage import require_apart, scratch_path, subpath
 from stowline.sources.stored_table import StoredTable
 from stowline.sources.tables import load_table, table_path
 
+# The shop's markdown factors by category, and the two list prices that change afterwards.
 SEASON_SALE = Campaign(
     "season-sale",
     factors={"Accessories": Decimal("0.70"), "Mens": Decimal("0.75")},

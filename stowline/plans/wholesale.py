@@ -1,7 +1,8 @@
 """Sales reports over the wholesale order lines, order headers and catalogue.
 
 Headers and products may repeat. Each is cut down to one row per id before it meets the lines,
-so a repeat never multiplies sales.
+so a repeat never multiplies sales. Figures are parsed after those joins, so that looking for
+dominant keys reads nothing but the key columns.
 """
 
 from __future__ import annotations
@@ -31,25 +32,29 @@ def monthly_category_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("categoryid").alias("categoryid"))
     )
     months = _per_order(spark, data_dir, month_start(F.min("order_date")).alias("order_month"))
-    lines = _priced_lines(spark, data_dir)
+    lines = _lines(spark, data_dir)
     lines = balanced_join(lines, categories, "productid", "left", unique_right=True)
     lines = balanced_join(lines.drop("productid"), months, "orderid", "left", unique_right=True)
-    return lines.groupBy("order_month", "categoryid").agg(
-        F.count("*").alias("line_count"),
-        F.sum("units").alias("units"),
-        exact_total(F.col("net"), scale=4).alias("net_sales"),
+    return (
+        _priced(lines)
+        .groupBy("order_month", "categoryid")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("units").alias("units"),
+            exact_total(F.col("net"), scale=4).alias("net_sales"),
+        )
     )
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the most units sold in each country that orders are shipped to."""
     countries = _per_order(spark, data_dir, F.min("ship_country").alias("ship_country")).dropna()
-    lines = computed_once(load_table(spark, data_dir, "order_details"), units=_units())
-    counted = lines.select("orderid", "productid", "units").dropna()
+    lines = _lines(spark, data_dir).select("orderid", "productid", "quantity").dropna()
     totals = (
-        balanced_join(counted, countries, "orderid", unique_right=True)
+        balanced_join(lines, countries, "orderid", unique_right=True)
         .groupBy("ship_country", "productid")
-        .agg(F.sum("units").alias("total_units_sold"))
+        .agg(F.sum(_units()).alias("total_units_sold"))
+        .dropna(subset="total_units_sold")
     )
     order = [F.desc("total_units_sold"), "productid"]
     ranked = top_per_group(totals, ["ship_country"], order, limit, "sales_rank")
@@ -64,7 +69,7 @@ def top_customers_by_net_sales(spark: SparkSession, data_dir: str, limit: int =
         .groupBy(F.col("customerid").alias("customer_id"))
         .agg(F.min("companyname").alias("companyname"))
     )
-    orders = _priced_lines(spark, data_dir).groupBy("orderid").agg(F.sum("net").alias("net"))
+    orders = _priced(_lines(spark, data_dir)).groupBy("orderid").agg(F.sum("net").alias("net"))
     return (
         orders.join(buyers, "orderid")
         .groupBy("customer_id")
@@ -96,8 +101,7 @@ def shipper_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     """The pairs of products that at least ``min_orders`` orders share, with exact counts."""
-    lines = load_table(spark, data_dir, "order_details")
-    pairs = frequent_pairs(lines, "orderid", "productid", min_orders)
+    pairs = frequent_pairs(_lines(spark, data_dir), "orderid", "productid", min_orders)
     return pairs.toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
 
 
@@ -106,16 +110,19 @@ def _per_order(spark: SparkSession, data_dir: str, aggregate: Column) -> DataFra
     return headers.groupBy(F.col("order_id").alias("orderid")).agg(aggregate)
 
 
-def _priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "order_details").drop("shard")
+
+
+def _priced(lines: DataFrame) -> DataFrame:
     """The lines whose figures are all readable, with their ``units`` and ``net`` value."""
-    lines = computed_once(
-        load_table(spark, data_dir, "order_details"),
+    readable = computed_once(
+        lines,
         units=_units(),
         price=parse_cell(F.col("unitprice"), MONEY),
         rebate=parse_cell(F.col("discount"), DISCOUNT),
     ).dropna(subset=["units", "price", "rebate"])
-    net = net_value(F.col("price"), F.col("units"), F.col("rebate"))
-    return lines.select("orderid", "productid", "units", net.alias("net"))
+    return readable.withColumn("net", net_value(F.col("price"), F.col("units"), F.col("rebate")))
 
 
 def _units() -> Column:

@@ -2,90 +2,53 @@
 
 from stowline.schemas.spec import Field, TableSpec
 
-
-def _fields(data_type: str, *names: str) -> list[Field]:
-    return [Field(name, data_type) for name in names]
-
-
-def _airport(end: str) -> list[Field]:
-    return [
-        *_fields("bigint", f"{end}airportid", f"{end}airportseqid", f"{end}citymarketid"),
-        *_fields("string", end, f"{end}cityname"),
-        *_fields("string", f"{end}state", f"{end}statefips", f"{end}statename"),
-        Field(f"{end}wac", "int"),
-    ]
-
-
-def _diversion(number: int) -> list[Field]:
-    div = f"div{number}"
-    return [
-        Field(f"{div}airport"),
-        *_fields("bigint", f"{div}airportid", f"{div}airportseqid"),
-        Field(f"{div}wheelson"),
-        *_fields("int", f"{div}totalgtime", f"{div}longestgtime"),
-        *_fields("string", f"{div}wheelsoff", f"{div}tailnum"),
-    ]
-
-
 # The columns of an on-time record, in file order. Flight numbers and hhmm times are text,
 # which keeps their leading zeros.
-_FLIGHT = [
-    *_fields("int", "yr", "quarter", "month", "dayofmonth", "dayofweek"),
-    *_fields("string", "flightdate", "uniquecarrier"),
-    Field("airlineid", "bigint"),
-    *_fields("string", "carrier", "tailnum", "flightnum"),
-]
-_DEPARTURE = [
-    *_fields("string", "crsdeptime", "deptime"),
-    *_fields("int", "depdelay", "depdelayminutes", "depdel15", "departuredelaygroups"),
-    Field("deptimeblk"),
-    Field("taxiout", "int"),
-    Field("wheelsoff"),
-]
-_ARRIVAL = [
-    Field("wheelson"),
-    *_fields("int", "taxiin", "crsarrtime"),
-    Field("arrtime"),
-    *_fields("int", "arrdelay", "arrdelayminutes", "arrdel15", "arrivaldelaygroups"),
-    Field("arrtimeblk"),
-]
-_OUTCOME = [
-    Field("cancelled", "int"),
-    Field("cancellationcode"),
-    *_fields("int", "diverted", "crselapsedtime", "actualelapsedtime", "airtime"),
-    *_fields("int", "flights", "distance", "distancegroup"),
-    *_fields("int", "carrierdelay", "weatherdelay", "nasdelay", "securitydelay"),
-    Field("lateaircraftdelay", "int"),
-    Field("firstdeptime"),
-    *_fields("int", "totaladdgtime", "longestaddgtime"),
-]
-_DIVERSIONS = [
-    *_fields("int", "divairportlandings", "divreacheddest", "divactualelapsedtime"),
-    *_fields("int", "divarrdelay", "divdistance"),
-    *(field for number in range(1, 6) for field in _diversion(number)),
-]
+_COLUMNS = """
+    yr int, quarter int, month int, dayofmonth int, dayofweek int, flightdate string,
+    uniquecarrier string, airlineid bigint, carrier string, tailnum string, flightnum string,
+    originairportid bigint, originairportseqid bigint, origincitymarketid bigint, origin string,
+    origincityname string, originstate string, originstatefips string, originstatename string,
+    originwac int,
+    destairportid bigint, destairportseqid bigint, destcitymarketid bigint, dest string,
+    destcityname string, deststate string, deststatefips string, deststatename string, destwac int,
+    crsdeptime string, deptime string, depdelay int, depdelayminutes int, depdel15 int,
+    departuredelaygroups int, deptimeblk string, taxiout int, wheelsoff string,
+    wheelson string, taxiin int, crsarrtime int, arrtime string, arrdelay int,
+    arrdelayminutes int, arrdel15 int, arrivaldelaygroups int, arrtimeblk string,
+    cancelled int, cancellationcode string, diverted int, crselapsedtime int,
+    actualelapsedtime int, airtime int, flights int, distance int, distancegroup int,
+    carrierdelay int, weatherdelay int, nasdelay int, securitydelay int, lateaircraftdelay int,
+    firstdeptime string, totaladdgtime int, longestaddgtime int,
+    divairportlandings int, divreacheddest int, divactualelapsedtime int, divarrdelay int,
+    divdistance int,
+    div1airport string, div1airportid bigint, div1airportseqid bigint, div1wheelson string,
+    div1totalgtime int, div1longestgtime int, div1wheelsoff string, div1tailnum string,
+    div2airport string, div2airportid bigint, div2airportseqid bigint, div2wheelson string,
+    div2totalgtime int, div2longestgtime int, div2wheelsoff string, div2tailnum string,
+    div3airport string, div3airportid bigint, div3airportseqid bigint, div3wheelson string,
+    div3totalgtime int, div3longestgtime int, div3wheelsoff string, div3tailnum string,
+    div4airport string, div4airportid bigint, div4airportseqid bigint, div4wheelson string,
+    div4totalgtime int, div4longestgtime int, div4wheelsoff string, div4tailnum string,
+    div5airport string, div5airportid bigint, div5airportseqid bigint, div5wheelson string,
+    div5totalgtime int, div5longestgtime int, div5wheelsoff string, div5tailnum string
+"""
 
 # The folder name. It is text, because late or misfiled reports land in folders like "unknown".
 YEAR = Field("year")
 
-LAKE = TableSpec(
-    "flights",
-    (
-        *_FLIGHT,
-        *_airport("origin"),
-        *_airport("dest"),
-        *_DEPARTURE,
-        *_ARRIVAL,
-        *_OUTCOME,
-        *_DIVERSIONS,
-        YEAR,
-    ),
-)
+LAKE = TableSpec("flights", (*(Field(*column.split()) for column in _COLUMNS.split(",")), YEAR))
 
 MONTH_FOLDER = Field("mon", "bigint")
 
 # The leading date fields of the monthly CSV files; the rest of each line is left undeclared.
 CALENDAR = TableSpec(
     "flight_calendar",
-    (*_fields("bigint", "year", "quarter", "month", "day_of_month"), MONTH_FOLDER),
+    (
+        Field("year", "bigint"),
+        Field("quarter", "bigint"),
+        Field("month", "bigint"),
+        Field("day_of_month", "bigint"),
+        MONTH_FOLDER,
+    ),
 )

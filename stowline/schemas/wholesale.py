@@ -24,21 +24,7 @@ ORDER_LINE_FILE = (
     "orderid bigint, productid bigint, unitprice string, quantity string, discount string"
 )
 
-_ADDRESS = (
-    Field("address", max_length=60),
-    Field("city", max_length=15),
-    Field("region", max_length=15),
-    Field("postal_code", max_length=10),
-    Field("country", max_length=15),
-)
-_COMPANY = (
-    Field("company_name", required=True, max_length=40),
-    Field("contact_name", max_length=30),
-    Field("contact_title", max_length=30),
-    *_ADDRESS,
-    Field("phone", max_length=24),
-)
-
+# The warehouse tables, with each column's type, length and whether it is required.
 CATEGORIES = TableSpec(
     "categories",
     (
@@ -51,7 +37,18 @@ CATEGORIES = TableSpec(
 
 CUSTOMERS = TableSpec(
     "customers",
-    (Field("customer_id", required=True, max_length=40), *_COMPANY),
+    (
+        Field("customer_id", required=True, max_length=40),
+        Field("company_name", required=True, max_length=40),
+        Field("contact_name", max_length=30),
+        Field("contact_title", max_length=30),
+        Field("address", max_length=60),
+        Field("city", max_length=15),
+        Field("region", max_length=15),
+        Field("postal_code", max_length=10),
+        Field("country", max_length=15),
+        Field("phone", max_length=24),
+    ),
     primary_key=("customer_id",),
 )
 
@@ -65,7 +62,11 @@ EMPLOYEES = TableSpec(
         Field("title_of_courtesy", max_length=25),
         Field("birth_date", "date"),
         Field("hire_date", "date"),
-        *_ADDRESS,
+        Field("address", max_length=60),
+        Field("city", max_length=15),
+        Field("region", max_length=15),
+        Field("postal_code", max_length=10),
+        Field("country", max_length=15),
         Field("home_phone", max_length=24),
         Field("extension", max_length=4),
         Field("notes"),
@@ -142,7 +143,15 @@ SUPPLIERS = TableSpec(
     "suppliers",
     (
         Field("supplier_id", "bigint", required=True),
-        *_COMPANY,
+        Field("company_name", required=True, max_length=40),
+        Field("contact_name", max_length=30),
+        Field("contact_title", max_length=30),
+        Field("address", max_length=60),
+        Field("city", max_length=15),
+        Field("region", max_length=15),
+        Field("postal_code", max_length=10),
+        Field("country", max_length=15),
+        Field("phone", max_length=24),
         Field("fax", max_length=24),
         Field("homepage"),
     ),

@@ -24,7 +24,7 @@ from stowline.sources.storage import escape_glob, first_lines
 from stowline.sources.tables import no_rows
 
 # A file up to this size is always read by one task.
-SPLIT_ABOVE_BYTES = 16 << 20
+SPLIT_ABOVE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def read_csv(
     total_bytes = estimated_bytes(whole)
     if total_bytes <= split_above:
         return whole.select("*", *origin)
-    tolerable_share = min(2 / cores, 1 / 4)
+    tolerable_share = min(1.5 / cores, 1 / 4)
     outsized = F.col("_metadata.file_size") > max(split_above, int(total_bytes * tolerable_share))
     lines = spark.read.text(paths, recursiveFileLookup=True).where(outsized)
     if _has_open_quote(lines, csv_format.quote):

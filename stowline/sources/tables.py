@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from stowline.schemas.data_folder import SCHEMAS
 from stowline.schemas.spec import TableSpec
-from stowline.sources.storage import escape_glob, subpath
+from stowline.sources.storage import escape_glob, list_names, subpath
+
+_SUFFIX = ".parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet``, a single file or a folder of them."""
-    return subpath(data_dir, f"{name}.parquet")
+    return subpath(data_dir, name + _SUFFIX)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +26,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(escape_glob(table_path(data_dir, name)))
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Let the session's SQL query every table of the data folder by its name."""
+    for entry in list_names(spark, data_dir):
+        name = entry.removesuffix(_SUFFIX)
+        if name != entry and name.isidentifier():
+            load_table(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")
+
+
 def literal_rows(spark: SparkSession, table: TableSpec, rows: Sequence[Sequence]) -> DataFrame:
     """A ``VALUES`` list in column order, typed as the table: "2024-02-15" becomes a date."""
     if not rows:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from stowline.sources.catalog import temporary_database
 from tests.awkward_tables import write_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     """
     session = (
         SparkSession.builder.master("local[*,2]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -36,12 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_table_plans(spark):
-    """Makes small tables take the paths of large ones: no broadcasts, and several partitions."""
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

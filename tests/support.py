@@ -20,6 +20,12 @@ from pyspark.sql.types import StructType
 
 from stowline.sources.stored_table import StoredTable
 
+# Makes small tables take the paths of large ones: no broadcasts, and several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 PRODUCT_HEADER = (
     "productid,productname,supplierid,categoryid,quantityperunit,unitprice,unitsinstock,"
     "unitsonorder,reorderlevel,discontinued"

@@ -76,9 +76,16 @@ def test_a_report_is_saved_whole(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(saved, shop_sql.CUSTOMER_LOCATIONS, awkward_dir)
 
 
-def test_a_stream_job_leaves_a_table_to_read(run, awkward_dir, tmp_path):
+def test_sql_sees_the_tables_by_name(run, awkward_dir):
+    query = "SELECT orderid, lastname FROM shop_orders LEFT JOIN shop_customers USING (customerid)"
+    assert_matches_sql(run("sql", query=query, data_dir=awkward_dir), query, awkward_dir)
+
+
+def test_a_stream_job_leaves_a_table_to_cluster_and_read(run, awkward_dir, tmp_path):
     samples = f"{awkward_dir}/memory_samples.parquet"
     run("memory-alarm", input=samples, output=tmp_path, period_minutes=5, threshold=80)
+    superseded = run("cluster-table", table_path=tmp_path / "alarms", cluster_by="period_start")
+    assert superseded.count() == 1
     alarms = run("read-table", table_path=tmp_path / "alarms")
     assert_matches_sql(alarms, streams_sql.ALARM_STATES, awkward_dir)
 
@@ -125,9 +132,10 @@ def test_the_store_is_written_scanned_and_queried(run, tmp_path):
         return ["".join(key) for key in rows_of(found.select("clientid", "created"))]
 
     first = request_file("first.json", ("a", "1", {"N": "9"}), ("a", "2", {"S": "12"}))
-    second = request_file("second.json", ("a", "1", {"N": "12.0"}), ("b", "1", {"N": "100"}))
+    request_file("later/1.json", ("b", "1", {"N": "12"}))
+    second = request_file("later/2.json", ("a", "1", {"N": "12.0"}), ("b", "1", {"N": "100"}))
     assert keys("store-write", request_files=first) == ["a1", "a2"]
-    assert keys("store-write", request_files=[first, second]) == ["a1", "a2", "b1"]
+    assert keys("store-write", request_files=[first, Path(second).parent]) == ["a1", "a2", "b1"]
     assert keys("store-scan", where="size = 12") == ["a1"]
     assert keys("store-scan", where="size>=12.5", attributes="colour") == ["b1"]
     assert keys("store-scan", where="size = '12'") == ["a2"]

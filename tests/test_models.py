@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.models.delays import score_delays
-from stowline.models.phone_detector import SENSITIVITIES, PhoneDetector, find_candidates
+from stowline.models.phone_detector import (
+    SENSITIVITIES,
+    PhoneDetector,
+    SearchedTable,
+    find_candidates,
+)
 from stowline.models.sentiment import score_sentiment
 from stowline.plans import flights, privacy, reviews
 from stowline.sources.tables import load_table
@@ -104,7 +109,7 @@ def test_the_detector_finds_national_forms_in_text_and_spares_look_alikes(spark,
     phones = [f"call us on {filled(rng, shape)}." for shape in PHONE_SHAPES * 20]
     look_alikes = ["best before 2019-09-19", "from lot 9999-9999", "zip 99999-999", "lot 9999-99"]
     others = [filled(rng, shape) for shape in look_alikes * 25]
-    notes = frame_of(spark, "id int, note string", enumerate(phones + others))
+    notes = SearchedTable.of(frame_of(spark, "id int, note string", enumerate(phones + others)))
     redacted = [row[1] for row in rows_of(PhoneDetector(classifier).redact_table(notes))]
 
     found = redacted[: len(phones)].count("call us on ******.")
@@ -115,8 +120,8 @@ def test_the_detector_finds_national_forms_in_text_and_spares_look_alikes(spark,
 def test_the_detector_changes_nothing_but_the_numbers(spark, classifier):
     text = "call us on {0}, best before 2019-01-19\n" * 2000 + "é"
     rows = [(1, text.format("040-5550142")), (2, None), (2, None), (3, "")]
-    redacted = PhoneDetector(classifier).redact_table(frame_of(spark, "id int, note string", rows))
-    first, *rest = rows_of(redacted)
+    notes = SearchedTable.of(frame_of(spark, "id int, note string", rows))
+    first, *rest = rows_of(PhoneDetector(classifier).redact_table(notes))
     assert first == (1, text.format("******"), [("note", "PHONE_NUMBER", 2000)])
     assert rest == [(2, None, []), (2, None, []), (3, "", [])]
 

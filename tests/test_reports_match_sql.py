@@ -1,5 +1,7 @@
 """Every report that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stowline.plans import (
@@ -22,7 +24,7 @@ from stowline.plans import (
     wholesale,
     wholesale_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 REPORTS = [
     (shop.customer_cities, shop_sql.CUSTOMER_CITIES),
@@ -97,21 +99,24 @@ REPORTS = [
     (streams.memory_hourly_percentiles_approx, streams_sql.HOURLY_PERCENTILES),
 ]
 
-each_report = pytest.mark.parametrize(
-    ("report", "sql"), REPORTS, ids=[report.__name__ for report, _ in REPORTS]
-)
+TABLES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@each_report
-def test_on_sample_tables(spark, sample_dir, report, sql):
-    assert_matches_sql(report(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module", params=TABLES)
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables, several at a time to keep the cores busy."""
+    data_dir = request.getfixturevalue(request.param)
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = {item.callspec.params["report"] for item in own_tests}
 
+    def compare(report, sql):
+        assert_matches_sql(report(spark, data_dir), sql, data_dir)
 
-@each_report
-def test_on_awkward_tables(spark, awkward_dir, large_table_plans, report, sql):
-    assert_matches_sql(report(spark, awkward_dir), sql, awkward_dir)
+    with settings(spark, TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {pair[0]: pool.submit(compare, *pair) for pair in REPORTS if pair[0] in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_report
-def test_on_empty_tables(spark, empty_dir, report, sql):
-    assert_matches_sql(report(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("report", [report for report, _ in REPORTS])
+def test_report_matches_its_sql(comparisons, report):
+    comparisons[report].result()
