@@ -33,7 +33,7 @@ class ItemStore:
         """
         entries = items.without_replaced_puts(items.read_entries(requests, self.name))
         with cached(entries):
-            self.refused.upsert(items.refused_entries(entries))
+            self.refused.upsert(items.refused_entries(entries).hint("rebalance"))
             puts = entries.where(F.col("refusal").isNull()).select(*KEY, *VERSION, "item")
             if self.items.exists():
                 puts = newer_than(puts, self.items.lookup(puts), KEY, VERSION)

@@ -33,11 +33,16 @@ def usage() -> Column:
     return F.when(is_valid(), ((total - available) / total * 100).cast("int"))
 
 
+def valid_usages(samples: DataFrame) -> DataFrame:
+    """The machine, time and ``usage`` of each valid sample."""
+    return samples.where(is_valid()).select("instance_id", "sampled_at", usage().alias("usage"))
+
+
 def usage_points(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The metric points of the valid samples, and the invalid samples unchanged."""
     points = (
-        samples.where(is_valid())
-        .withColumns({**identity_columns(), "metric_value": usage()})
+        valid_usages(samples)
+        .withColumns({**identity_columns(), "metric_value": F.col("usage")})
         .select("namespace", "metric_name", "instance_id", "sampled_at", "metric_value", "unit")
     )
     return points, samples.where(usage().isNull())
@@ -55,12 +60,10 @@ def period_of(minutes: int) -> Column:
     return F.window("sampled_at", f"{minutes} minutes")
 
 
-def usage_by_period(samples: DataFrame, minutes: int) -> DataFrame:
+def usage_by_period(usages: DataFrame, minutes: int) -> DataFrame:
     """Per machine and period, the figures that can be merged: count, sum and maximum of usage."""
     return (
-        samples.where(is_valid())
-        .withColumn("usage", usage())
-        .groupBy("instance_id", period_of(minutes).alias("period"))
+        usages.groupBy("instance_id", period_of(minutes).alias("period"))
         .agg(
             F.count("*").alias("samples"),
             F.sum("usage").alias("usage_sum"),

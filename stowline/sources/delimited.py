@@ -1,7 +1,8 @@
 """CSV files, read under declared columns or by the names in each file's own header.
 
 Empty cells are null. All other text is kept as it is, with its blanks, quotes, backslashes and
-line feeds. Folders are read with everything nested in them. Types are never inferred.
+line feeds. Types are never inferred. Folders are read with everything nested in them, except for
+names that start with a dot or an underscore, which mark unfinished work and bookkeeping.
 """
 
 from __future__ import annotations

@@ -184,8 +184,12 @@ class StoredTable:
     def _current_writes(self) -> list[_Write]:
         current: list[_Write] = []
         for write in reversed(self._writes()):
-            if (not current or write.number < current[-1].first) and self._is_finished(write):
-                current.append(write)
+            covered = current and current[-1].first <= write.number < current[-1].number
+            if covered or not self._is_finished(write):
+                continue
+            if current and write.number == current[-1].number:
+                raise RuntimeError(f"two writers made write {write.number} of {self.path}")
+            current.append(write)
         if not current:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return current[::-1]

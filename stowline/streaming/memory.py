@@ -27,9 +27,11 @@ def publish_metric(
     """Keep the table ``metric``: each machine's usage per period."""
     pin_settings(samples, output, period_minutes=period_minutes)
     metric = _metric_table(samples, output)
-    run_batches(
-        samples, output, lambda rows, token: _add(metric, rows, period_minutes, token), every
-    )
+
+    def handle(rows: DataFrame, token: str) -> None:
+        _add(metric, rows, period_minutes, token)
+
+    run_batches(metrics.valid_usages(samples), output, handle, every)
     return metric.read()
 
 
@@ -49,7 +51,7 @@ def evaluate_alarms(
         changed = _add(metric, rows, period_minutes, token)
         alarms.upsert(metrics.alarm_states(changed, threshold), token)
 
-    run_batches(samples, output, handle, every)
+    run_batches(metrics.valid_usages(samples), output, handle, every)
     return alarms.read()
 
 
@@ -71,7 +73,7 @@ def announce_closed_periods(
     # Watermarks need instants. The samples' clock is UTC, whatever the session's zone.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     instant = F.timestamp_seconds((F.col("sampled_at") - epoch).cast("bigint"))
-    timed = samples.where(metrics.is_valid()).withColumn("sampled_at", instant)
+    timed = metrics.valid_usages(samples).withColumn("sampled_at", instant)
     periods = metrics.usage_by_period(
         timed.withWatermark("sampled_at", f"{wait_minutes} minutes"), period_minutes
     ).withColumn("period_start", epoch + F.make_dt_interval(secs=F.unix_seconds("period_start")))
@@ -105,7 +107,7 @@ def track_alarm_changes(
             changes = metrics.state_changes(states, F.lit(metrics.OK))
         history.upsert(changes, token)
 
-    run_batches(samples, output, handle, every)
+    run_batches(metrics.valid_usages(samples), output, handle, every)
     return history.read().dropna()
 
 
@@ -115,16 +117,17 @@ def find_reporting_gaps(samples: DataFrame, output: str, every: str | None = Non
     It has one row per machine and hour. Returns the gaps between the reported minutes.
     """
     reported = output_table(samples, output, "reported", (HOUR, "instance_id"))
+    signs_of_life = samples.where(metrics.names_machine()).select(
+        epoch_hour(F.col("sampled_at")).alias(HOUR),
+        "instance_id",
+        metrics.minute_bit(F.minute("sampled_at")).alias("minute"),
+    )
 
     def handle(rows: DataFrame, token: str) -> None:
-        hours = (
-            rows.where(metrics.names_machine())
-            .groupBy(epoch_hour(F.col("sampled_at")).alias(HOUR), "instance_id")
-            .agg(F.bit_or(metrics.minute_bit(F.minute("sampled_at"))).alias("minutes"))
-        )
+        hours = rows.groupBy(*reported.key).agg(F.bit_or("minute").alias("minutes"))
         accumulate(reported, hours, {"minutes": F.bit_or}, token)
 
-    run_batches(samples, output, handle, every)
+    run_batches(signs_of_life, output, handle, every)
     return metrics.silent_stretches(reported.read(), HOUR, "minutes")
 
 
@@ -173,8 +176,8 @@ def track_hourly_percentiles(
     """
     histogram = output_table(samples, output, "histogram", ("hour_start", "usage"))
     counts = (
-        samples.where(metrics.is_valid())
-        .groupBy(metrics.period_of(60)["start"].alias("hour_start"), metrics.usage().alias("usage"))
+        metrics.valid_usages(samples)
+        .groupBy(metrics.period_of(60)["start"].alias("hour_start"), "usage")
         .agg(F.count("*").alias("samples"))
     )
     # No token: Spark must see a repeated batch consumed, and its totals are the same anyway.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import phones
@@ -38,20 +38,13 @@ def ingest_records(records: DataFrame, output: str, every: str | None = None) ->
     ``status`` is "text", "binary" or "invalid"; an invalid record keeps its ``raw_data``.
     """
     table = _record_table(records, output)
-    payload, text = F.col("payload"), F.col("payload_text")
-    status = F.when(payload.isNull(), "invalid").when(text.isNull(), "binary").otherwise("text")
 
     def handle(rows: DataFrame, token: str) -> None:
-        decoded = (
-            by_hour(unseen(table, rows.select(_arrival_hour(), "*")))
-            .withColumn("payload", decode_base64(F.col("data")))
-            .withColumns({"payload_bytes": F.length(payload), "payload_text": utf8_text(payload)})
-            .withColumns({"status": status, "raw_data": F.when(payload.isNull(), F.col("data"))})
-        )
-        table.append(decoded.drop("data"), token)
+        with unseen(table, rows) as fresh:
+            table.append(_decoded(by_hour(fresh)), token)
 
-    run_batches(records, output, handle, every)
-    return table.read()
+    run_batches(_dated(records), output, handle, every)
+    return table.read().drop(HOUR)
 
 
 def redact_records(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -60,18 +53,18 @@ def redact_records(records: DataFrame, output: str, every: str | None = None) ->
     Payloads are redacted before the first shuffle, so no raw one is written anywhere.
     """
     table = _record_table(records, output)
+    redacted = _texts(_dated(records)).select(
+        *table.key,
+        "stream_name",
+        phones.redact_text(F.col("text")).alias("redacted_text"),
+        phones.count_in_text(F.col("text")).alias("phone_count"),
+    )
 
     def handle(rows: DataFrame, token: str) -> None:
-        redacted = _texts(rows).select(
-            _arrival_hour(),
-            _SEQUENCE,
-            "stream_name",
-            phones.redact_text(F.col("text")).alias("redacted_text"),
-            phones.count_in_text(F.col("text")).alias("phone_count"),
-        )
-        table.append(by_hour(unseen(table, redacted)), token)
+        with unseen(table, rows) as fresh:
+            table.append(by_hour(fresh), token)
 
-    run_batches(records, output, handle, every)
+    run_batches(redacted, output, handle, every)
     return table.read().drop(HOUR)
 
 
@@ -80,10 +73,10 @@ def order_by_key(records: DataFrame, output: str, every: str | None = None) -> D
     table = _record_table(records, output, layout=(HOUR, *_PARTITION, _SEQUENCE))
 
     def handle(rows: DataFrame, token: str) -> None:
-        fresh = unseen(table, rows.select(_arrival_hour(), "*"))
-        table.append(clustered(fresh, (*_PARTITION, _SEQUENCE)), token)
+        with unseen(table, rows) as fresh:
+            table.append(clustered(fresh, (*_PARTITION, _SEQUENCE)), token)
 
-    run_batches(records, output, handle, every)
+    run_batches(_dated(records), output, handle, every)
     return table.read().drop(HOUR)
 
 
@@ -105,16 +98,16 @@ def measure_throughput(records: DataFrame, output: str, every: str | None = None
     """
     table = _record_table(records, output)
     minutes = output_table(records, output, "minutes", ("stream_name", "minute_start"))
+    sized = _dated(records).select(
+        *table.key,
+        *_PARTITION,
+        F.window("arrived_at", "1 minute")["start"].alias("minute_start"),
+        F.length(decode_base64(F.col("data"))).alias("size"),
+    )
 
     def handle(rows: DataFrame, token: str) -> None:
-        sized = rows.select(
-            _arrival_hour(),
-            _SEQUENCE,
-            *_PARTITION,
-            F.window("arrived_at", "1 minute")["start"].alias("minute_start"),
-            F.length(decode_base64(F.col("data"))).alias("size"),
-        )
-        affected = table.append(by_hour(unseen(table, sized)), token)
+        with unseen(table, rows) as fresh:
+            affected = table.append(by_hour(fresh), token)
         if minutes.exists():
             touched = affected.select(*minutes.key).distinct()
             affected = same_hours(table.read(), affected).join(touched, minutes.key, "left_semi")
@@ -126,7 +119,7 @@ def measure_throughput(records: DataFrame, output: str, every: str | None = None
         )
         minutes.upsert(figures, token)
 
-    run_batches(records, output, handle, every)
+    run_batches(sized, output, handle, every)
     return minutes.read()
 
 
@@ -138,25 +131,24 @@ def collapse_retries(records: DataFrame, output: str, every: str | None = None)
     seen = _record_table(records, output)
     kept = output_table(records, output, "kept", ("digest",))
     put = (*_PARTITION, "data")
-
-    def first_puts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*put).agg(
-            F.min(_SEQUENCE).alias(_SEQUENCE),
-            F.min_by("arrived_at", _SEQUENCE).alias("arrived_at"),
-            F.sum("put_count").alias("put_count"),
-            F.unhex(F.sha2(F.to_json(F.array(*put)), 256)).alias("digest"),
-        )
+    digest = F.unhex(F.sha2(F.to_json(F.array(*put)), 256)).alias("digest")
+    first_of_all = (
+        F.min(_SEQUENCE).alias(_SEQUENCE),
+        F.min_by("arrived_at", _SEQUENCE).alias("arrived_at"),
+        F.sum("put_count").alias("put_count"),
+    )
 
     def handle(rows: DataFrame, token: str) -> None:
-        dated = rows.select(_arrival_hour(), "*")
-        firsts = first_puts(unseen(seen, dated).withColumn("put_count", F.lit(1)))
-        if kept.exists():
-            firsts = first_puts(firsts.unionByName(kept.lookup(firsts)))
+        with unseen(seen, rows) as fresh:
+            puts = fresh.drop(HOUR).withColumn("put_count", F.lit(1))
+            if kept.exists():
+                puts = puts.unionByName(kept.lookup(rows.select(digest)).drop("digest"))
+            kept.upsert(puts.groupBy(*put).agg(*first_of_all, digest), token)
         # Records are marked as seen last, so a repeated batch still finds them new until then.
-        kept.upsert(firsts, token)
-        seen.append(by_hour(unseen(seen, dated.select(*seen.key))), token)
+        with unseen(seen, rows.select(*seen.key)) as fresh:
+            seen.append(by_hour(fresh), token)
 
-    run_batches(records, output, handle, every)
+    run_batches(_dated(records), output, handle, every)
     return kept.read().select(_SEQUENCE, *put, "arrived_at", "put_count")
 
 
@@ -177,13 +169,14 @@ def rank_products(
     names = products.groupBy("productid").agg(F.min("productname").alias("productname"))
 
     def handle(rows: DataFrame, token: str) -> None:
-        fresh = lines.append(by_hour(unseen(lines, _order_lines(rows))), token)
-        units = fresh.groupBy("productid").agg(F.sum("quantity").alias("total_units_sold"))
+        with unseen(lines, rows) as fresh:
+            added = lines.append(by_hour(fresh), token)
+        units = added.groupBy("productid").agg(F.sum("quantity").alias("total_units_sold"))
         accumulate(totals, units, {"total_units_sold": F.sum}, token)
         named = names.join(totals.read(), "productid")
         ranking.replace(named.orderBy(F.desc("total_units_sold"), "productid").limit(limit), token)
 
-    run_batches(records, output, handle, every)
+    run_batches(_order_lines(_dated(records)), output, handle, every)
     return ranking.read()
 
 
@@ -233,8 +226,20 @@ def _record_table(records: DataFrame, output: str, layout: Sequence[str] = ()) -
     return output_table(records, output, "records", (HOUR, _SEQUENCE), layout)
 
 
-def _arrival_hour() -> Column:
-    return epoch_hour(F.col("arrived_at")).alias(HOUR)
+def _dated(records: DataFrame) -> DataFrame:
+    hour = epoch_hour(F.col("arrived_at")).alias(HOUR)
+    return records.select(hour, _SEQUENCE, *_PARTITION, "arrived_at", "data")
+
+
+def _decoded(rows: DataFrame) -> DataFrame:
+    payload, text = F.col("payload"), F.col("payload_text")
+    status = F.when(payload.isNull(), "invalid").when(text.isNull(), "binary").otherwise("text")
+    return (
+        rows.withColumn("payload", decode_base64(F.col("data")))
+        .withColumns({"payload_bytes": F.length(payload), "payload_text": utf8_text(payload)})
+        .withColumns({"status": status, "raw_data": F.when(payload.isNull(), F.col("data"))})
+        .drop("data")
+    )
 
 
 def _texts(rows: DataFrame) -> DataFrame:
@@ -250,6 +255,4 @@ def _order_lines(rows: DataFrame) -> DataFrame:
         productid=cast_if_matches(F.get("fields", 1), "[0-9]{1,18}", "bigint"),
         quantity=parse_cell(F.get("fields", 3), QUANTITY),
     )
-    return figures.select(_arrival_hour(), _SEQUENCE, "productid", "quantity").dropna(
-        subset=["productid", "quantity"]
-    )
+    return figures.select(HOUR, _SEQUENCE, "productid", "quantity").dropna()

@@ -72,6 +72,8 @@ def run_batches(
 
     After a crash Spark repeats the last batch with the same rows, and it gets the same token.
     A handler that passes the token to its table writes therefore repeats none of them.
+
+    Filters and projections belong on ``stream``: from inside a handler they do not reach the scan.
     """
     spark = stream.sparkSession
 

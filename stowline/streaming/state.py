@@ -8,7 +8,8 @@ hours that it touches; file statistics rule out the rest of the history.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,15 @@ def same_hours(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored if len(hours) > _MAX_LISTED_HOURS else stored.where(F.col(HOUR).isin(hours))
 
 
-def unseen(table: StoredTable, rows: DataFrame) -> DataFrame:
+@contextmanager
+def unseen(table: StoredTable, rows: DataFrame) -> Iterator[DataFrame]:
     """The rows whose key the table lacks, once each. Rows with one key must be copies."""
-    fresh = rows.distinct()
     if not table.exists():
-        return fresh
-    known = same_hours(table.lookup(rows), rows)
-    return fresh.join(known, table.key, "left_anti").select(*rows.columns)
+        yield rows.distinct()
+        return
+    with cached(rows):
+        known = same_hours(table.lookup(rows), rows)
+        yield rows.distinct().join(known, table.key, "left_anti").select(*rows.columns)
 
 
 def accumulate(

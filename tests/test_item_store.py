@@ -7,8 +7,10 @@ import pytest
 from stowline.functions.attributes import text_attribute
 from stowline.jobs.item_store import ItemStore
 from stowline.operators import items
+from stowline.plans.store import store_scan_one_item
+from stowline.plans.store_sql import TYPED_ITEMS
 from stowline.schemas.feeds import WRITE_REQUESTS
-from tests.support import Crash, crash_at_write, frame_of, physical_plan, rows_of
+from tests.support import Crash, crash_at_write, frame_of, physical_plan, rows_of, run_sql
 
 
 def put(client, created, **attributes):
@@ -75,6 +77,14 @@ def test_what_cannot_be_stored_is_set_aside_once(spark, store):
     assert store.next_batch_id() == 9
 
 
+@pytest.mark.parametrize("limit", [1, 5, 10_000])
+def test_a_peek_shows_only_items_that_are_stored(spark, awkward_dir, limit):
+    query = f"SELECT clientid, created, sku, category FROM ({TYPED_ITEMS})"
+    _, stored = run_sql(query, awkward_dir)
+    peeked = rows_of(store_scan_one_item(spark, awkward_dir, limit))
+    assert len(peeked) == len(set(peeked) & set(stored)) == min(limit, len(stored))
+
+
 def test_the_last_key_of_a_page_fetches_the_next(spark):
     keys = [("A", "9"), ("a", "10"), ("a", "2"), ("a", "3"), ("a ", "1"), ("￮", "1"), ("😀", "1")]
     stored = frame_of(spark, "clientid string, created string", reversed(keys))

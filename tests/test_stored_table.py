@@ -85,6 +85,14 @@ def test_writes_that_would_corrupt_the_table_are_refused(spark, table):
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_writers_that_collided_are_noticed(spark, table):
+    table.append(pairs(spark, (1, "a")), "mine")
+    (folder,) = Path(table.path).iterdir()
+    shutil.copytree(folder, str(folder).replace("mine", "theirs"))
+    with pytest.raises(RuntimeError, match="two writers"):
+        table.read()
+
+
 def test_a_missing_table_is_not_an_empty_one(table):
     with pytest.raises(FileNotFoundError):
         table.read()
