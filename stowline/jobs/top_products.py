@@ -9,7 +9,7 @@ from stowline.functions.cells import parse_cell
 from stowline.schemas import wholesale
 from stowline.schemas.spec import TableSpec
 from stowline.sources.delimited import read_csv, write_csv
-from stowline.sources.storage import escape_glob, require_apart, subpath
+from stowline.sources.storage import escape_glob, find_named, require_apart
 
 PRODUCTS_VIEW = "products"
 ORDER_LINES_VIEW = "orders_details"
@@ -30,7 +30,8 @@ def write_top_products(
 
 def register_exports(spark: SparkSession, data_source: str) -> tuple[DataFrame, DataFrame]:
     """Read the product and order-line files, and name them for the session's SQL."""
-    products = read_csv(spark, _export(data_source, wholesale.PRODUCTS), wholesale.PRODUCT_FILE)
+    product_files = _export(spark, data_source, wholesale.PRODUCTS)
+    products = read_csv(spark, product_files, wholesale.PRODUCT_FILE)
     lines = read_order_lines(spark, data_source)
     products.createOrReplaceTempView(PRODUCTS_VIEW)
     lines.createOrReplaceTempView(ORDER_LINES_VIEW)
@@ -41,7 +42,7 @@ def read_order_lines(
     spark: SparkSession, data_source: str, source_file: str | None = None
 ) -> DataFrame:
     """All order-line files as one table; ``source_file`` names a column for each row's file."""
-    files = _export(data_source, wholesale.ORDER_DETAILS)
+    files = _export(spark, data_source, wholesale.ORDER_DETAILS)
     return read_csv(spark, files, wholesale.ORDER_LINE_FILE, source_file=source_file)
 
 
@@ -66,7 +67,7 @@ def best_sellers(products: DataFrame, lines: DataFrame, limit: int) -> DataFrame
 
 def order_spread(spark: SparkSession, data_source: str) -> DataFrame:
     """For each order, its lines and the numbered order-line files that they are spread over."""
-    shard = F.regexp_extract("file", r"\.csv\.(-?[0-9]+)(?:/|\z)", 1).try_cast("int")
+    shard = F.regexp_extract("file", r".*\.csv\.(-?[0-9]+)", 1).try_cast("int")
     return (
         read_order_lines(spark, data_source, source_file="file")
         .groupBy("orderid", "file")
@@ -82,5 +83,7 @@ def order_spread(spark: SparkSession, data_source: str) -> DataFrame:
     )
 
 
-def _export(data_source: str, table: TableSpec) -> str:
-    return subpath(escape_glob(data_source), wholesale.export_pattern(table))
+def _export(spark: SparkSession, data_source: str, table: TableSpec) -> list[str]:
+    if files := find_named(spark, data_source, wholesale.export_pattern(table)):
+        return files
+    raise FileNotFoundError(f"{data_source} holds no export of {table.name}")

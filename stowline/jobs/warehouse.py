@@ -18,7 +18,7 @@ from stowline.schemas.spec import Field, TableSpec
 from stowline.session import run_together
 from stowline.sources.catalog import Database
 from stowline.sources.delimited import read_csv_by_header
-from stowline.sources.storage import escape_glob, matches_anything, subpath
+from stowline.sources.storage import find_named
 from stowline.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,7 @@ def load_warehouse(
     spark = database.spark
     loads = []
     for table in tables:
-        files = subpath(escape_glob(source), wholesale.export_pattern(table))
-        if matches_anything(spark, files):
+        if files := find_named(spark, source, wholesale.export_pattern(table)):
             loads.append(partial(_load_export, database, table, files))
         else:
             database.create_table(table)
@@ -71,7 +70,7 @@ def load_cells(database: Database, table: TableSpec, cells: DataFrame) -> Load:
 
 
 def stage_export(
-    spark: SparkSession, files: str, table: TableSpec, path: str
+    spark: SparkSession, files: str | list[str], table: TableSpec, path: str
 ) -> tuple[DataFrame, list[HeaderMismatch]]:
     """Store an export's cells under the table's column names, unchecked.
 
@@ -82,7 +81,7 @@ def stage_export(
 
 
 def _read_export(
-    spark: SparkSession, files: str, table: TableSpec
+    spark: SparkSession, files: str | list[str], table: TableSpec
 ) -> tuple[DataFrame, list[HeaderMismatch]]:
     cells, layouts = read_csv_by_header(spark, files, table.columns)
     mismatches = []
@@ -94,7 +93,7 @@ def _read_export(
     return cells, mismatches
 
 
-def _load_export(database: Database, table: TableSpec, files: str) -> DataFrame:
+def _load_export(database: Database, table: TableSpec, files: list[str]) -> DataFrame:
     cells, _ = _read_export(database.spark, files, table)
     load = load_cells(database, table, cells)
     stored = load.loaded.select(F.lit(True).alias("ok")).union(load.rejected.select(F.lit(False)))

@@ -162,5 +162,6 @@ TABLES = (CATEGORIES, CUSTOMERS, EMPLOYEES, ORDER_DETAILS, ORDERS, PRODUCTS, SHI
 
 
 def export_pattern(table: TableSpec) -> str:
-    """The names of a table's export: one file, numbered shards of it, or a folder."""
-    return "orders_details.csv*" if table.name == ORDER_DETAILS.name else f"{table.name}.csv*"
+    """The names of a table's export: a file or folder, or numbered shards, perhaps compressed."""
+    stem = "orders_details" if table.name == ORDER_DETAILS.name else table.name
+    return rf"{stem}\.csv(\.-?[0-9]+)?(\.gz|\.bz2)?"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
@@ -49,11 +50,7 @@ def read_manifest_files(
 
     Columns are matched by name if the files have headers, else by position.
     """
-    patterns = [
-        storage.escape_glob(prefix) + ("" if prefix.endswith("/") else "*")
-        for prefix in manifest.prefixes
-    ]
-    paths = [pattern for pattern in patterns if storage.matches_anything(spark, pattern)]
+    paths = [path for prefix in manifest.prefixes for path in _starting_with(spark, prefix)]
     if not paths:
         return no_rows(spark, text_schema(columns))
     if not manifest.format.header:
@@ -62,6 +59,13 @@ def read_manifest_files(
     return rows
 
 
+def _starting_with(spark: SparkSession, prefix: str) -> list[str]:
+    folder, _, start = prefix.rpartition("/")
+    if start:
+        return storage.find_named(spark, f"{folder}/", f"{re.escape(start)}.*")
+    return [storage.escape_glob(prefix)] if storage.exists(spark, prefix) else []
+
+
 def _is_absolute(prefix: str) -> bool:
     return prefix.startswith("/") or bool(urlsplit(prefix).scheme)
 

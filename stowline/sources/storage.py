@@ -45,12 +45,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether some file or folder matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -65,6 +59,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(listing[1:-1].removeprefix(parent).split(f",{parent}"))
 
 
+def find_named(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """What lies in a folder under a name that matches the regular expression, ready to be read."""
+    names = (name for name in list_names(spark, folder) if re.fullmatch(name_pattern, name))
+    return [escape_glob(subpath(folder, name)) for name in names]
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme."""
     file_system, location = _locate(spark, path)

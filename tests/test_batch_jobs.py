@@ -46,6 +46,7 @@ def exports(tmp_path):
     write_file(folder / "products.csv", "\n".join([PRODUCT_HEADER, *products]))
     order_line_file(folder / "orders_details.csv.1", "10,2,1,6,0", "11,1,1, 4 ,0", "11,3,1,5,0")
     order_line_file(folder / "orders_details.csv.12", "11,1,1,2,0", ",1,1,2.5,0", "12,9,1,99,0")
+    order_line_file(folder / "orders_details.csv.1.bak", "10,2,1,6,0")
     return str(folder)
 
 
@@ -92,7 +93,9 @@ def test_the_warehouse_reads_dates_and_drops_undeclared_columns(database, tmp_pa
     assert rows_of(loaded) == [(date(1980, 2, 29), "010", None)]
 
 
-def test_a_folder_without_exports_is_an_error(database, tmp_path):
+def test_a_folder_without_exports_is_an_error(spark, database, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        write_top_products(spark, str(tmp_path), str(tmp_path / "ranking"))
     with pytest.raises(FileNotFoundError):
         load_warehouse(database, str(tmp_path), [wholesale.SHIPPERS])
 
