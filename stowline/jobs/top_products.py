@@ -66,13 +66,16 @@ def best_sellers(products: DataFrame, lines: DataFrame, limit: int) -> DataFrame
 
 
 def order_spread(spark: SparkSession, data_source: str) -> DataFrame:
-    """For each order, its lines and the numbered order-line files that they are spread over."""
-    shard = F.regexp_extract("file", r".*\.csv\.(-?[0-9]+)", 1).try_cast("int")
+    """For each order, its lines and the numbered order-line files that they are spread over.
+
+    A file's URI is longer than its rows, so only its number and a hash of it are shuffled.
+    """
+    ending = F.substring_index("file", ".csv.", -1)
+    number = F.nullif(F.regexp_extract(ending, "^-?[0-9]+", 0), F.lit("")).try_cast("int")
     return (
         read_order_lines(spark, data_source, source_file="file")
-        .groupBy("orderid", "file")
+        .groupBy("orderid", number.alias("shard"), F.xxhash64("file"))
         .agg(F.count("*").alias("lines"))
-        .withColumn("shard", shard)
         .groupBy("orderid")
         .agg(
             F.sum("lines").alias("line_count"),

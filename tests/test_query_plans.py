@@ -1,9 +1,13 @@
 """Properties of the plans that decide whether a report still works on very large tables."""
 
+import re
+
 import pytest
 
 from stowline.plans import flights, shop, store, wholesale
-from tests.support import physical_plan
+from stowline.sources.stored_table import StoredTable
+from stowline.streaming.state import HOUR, same_hours
+from tests.support import frame_of, physical_plan
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -47,3 +51,12 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
 
 def test_a_request_is_parsed_once(spark, sample_dir):
     assert physical_plan(store.store_projection(spark, sample_dir)).count("from_json(") == 1
+
+
+def test_a_batch_reads_only_its_own_hours_of_the_stream_state(spark, tmp_path):
+    state, schema = StoredTable(spark, tmp_path, [HOUR, "id"]), f"{HOUR} long, id long"
+    for hour in (7, 8):
+        state.upsert(frame_of(spark, schema, [(hour, 1)]))
+    batch = frame_of(spark, schema, [(8, 1), (9, 2)])
+    pushed = re.findall("PushedFilters: .*", physical_plan(same_hours(state.lookup(batch), batch)))
+    assert len(pushed) == 1 and re.search(rf"In\({HOUR}, \[(8,9|9,8)\]", pushed[0])
