@@ -133,6 +133,14 @@ def query_items(spark: SparkSession, store_path: str, clientid: str) -> DataFram
     return ItemStore(spark, store_path).lookup(clientid)
 
 
+def rank_products(
+    stream: DataFrame, products_path: str, output: str, limit: int = 10, every: str | None = None
+) -> DataFrame:
+    """Keep the table ``ranking`` of best sellers current from the stream of order lines."""
+    products = stream.sparkSession.read.parquet(products_path)
+    return records.rank_products(stream, products, output, limit, every)
+
+
 COMMANDS = {
     "top-products": Command("rank products by units sold, CSV to CSV", write_top_products),
     "redact": Command("mask phone numbers, CSV to Parquet", redact_files),
@@ -157,6 +165,7 @@ COMMANDS = {
     "order-records": Command("store records in order by key", records.order_by_key, RECORDS),
     "throughput": Command("measure streams per minute", records.measure_throughput, RECORDS),
     "collapse-retries": Command("keep one record per payload", records.collapse_retries, RECORDS),
+    "rank-products": Command("keep the best sellers current", rank_products, RECORDS),
     "hot-keys": Command("spot the keys with the most load", records.spot_hot_keys, RECORDS),
     "memory-metric": Command("keep usage per machine", memory.publish_metric, MEMORY_SAMPLES),
     "memory-alarm": Command("keep usage and alarm states", memory.evaluate_alarms, MEMORY_SAMPLES),

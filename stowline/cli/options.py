@@ -36,6 +36,7 @@ OPTIONS = {
     "csv_path": {"help": "the folder of flight CSV files"},
     "lake_path": {"help": "the folder that holds the year=<year> folders"},
     "manifest_path": {"help": "the JSON manifest"},
+    "products_path": {"help": "the product catalogue as Parquet"},
     "output": {"help": "the folder of the job's tables and checkpoint; reuse it to resume"},
     "output_path": {"help": "the folder to write to"},
     "output_uri": {"help": "the folder to replace with the result"},

@@ -23,9 +23,10 @@ from stowline.sources.storage import materialize
 # The least score at which a candidate is redacted. A higher sensitivity redacts more.
 SENSITIVITIES = {"LOW": 0.99, "MEDIUM": 0.5, "HIGH": 0.05}
 
-_DIGIT_RUN = r"(?<![0-9])\+?\(?[0-9](?:(?:[ .-]|\) ?| ?\()?[0-9]){5,14}(?![0-9])"
-_CANDIDATE = rf"(?=[+(0-9])(?:{phones.PHONE_IN_TEXT}|{_DIGIT_RUN})"
-_MAY_HOLD_CANDIDATE = "[0-9][0-9 ().-]{5}"
+# Digits may be those of any script.
+_DIGIT_RUN = r"(?<!\p{Nd})\+?\(?\p{Nd}(?:(?:[ .-]|\) ?| ?\()?\p{Nd}){5,14}(?!\p{Nd})"
+_CANDIDATE = rf"(?=[+(\p{{Nd}}])(?:{phones.PHONE_IN_TEXT}|{_DIGIT_RUN})"
+_MAY_HOLD_CANDIDATE = r"\p{Nd}[\p{Nd} ().-]{5}"
 _DATE = "(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
 _NETWORK_ADDRESS = r"(?!(?:[0-9]{2}\.){3}[0-9]{2}\z)(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
 _FEWEST_DIGITS = 7
@@ -155,7 +156,7 @@ def _features() -> Column:
     alone = (F.trim(before) == "") & (F.trim(after) == "")
     lead_in = words(F.when(alone, F.col("column_name")).otherwise(before))
     form = F.array(
-        F.concat(F.lit("shape="), F.translate("number", "012345678", "999999999")),
+        F.concat(F.lit("shape="), F.regexp_replace("number", r"\p{Nd}", "9")),
         F.concat(F.lit("digits="), _digit_count().cast("string")),
     )
     return F.concat(form, F.slice(F.reverse(lead_in), 1, _WORDS_BEFORE))

@@ -43,6 +43,7 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     preceding = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    # One literal, where ``F.array`` would take a JVM call for each of thousands of ranges.
     starts = F.from_json(F.lit(json.dumps([*accumulate(preceding, initial=1)])), "array<bigint>")
     return ranges.withColumn(name, F.get(starts, F.col("_range")) + F.col(name)).drop("_range")
 

@@ -98,6 +98,8 @@ class Database:
         table = self.table(spec.name)
         if not self.spark.catalog.tableExists(table.name):
             return self.declare(spec, location)
+        if table.read().dtypes != [(field.name, field.type) for field in spec.fields]:
+            raise ValueError(f"the table {table.name} exists with other columns")
         self.spark.sql(f"ALTER TABLE {table.name} SET {_location(self.spark, location)}")
         self.spark.catalog.refreshTable(table.name)
         return table

@@ -90,6 +90,24 @@ def test_a_stream_job_leaves_a_table_to_cluster_and_read(run, awkward_dir, tmp_p
     assert_matches_sql(alarms, streams_sql.ALARM_STATES, awkward_dir)
 
 
+def test_best_sellers_are_ranked_against_a_catalogue(run, awkward_dir, tmp_path):
+    feed, catalogue = f"{awkward_dir}/stream_records.parquet", f"{awkward_dir}/products.parquet"
+    ranking = run("rank-products", input=feed, products_path=catalogue, output=tmp_path)
+    assert_matches_sql(ranking, streams_sql.STREAMED_BEST_SELLERS, awkward_dir)
+
+
+def test_tables_are_declared_in_the_named_database(run, database, awkward_dir, tmp_path):
+    write_file(tmp_path / "mon=2" / "part.csv", "2016,1,2,29\n")
+    write_file(tmp_path / "shippers.csv", "shipperid,companyname\n1,Swift\n")
+    run("register-months", csv_path=tmp_path, database=database.name, table="days", months=2)
+    run("load-warehouse", data_source=tmp_path, database=database.name)
+    assert rows_of(database.table("days").read()) == [(2016, 1, 2, 29, 2)]
+    assert rows_of(database.table("shippers").read()) == [(1, "Swift", None)]
+
+    with pytest.raises(ValueError, match="other columns"):
+        run("build-shop", data_dir=awkward_dir, database=database.name)
+
+
 def test_records_may_arrive_as_json_lines(run, tmp_path):
     record = {"sequence_number": 1, "stream_name": "probes", "partition_key": "123"}
     record |= {"arrived_at": "2024-03-04T20:00:00", "data": "aGVsbG8="}

@@ -126,6 +126,13 @@ def test_the_detector_changes_nothing_but_the_numbers(spark, classifier):
     assert rest == [(2, None, []), (2, None, []), (3, "", [])]
 
 
+def test_the_detector_reads_digits_of_other_scripts(spark, classifier):
+    notes = [("call us on ０３０-５５５０１４２",), ("call us on ٠٣٠-٥٥٥٠١٤٢",)]
+    table = SearchedTable.of(frame_of(spark, "note string", notes))
+    redacted = PhoneDetector(classifier).redact_table(table).select("note")
+    assert rows_of(redacted) == [("call us on ******",)] * 2
+
+
 def test_a_higher_sensitivity_redacts_more(spark, classifier):
     notes = [("call us on 040-5550142",), ("maybe 55501421234",), ("best before 2019-01-19",)]
     candidates = find_candidates(frame_of(spark, "note string", notes), F.lit(0))
