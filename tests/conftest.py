@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stowline.sources.catalog import temporary_database
+from stowline.sources.stored_table import StoredTable
 from tests.awkward_tables import write_tables
+from tests.crashes import crashable
 from tests.support import AS_IF_LARGE, settings
 
 
@@ -35,6 +37,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def crashable_tables():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", crashable(StoredTable._write))
+        yield
+
+
 @pytest.fixture
 def large_table_plans(spark):
     with settings(spark, AS_IF_LARGE):

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stowline.sources.stored_table import StoredTable
-
 # Makes small tables take the paths of large ones: no broadcasts, and several partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,10 +32,6 @@ PRODUCT_HEADER = (
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-class Crash(Exception):
-    """Stands in for whatever stops a job."""
-
-
 def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given rows."""
     struct = StructType.fromDDL(schema)
@@ -80,22 +74,15 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-@contextmanager
-def crash_at_write(number: int, finished: bool = True) -> Iterator[None]:
-    """Stop at the n-th write to any stored table: just after it, or just before it counts."""
-    write, count = StoredTable._write, itertools.count(1)
-
-    def write_and_crash(table: StoredTable, *arguments, **options) -> DataFrame:
-        written = write(table, *arguments, **options)
-        if next(count) < number:
-            return written
-        if not finished:
-            max(Path(table.path).glob("*/_SUCCESS")).unlink()
-        raise Crash
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", write_and_crash)
-        yield
+def side_by_side(request: pytest.FixtureRequest, parameter: str, check: Callable) -> dict:
+    """Run a check for each selected value of a test parameter; returns a future for each.
+
+    Small Spark jobs leave most cores idle, so several run at a time.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    values = dict.fromkeys(item.callspec.params[parameter] for item in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {value: pool.submit(check, value) for value in values}
 
 
 def rows_of(frame: DataFrame | Iterable[tuple]) -> list[tuple]:

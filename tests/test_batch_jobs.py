@@ -19,11 +19,10 @@ from stowline.plans.stored import SEASON_SALE
 from stowline.schemas import shop, wholesale
 from stowline.sources.stored_table import StoredTable
 from stowline.sources.tables import literal_rows
+from tests.crashes import Crash, crash_at_write
 from tests.support import (
     PRODUCT_HEADER,
-    Crash,
     compressions,
-    crash_at_write,
     frame_of,
     order_line_file,
     rows_of,
@@ -185,7 +184,7 @@ def test_a_sale_survives_a_stop_and_a_rerun(spark, tmp_path):
     products = StoredTable(spark, tmp_path / "products", ["productid"])
     sale = StoredTable(spark, tmp_path / "sale")
     before = rows_of(products.replace(literal_rows(spark, shop.PRODUCTS, ARTICLES)))
-    with pytest.raises(Crash), crash_at_write(3, finished=False):
+    with pytest.raises(Crash), crash_at_write(tmp_path, 3, finished=False):
         run_campaign(SEASON_SALE, products, sale)
     assert rows_of(products.read()) == before
 

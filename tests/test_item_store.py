@@ -10,7 +10,8 @@ from stowline.operators import items
 from stowline.plans.store import store_scan_one_item
 from stowline.plans.store_sql import TYPED_ITEMS
 from stowline.schemas.feeds import WRITE_REQUESTS
-from tests.support import Crash, crash_at_write, frame_of, physical_plan, rows_of, run_sql
+from tests.crashes import Crash, crash_at_write
+from tests.support import frame_of, physical_plan, rows_of, run_sql
 
 
 def put(client, created, **attributes):
@@ -54,9 +55,9 @@ def test_the_last_put_is_the_whole_item_in_any_order_of_arrival(spark, store):
     assert scans and all("EqualTo(clientid,b)" in scan for scan in scans)
 
 
-def test_a_stop_during_an_update_loses_nothing(spark, store):
+def test_a_stop_during_an_update_loses_nothing(spark, store, tmp_path):
     before, update = other_attributes(store.scan()), frame_of(spark, WRITE_REQUESTS, [UPDATE])
-    with pytest.raises(Crash), crash_at_write(2, finished=False):
+    with pytest.raises(Crash), crash_at_write(tmp_path, 2, finished=False):
         store.apply(update)
     assert other_attributes(store.scan()) == before
     store.apply(update)

@@ -1,7 +1,5 @@
 """Every report that SQL can state returns what DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from stowline.plans import (
@@ -24,7 +22,7 @@ from stowline.plans import (
     wholesale,
     wholesale_sql,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, side_by_side
 
 REPORTS = [
     (shop.customer_cities, shop_sql.CUSTOMER_CITIES),
@@ -104,17 +102,13 @@ TABLES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 @pytest.fixture(scope="module", params=TABLES)
 def comparisons(request, spark):
-    """The selected comparisons on one set of tables, several at a time to keep the cores busy."""
-    data_dir = request.getfixturevalue(request.param)
-    own_tests = (item for item in request.session.items if item.module is request.module)
-    selected = {item.callspec.params["report"] for item in own_tests}
+    data_dir, sql = request.getfixturevalue(request.param), dict(REPORTS)
 
-    def compare(report, sql):
-        assert_matches_sql(report(spark, data_dir), sql, data_dir)
+    def compare(report):
+        assert_matches_sql(report(spark, data_dir), sql[report], data_dir)
 
-    with settings(spark, TABLES[request.param]), ThreadPoolExecutor(4) as pool:
-        yield {pair[0]: pool.submit(compare, *pair) for pair in REPORTS if pair[0] in selected}
-        pool.shutdown(cancel_futures=True)
+    with settings(spark, TABLES[request.param]):
+        return side_by_side(request, "report", compare)
 
 
 @pytest.mark.parametrize("report", [report for report, _ in REPORTS])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stowline.sources import storage
 from stowline.sources import stored_table as stored_table_module
 from stowline.sources.stored_table import StoredTable
-from tests.support import Crash, crash_at_write, frame_of, rows_of, write_file
+from tests.crashes import Crash, crash_at_write
+from tests.support import frame_of, rows_of, write_file
 
 
 @pytest.fixture
@@ -46,9 +47,9 @@ def test_a_write_with_a_known_token_is_skipped(spark, table):
     assert rows_of(again) == rows_of(table.read()) == [(1, "first")]
 
 
-def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, table):
+def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, table, tmp_path):
     table.replace(pairs(spark, (1, "old")))
-    with pytest.raises(Crash), crash_at_write(1, finished=False):
+    with pytest.raises(Crash), crash_at_write(tmp_path, 1, finished=False):
         table.replace(pairs(spark, (1, "new")), "change")
     assert rows_of(table.read()) == [(1, "old")]
     table.replace(pairs(spark, (1, "new")), "change")

@@ -22,14 +22,15 @@ from stowline.sources.stored_table import StoredTable
 from stowline.streaming.deliveries import redact_new_files, total_product_units
 from stowline.streaming.memory import publish_metric
 from stowline.streaming.runner import stream_files
+from tests.crashes import crash_at_write
 from tests.support import (
     assert_hot_keys,
     assert_matches_sql,
     compressions,
-    crash_at_write,
     order_line_file,
     parquet_files,
     rows_of,
+    side_by_side,
     write_file,
 )
 
@@ -82,6 +83,11 @@ class Inbox:
     def run(self, job, **options):
         return job(self.spark, str(self.data_dir), str(self.output), **options)
 
+    def run_and_crash(self, job, finished=True):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            with crash_at_write(self.output, 1, finished):
+                self.run(job)
+
     def table(self, name):
         return StoredTable(self.spark, self.output / name)
 
@@ -91,38 +97,50 @@ def inbox(spark, tmp_path, awkward_dir):
     return Inbox(spark, tmp_path, awkward_dir)
 
 
-@pytest.mark.parametrize(("job", "feed", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_shuffled_deliveries_and_crashes_change_nothing(inbox, monkeypatch, job, feed, sql):
-    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 2)
+def follow_with_crashes(inbox, job, feed, sql):
     rows = inbox.original(feed)
     random.Random(6).shuffle(rows)
     first, second, third, fourth = (rows[start::4] for start in range(4))
 
     inbox.deliver(feed, first)
-    with pytest.raises(StreamingQueryException, match="Crash"), crash_at_write(1):
-        inbox.run(job)
+    inbox.run_and_crash(job)
     inbox.run(job)
 
+    # A job with one write per batch gets through this run.
     inbox.deliver(feed, second)
-    with suppress(StreamingQueryException), crash_at_write(2):
+    with suppress(StreamingQueryException), crash_at_write(inbox.output, 2):
         inbox.run(job)
 
     inbox.deliver(feed, third)
-    with pytest.raises(StreamingQueryException, match="Crash"), crash_at_write(1, finished=False):
-        inbox.run(job)
+    inbox.run_and_crash(job, finished=False)
 
     inbox.deliver(feed, fourth)
     assert_matches_sql(inbox.run(job), sql, str(inbox.data_dir))
 
 
+@pytest.fixture(scope="module")
+def crashed_runs(request, spark, awkward_dir, tmp_path_factory):
+    scenarios = {
+        job: (Inbox(spark, tmp_path_factory.mktemp(job.__name__), awkward_dir), job, feed, sql)
+        for job, feed, sql in JOBS
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored_table, "FOLDERS_PER_MERGE", 2)
+        return side_by_side(request, "job", lambda job: follow_with_crashes(*scenarios[job]))
+
+
+@pytest.mark.parametrize("job", [job for job, _, _ in JOBS])
+def test_shuffled_deliveries_and_crashes_change_nothing(crashed_runs, job):
+    crashed_runs[job].result()
+
+
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(inbox):
     steady = ["steady"] * 125 + ["lukewarm"] * 55
     deliveries = [[f"{n}-{key}" for key in range(11_000)] + steady for n in range(3)]
     deliveries[0] += ["burst"] * 400
     for keys in deliveries:
         inbox.deliver(RECORDS, [{"partition_key": key} for key in keys])
-        with pytest.raises(StreamingQueryException, match="Crash"), crash_at_write(1):
-            inbox.run(streams.stream_hot_keys_approx)
+        inbox.run_and_crash(streams.stream_hot_keys_approx)
     found = inbox.run(streams.stream_hot_keys_approx)
     assert [key for key, _ in rows_of(found)] == ["burst", "steady"]
     assert_hot_keys(found, [key for keys in deliveries for key in keys])
@@ -248,8 +266,9 @@ def test_no_order_line_file_counts_twice(spark, tmp_path):
     order_line_file(tmp_path / "in" / "tuesday" / "lines.csv.1", *lines)
     order_line_file(tmp_path / "in" / "tuesday [50%]" / "lines.csv.2", "4,7,1,-3,0", "4,8,1,2,0")
     for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="Crash"), crash_at_write(1):
-            run()
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            with crash_at_write(tmp_path / "out", 1):
+                run()
     assert run() == [(7, 3, 7), (8, 2, 2)]
     applied = StoredTable(spark, tmp_path / "out" / "applied").read().select("file_name")
     assert rows_of(applied) == [("lines.csv.1",), ("lines.csv.2",)]
