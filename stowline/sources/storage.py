@@ -107,9 +107,14 @@ def first_lines(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, bo
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small settings file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
