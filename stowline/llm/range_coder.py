@@ -21,7 +21,7 @@ import numpy as np
 from stowline.llm.arrays import bounds_of, ranges
 from stowline.llm.tokens import ID_TYPE
 
-MAX_ALPHABET = 1 << 20
+MAX_ALPHABET = 1 << 19
 
 _MAGIC = b"TKB1"
 _HEADER = struct.Struct("<4sIII")
@@ -30,8 +30,10 @@ _LANE_IDS = 1024
 _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
 _WEIGHT_BITS = 8
+_WHOLE_WEIGHT = 1 << _WEIGHT_BITS
 _ORDER_2_BITS = 18
-_REFRESH_STEPS = 128
+# The steps after which the order-0 frequencies and the weights catch up with the counts.
+_REFRESH_STEPS = {1, 2, 4, 8, 16, 32, 64, 128, 256, 512}
 
 
 class CorruptBlock(ValueError):
@@ -49,7 +51,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     model, coder = _ContextMixer(alphabet, lanes), _RangeEncoder(lanes, steps)
     for row in by_step:
         model.predict()
-        coder.put(*model.observe(row.astype(np.int64)), model.total_bits)
+        coder.put(*model.observe(row.astype(np.int32)), model.total_bits)
     block = _HEADER.pack(_MAGIC, len(ids), alphabet, zlib.crc32(ids)) + coder.finish()
     return block + _CHECKSUM.pack(zlib.crc32(block))
 
@@ -81,26 +83,25 @@ def _shape(count: int) -> tuple[int, int]:
 class _Successors:
     """For each context the id that is expected next, and a confidence from 0 to 3.
 
-    A hit raises the confidence and a miss lowers it; a miss without confidence replaces the id.
+    A hit adds two to the confidence and a miss takes one; below zero, the id is replaced.
     Where lanes share a context in one step, the last lane's update stands.
     """
 
-    # The change of an entry, by 4 * hit + confidence.
-    _CHANGE = np.array([0, -1, -1, -1, 2, 2, 1, 0])
-
     def __init__(self, contexts: int) -> None:
         self._table = np.zeros(contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts).astype(np.int64)
+        self._contexts = contexts.astype(np.intp)
+        self._entries = self._table.take(self._contexts)
         self.expected, self.confidence = self._entries >> 2, self._entries & 3
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
         """Update the contexts of the last prediction, and return where it was right."""
-        hit = self.expected == ids
-        case = 4 * hit + self.confidence
-        changed = self._entries + self._CHANGE.take(case)
-        self._table[self._contexts] = changed + (case == 0) * ((ids << 2) - changed)
+        hit = (self.expected == ids).astype(np.int32)
+        confidence = np.minimum(self.confidence + 3 * hit - 1, 3)
+        lost = confidence >> 31
+        kept = (self._entries & ~3 | confidence) & ~lost
+        self._table[self._contexts] = kept | (ids << 2) & lost
         return hit
 
 
@@ -118,18 +119,21 @@ class _ContextMixer:
         self._counts = np.zeros(alphabet, np.int64)
         self._order_1, self._order_2 = _Successors(alphabet), _Successors(1 << _ORDER_2_BITS)
         self._wins = np.ones((32, 3), np.int64)
-        self._last = self._before_last = np.zeros(lanes, np.int64)
-        self._step = 0
+        self._last = self._before_last = np.zeros(lanes, np.int32)
+        self._step, self._new_ids, self._new_wins = 0, [], []
         self._refresh()
 
     def predict(self) -> None:
         """Mix the distribution of each lane's next id."""
-        pair = (self._before_last * 0x2545F491 + self._last * 0x9E3779B1) >> 12
+        pair = (self._before_last * 0x2545F491 + self._last * 0x61C88647) >> 14
         one, two = self._order_1, self._order_2
         one.predict(self._last)
         two.predict(pair & ((1 << _ORDER_2_BITS) - 1))
-        self._situation = one.confidence + 4 * two.confidence + 16 * (one.expected == two.expected)
-        self._mix = [weights.take(self._situation) for weights in self._weights]
+        agree = (one.expected == two.expected).astype(np.int32)
+        self._situation = one.confidence + 4 * two.confidence + 16 * agree
+        weights = self._weights.take(self._situation)
+        w1, w2 = weights >> _WEIGHT_BITS, weights & (_WHOLE_WEIGHT - 1)
+        self._mix = _WHOLE_WEIGHT - w1 - w2, w1 << self._frequency_bits, w2 << self._frequency_bits
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the points: cut out both expected ids' extra shares."""
@@ -138,33 +142,39 @@ class _ContextMixer:
         into_2 = points - w0 * self._below.take(e2) - w1 * (e1 <= e2)
         extra = np.minimum(np.maximum(into_1, 0), w1) + np.minimum(np.maximum(into_2, 0), w2)
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequency)
-        shares = (points - extra).astype(np.uint32) // w0.astype(np.uint32)
-        return self._owners.take(shares).astype(np.int64)
+            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._owners = np.repeat(ids, self._frequency)
+        shares = (points - extra).view(np.uint32) // w0.view(np.uint32)
+        return self._owners.take(shares).astype(np.int32)
 
     def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's interval under the prediction. Then learn from them."""
         (w0, w1, w2), e1, e2 = self._mix, self._order_1.expected, self._order_2.expected
         hit_1, hit_2 = self._order_1.learn(ids), self._order_2.learn(ids)
-        start = w0 * self._below.take(ids) + w1 * (e1 < ids) + w2 * (e2 < ids)
-        size = w0 * self._frequency.take(ids) + w1 * hit_1 + w2 * hit_2
-        np.add.at(self._counts, ids, 1)
-        np.add.at(self._wins.ravel(), 3 * self._situation + np.maximum(hit_1, 2 * hit_2), 1)
+        index = ids.astype(np.intp)
+        start = w0 * self._below.take(index) + w1 * (e1 < ids) + w2 * (e2 < ids)
+        size = w0 * self._frequency.take(index) + w1 * hit_1 + w2 * hit_2
         self._before_last, self._last = self._last, ids
         self._step += 1
-        if self._step.bit_count() == 1 or self._step % _REFRESH_STEPS == 0:
+        if self._step <= max(_REFRESH_STEPS):
+            self._new_ids.append(index)
+            self._new_wins.append(3 * self._situation + np.maximum(hit_1, 2 * hit_2))
+        if self._step in _REFRESH_STEPS:
             self._refresh()
-        return start.view(np.uint64), size.view(np.uint64)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def _refresh(self) -> None:
         """Turn the counts into frequencies and weights. No id's share ever falls to zero."""
-        spare = (1 << self._frequency_bits) - len(self._counts)
+        for totals, new in (self._counts, self._new_ids), (self._wins.ravel(), self._new_wins):
+            if new:
+                totals += np.bincount(np.concatenate(new), minlength=len(totals))
+                new.clear()
+        spare = (1 << self._frequency_bits) - 1 - len(self._counts)
         evidence = 16 * self._counts + 1
-        self._frequency = 1 + evidence * spare // evidence.sum()
-        self._below, self._owners = bounds_of(self._frequency), None
-        whole = 1 << _WEIGHT_BITS
-        _, w1, w2 = self._wins.T * (whole - 1) // self._wins.sum(axis=1)
-        self._weights = whole - w1 - w2, w1 << self._frequency_bits, w2 << self._frequency_bits
+        self._frequency = (1 + evidence * spare // evidence.sum()).astype(np.int32)
+        self._below, self._owners = bounds_of(self._frequency).astype(np.int32), None
+        _, w1, w2 = self._wins.T * (_WHOLE_WEIGHT - 1) // self._wins.sum(axis=1)
+        self._weights = (w1 << _WEIGHT_BITS | w2).astype(np.int32)
 
 
 class _RangeEncoder:
@@ -215,7 +225,7 @@ class _RangeDecoder:
 
     def peek(self, total_bits: int) -> np.ndarray:
         self._unit = self._range >> total_bits
-        return (self._code // self._unit).view(np.int64)
+        return (self._code // self._unit).astype(np.int32)
 
     def take(self, start: np.ndarray, size: np.ndarray) -> None:
         self._code -= self._unit * start

@@ -8,10 +8,12 @@ of tokenizing each text whole.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +27,8 @@ from stowline.llm.arrays import binary_rows, bounds_of, bytes_of
 # How ids lie in a binary column: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 112 << 20
 _BYTES_PER_ENTRY = 120
-_FRAGMENTS_PER_CALL = 4096
 
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Bytes that cannot start a white-space character. The four listed start those beyond ASCII.
@@ -72,6 +73,9 @@ class FragmentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        spelling = _model_spelling(self._tokenizer)
+        self._spelling = str.maketrans(spelling)
+        self._plain_word = re.compile(f" ?[a{''.join(spelling).strip()}]+")
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
         self.cuts_texts = True
@@ -92,19 +96,46 @@ class FragmentEncoder:
 
     def _ids_of(self, fragments: list[str]) -> list[bytes]:
         if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+            # Frequent fragments turn up early, so the oldest entries are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _footprint(self._known)
         found = list(map(self._known.get, fragments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            indexes = missing[start : start + _FRAGMENTS_PER_CALL]
-            new = [fragments[index] for index in indexes]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for index, fragment, encoding in zip(indexes, new, encodings):
-                found[index] = self._known[fragment] = ids = array("I", encoding.ids).tobytes()
-                self._known_bytes += len(fragment) + len(ids) + _BYTES_PER_ENTRY
+        new, plain, split_word = {}, self._plain_word.fullmatch, self._tokenizer.model.tokenize
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            fragment = fragments[index]
+            if self.cuts_texts and plain(fragment):
+                ids = [token.id for token in split_word(fragment.translate(self._spelling))]
+            else:
+                ids = self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
+            found[index] = new[fragment] = array("I", ids).tobytes()
+        self._known.update(new)
+        self._known_bytes += _footprint(new)
         return found
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """How Latin letters and a leading blank look after the normalizer and the pre-tokenizer.
+
+    Those two cost more than the model itself. With this table a plain word can skip them.
+    """
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    spelling = {" ": "".join(words(" a")).removesuffix("a")}
+    for letter in filter(str.isalpha, map(chr, range(0x250))):
+        alone = "".join(words(letter))
+        if words(f"a{letter}a") == [f"a{alone}a"]:
+            spelling[letter] = alone
+    return spelling
+
+
+def _footprint(entries: dict[str, bytes]) -> int:
+    return sum(map(len, chain(entries, entries.values()))) + _BYTES_PER_ENTRY * len(entries)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Before the blank that leads a word, and between a letter and a stop, comma or line feed."""
     is_cut = np.zeros(len(data) + 1, bool)
