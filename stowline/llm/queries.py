@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm import packing, secret_scan, token_files
+from stowline.llm import (
+    decontamination,
+    packing,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+)
 from stowline.llm.guess_cost import vocabulary_words
 from stowline.llm.tokens import Vocabulary, tokenizer_file
 from stowline.sources.storage import scratch_path
@@ -20,14 +27,14 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the 2048-token training sequences."""
-    vocabulary = Vocabulary.load(spark, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
+    vocabulary = packing_vocabulary(spark, tokenizer_dir)
     pieces = packing.token_pieces(_documents(spark, data_dir), vocabulary)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def secret_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document the secrets by rule, and all spans as ``kind:start:end``, without the values."""
-    words = vocabulary_words(tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
+    words = guessable_words(tokenizer_dir)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -45,6 +52,24 @@ def secret_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of a ``held_out`` document."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -56,5 +81,36 @@ def token_file_index(
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document whether it holds test items, which ones, and how much of the fullest."""
+    benchmark = load_table(spark, data_dir, "benchmark")
+    return decontamination.with_leaks(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def packing_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
+    """The tokenizer of the training sequences."""
+    return Vocabulary.load(spark, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
+
+
+def guessable_words(tokenizer_dir: str | None = None) -> list[str]:
+    """The dictionary against which passwords are rated."""
+    return vocabulary_words(tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the quarter that is held out to judge the model."""
+    return load_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")
