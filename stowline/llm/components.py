@@ -30,7 +30,7 @@ class Forest:
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
         """Join the trees of each pair."""
         while len(left):
-            left, right = self._roots(left), self._roots(right)
+            left, right = self.roots(left), self.roots(right)
             apart = left != right
             left, right = left[apart], right[apart]
             np.minimum.at(self._parent, np.maximum(left, right), np.minimum(left, right))
@@ -38,10 +38,11 @@ class Forest:
     def links(self, names: np.ndarray) -> Columns:
         """Each node that is not a root, and its root, both by their entry in ``names``."""
         nodes = np.arange(len(names))
-        roots = self._roots(nodes)
+        roots = self.roots(nodes)
         return names[roots != nodes], names[roots[roots != nodes]]
 
-    def _roots(self, nodes: np.ndarray) -> np.ndarray:
+    def roots(self, nodes: np.ndarray) -> np.ndarray:
+        """The smallest member of each node's tree. Paths are halved on the way."""
         while ((parents := self._parent[nodes]) != nodes).any():
             self._parent[nodes] = self._parent[parents]
             nodes = self._parent[nodes]

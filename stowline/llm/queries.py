@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from stowline.llm import (
     decontamination,
+    embedding_dedup,
+    html_extraction,
     packing,
     secret_scan,
     simhash,
+    substring_dedup,
+    suffix_dedup,
     token_files,
     toxicity,
 )
@@ -81,6 +85,40 @@ def token_file_index(
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one to keep."""
+    groups = embedding_dedup.near_duplicate_vectors(load_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = html_extraction.with_main_text(pages, html_extraction.train_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, when repeated 200-byte strings are cut out."""
+    return suffix_dedup.remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, when repeated 35-word windows are cut out."""
+    return substring_dedup.remove_repeated_words(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document whether it holds test items, which ones, and how much of the fullest."""
     benchmark = load_table(spark, data_dir, "benchmark")
@@ -108,6 +146,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "labels").where(~_is_held_out())
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, one: total + one.end - one.start)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from stowline.llm.arrays import portions
-from stowline.sources.storage import scratch_path, write_bytes
+from stowline.sources.storage import materialize, scratch_path, write_bytes
 
 # The text that a task works on at a time. Working arrays are some tens of times larger.
 PORTION_BYTES = 2 << 20
@@ -25,6 +25,8 @@ PORTION_BYTES = 2 << 20
 # The columns of some output rows, in the order of their schema: lists, NumPy or Arrow arrays.
 Columns = Sequence[Sequence]
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -82,6 +84,17 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(_named_after(function, apply), schema)
 
 
+def end_phase(rows: DataFrame) -> DataFrame:
+    """Store the small result of large shuffles, and have Spark free their disk at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Let the executors import this library, wherever the application found it."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
