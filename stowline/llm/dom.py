@@ -149,7 +149,7 @@ class _TreeBuilder(HTMLParser):
             return self._void(tag)
         if tag in ("html", "head", "body"):
             return
-        if tag in BLOCKS:
+        if tag in BLOCKS and self._stack[-1].unseen == self._stack[self._stack[-1].height].unseen:
             while (block := self._stack[self._stack[-1].height]).tag in ("p", *ENDS.get(tag, ())):
                 self._close_from(block.height)
         values = {name: value or "" for name, value in attrs}
@@ -157,13 +157,12 @@ class _TreeBuilder(HTMLParser):
         names = frozenset(map(str.lower, _NAME_WORD.findall(naming)))
         _, node, height, unseen = self._stack[-1]
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-        unseen = unseen or hidden or tag in UNSEEN
         if not unseen and (tag in BLOCKS or not FURNITURE_WORDS.isdisjoint(names)):
             self.end_run()
             holds = {tag} & {"article", "button", "form", "h1", "main"}
             self.nodes.append(Node(tag, node, self.nodes[node].depth + 1, names, holds=holds))
             node, height = len(self.nodes) - 1, len(self._stack)
-        self._stack.append(_Open(tag, node, height, unseen))
+        self._stack.append(_Open(tag, node, height, unseen or hidden or tag in UNSEEN))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
