@@ -17,8 +17,9 @@ from stowline.sources.tables import load_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, training_labels(spark, data_dir)))
+    """Learn toxicity from the folder's labelled documents, and drop what the model rejects."""
+    labelled = load_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    return toxicity.drop_toxic(docs, toxicity.train_toxicity(*labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
