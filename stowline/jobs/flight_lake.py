@@ -10,24 +10,36 @@ from pyspark.sql import functions as F
 from stowline.schemas import flights
 from stowline.schemas.spec import TableSpec
 from stowline.sources.catalog import CatalogTable, Database, temporary_database
-from stowline.sources.delimited import read_csv
+from stowline.sources.delimited import CsvFormat, read_csv
 from stowline.sources.parquet import write_parquet
-from stowline.sources.storage import materialize, require_outside, subpath
+from stowline.sources.storage import escape_glob, find_named, materialize, require_outside, subpath
 
 YEAR = flights.YEAR.name
 MONTH = flights.MONTH_FOLDER.name
 FIRST_MONTHS = (1, 2, 3, 4)
 
 
-def convert_to_lake(spark: SparkSession, csv_path: str, lake_path: str) -> DataFrame:
-    """Store flight CSV files as typed Parquet in yearly folders, and return the lake's totals.
+def convert_to_lake(
+    spark: SparkSession,
+    csv_path: str,
+    lake_path: str,
+    replace_years: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Add flight CSV files to the lake's yearly Parquet folders, and return the lake's totals.
 
-    The files must hold whole years: each year in them replaces its folder, so a rerun adds no
-    row twice, and other years stay. A cell that does not fit its type fails the job.
+    A delivery adds the rows, or the further copies of a row, that the lake lacks. So late reports
+    join their year and a rerun adds nothing. Only with ``replace_years`` does each year in the files
+    replace its folder. A cell that does not fit its type fails the job.
     """
     require_outside(spark, csv_path, lake_path)
-    rows = read_csv(spark, csv_path, flights.LAKE.schema, strict=True)
-    return control_totals(write_parquet(rows, lake_path, [YEAR], "overwrite_partitions"))
+    csv_format = CsvFormat(multi_line=multi_line)
+    rows = read_csv(spark, csv_path, flights.LAKE.schema, csv_format, strict=True)
+    if replace_years:
+        return control_totals(write_parquet(rows, lake_path, [YEAR], "overwrite_partitions"))
+    if find_named(spark, lake_path, f"{YEAR}=.*"):
+        rows = _lacking(materialize(rows), lake_path)
+    return control_totals(write_parquet(rows, lake_path, [YEAR], "append"))
 
 
 def control_totals(lake: DataFrame) -> DataFrame:
@@ -104,3 +116,16 @@ def flights_per_day(table: CatalogTable) -> DataFrame:
     """The flights of each day that the table of :func:`register_months` shows."""
     days = table.read().groupBy(MONTH, "year", "quarter", "month", "day_of_month")
     return days.agg(F.count("*").alias("flight_count"))
+
+
+def _lacking(delivery: DataFrame, lake_path: str) -> DataFrame:
+    """Only the delivery's years are read, and of those only rows with a delivered hash compared."""
+    lake = delivery.sparkSession.read.schema(delivery.schema).parquet(escape_glob(lake_path))
+    years = [year for (year,) in delivery.select(YEAR).distinct().collect()]
+    content = F.xxhash64(*delivery.columns).alias("_content")
+    alike = (
+        lake.where(F.col(YEAR).isin(years) | F.col(YEAR).isNull())
+        .select("*", content)
+        .join(delivery.select(content).distinct(), "_content", "left_semi")
+    )
+    return delivery.exceptAll(alike.select(*delivery.columns))

@@ -26,6 +26,7 @@ def publish_load(
     rows: DataFrame,
     accepted: Column,
     reject_fields: Sequence[Field],
+    partition_keys: Sequence[str] = (),
 ) -> Load:
     """Make the accepted rows the table, and the others the table ``<name>_rejected``.
 
@@ -33,6 +34,9 @@ def publish_load(
     So a failed load leaves the last one in place, and a rerun stores nothing twice.
     """
     folder = subpath(database.location, table.name, unique_name("load"))
-    loaded, rejected = write_routed(rows, accepted, folder)
+    loaded, rejected = write_routed(rows, accepted, folder, partition_keys)
     rejects = TableSpec(f"{table.name}_rejected", tuple(reject_fields))
-    return Load(database.publish(table, loaded).read(), database.publish(rejects, rejected).read())
+    return Load(
+        database.publish(table, loaded, partition_keys).read().select(*table.columns),
+        database.publish(rejects, rejected, partition_keys).read(),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowline.functions.cells import parse_cell
 from stowline.schemas import wholesale
 from stowline.schemas.spec import TableSpec
-from stowline.sources.delimited import read_csv, write_csv
+from stowline.sources.delimited import CsvFormat, read_csv, write_csv
 from stowline.sources.storage import escape_glob, find_named, require_apart
 
 PRODUCTS_VIEW = "products"
@@ -16,34 +16,42 @@ ORDER_LINES_VIEW = "orders_details"
 
 
 def write_top_products(
-    spark: SparkSession, data_source: str, output_uri: str, limit: int = 10
+    spark: SparkSession,
+    data_source: str,
+    output_uri: str,
+    limit: int = 10,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Rank the products in ``data_source`` by units sold and replace ``output_uri`` with them.
 
-    Returns the ranking as it was written.
+    Order-line files are split between tasks unless ``multi_line`` says that their cells may hold
+    line feeds. Returns the ranking as it was written.
     """
     require_apart(spark, data_source, output_uri)
-    ranking = best_sellers(*register_exports(spark, data_source), limit)
+    ranking = best_sellers(*register_exports(spark, data_source, multi_line), limit)
     write_csv(ranking, output_uri, mode="overwrite")
     return read_csv(spark, escape_glob(output_uri), ranking.schema)
 
 
-def register_exports(spark: SparkSession, data_source: str) -> tuple[DataFrame, DataFrame]:
+def register_exports(
+    spark: SparkSession, data_source: str, multi_line: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Read the product and order-line files, and name them for the session's SQL."""
     product_files = _export(spark, data_source, wholesale.PRODUCTS)
     products = read_csv(spark, product_files, wholesale.PRODUCT_FILE)
-    lines = read_order_lines(spark, data_source)
+    lines = read_order_lines(spark, data_source, multi_line)
     products.createOrReplaceTempView(PRODUCTS_VIEW)
     lines.createOrReplaceTempView(ORDER_LINES_VIEW)
     return products, lines
 
 
 def read_order_lines(
-    spark: SparkSession, data_source: str, source_file: str | None = None
+    spark: SparkSession, data_source: str, multi_line: bool = False, source_file: str | None = None
 ) -> DataFrame:
     """All order-line files as one table; ``source_file`` names a column for each row's file."""
     files = _export(spark, data_source, wholesale.ORDER_DETAILS)
-    return read_csv(spark, files, wholesale.ORDER_LINE_FILE, source_file=source_file)
+    csv_format = CsvFormat(multi_line=multi_line)
+    return read_csv(spark, files, wholesale.ORDER_LINE_FILE, csv_format, source_file)
 
 
 def best_sellers(products: DataFrame, lines: DataFrame, limit: int) -> DataFrame:
@@ -65,7 +73,7 @@ def best_sellers(products: DataFrame, lines: DataFrame, limit: int) -> DataFrame
     )
 
 
-def order_spread(spark: SparkSession, data_source: str) -> DataFrame:
+def order_spread(spark: SparkSession, data_source: str, multi_line: bool = False) -> DataFrame:
     """For each order, its lines and the numbered order-line files that they are spread over.
 
     A file's URI is longer than its rows, so only its number and a hash of it are shuffled.
@@ -73,7 +81,7 @@ def order_spread(spark: SparkSession, data_source: str) -> DataFrame:
     ending = F.substring_index("file", ".csv.", -1)
     number = F.nullif(F.regexp_extract(ending, "^-?[0-9]+", 0), F.lit("")).try_cast("int")
     return (
-        read_order_lines(spark, data_source, source_file="file")
+        read_order_lines(spark, data_source, multi_line, source_file="file")
         .groupBy("orderid", number.alias("shard"), F.xxhash64("file"))
         .agg(F.count("*").alias("lines"))
         .groupBy("orderid")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,19 @@ from stowline.schemas import wholesale
 from stowline.schemas.spec import Field, TableSpec
 from stowline.session import run_together
 from stowline.sources.catalog import Database
-from stowline.sources.delimited import read_csv_by_header
+from stowline.sources.delimited import MALFORMED, CsvFormat, Layout, read_csv_by_header
 from stowline.sources.storage import find_named
 from stowline.sources.stored_table import StoredTable
+from stowline.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
+_ACCOUNT = TableSpec(
+    "account",
+    (Field("table_name"), *(Field(f"rows_{name}", "bigint") for name in ("read", "loaded", "rejected"))),
+)
+_MALFORMED_REASON = "record:malformed"
+
 
 class HeaderMismatch(NamedTuple):
     """Files whose header has ``surplus`` columns, which are dropped, or lacks ``missing`` ones."""
@@ -37,38 +44,66 @@ class HeaderMismatch(NamedTuple):
 
 
 def load_warehouse(
-    database: Database, source: str, tables: Sequence[TableSpec] = wholesale.TABLES
+    database: Database,
+    source: str,
+    tables: Sequence[TableSpec] = wholesale.TABLES,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load every table that has an export in the folder ``source``, and account for every row.
 
     A table without an export is left as it is, or created empty. Returns one row per loaded
-    table with ``rows_read``, and ``rows_loaded`` and ``rows_rejected`` as stored.
+    table with ``rows_read`` from the input, and ``rows_loaded`` and ``rows_rejected`` as stored.
+    The job fails if they do not add up. Order-line files are split between tasks unless
+    ``multi_line`` says that their cells, like those of the other exports, may hold line feeds.
     """
     spark = database.spark
     loads = []
     for table in tables:
         if files := find_named(spark, source, wholesale.export_pattern(table)):
-            loads.append(partial(_load_export, database, table, files))
+            csv_format = CsvFormat(multi_line=multi_line or table != wholesale.ORDER_DETAILS)
+            loads.append(partial(_load_export, database, table, files, csv_format))
         else:
             database.create_table(table)
     if not loads:
         raise FileNotFoundError(f"{source} holds no export of a warehouse table")
-    return reduce(DataFrame.union, run_together(spark, *loads))
+    return literal_rows(spark, _ACCOUNT, run_together(spark, *loads))
 
 
 def load_cells(database: Database, table: TableSpec, cells: DataFrame) -> Load:
     """Store the rows that fit the table's declaration, and quarantine the others.
 
-    The quarantine keeps each row's ``raw`` cells and the ``reason``. Columns of ``cells`` that the
-    table does not declare go to both. Keys are not enforced; the audits report on those.
+    The quarantine keeps each row's ``raw`` cells and the ``reason``, and the text of a record that
+    could not be divided into cells. Other columns of ``cells`` that the table does not declare go
+    to both. Keys are not enforced; the audits report on those.
     """
-    extras = tuple(Field(name, kind) for name, kind in cells.dtypes if name not in table.columns)
+    known = [*table.columns, MALFORMED]
+    extras = tuple(Field(name, kind) for name, kind in cells.dtypes if name not in known)
     checked = conform(spread(cells), table)
     stored = TableSpec(table.name, table.fields + extras)
     evidence = Field(RAW, dict(checked.dtypes)[RAW]), Field(REASON)
+    if MALFORMED in cells.columns:
+        reason = F.when(F.col(MALFORMED).isNotNull(), _MALFORMED_REASON).otherwise(F.col(REASON))
+        checked, evidence = checked.withColumn(REASON, reason), (*evidence, Field(MALFORMED))
     return publish_load(database, stored, checked, fits(), stored.fields + evidence)
 
 
+def record_outcomes(database: Database, table: TableSpec) -> DataFrame:
+    """One row per record of a table's last load: its ``outcome``, and its values if it was loaded.
+
+    A rejected record is "malformed", or else has a "null_key", a "bad_value" or is "too_long".
+    """
+    reason = F.col(REASON)
+    fault = (
+        F.when(reason == _MALFORMED_REASON, "malformed")
+        .when(reason.rlike(f"(^|,)({'|'.join(table.primary_key)}):missing"), "null_key")
+        .when(reason.rlike(":(malformed|missing)"), "bad_value")
+        .otherwise("too_long")
+    )
+    rejected = database.table(f"{table.name}_rejected").read().select(fault.alias("outcome"))
+    loaded = database.table(table.name).read().withColumn("outcome", F.lit("loaded"))
+    return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
 def stage_export(
     spark: SparkSession, files: str | list[str], table: TableSpec, path: str
 ) -> tuple[DataFrame, list[HeaderMismatch]]:
@@ -76,30 +111,28 @@ def stage_export(
 
     Returns them as stored, and how the files' headers differ from the table.
     """
-    cells, mismatches = _read_export(spark, files, table)
-    return StoredTable(spark, path).replace(cells), mismatches
+    cells, layouts = read_csv_by_header(spark, files, table.columns)
+    return StoredTable(spark, path).replace(cells), _mismatches(layouts, table)
 
 
-def _read_export(
-    spark: SparkSession, files: str | list[str], table: TableSpec
-) -> tuple[DataFrame, list[HeaderMismatch]]:
-    cells, layouts = read_csv_by_header(spark, files, table.columns)
+def _mismatches(layouts: Sequence[Layout], table: TableSpec) -> list[HeaderMismatch]:
     mismatches = []
     for layout in layouts:
         surplus, missing = layout.surplus(table.columns), layout.missing(table.columns)
         if surplus or missing:
             mismatches.append(HeaderMismatch(layout.files, surplus, missing))
             log.warning("%s: %s", table.name, mismatches[-1])
-    return cells, mismatches
+    return mismatches
 
 
-def _load_export(database: Database, table: TableSpec, files: list[str]) -> DataFrame:
-    cells, _ = _read_export(database.spark, files, table)
+def _load_export(
+    database: Database, table: TableSpec, files: list[str], csv_format: CsvFormat
+) -> tuple[str, int, int, int]:
+    spark = database.spark
+    cells, layouts = read_csv_by_header(spark, files, table.columns, csv_format, keep_malformed=True)
+    _mismatches(layouts, table)
     load = load_cells(database, table, cells)
-    stored = load.loaded.select(F.lit(True).alias("ok")).union(load.rejected.select(F.lit(False)))
-    return stored.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("rows_read"),
-        F.count_if("ok").alias("rows_loaded"),
-        F.count_if(~F.col("ok")).alias("rows_rejected"),
-    )
+    read, loaded, rejected = run_together(spark, cells.count, load.loaded.count, load.rejected.count)
+    if read != loaded + rejected:
+        raise RuntimeError(f"{table.name}: {read} records read, but {loaded + rejected} stored")
+    return table.name, read, loaded, rejected

@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stowline.schemas.spec import TableSpec
 from stowline.sources import storage
 
+_MADE_BY = "made_by_application"
+
+
+class DatabaseNotEmpty(ValueError):
+    """A database that holds tables was not dropped, since no cascade was asked for."""
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An external table: dropping it, or its database, leaves its files in place."""
+    """A table. Unless :meth:`Database.store` made it, dropping it leaves its files in place."""
 
     spark: SparkSession
     name: str
@@ -93,22 +99,61 @@ class Database:
         storage.make_folder(self.spark, folder)
         return self.declare(spec, folder)
 
-    def publish(self, spec: TableSpec, location: str) -> CatalogTable:
-        """Point a table at a finished Parquet folder, so readers switch over in one step."""
+    def store(self, name: str, rows: DataFrame) -> CatalogTable:
+        """Create a table that owns its files: they go when it or its database is dropped."""
+        table = self.table(name)
+        rows.write.format("parquet").saveAsTable(table.name)
+        return table
+
+    def publish(
+        self, spec: TableSpec, location: str, partitioned_by: Sequence[str] = ()
+    ) -> CatalogTable:
+        """Point a table at a finished Parquet folder, so readers switch over in one step.
+
+        Partitions keep locations of their own, so a partitioned table is declared anew instead.
+        """
         table = self.table(spec.name)
-        if not self.spark.catalog.tableExists(table.name):
-            return self.declare(spec, location)
-        if table.read().dtypes != [(field.name, field.type) for field in spec.fields]:
-            raise ValueError(f"the table {table.name} exists with other columns")
-        self.spark.sql(f"ALTER TABLE {table.name} SET {_location(self.spark, location)}")
-        self.spark.catalog.refreshTable(table.name)
+        if self.spark.catalog.tableExists(table.name):
+            if dict(table.read().dtypes) != {field.name: field.type for field in spec.fields}:
+                raise ValueError(f"the table {table.name} exists with other columns")
+            if self.spark.catalog.getTable(table.name).tableType != "EXTERNAL":
+                raise ValueError(f"the table {table.name} exists and owns its files")
+            if partitioned_by:
+                self.spark.sql(f"DROP TABLE {table.name}")
+            else:
+                self.spark.sql(f"ALTER TABLE {table.name} SET {_location(self.spark, location)}")
+                self.spark.catalog.refreshTable(table.name)
+        self.declare(spec, location, partitioned_by=partitioned_by)
+        if partitioned_by:
+            table.discover_partitions()
         return table
 
 
+def create_scratch_database(spark: SparkSession, name: str) -> Database:
+    """A new database of this name in scratch space. It is an error if the name is taken."""
+    place = _location(spark, storage.scratch_path(spark, "database"))
+    owner = f"{_text(_MADE_BY)} = {_text(spark.sparkContext.applicationId)}"
+    spark.sql(f"CREATE DATABASE {_identifier(name)} {place} WITH DBPROPERTIES ({owner})")
+    return Database(spark, name)
+
+
 def scratch_database(spark: SparkSession, prefix: str) -> Database:
     """A new database in scratch space, under a name that no other run uses."""
-    name = storage.unique_name(prefix)
-    return Database.create(spark, name, storage.scratch_path(spark, name))
+    return create_scratch_database(spark, storage.unique_name(prefix))
+
+
+def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None:
+    """Drop a database by name, with its tables only if ``cascade``. External files stay.
+
+    Dropping deletes the database's folder, and the library deletes only what it has made in the
+    same run. So any database that this application did not make in scratch space is refused.
+    """
+    described = dict(spark.sql(f"DESCRIBE DATABASE EXTENDED {_identifier(name)}").collect())
+    if f"({_MADE_BY},{spark.sparkContext.applicationId})" not in described["Properties"]:
+        raise PermissionError(f"the database {name} was not made by this run; drop it in SQL")
+    if not cascade and not spark.sql(f"SHOW TABLES IN {_identifier(name)}").where("NOT isTemporary").isEmpty():
+        raise DatabaseNotEmpty(f"the database {name} holds tables")
+    spark.sql(f"DROP DATABASE {_identifier(name)} {'CASCADE' if cascade else 'RESTRICT'}")
 
 
 @contextmanager
@@ -118,7 +163,7 @@ def temporary_database(spark: SparkSession, prefix: str) -> Iterator[Database]:
     try:
         yield database
     finally:
-        spark.sql(f"DROP DATABASE {_identifier(database.name)} CASCADE")
+        drop_database(spark, database.name, cascade=True)
 
 
 def _identifier(name: str) -> str:

@@ -1,8 +1,12 @@
 """CSV files, read under declared columns or by the names in each file's own header.
 
-Empty cells are null. All other text is kept as it is, with its blanks, quotes, backslashes and
-line feeds. Types are never inferred. Folders are read with everything nested in them, except for
-names that start with a dot or an underscore, which mark unfinished work and bookkeeping.
+One grammar holds for files of every size. LF and CRLF both end a record, a CR alone is text, and a
+line of white space is no record. Empty cells are null. All other text is kept as it is, with its
+blanks, quotes and backslashes. Types are never inferred. A record with broken quotes or the wrong
+number of cells fails the job or is handed back as malformed; it is never padded, cut or merged.
+
+Folders are read with everything nested in them, except for names that start with a dot or an
+underscore, which mark unfinished work and bookkeeping.
 """
 
 from __future__ import annotations
@@ -10,32 +14,41 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stowline.functions.cells import column
+from stowline.operators.rowwise import computed_once
 from stowline.schemas.spec import match_key
-from stowline.sources.sizing import estimated_bytes
-from stowline.sources.storage import escape_glob, first_lines
+from stowline.sources.headers import first_lines
+from stowline.sources.storage import escape_glob
 from stowline.sources.tables import no_rows
 
-# A file up to this size is always read by one task.
-SPLIT_ABOVE_BYTES = 8 << 20
+# The column that holds the text of a record that could not be divided into its cells.
+MALFORMED = "malformed_record"
+
+_SURPLUS_COLUMNS = 12
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How cells are delimited. Quotes inside a quoted cell are doubled, as in RFC 4180."""
+    """How cells are delimited. Quotes inside a quoted cell are doubled, as in RFC 4180.
+
+    If quoted cells may hold line feeds (``multi_line``), each file has to be read by one task.
+    Otherwise a large file is split between tasks.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     header: bool = True
-    line_end: str | None = None
+    multi_line: bool = True
+
+    def __post_init__(self) -> None:
+        if self.delimiter.isspace() and not self.multi_line:
+            raise ValueError("split files would lose the records that hold only such delimiters")
 
     @property
     def options(self) -> dict[str, str | bool]:
@@ -45,12 +58,11 @@ class CsvFormat:
             "quote": self.quote,
             "escape": self.quote,
             "header": self.header,
-            "enforceSchema": False,
-            "multiLine": True,
+            "multiLine": self.multi_line,
+            "lineSep": "\n",
             "emptyValue": "",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
-            **({"lineSep": self.line_end} if self.line_end else {}),
         }
 
 
@@ -59,12 +71,17 @@ STANDARD = CsvFormat()
 
 @dataclass(frozen=True)
 class Layout:
-    """The files that share a header and a line end."""
+    """The files that share a header."""
 
     header: tuple[str, ...]
-    format: CsvFormat
     files: tuple[str, ...]
 
+    @property
+    def is_usable(self) -> bool:
+        """Whether every column has a name of its own."""
+        keys = {match_key(name) for name in self.header}
+        return "" not in keys and len(keys) == len(self.header)
+
     def surplus(self, columns: Sequence[str]) -> list[str]:
         """The header's names that match none of the columns."""
         return _unmatched(self.header, columns)
@@ -88,36 +105,22 @@ def read_csv(
     csv_format: CsvFormat = STANDARD,
     source_file: str | None = None,
     strict: bool = False,
-    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """Read files as one table. A header that differs from the schema fails the job.
+    """Read files as one table. A malformed record, or a header unlike the schema, fails the job.
 
     ``source_file`` names an extra column for the URI of each row's file. A cell that does not fit
     its type is null, or fails the job if ``strict``.
-
-    Cells may span lines, so Spark has to read each file in one task. That would stall on a file
-    much larger than the others; such files are split if a scan shows that no cell of theirs does.
-    Otherwise their rows are shared out as soon as they are parsed.
     """
-    origin = [F.col("_metadata.file_path").alias(source_file)] if source_file else []
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-
-    def files(**overrides: bool) -> DataFrame:
-        options = {**csv_format.options, "recursiveFileLookup": True, **overrides}
-        return spark.read.schema(schema).options(**options).csv(paths, mode=mode)
-
-    whole, cores = files(), spark.sparkContext.defaultParallelism
-    total_bytes = estimated_bytes(whole)
-    if total_bytes <= split_above:
-        return whole.select("*", *origin)
-    tolerable_share = min(1.5 / cores, 1 / 4)
-    outsized = F.col("_metadata.file_size") > max(split_above, int(total_bytes * tolerable_share))
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(outsized)
-    if _has_open_quote(lines, csv_format.quote):
-        large = whole.where(outsized).select("*", *origin).repartition(cores)
-    else:
-        large = files(multiLine=False, columnPruning=False).where(outsized).select("*", *origin)
-    return large.union(whole.where(~outsized).select("*", *origin))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = _records(spark, paths, csv_format, len(fields))
+    for layout in _layouts(records, csv_format) if csv_format.header else []:
+        if list(map(match_key, layout.header)) != list(map(match_key, fields.names)):
+            raise ValueError(f"{layout.files[0]}: the header does not conform to {fields.names}")
+    cells = ((_cell(index), field) for index, field in enumerate(fields))
+    return records.where(_is_whole_or_fail(len(fields))).select(
+        *((c.cast if strict else c.try_cast)(field.dataType).alias(field.name) for c, field in cells),
+        *([F.col("file").alias(source_file)] if source_file else []),
+    )
 
 
 def read_csv_by_header(
@@ -125,29 +128,41 @@ def read_csv_by_header(
     paths: str | list[str],
     columns: Sequence[str] | None = None,
     csv_format: CsvFormat = STANDARD,
+    keep_malformed: bool = False,
 ) -> tuple[DataFrame, list[Layout]]:
     """Read files whose headers differ in spelling, order or extent as one table of text.
 
     Names match regardless of case and underscores. A column that a file lacks is null, and one
     that is not asked for is dropped. Without ``columns``, all columns of all files are read.
     Returns the rows and the layouts that were found.
+
+    A malformed record or an unusable header fails the job. With ``keep_malformed``, each record
+    concerned becomes a row of nulls instead, with its text in the extra column ``MALFORMED``.
     """
     layouts = find_layouts(spark, paths, csv_format)
-    if columns is None:
-        columns = []
-        for layout in layouts:
-            columns += layout.surplus(columns)
-    if not columns:
+    for layout in layouts:
+        if not layout.is_usable and not keep_malformed:
+            raise ValueError(f"the header of {layout.files[0]} has an empty or repeated column name")
+    if not (columns := all_columns(layouts) if columns is None else list(columns)):
         raise ValueError(f"no CSV file with a header under {paths}")
     if not layouts:
-        return no_rows(spark, text_schema(columns)), layouts
+        return no_rows(spark, text_schema(columns + [MALFORMED] * keep_malformed)), layouts
 
     def read_layout(layout: Layout) -> DataFrame:
         files = paths if len(layouts) == 1 else [escape_glob(file) for file in layout.files]
-        rows = read_csv(spark, files, text_schema(layout.header), layout.format)
-        cells = {match_key(name): column(name) for name in layout.header}
-        absent = F.lit(None).cast("string")
-        return rows.select(*(cells.get(match_key(name), absent).alias(name) for name in columns))
+        width = len(layout.header)
+        records = _records(spark, files, csv_format, width)
+        if keep_malformed:
+            is_whole = F.array_size("cells").eqNullSafe(width) & F.lit(layout.is_usable)
+            records = records.select(
+                F.when(is_whole, F.col("cells")).alias("cells"),
+                F.when(~is_whole, F.col("record")).alias(MALFORMED),
+            )
+        else:
+            records = records.where(_is_whole_or_fail(width))
+        places = {match_key(name): index for index, name in enumerate(layout.header)}
+        cells = (_cell(places.get(match_key(name), width)).alias(name) for name in columns)
+        return records.select(*cells, *[MALFORMED] * keep_malformed)
 
     return reduce(DataFrame.union, map(read_layout, layouts)), layouts
 
@@ -155,15 +170,16 @@ def read_csv_by_header(
 def find_layouts(
     spark: SparkSession, paths: str | list[str], csv_format: CsvFormat = STANDARD
 ) -> list[Layout]:
-    """Group the files by their first line, the widest header first. Empty files are left out."""
-    listed = spark.read.text(paths, recursiveFileLookup=True).inputFiles()
-    files = sorted(map(unquote, listed))
-    alike = defaultdict(list)
-    for file, (line, ends_in_crlf) in zip(files, first_lines(spark, files), strict=True):
-        if line:
-            alike[line, replace(csv_format, line_end="\r\n" if ends_in_crlf else None)].append(file)
-    layouts = [_layout(line, own_format, group) for (line, own_format), group in alike.items()]
-    return sorted(layouts, key=lambda layout: (-len(layout.header), layout.files))
+    """Group the files by their header, the widest first. Empty files are left out."""
+    return _layouts(spark.read.text(paths, recursiveFileLookup=True), csv_format)
+
+
+def all_columns(layouts: Sequence[Layout]) -> list[str]:
+    """Each column of the usable headers once, as it is first spelt."""
+    columns = []
+    for layout in layouts:
+        columns += layout.surplus(columns) if layout.is_usable else []
+    return columns
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -171,18 +187,87 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _layout(first_line: str, csv_format: CsvFormat, files: list[str]) -> Layout:
-    cells = csv.reader([first_line], delimiter=csv_format.delimiter, quotechar=csv_format.quote)
-    header = tuple(next(cells))
-    keys = {match_key(name) for name in header}
-    if "" in keys or len(keys) < len(header):
-        raise ValueError(f"the header of {files[0]} has an empty or repeated column name")
-    return Layout(header, csv_format, tuple(files))
+def _layouts(scan: DataFrame, csv_format: CsvFormat) -> list[Layout]:
+    alike = defaultdict(list)
+    for file, line in sorted(first_lines(scan).items()):
+        # A line with a CR inside may be a whole file of old Macintosh lines, and is no header.
+        names = [] if "\r" in line else [line]
+        cells = csv.reader(names, delimiter=csv_format.delimiter, quotechar=csv_format.quote)
+        alike[tuple(next(cells, None) or [""])].append(file)
+    layouts = (Layout(header, tuple(files)) for header, files in alike.items())
+    return sorted(layouts, key=lambda layout: (-len(layout.header), layout.files))
+
+
+def _records(
+    spark: SparkSession, paths: str | list[str], csv_format: CsvFormat, width: int
+) -> DataFrame:
+    """Each ``record``'s text, its ``file``, and its ``cells``, which are null if quotes are broken.
+
+    Spark's reader only finds the ends of the records. Its cells would not do: it takes one kind of
+    line end per file, and it mends broken quotes without a word. It reports the text of a record
+    that does not fit the schema, so it is given a schema that none fits.
+    """
+    options = csv_format.options | {"recursiveFileLookup": True, "columnPruning": False}
+    if csv_format.multi_line:
+        names = [f"_{index}" for index in range(width + _SURPLUS_COLUMNS)]
+    else:
+        names, options = ["_0"], options | {"sep": "\x1f", "quote": ""}
+    reader = spark.read.schema(text_schema([*names, "unfit"])).options(**options)
+    text = f"coalesce(unfit, concat_ws({_sql_text(csv_format.delimiter)}, {', '.join(names)}))"
+    files = reader.csv(paths, columnNameOfCorruptRecord="unfit")
+    records = _divided(files.selectExpr("_metadata.file_path AS file", f"{text} AS text"), csv_format)
+    if not csv_format.multi_line:
+        return records
+    # An unclosed quote swallows the lines after it. Each of them gets its own chance.
+    lines = rf"filter(split(record, '\r?\n'), line -> {_has_text('line', csv_format)})"
+    apart = f"transform({lines}, line -> struct(line AS record, {_cells('line', csv_format)} AS cells))"
+    mended = f"if(cells IS NULL, {apart}, array(struct(record, cells)))"
+    return records.selectExpr("file", f"inline({mended})")
+
+
+def _divided(texts: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    record = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    records = computed_once(texts, record=record).where(_has_text("record", csv_format))
+    return computed_once(records, cells=F.expr(_cells("record", csv_format)))
+
+
+def _cells(record: str, csv_format: CsvFormat) -> str:
+    """SQL for the cells of a record's text, or null if its quotes are broken."""
+    quote, delimiter = _sql_text(csv_format.quote), _sql_text(csv_format.delimiter)
+    q, d = (rf"\x{{{ord(sign):x}}}" for sign in (csv_format.quote, csv_format.delimiter))
+    cell = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}|(?!{q})[^{d}\\n]*+"
+    well_formed, each_cell = _sql_text(rf"\A(?:(?:{cell}){d})*+\z"), _sql_text(f"({cell}){d}")
+    unquoted = f"replace(substr(cell, 2, length(cell) - 2), {quote} || {quote}, {quote})"
+    return f"""CASE
+        WHEN NOT contains({record}, {quote})
+        THEN split({record}, {_sql_text(_literal_pattern(csv_format.delimiter))})
+        WHEN {record} || {delimiter} RLIKE {well_formed}
+        THEN transform(regexp_extract_all({record} || {delimiter}, {each_cell}),
+                       cell -> if(startswith(cell, {quote}), {unquoted}, cell))
+    END"""
+
+
+def _literal_pattern(sign: str) -> str:
+    """Spelt so that Java splits at it without running a regular expression."""
+    return sign if sign.isalnum() else f"\\{sign}"
+
+
+def _has_text(line: str, csv_format: CsvFormat) -> str:
+    return rf"contains({line}, {_sql_text(csv_format.delimiter)}) OR {line} RLIKE r'[^\x00- ]'"
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _cell(index: int) -> Column:
+    return F.expr(f"nullif(get(cells, {index}), '')")
 
 
-def _has_open_quote(lines: DataFrame, quote: str) -> bool:
-    quotes = F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))
-    return not lines.where(F.col("value").contains(quote) & (quotes % 2 == 1)).isEmpty()
+def _is_whole_or_fail(width: int) -> Column:
+    """The message names the file but not the record, which may hold personal data."""
+    complaint = f"file || ' has a malformed record: broken quotes, or not {width} cells'"
+    return F.expr(f"if(array_size(cells) = {width}, true, raise_error({complaint}))")
 
 
 def _unmatched(names: Sequence[str], others: Sequence[str]) -> list[str]:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,12 @@ from stowline.sources.tables import no_rows
 
 _DEFAULT_DELIMITERS = {"CSV": ",", "TSV": "\t"}
 
+# What Spark, Hadoop and file browsers leave beside the data.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(?:started|committed)_.*|\..*\.crc|\.DS_Store"
+    r"|\.(?:spark|hive)-staging.*|.*\._COPYING_"
+)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -48,7 +54,9 @@ def read_manifest_files(
 ) -> DataFrame:
     """The text cells of every file whose URI starts with one of the manifest's prefixes.
 
-    Columns are matched by name if the files have headers, else by position.
+    Columns are matched by name if the files have headers, else by position. Only the bookkeeping
+    of writers is skipped. Spark cannot read a file whose own name starts with a dot or an
+    underscore, so any other such file fails the import rather than go missing from it.
     """
     paths = [path for prefix in manifest.prefixes for path in _starting_with(spark, prefix)]
     if not paths:
@@ -59,11 +67,39 @@ def read_manifest_files(
     return rows
 
 
-def _starting_with(spark: SparkSession, prefix: str) -> list[str]:
+def _starting_with(spark: SparkSession, prefix: str) -> Iterator[str]:
     folder, _, start = prefix.rpartition("/")
-    if start:
-        return storage.find_named(spark, f"{folder}/", f"{re.escape(start)}.*")
-    return [storage.escape_glob(prefix)] if storage.exists(spark, prefix) else []
+    for name in storage.list_names(spark, f"{folder}/"):
+        if name.startswith(start):
+            yield from _with_hidden_folders(spark, storage.subpath(folder, name))
+
+
+def _with_hidden_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The path, and each folder below it that Spark reads only if it is named."""
+    name = path.rpartition("/")[2]
+    if _BOOKKEEPING.fullmatch(name):
+        return
+    is_file = storage.is_file(spark, path)
+    if is_file and _is_hidden(name):
+        raise ValueError(f"{path} cannot be read under a name that starts with {name[0]!r}")
+    yield storage.escape_glob(path)
+    if is_file:
+        return
+    scan = spark.read.text(storage.escape_glob(path), recursiveFileLookup=True)
+    files = {unquote(urlsplit(file).path) for file in scan.inputFiles()}
+    folders = [storage.absolute(spark, path)]
+    while folders:
+        folder = folders.pop()
+        for name in storage.list_names(spark, folder):
+            entry = storage.subpath(folder, name)
+            if _is_hidden(name):
+                yield from _with_hidden_folders(spark, entry)
+            elif re.sub("^[^/]*(//[^/]*)?", "", entry) not in files:
+                folders += [] if storage.is_file(spark, entry) else [entry]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
 def _is_absolute(prefix: str) -> bool:

@@ -60,13 +60,15 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def write_routed(rows: DataFrame, accepted: Column, path: str) -> tuple[str, str]:
+def write_routed(
+    rows: DataFrame, accepted: Column, path: str, partition_keys: Sequence[str] = ()
+) -> tuple[str, str]:
     """Write accepted and other rows to two folders, in one pass and one commit.
 
     Returns the two folders. Both exist afterwards, even if no row went there.
     """
     routed = rows.withColumn("accepted", accepted.eqNullSafe(True))
-    routed.write.parquet(path, partitionBy="accepted", compression="snappy")
+    routed.write.parquet(path, partitionBy=["accepted", *partition_keys], compression="snappy")
     folders = subpath(path, "accepted=true"), subpath(path, "accepted=false")
     for folder in folders:
         make_folder(rows.sparkSession, folder)

@@ -6,8 +6,7 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_PARALLEL_REQUESTS = 32
-
 
 def subpath(folder: str, *names: str) -> str:
     """A path below a folder or URI."""
@@ -84,25 +81,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
-def first_lines(spark: SparkSession, files: Sequence[str]) -> list[tuple[str, bool]]:
-    """Each file's first line that is not empty, and whether it ends in CRLF.
-
-    Only the start of a file is fetched, so like a listing this costs one request per file.
-    """
+def first_line(spark: SparkSession, file: str) -> str:
+    """A file's first line that is not empty, up to its LF. Only the start of the file is fetched."""
     codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(spark._jsc.hadoopConfiguration())
-    line_reader, text = _hadoop(spark, "util.LineReader"), _hadoop(spark, "io.Text")
-
-    def first_line(file: str) -> tuple[str, bool]:
-        file_system, location = _locate(spark, file)
-        stream, codec, line = file_system.open(location), codecs.getCodec(location), text()
-        with closing(line_reader(codec.createInputStream(stream) if codec else stream)) as reader:
-            consumed = reader.readLine(line)
-            while consumed and not line.getLength():
-                consumed = reader.readLine(line)
-        return line.toString().removeprefix("\ufeff"), consumed - line.getLength() == 2
-
-    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-        return list(pool.map(first_line, files))
+    file_system, location = _locate(spark, file)
+    stream, codec, line = file_system.open(location), codecs.getCodec(location), _hadoop(spark, "io.Text")()
+    content = codec.createInputStream(stream) if codec else stream
+    with closing(_hadoop(spark, "util.LineReader")(content, b"\n")) as reader:
+        while reader.readLine(line) and not line.getLength():
+            continue
+    return line.toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -110,6 +98,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file unless there is one already; returns whether it was written."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        return False
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    return True
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     file_system, location = _locate(spark, path)
@@ -183,4 +181,4 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+    return JavaClass(f"org.apache.hadoop.{name}", spark._jvm._gateway_client)

@@ -5,6 +5,7 @@ All names and phone numbers are made up for these tests.
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,17 @@ from stowline.jobs.redact_files import redact_files
 from stowline.jobs.sale import price_list, run_campaign
 from stowline.jobs.shop_database import build_shop_database, create_order_table, insert_rows
 from stowline.jobs.top_products import order_spread, write_top_products
-from stowline.jobs.warehouse import load_warehouse, stage_export
+from stowline.jobs.warehouse import load_warehouse, record_outcomes, stage_export
 from stowline.operators.constraints import enforce
 from stowline.plans.stored import SEASON_SALE
 from stowline.schemas import shop, wholesale
+from stowline.sources.catalog import (
+    Database,
+    DatabaseNotEmpty,
+    create_scratch_database,
+    drop_database,
+)
+from stowline.sources.storage import exists
 from stowline.sources.stored_table import StoredTable
 from stowline.sources.tables import literal_rows
 from tests.crashes import Crash, crash_at_write
@@ -83,6 +91,46 @@ def test_the_warehouse_accounts_for_every_row_once(database, exports):
     assert database.table("employees").read().count() == 0
 
 
+def test_rows_appended_with_another_line_end_all_count(spark, exports, tmp_path):
+    header = "orderid,productid,unitprice,quantity,discount\r\n"
+    write_file(Path(exports) / "orders_details.csv.1", header + "10,2,1,1,0\n" * 1000)
+    assert rows_of(write_top_products(spark, exports, str(tmp_path / "out"), 1)) == [(2, "Rye", 1000)]
+
+
+def test_broken_lines_are_rejected_one_by_one(database, tmp_path):
+    broken = "1,7,12,50,5,0", '2,7,"12,5,0'
+    order_line_file(tmp_path / "orders_details.csv", *broken, *["3,7,12,5,0"] * 100)
+    assert rows_of(load_warehouse(database, str(tmp_path))) == [("order_details", 102, 100, 2)]
+    rejected = database.table("order_details_rejected").read().select("malformed_record", "reason")
+    assert rows_of(rejected) == [(line, "record:malformed") for line in broken]
+
+
+def test_each_order_record_has_an_outcome(database, tmp_path):
+    records = "1,2024-02-29,Graz", "2,2023-02-29,Graz", ",x,Graz", "4", "5,,Klagenfurt am See"
+    write_file(tmp_path / "orders.csv", "\r\n".join(["orderid,orderdate,shipcity", *records]))
+    load_warehouse(database, str(tmp_path), [wholesale.ORDERS])
+    outcomes = record_outcomes(database, wholesale.ORDERS).select("order_date", "outcome")
+    faults = [(None, fault) for fault in ("bad_value", "malformed", "null_key", "too_long")]
+    assert rows_of(outcomes) == [*faults, (date(2024, 2, 29), "loaded")]
+
+
+def test_a_database_is_dropped_only_as_asked_and_only_if_this_run_made_it(spark, tmp_path):
+    rows = literal_rows(spark, shop.PRODUCTS, ARTICLES)
+    rows.write.parquet(str(tmp_path / "external"))
+    own = create_scratch_database(spark, "to_drop")
+    own.declare(shop.PRODUCTS, str(tmp_path / "external"))
+    owned = own.store("copy", rows).read().inputFiles()
+    with pytest.raises(DatabaseNotEmpty):
+        drop_database(spark, "to_drop")
+    drop_database(spark, "to_drop", cascade=True)
+    assert not spark.catalog.databaseExists("to_drop") and not exists(spark, owned[0])
+    assert spark.read.parquet(str(tmp_path / "external")).count() == len(ARTICLES)
+
+    Database.create(spark, "someone_elses", str(tmp_path))
+    with pytest.raises(PermissionError):
+        drop_database(spark, "someone_elses", cascade=True)
+
+
 def test_the_warehouse_reads_dates_and_drops_undeclared_columns(database, tmp_path):
     header = "photo,employeeid,lastname,firstname,birthdate,postalcode"
     lines = header, "x,1,Oak,Al,1980-02-29,010", "x,2,Elm,Bo,1981-02-29,020"

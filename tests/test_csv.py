@@ -3,10 +3,18 @@
 import gzip
 import itertools
 import json
+import random
 
 import pytest
 
-from stowline.sources.delimited import CsvFormat, read_csv, read_csv_by_header, write_csv
+from stowline.sources import headers
+from stowline.sources.delimited import (
+    MALFORMED,
+    CsvFormat,
+    read_csv,
+    read_csv_by_header,
+    write_csv,
+)
 from stowline.sources.manifest import load_manifest, read_manifest_files
 from tests.awkward_tables import TEXTS
 from tests.support import (
@@ -45,18 +53,37 @@ def test_swapped_columns_fail_a_read_by_position(spark, tmp_path):
         read_csv(spark, path, "id int, qty string").collect()
 
 
-@pytest.mark.parametrize("note", ['say "a, b"', "two\nlines"])
-def test_an_outsized_file_is_shared_between_tasks(spark, tmp_path, note):
-    quoted = '"' + note.replace('"', '""') + '"'
-    write_file(tmp_path / "big.csv", "id,note\n" + "".join(f"{n},{quoted}\n" for n in range(4000)))
-    write_file(tmp_path / "small.csv", 'id,note\n-1,"x\ny"\n')
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
-        rows = read_csv(spark, str(tmp_path), "id int, note string", split_above=1000)
-        assert rows_of(rows) == [(-1, "x\ny"), *((number, note) for number in range(4000))]
-        assert largest_task_share(rows) <= max(0.2, 1 / spark.sparkContext.defaultParallelism)
-
-
-def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("count", [200, 60_000], ids=["small", "over 8 MiB"])
+def test_one_grammar_holds_at_every_size(spark, tmp_path, multi_line, count):
+    rng = random.Random(count)
+    notes = {"plain": "plain", "a\rb": "a\rb", '"say ""a, b"""': 'say "a, b"', '"cr\r"': "cr\r", "": None}
+    notes |= {"x" * 1500: "x" * 1500, '5" nail': '5" nail'}
+    notes |= {'"two\r\n\nlines"': "two\r\n\nlines"} if multi_line else {}
+    written = [rng.choice(list(notes)) for _ in range(count)]
+    ends = ["\n", "\r\n", "\n\n", "\r\n  \r\n", "\n\r\n"]
+    body = "".join(f"{number},{note}{rng.choice(ends)}" for number, note in enumerate(written))
+    path = write_file(tmp_path / "notes.csv", "id,note\r\n" + body)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(body) // 10)}):
+        rows = read_csv(spark, path, "id int, note string", CsvFormat(multi_line=multi_line))
+        assert rows_of(rows) == [(number, notes[note]) for number, note in enumerate(written)]
+        assert multi_line or largest_task_share(rows) < 0.5
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("broken", ["2", "2,b,c", '2,"b', '2,"b"c', '"2,b'])
+def test_a_malformed_record_fails_the_read_or_is_handed_back(spark, tmp_path, multi_line, broken):
+    path = write_file(tmp_path / "a.csv", f'id,note\n1,a\n{broken}\r\n3,c\n4,"d"\n5,e')
+    csv_format = CsvFormat(multi_line=multi_line)
+    with pytest.raises(Exception, match="a.csv has a malformed record"):
+        read_csv(spark, path, "id int, note string", csv_format).count()
+    rows, _ = read_csv_by_header(spark, path, csv_format=csv_format, keep_malformed=True)
+    assert rows_of(rows.select("note", MALFORMED)) == [(None, broken), *((n, None) for n in "acde")]
+
+
+@pytest.mark.parametrize("few_files", [32, 0], ids=["fetched directly", "read by tasks"])
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(headers, "FEW_FILES", few_files)
     write_file(tmp_path / "a.csv", "customerid,city,fax\n01,Graz,none\n")
     write_file(tmp_path / "b [50%+].csv", '﻿City,Customer_ID\r\n"Bad\r\nIschl",02\r\n')
     write_file(tmp_path / "deep" / "c.csv", "\ncustomer_id\n03")
@@ -107,6 +134,17 @@ def test_a_manifest_reads_each_file_under_its_prefixes_once(spark, tmp_path, pre
     assert manifest_rows(spark, tmp_path, prefixes) == [(number, "x") for number in ids]
 
 
+def test_a_manifest_skips_nothing_but_bookkeeping(spark, tmp_path):
+    names = ["a.csv", "_late/b.csv", "x y/.old/_deep/c.csv", "_temporary/0/d.csv", "_SUCCESS"]
+    for number, name in enumerate(names):
+        write_file(tmp_path / "reviews" / name, f"id,text\n{number},x\n")
+    assert manifest_rows(spark, tmp_path, ["reviews/"]) == [("0", "x"), ("1", "x"), ("2", "x")]
+
+    write_file(tmp_path / "reviews" / "_c.csv", "id,text\n9,x\n")
+    with pytest.raises(ValueError, match="_c.csv cannot be read"):
+        manifest_rows(spark, tmp_path, ["reviews/"])
+
+
 def test_a_manifest_sets_the_format(spark, tmp_path):
     write_file(tmp_path / "in" / "part.txt", "1;'a;\"b'\n")
     chosen = {"delimiter": ";", "textqualifier": "'", "containsHeader": "false"}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.jobs import flight_lake
+from stowline.operators.conform import with_defaults
 from stowline.plans import stored
 from stowline.schemas.flights import LAKE
 from stowline.sources.delimited import write_csv
@@ -14,6 +15,7 @@ from stowline.sources.parquet import clustered, gathered, write_parquet
 from stowline.sources.tables import load_table
 from tests.support import (
     compressions,
+    frame_of,
     largest_task_share,
     parquet_files,
     rows_of,
@@ -68,12 +70,13 @@ def test_the_lake_declares_the_columns_of_the_flight_table(spark, sample_dir):
     assert found == [(field.name, field.type) for field in LAKE.fields]
 
 
-def test_converting_a_year_again_replaces_only_that_year(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("replace_years", [False, True])
+def test_converting_a_year_again_adds_no_row_twice(spark, awkward_dir, tmp_path, replace_years):
     flights, lake = load_table(spark, awkward_dir, "flights"), str(tmp_path / "lake")
     write_csv(flights, str(tmp_path / "all"))
     write_csv(flights.where(F.col("year") == "2016"), str(tmp_path / "again"))
     flight_lake.convert_to_lake(spark, str(tmp_path / "all"), lake)
-    flight_lake.convert_to_lake(spark, str(tmp_path / "again"), lake)
+    flight_lake.convert_to_lake(spark, str(tmp_path / "again"), lake, replace_years)
 
     expected = [
         tuple(None if cell == "" else cell for cell in row)
@@ -83,6 +86,28 @@ def test_converting_a_year_again_replaces_only_that_year(spark, awkward_dir, tmp
     assert compressions(tmp_path / "lake") == {"SNAPPY"}
 
 
+def flights_of(spark, *rows):
+    schema = "year string, flightnum string, origincityname string, arrdelay int, distance int"
+    return with_defaults(frame_of(spark, schema, rows), LAKE)
+
+
+def test_a_late_report_joins_its_year_and_shows_in_the_control_totals(spark, tmp_path):
+    twice, lake = ("2016", "007", "Reno, NV", None, 100), str(tmp_path / "lake")
+    write_csv(flights_of(spark, twice, twice, ("16", None, None, 5, None)), str(tmp_path / "first"))
+    write_csv(flights_of(spark, ("2016", "7", "Reno, NV", -3, 50)), str(tmp_path / "late"))
+    for delivery in ("first", "late", "late"):
+        totals = flight_lake.convert_to_lake(spark, str(tmp_path / delivery), lake)
+    assert rows_of(totals) == [("16", 1, 0, 0, None, 0, None), ("2016", 3, 2, 1, "007", 2, 250)]
+
+
+def test_a_refresh_reports_what_each_year_gains(spark, database, tmp_path):
+    old, new = ((year, None, None, None, None) for year in ("2015", "2016"))
+    write_parquet(flights_of(spark, old, old), str(tmp_path / "lake"), ["year"])
+    table = flight_lake.declare_lake(database, str(tmp_path / "lake"))
+    write_parquet(flights_of(spark, new), str(tmp_path / "lake"), ["year"], "append")
+    assert rows_of(flight_lake.refresh_lake(table)) == [("2015", 2, 2), ("2016", 0, 1)]
+
+
 def test_top_origins_opens_no_earlier_year_and_keeps_the_files(spark, tmp_path):
     flights = spark.sql("VALUES ('AAA', '2016'), ('AAA', '999'), ('BBB', '2017'), ('BBB', '16')")
     write_parquet(flights.toDF("origin", "year"), str(tmp_path / "lake"), ["year"])
