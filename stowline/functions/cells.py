@@ -7,7 +7,7 @@ value only if the cell states it exactly, and null otherwise.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -28,6 +28,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def equals_any(value: Column, options: Sequence) -> Column:
+    """Like ``isin``, but Parquet skips the pages between the options, not only those outside."""
+    if len(options) < 2:
+        return value == F.lit(options[0]) if options else F.lit(False)
+    half = len(options) // 2
+    return equals_any(value, options[:half]) | equals_any(value, options[half:])
+
+
 def fully_matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this lets no final line feed slip by."""
     return text.rlike(rf"\A(?:{pattern})\z")

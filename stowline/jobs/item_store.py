@@ -29,15 +29,18 @@ class ItemStore:
         """Insert or replace whole items from requests with a ``batch_id`` and a JSON ``body``.
 
         A put counts only if it comes after the stored one, so requests may be applied late, in
-        any order and more than once. Only the winning puts are written, clustered by key.
+        any order and more than once. Only the winning puts are written, in key order, and only the
+        keys and versions of stored items are read.
         """
         entries = items.without_replaced_puts(items.read_entries(requests, self.name))
         with cached(entries):
             self.refused.upsert(items.refused_entries(entries).hint("rebalance"))
             puts = entries.where(F.col("refusal").isNull()).select(*KEY, *VERSION, "item")
             if self.items.exists():
-                puts = newer_than(puts, self.items.lookup(puts), KEY, VERSION)
-            self.items.upsert(clustered(puts, KEY))
+                winners = newer_than(puts, self.items.lookup(puts), KEY, VERSION)
+                self.items.upsert(winners.sortWithinPartitions(*KEY))
+            else:
+                self.items.upsert(clustered(puts, KEY))
 
     def scan(self) -> DataFrame:
         """All items: their key, the version of the put that stored them, and the whole ``item``."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
 from itertools import chain
@@ -30,12 +30,19 @@ def run_campaign(campaign: Campaign, products: StoredTable, sale: StoredTable) -
     Each step is one write under the campaign's name. A rerun skips the steps that finished, so
     it never marks down a price that the campaign itself has changed.
     """
+    for _ in campaign_steps(campaign, products, sale):
+        continue
+
+
+def campaign_steps(campaign: Campaign, products: StoredTable, sale: StoredTable) -> Iterator[str]:
+    """Run the campaign, and pause after each write with "created", "appended" or "updated"."""
     articles = products.read()
     for step, (category, factor) in enumerate(campaign.factors.items()):
         price = marked_down(F.col("listprice"), factor).cast(PRICE).alias("saleprice")
         rows = articles.where(F.col("category") == category).select("productid", price)
         write = sale.append if step else sale.replace
         write(rows, token=f"{campaign.name}.{step}")
+        yield "appended" if step else "created"
     if campaign.list_prices:
         prices = F.create_map(*map(F.lit, chain.from_iterable(campaign.list_prices.items())))
         products.update(
@@ -43,6 +50,7 @@ def run_campaign(campaign: Campaign, products: StoredTable, sale: StoredTable) -
             {"listprice": prices.cast(f"map<bigint, {PRICE}>")[F.col("productid")]},
             token=campaign.name,
         )
+        yield "updated"
 
 
 def price_list(products: StoredTable, sale: StoredTable) -> DataFrame:

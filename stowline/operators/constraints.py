@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.cells import any_of
+from stowline.functions.cells import column as column_named
 from stowline.operators.joins import balanced_join
 from stowline.schemas.spec import TableSpec
 from stowline.sources.storage import materialize
@@ -42,6 +43,23 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def split_by_key(
+    rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that keep a primary key, and those that offend against it.
+
+    A row offends if its key is incomplete, or shared with another row, even an identical one, or
+    with one that is ``stored``. Only the key columns are shuffled to find the shared ones.
+    """
+    keys = rows.select(*key) if stored is None else rows.select(*key).union(stored.select(*key))
+    shared = materialize(key_violations(keys.dropna(), key).select(*key))
+    complete, columns = rows.where(~_any_null(key)), list(map(column_named, rows.columns))
+    sound, sharing = (
+        complete.join(shared, list(key), how).select(*columns) for how in ("left_anti", "left_semi")
+    )
+    return sound, sharing.union(rows.where(_any_null(key)))
+
+
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The non-null values of ``column`` that no parent has: ``missing_key`` and ``row_count``.
 

@@ -99,10 +99,11 @@ def memory_alarm_stream(
 
 
 def memory_alarm_announcements(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, flush: bool = True
 ) -> DataFrame:
-    """The alarm state of each five-minute period that a ten-minute watermark has closed."""
-    return memory.announce_closed_periods(_samples(spark, data_dir), _folder(spark, output))
+    """The alarm state of each five-minute period, announced once; at the end the open ones too."""
+    samples = _samples(spark, data_dir)
+    return memory.announce_closed_periods(samples, _folder(spark, output), flush=flush)
 
 
 def memory_alarm_transitions(

@@ -81,9 +81,10 @@ FROM {SAMPLES_WITH_USAGE} WHERE usage IS NOT NULL GROUP BY 1, 2
 
 # Holds if the samples arrive in one batch, so that none finds its period closed.
 CLOSED_ALARM_STATES = f"""
-SELECT * FROM ({ALARM_STATES})
-WHERE period_start + INTERVAL 15 MINUTE <= (SELECT max(sampled_at) FROM {SAMPLES_WITH_USAGE}
-                                            WHERE usage IS NOT NULL)
+SELECT instance_id, time_bucket(INTERVAL 5 MINUTE, sampled_at) AS period_start, count(*) AS samples,
+       avg(usage) AS avg_usage, if(avg(usage) > 80, 'ALARM', 'OK') AS alarm_state
+FROM {SAMPLES_WITH_USAGE}
+WHERE usage IS NOT NULL AND sampled_at <= received_at + INTERVAL 10 MINUTE GROUP BY 1, 2
 """
 
 ALARM_TRANSITIONS = f"""

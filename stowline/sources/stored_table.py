@@ -1,48 +1,58 @@
 """A Parquet table that can be replaced, appended to and updated without a crash harming it.
 
 Spark cannot change Parquet rows in place, and overwriting a folder loses it if the job stops. So
-each write goes to a new numbered folder, and counts once Spark has marked it with ``_SUCCESS``.
-Nothing written is ever changed or removed. A table takes one writer at a time and any number of
-readers.
+each write goes to a new numbered folder, and counts once Spark has marked it with ``_SUCCESS``. A
+small note per write names the folders that make up the table from then on, so no folder of the
+history is ever listed. Nothing written is changed or removed. A table takes one writer at a time
+and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowline.functions.cells import column, equals_any
+from stowline.operators.constraints import split_by_key
 from stowline.sources import storage
 from stowline.sources.parquet import clustered
 
 # A stream adds a folder per batch. This many recent ones are rewritten as one.
 FOLDERS_PER_MERGE = 16
+# A lookup names so many values of the first key column to the scan; of more, only their range.
+MAX_NAMED_VALUES = 256
 
-_FOLDER = re.compile(r"([0-9]{10})-from([0-9]+)-(replace|append|upsert)-([\w.-]+)")
-_KEY_FILE = "_key.json"
+_NOTES = "_writes"
+_TOKEN = re.compile(r"[\w.-]+")
 _WRITE_NUMBER = "_write"
+_PART = "_part"
 
 
-class _Write(NamedTuple):
-    """A folder. It stands for all writes from the number ``first`` to its own."""
+class KeyViolation(ValueError):
+    """An operation was refused, and changed nothing, because the ``rows`` break a primary key."""
 
-    number: int
-    first: int
-    kind: str
-    token: str
+    def __init__(self, key: Sequence[str], rows: DataFrame) -> None:
+        super().__init__(f"some rows have a null or repeated primary key {', '.join(key)}")
+        self.rows = rows
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}-from{self.first}-{self.kind}-{self.token}"
 
-    @property
-    def span(self) -> int:
-        return self.number - self.first + 1
+class _State(NamedTuple):
+    """The table after a write: its folders from old to new, and those of them with upserts."""
+
+    folders: list[int]
+    upserts: list[int]
+    divided: list[int]
+    schema: dict
+    key: list[str]
+    enforced: bool
 
 
 class StoredTable:
@@ -50,43 +60,71 @@ class StoredTable:
 
     Every write returns the rows as they were written. A write that is repeated with the same
     ``token`` is skipped, and returns the rows of the first one: that makes retries harmless.
-    Merged folders are clustered by ``layout``, by default the key.
+    Merged folders are clustered by ``layout``, by default the key. If ``divided``, they also have
+    a subfolder for each value of the first key column, which must be an integer such as an hour.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        layout: Sequence[str] = (),
+        divided: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path)
-        self._key = list(key)
-        self._layout = list(layout)
-        self._schemas: dict[_Write, StructType] = {}
+        self._key, self._layout, self._divided = list(key), list(layout), divided
+        self._view: str | None = None
+        self._begun = 0
+        self._known: _State | None = None
 
     @property
     def key(self) -> list[str]:
-        """The key columns as given, or else as the last upsert recorded them."""
-        if not self._key and self.exists() and (upserts := _upserts(self._current_writes())):
-            recorded = storage.read_text(self.spark, self._path_of(upserts[-1], _KEY_FILE))
-            self._key = json.loads(recorded)
-        return self._key
+        """The key columns as given, or else as they are kept with the table."""
+        return self._key or (state.key if (state := self._state()) else [])
+
+    @property
+    def primary_key(self) -> list[str]:
+        """The key that :meth:`add_primary_key` has adopted, if any."""
+        return state.key if (state := self._state()) and state.enforced else []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._is_finished(write) for write in reversed(self._writes()))
+        return self._state() is not None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self._resolve(self._current_writes())
-
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``. Versions are compared for those keys only."""
-        writes = self._current_writes()
-        wanted = rows.select(*self._required_key()).distinct()
-        found = self._scan(writes).join(wanted, self.key, "left_semi")
-        if _upserts(writes[1:]):
-            newest = F.max(_WRITE_NUMBER).over(Window.partitionBy(*self.key))
-            found = found.withColumn("_current", F.col(_WRITE_NUMBER) == newest).where("_current")
-        return found.drop(_WRITE_NUMBER, "_current")
+        state = self._required_state()
+        return self._resolve(state, state.folders)
+
+    def register(self, name: str) -> StoredTable:
+        """Let the session's SQL read the table by a name, which follows this object's writes."""
+        self._view = "`" + name.replace("`", "``") + "`"
+        self._refresh_view()
+        return self
+
+    def lookup(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that match ``rows`` in the key, or in its leading columns ``on``.
+
+        The wanted values are named to the scan, which skips the subfolders, files and pages without
+        them. Versions are compared for the matching keys only.
+        """
+        state, key = self._required_state(), self._required_key()
+        wanted, first = rows.select(*(on or key)), F.col(key[0])
+        values = [row[0] for row in wanted.select(first).distinct().take(MAX_NAMED_VALUES + 1)]
+        if len(values) <= MAX_NAMED_VALUES:
+            stored = self._scan(state, state.folders, values).where(equals_any(first, values))
+        else:
+            ends = wanted.agg(F.min(first), F.max(first)).first()
+            stored = self._scan(state, state.folders).where(first.between(*map(F.lit, ends)))
+        return self._newest(state, stored.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def read_parts(self, values: range, where: Column) -> DataFrame:
+        """The rows with these values in the first key column that meet a condition on the key."""
+        state, first = self._required_state(), F.col(self._required_key()[0])
+        rows = self._scan(state, state.folders, values if len(values) <= MAX_NAMED_VALUES else None)
+        return self._newest(state, rows.where(first.between(values.start, values.stop - 1) & where))
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -111,102 +149,157 @@ class StoredTable:
         typed = {name: value.cast(rows.schema[name].dataType) for name, value in values.items()}
         return self.upsert(rows.where(where).withColumns(typed), token)
 
+    def add_primary_key(self, key: Sequence[str]) -> None:
+        """SQL's ``ALTER TABLE ... ADD PRIMARY KEY``: check all rows, then every later write.
+
+        Raises :class:`KeyViolation` with the offending rows, as do the writes that break the key.
+        """
+        state, rows = self._required_state(), self.read()
+        if state.key not in ([], list(key)):
+            raise ValueError(f"{self.path} already has the key {', '.join(state.key)}")
+        _require_key(rows, key)
+        self._write(rows.limit(0), None, state._replace(key=list(key), enforced=True))
+
     def superseded_folders(self) -> list[str]:
         """The replaced, merged and abandoned folders, which no new reader will open."""
-        current = self._current_writes()
-        earlier = (write for write in self._writes() if write.number < current[-1].number)
-        return [self._path_of(write) for write in earlier if write not in current]
+        current = self._required_state().folders
+        numbers = (int(name) for name in storage.list_names(self.spark, self.path) if name.isdigit())
+        return [self._folder(n) for n in numbers if n < current[-1] and n not in current]
 
     def _write_once(self, kind: str, rows: DataFrame, token: str | None) -> DataFrame:
-        for write in self._writes():
-            if write.token == token and self._is_finished(write):
-                return self._resolve([write])
-        if kind == "replace" or not self.exists():
-            return self._write(kind, rows, token, first=0)
-        self._merge_recent()
-        return self._write(kind, self._fitted(rows), token)
+        if token is not None and not _TOKEN.fullmatch(token):
+            raise ValueError(f"a token may hold letters, digits and '_.-' only: {token!r}")
+        if token and storage.exists(self.spark, self._note(f"token-{token}")):
+            number = int(storage.read_text(self.spark, self._note(f"token-{token}")) or 0)
+            if earlier := self._state_after(number):
+                return self._resolve(earlier, [number])
+        state = self._state() or _State([], [], [], {}, [], False)
+        state = state._replace(key=state.key if state.enforced else self._key or state.key)
+        if state.enforced:
+            _require_key(rows, state.key, self.lookup(rows) if kind == "append" else None)
+        if kind == "replace" or not state.folders:
+            return self._write(rows, token, state._replace(folders=[]))
+        stored = StructType.fromJson(state.schema)
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
+            raise ValueError(f"{self.path} has columns {stored.simpleString()}, not {rows.dtypes}")
+        fitted = rows.select(*map(column, stored.names))
+        return self._write(fitted, token, self._merge_recent(state), kind == "upsert")
 
     def _write(
-        self, kind: str, rows: DataFrame, token: str | None, first: int | None = None
+        self,
+        rows: DataFrame,
+        token: str | None,
+        base: _State,
+        is_upsert: bool = False,
+        divide: bool = False,
     ) -> DataFrame:
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        first = number if first is None else first
-        write = _Write(number, first, kind, token or storage.unique_name("run"))
-        if not _FOLDER.fullmatch(write.folder):
-            raise ValueError(f"a token may hold letters, digits and '_.-' only: {token!r}")
-        if kind == "upsert":
-            storage.write_text(self.spark, self._path_of(write, _KEY_FILE), json.dumps(self.key))
-        numbered = rows.withColumn(_WRITE_NUMBER, F.lit(number).cast("bigint"))
+        """Add a folder to those of ``base``. Claiming its number fails if another writer has."""
+        number = self._begun + 1
+        state = base._replace(
+            folders=[*base.folders, number],
+            upserts=[n for n in base.upserts if n in base.folders] + [number] * is_upsert,
+            divided=[n for n in base.divided if n in base.folders] + [number] * divide,
+            schema=rows.schema.jsonValue(),
+        )
+        if not storage.write_new_text(self.spark, self._note(number), json.dumps(state._asdict())):
+            raise RuntimeError(f"two writers made write {number} of {self.path}")
+        if token:
+            storage.write_text(self.spark, self._note(f"token-{token}"), str(number))
+        parts = {_PART: F.col(state.key[0])} if divide else {}
+        numbered = rows.withColumns({_WRITE_NUMBER: F.lit(number).cast("bigint"), **parts})
         writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path_of(write), mode="append", compression="snappy")
-        self._schemas = {write: numbered.schema}
-        return self._resolve([write])
+        writer.parquet(self._folder(number), "append", list(parts), "snappy")
+        self._refresh_view()
+        return self._resolve(state, [number])
 
-    def _merge_recent(self) -> None:
-        """A merge must at least double the span of its oldest folder.
+    def _merge_recent(self, state: _State) -> _State:
+        """A merge must at least double the number of writes that its oldest folder stands for.
 
         So the folders to read, and the times a row is rewritten, grow with the log of the writes.
+        A first folder may be a whole bulk load, and is left alone unless it has to be divided.
         """
-        recent = self._current_writes()[1:][-FOLDERS_PER_MERGE:]
-        if len(recent) < FOLDERS_PER_MERGE or recent[0].span > sum(w.span for w in recent[1:]):
-            return
-        rows, layout = self._resolve(recent), self._layout or self.key
+        recent = state.folders[0 if self._divided else 1 :][-FOLDERS_PER_MERGE:]
+        older = state.folders[: -len(recent) or None]
+        if len(recent) < FOLDERS_PER_MERGE or 2 * recent[0] > recent[-1] + max(older, default=0):
+            return state
+        rows, layout = self._resolve(state, recent), self._layout or state.key
         merged = clustered(rows, layout) if layout else rows.hint("rebalance")
-        kind = "upsert" if _upserts(recent) else "append"
-        self._write(kind, merged, storage.unique_name("merge"), recent[0].first)
+        is_upsert = any(number in state.upserts for number in recent)
+        self._write(merged, None, state._replace(folders=older), is_upsert, self._divided)
+        return self._required_state()
 
-    def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = self._scan(writes)
-        if upserts := _upserts(writes[1:]):
-            key = self.key
+    def _resolve(self, state: _State, folders: Sequence[int]) -> DataFrame:
+        rows = self._scan(state, folders)
+        if upserts := [number for number in folders[1:] if number in state.upserts]:
             # Only upserted keys are aggregated; while they are few, the bulk is never shuffled.
-            newest = self._scan(upserts).groupBy(*key).agg(F.max(_WRITE_NUMBER).alias("_newest"))
-            same_key = [rows[name] == newest[name] for name in key]
+            versions = self._scan(state, upserts).groupBy(*state.key)
+            newest = versions.agg(F.max(_WRITE_NUMBER).alias("_newest"))
+            same_key = [rows[name] == newest[name] for name in state.key]
             is_older = rows[_WRITE_NUMBER] < newest["_newest"]
             rows = rows.join(newest, [*same_key, is_older], "left_anti")
         return rows.drop(_WRITE_NUMBER)
 
-    def _fitted(self, rows: DataFrame) -> DataFrame:
-        stored = self._resolve(self._current_writes()[-1:])
-        if dict(rows.dtypes) != dict(stored.dtypes):
-            raise ValueError(f"{self.path} has columns {stored.dtypes}, not {rows.dtypes}")
-        return rows.select(*stored.columns)
+    def _newest(self, state: _State, versions: DataFrame) -> DataFrame:
+        if any(number in state.upserts for number in state.folders[1:]):
+            newest = F.max(_WRITE_NUMBER).over(Window.partitionBy(*state.key))
+            versions = versions.withColumn("_newest", newest).where(f"{_WRITE_NUMBER} = _newest")
+        return versions.drop(_WRITE_NUMBER, "_newest")
+
+    def _scan(self, state: _State, folders: Sequence[int], parts: Sequence | None = None) -> DataFrame:
+        divided = [] if parts is None else [number for number in folders if number in state.divided]
+        wanted = (self._folder(n, f"{_PART}={part}") for n, part in product(divided, parts or ()))
+        paths = [self._folder(number) for number in folders if number not in divided]
+        paths += (path for path in wanted if storage.exists(self.spark, path))
+        reader = self.spark.read.schema(StructType.fromJson(state.schema).add(_WRITE_NUMBER, "long"))
+        return reader.parquet(*map(storage.escape_glob, paths), recursiveFileLookup=True)
+
+    def _refresh_view(self) -> None:
+        if self._view and self.exists():
+            self.read().createOrReplaceTempView(self._view)
 
     def _required_key(self) -> list[str]:
-        if not self.key:
+        if not (key := self.key):
             raise ValueError(f"upserts and lookups need the key of {self.path}")
-        return self.key
-
-    def _writes(self) -> list[_Write]:
-        matches = map(_FOLDER.fullmatch, storage.list_names(self.spark, self.path))
-        return [_Write(int(m[1]), int(m[2]), m[3], m[4]) for m in matches if m]
-
-    def _current_writes(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in reversed(self._writes()):
-            covered = current and current[-1].first <= write.number < current[-1].number
-            if covered or not self._is_finished(write):
-                continue
-            if current and write.number == current[-1].number:
-                raise RuntimeError(f"two writers made write {write.number} of {self.path}")
-            current.append(write)
-        if not current:
+        return key
+
+    def _required_state(self) -> _State:
+        if not (state := self._state()):
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return current[::-1]
+        return state
+
+    def _state(self) -> _State | None:
+        """Notes are numbered without gaps, so the last one is found by doubling and halving."""
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._note(number))
+
+        step = 1
+        while not is_missing(self._begun + step):
+            self._begun, step = self._begun + step, 2 * step
+        self._begun += bisect_left(range(self._begun + 1, self._begun + step), True, key=is_missing)
+        unread = range(self._begun, self._known.folders[-1] if self._known else 0, -1)
+        self._known = next(filter(None, map(self._state_after, unread)), self._known)
+        return self._known
+
+    def _state_after(self, number: int) -> _State | None:
+        if not storage.exists(self.spark, self._folder(number, "_SUCCESS")):
+            return None
+        return _State(**json.loads(storage.read_text(self.spark, self._note(number))))
+
+    def _note(self, name: int | str) -> str:
+        return storage.subpath(self.path, _NOTES, str(name))
 
-    def _is_finished(self, write: _Write) -> bool:
-        return storage.exists(self.spark, self._path_of(write, "_SUCCESS"))
+    def _folder(self, number: int, *names: str) -> str:
+        return storage.subpath(self.path, f"{number:010d}", *names)
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        known = self._schemas.get(writes[-1])
-        reader = self.spark.read.schema(known) if known else self.spark.read
-        rows = reader.parquet(*(storage.escape_glob(self._path_of(write)) for write in writes))
-        self._schemas[writes[-1]] = rows.schema
-        return rows
 
-    def _path_of(self, write: _Write, *names: str) -> str:
-        return storage.subpath(self.path, write.folder, *names)
+def register_stored_tables(spark: SparkSession, folder: str) -> None:
+    """Let the session's SQL read every stored table directly inside a folder by its name."""
+    for name in filter(str.isidentifier, storage.list_names(spark, folder)):
+        StoredTable(spark, storage.subpath(folder, name)).register(name)
 
 
-def _upserts(writes: Sequence[_Write]) -> list[_Write]:
-    return [write for write in writes if write.kind == "upsert"]
+def _require_key(rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> None:
+    _, offending = split_by_key(rows, key, stored)
+    if not offending.isEmpty():
+        raise KeyViolation(key, offending)

@@ -6,12 +6,19 @@ ended. Every sample counts however late it comes, except in :func:`announce_clos
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.cells import equals_any
 from stowline.functions.clock import epoch_hour, epoch_minute
 from stowline.operators import metrics
-from stowline.sources.stored_table import StoredTable
+from stowline.operators.keyed import latest_per_key
+from stowline.schemas.spec import Field, TableSpec
+from stowline.sources.storage import cached
+from stowline.sources.stored_table import MAX_NAMED_VALUES, StoredTable
+from stowline.sources.tables import literal_rows
 from stowline.streaming.runner import pin_settings, run_batches
 from stowline.streaming.state import HOUR, accumulate, output_table
 
@@ -19,6 +26,19 @@ DEFAULT_THRESHOLD = 80.0
 
 _PERIOD_KEY = ("instance_id", "period_start")
 _CHANGE_KEY = ("instance_id", "minute_start")
+# A minute before any timestamp.
+_NEVER = -(1 << 40)
+
+
+class _Clock(NamedTuple):
+    """The numbered minutes that were closed last, and the newest one with a counted sample."""
+
+    closed_from: int = _NEVER
+    closed_until: int = _NEVER
+    newest: int = _NEVER
+
+
+_CLOCK = TableSpec("clock", tuple(Field(name, "bigint") for name in _Clock._fields))
 
 
 def publish_metric(
@@ -61,24 +81,60 @@ def announce_closed_periods(
     period_minutes: int = 5,
     threshold: float = DEFAULT_THRESHOLD,
     wait_minutes: int = 10,
+    flush: bool = False,
     every: str | None = None,
 ) -> DataFrame:
     """Append each period's alarm state to ``announcements`` once, and never revise it.
 
-    This suits consumers that cannot take a correction, such as a pager. A period closes when the
-    newest sample is ``wait_minutes`` past its end; what arrives for it afterwards is left out.
+    This suits consumers that cannot take a correction, such as a pager. A period closes once a
+    sample was both taken and received ``wait_minutes`` after its end, so no machine's clock can
+    close one early. ``flush`` closes all open periods when the stream has ended.
+
+    Every sample is counted or goes to ``left_out`` with a ``reason``: it is "invalid", dated more
+    than ``wait_minutes`` "ahead" of its receipt, or "late" for a period that has closed.
     """
-    pin_settings(samples, output, period_minutes=period_minutes)
+    settings = {"period_minutes": period_minutes, "wait_minutes": wait_minutes}
+    pin_settings(samples, output, threshold=threshold, **settings)
+    metric = _metric_table(samples, output)
     announcements = output_table(samples, output, "announcements", _PERIOD_KEY)
-    # Watermarks need instants. The samples' clock is UTC, whatever the session's zone.
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    instant = F.timestamp_seconds((F.col("sampled_at") - epoch).cast("bigint"))
-    timed = metrics.valid_usages(samples).withColumn("sampled_at", instant)
-    periods = metrics.usage_by_period(
-        timed.withWatermark("sampled_at", f"{wait_minutes} minutes"), period_minutes
-    ).withColumn("period_start", epoch + F.make_dt_interval(secs=F.unix_seconds("period_start")))
-    states = metrics.alarm_states(periods, threshold)
-    run_batches(states, output, lambda rows, _: announcements.upsert(rows), every)
+    left_out, clock = (output_table(samples, output, name) for name in ("left_out", "clock"))
+    minute, grace = epoch_minute(F.col("sampled_at")), F.make_dt_interval(mins=F.lit(wait_minutes))
+
+    def now() -> _Clock:
+        return _Clock(*clock.read().first()) if clock.exists() else _Clock()
+
+    def announce(state: _Clock) -> None:
+        start = epoch_minute(F.col("period_start"))
+        hours = range(state.closed_from // 60, -(-state.closed_until // 60))
+        closed = metric.read_parts(hours, start.between(state.closed_from, state.closed_until - 1))
+        announcements.append(metrics.alarm_states(closed, threshold), f"until.{state.closed_until}")
+
+    def close(before: _Clock, until: int, newest: int, token: str | None) -> None:
+        until = max(before.closed_until, until // period_minutes * period_minutes)
+        moved = literal_rows(samples.sparkSession, _CLOCK, [(before.closed_until, until, newest)])
+        announce(_Clock(*clock.replace(moved, token).first()))
+
+    def handle(rows: DataFrame, token: str) -> None:
+        before = now()
+        reason = (
+            F.when(metrics.usage().isNull(), "invalid")
+            .when(F.col("sampled_at") > F.col("received_at") + grace, "ahead")
+            .when(minute < before.closed_until, "late")
+        )
+        with cached(rows.withColumn("reason", reason)) as judged:
+            left_out.append(judged.dropna(subset="reason"), token)
+            counted = judged.where(F.col("reason").isNull())
+            _add(metric, metrics.valid_usages(counted), period_minutes, token)
+            agreed = F.least(minute, epoch_minute(F.col("received_at")))
+            reached, newest = counted.agg(F.max(agreed), F.max(minute)).fillna(_NEVER).first()
+        close(before, reached - wait_minutes, max(newest, before.newest), token)
+
+    if clock.exists():
+        announce(now())
+    run_batches(samples, output, handle, every)
+    if flush:
+        last = now()
+        close(last, last.newest + period_minutes, last.newest, None)
     return announcements.read()
 
 
@@ -93,19 +149,34 @@ def track_alarm_changes(
 
     The alarm is on while the last ``in_a_row`` clock minutes all exceed the threshold. A late
     sample may add, move or undo a change; an undone one stays in the table with a null state.
+    The table ``machines`` holds each one's last change, which is all that a timely sample needs.
     """
     pin_settings(samples, output, threshold=threshold, in_a_row=in_a_row)
     metric = _metric_table(samples, output)
     history = output_table(samples, output, "history", _CHANGE_KEY)
+    machines = output_table(samples, output, "machines", ("instance_id",))
 
     def handle(rows: DataFrame, token: str) -> None:
         changed = _add(metric, rows, 1, token)
-        if history.exists():
-            changes = _revised_changes(metric, history, changed, threshold, in_a_row)
-        else:
+        restart = changed.groupBy("instance_id").agg(
+            F.min("period_start").alias("since"), F.max(HOUR).alias("last_hour")
+        )
+        if not machines.exists():
             states = metrics.sustained_states(changed, threshold, in_a_row)
-            changes = metrics.state_changes(states, F.lit(metrics.OK))
-        history.upsert(changes, token)
+            changes = history.upsert(metrics.state_changes(states, F.lit(metrics.OK)), token)
+            return remember(restart, changes, token)
+        before = machines.lookup(changed).withColumnRenamed("last_hour", "hour_before")
+        restart = restart.join(before, "instance_id", "left")
+        with cached(restart.withColumn("last_hour", F.greatest("last_hour", "hour_before"))) as restart:
+            known = _known_changes(history, restart)
+            changes = history.upsert(_revised_changes(metric, known, restart, threshold, in_a_row), token)
+            settled = known.where(F.col("minute_start") < F.col("since")).drop("since")
+            remember(restart, settled.union(changes.dropna()), token)
+
+    def remember(restart: DataFrame, changes: DataFrame, token: str) -> None:
+        last = latest_per_key(changes, ["instance_id"], ["minute_start"])
+        state = restart.select("instance_id", "last_hour").join(last, "instance_id", "left")
+        machines.upsert(state, token)
 
     run_batches(metrics.valid_usages(samples), output, handle, every)
     return history.read().dropna()
@@ -199,19 +270,9 @@ def _add(metric: StoredTable, rows: DataFrame, period_minutes: int, token: str)
 
 
 def _revised_changes(
-    metric: StoredTable, history: StoredTable, changed: DataFrame, threshold: float, in_a_row: int
+    metric: StoredTable, known: DataFrame, restart: DataFrame, threshold: float, in_a_row: int
 ) -> DataFrame:
     """Replay each machine from its earliest changed minute, starting in the state it had then."""
-    restart = changed.groupBy("instance_id").agg(F.min("period_start").alias("since"))
-    first_hour = changed.agg(F.min(HOUR)).first()[0] or 0
-    lead_in = epoch_minute(F.col("since")) - (in_a_row - 1)
-    minutes = (
-        metric.read()
-        .where(F.col(HOUR) >= first_hour - (in_a_row + 58) // 60)
-        .join(restart, "instance_id")
-        .where(epoch_minute(F.col("period_start")) >= lead_in)
-    )
-    known = history.read().dropna().join(restart, "instance_id")
     settled = F.col("minute_start") < F.col("since")
     opening = (
         known.where(settled)
@@ -219,10 +280,36 @@ def _revised_changes(
         .agg(F.max_by("new_state", "minute_start").alias("opening"))
     )
     states = (
-        metrics.sustained_states(minutes, threshold, in_a_row)
+        metrics.sustained_states(_minutes_to_replay(metric, restart, in_a_row), threshold, in_a_row)
         .where(F.col("period_start") >= F.col("since"))
         .join(opening, "instance_id", "left")
     )
     found = metrics.state_changes(states, F.coalesce("opening", F.lit(metrics.OK)))
     withdrawn = known.where(~settled).select(*_CHANGE_KEY, F.lit(None))
     return found.union(withdrawn).groupBy(*_CHANGE_KEY).agg(F.max("new_state").alias("new_state"))
+
+
+def _known_changes(history: StoredTable, restart: DataFrame) -> DataFrame:
+    """Each machine's last change. Only one with a sample from before that needs its history."""
+    columns, in_order = (*_CHANGE_KEY, "new_state", "since"), F.col("minute_start") < F.col("since")
+    reopened = restart.where(~in_order).select("instance_id", "since")
+    earlier = history.lookup(reopened, ["instance_id"]).dropna().join(reopened, "instance_id")
+    return restart.where(in_order).select(*columns).union(earlier.select(*columns))
+
+
+def _minutes_to_replay(metric: StoredTable, restart: DataFrame, in_a_row: int) -> DataFrame:
+    """The furthest stragglers are named to the scan, so they do not pull in the fleet's past."""
+    lead_in = epoch_minute(F.col("since")) - (in_a_row - 1)
+    machines = restart.select(F.floor(lead_in / 60).alias(HOUR), "instance_id")
+    furthest = machines.orderBy(HOUR).take(MAX_NAMED_VALUES)
+    first, fleet = (furthest[0][HOUR], furthest[-1][HOUR]) if furthest else (0, 0)
+    stragglers = [machine for hour, machine in furthest if hour < fleet or len(furthest) < MAX_NAMED_VALUES]
+    wanted = equals_any(F.col("instance_id"), stragglers)
+    if len(stragglers) < len(furthest):
+        wanted |= F.col(HOUR) >= fleet
+    last = restart.agg(F.max("last_hour")).first()[0] or 0
+    return (
+        metric.read_parts(range(first, last + 1), wanted)
+        .join(restart.select("instance_id", "since"), "instance_id")
+        .where(epoch_minute(F.col("period_start")) >= lead_in)
+    )

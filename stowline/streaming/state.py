@@ -2,8 +2,8 @@
 
 A watermark is what keeps Spark's own state small, and it drops whatever comes later. These jobs
 count every row however late, so state that grows with the rows would pile up on the executors.
-It stays in Parquet instead. Of a table whose key includes ``epoch_hour``, a batch reads only the
-hours that it touches; file statistics rule out the rest of the history.
+It stays in Parquet instead. Of a table whose key starts with ``epoch_hour``, a batch opens only
+the last few writes and the folders of the hours that it touches.
 """
 
 from __future__ import annotations
@@ -19,23 +19,13 @@ from stowline.sources.stored_table import StoredTable
 
 HOUR = "epoch_hour"
 
-# A batch that touches more hours than this is a backfill, for which the whole table is read.
-_MAX_LISTED_HOURS = 2000
-
 
 def output_table(
     stream: DataFrame, output: str, name: str, key: Sequence[str] = (), layout: Sequence[str] = ()
 ) -> StoredTable:
     """A table of the job that writes below ``output``."""
-    return StoredTable(stream.sparkSession, subpath(output, name), key, layout)
-
-
-def same_hours(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows of the hours in which ``rows`` lie; all, if they have no hours."""
-    if HOUR not in stored.columns:
-        return stored
-    hours = [row[HOUR] for row in rows.select(HOUR).distinct().take(_MAX_LISTED_HOURS + 1)]
-    return stored if len(hours) > _MAX_LISTED_HOURS else stored.where(F.col(HOUR).isin(hours))
+    by_hours = list(key[:1]) == [HOUR]
+    return StoredTable(stream.sparkSession, subpath(output, name), key, layout, by_hours)
 
 
 @contextmanager
@@ -45,8 +35,7 @@ def unseen(table: StoredTable, rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.distinct()
         return
     with cached(rows):
-        known = same_hours(table.lookup(rows), rows)
-        yield rows.distinct().join(known, table.key, "left_anti").select(*rows.columns)
+        yield rows.distinct().join(table.lookup(rows), table.key, "left_anti").select(*rows.columns)
 
 
 def accumulate(
@@ -68,7 +57,7 @@ def accumulate(
     if not table.exists():
         return store(partial)
     with cached(partial):
-        stored = same_hours(table.lookup(partial), partial)
+        stored = table.lookup(partial)
         both = partial.union(stored.select(*partial.columns)).groupBy(*table.key)
         return store(both.agg(*(merge(name).alias(name) for name, merge in merges.items())))
 

@@ -133,6 +133,19 @@ def physical_plan(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def scanned_rows(frame: DataFrame) -> int:
+    """The rows that the frame's file scans yield once statistics have ruled out what they can."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    total = 0
+    for scan in (scan for scan in scans if scan.nodeName().startswith("Scan parquet")):
+        rows = scan.metrics().apply("numOutputRows")
+        rows.reset()
+        scan.executeColumnar().count()
+        total += rows.value()
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -1,13 +1,13 @@
 """Properties of the plans that decide whether a report still works on very large tables."""
 
-import re
-
 import pytest
 
 from stowline.plans import flights, shop, store, wholesale
+from stowline.sources import storage, stored_table
+from stowline.sources.sizing import estimated_bytes
 from stowline.sources.stored_table import StoredTable
-from stowline.streaming.state import HOUR, same_hours
-from tests.support import frame_of, physical_plan
+from stowline.streaming.state import HOUR
+from tests.support import frame_of, physical_plan, rows_of, scanned_rows
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -53,10 +53,23 @@ def test_a_request_is_parsed_once(spark, sample_dir):
     assert physical_plan(store.store_projection(spark, sample_dir)).count("from_json(") == 1
 
 
-def test_a_batch_reads_only_its_own_hours_of_the_stream_state(spark, tmp_path):
-    state, schema = StoredTable(spark, tmp_path, [HOUR, "id"]), f"{HOUR} long, id long"
-    for hour in (7, 8):
-        state.upsert(frame_of(spark, schema, [(hour, 1)]))
-    batch = frame_of(spark, schema, [(8, 1), (9, 2)])
-    pushed = re.findall("PushedFilters: .*", physical_plan(same_hours(state.lookup(batch), batch)))
-    assert len(pushed) == 1 and re.search(rf"In\({HOUR}, \[(8,9|9,8)\]", pushed[0])
+def test_a_batch_costs_the_same_when_the_history_is_ten_times_as_long(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(storage, "list_names", lambda *_: pytest.fail("a folder was listed"))
+    state, opened = StoredTable(spark, tmp_path, [HOUR, "id"], divided=True), {}
+    for hour in range(1, 31):
+        batch = spark.range(5000, numPartitions=1).selectExpr(f"{hour}L AS {HOUR}", "id")
+        state.append(batch, f"batch-{hour}")
+        if hour in (3, 30):
+            found = state.lookup(frame_of(spark, f"{HOUR} long, id long", [(2, 7), (99, 7)]))
+            assert rows_of(found) == [(2, 7)] and scanned_rows(found) == 5000
+            opened[hour] = estimated_bytes(spark.read.parquet(*found.inputFiles()))
+    assert opened[30] <= 1.5 * opened[3]
+
+
+def test_a_lookup_of_few_keys_reads_only_their_pages(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["digest"])
+    table.replace(spark.range(600_000, numPartitions=1).selectExpr("format_string('%09d', id) AS digest"))
+    wanted = [("000000005",), ("000599990",)]
+    found = table.lookup(frame_of(spark, "digest string", wanted))
+    assert rows_of(found) == wanted and scanned_rows(found) <= 60_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.sources import storage
 from stowline.sources import stored_table as stored_table_module
-from stowline.sources.stored_table import StoredTable
+from stowline.sources.stored_table import KeyViolation, StoredTable
 from tests.crashes import Crash, crash_at_write
 from tests.support import frame_of, rows_of, write_file
 
@@ -70,7 +70,7 @@ def test_merging_keeps_the_rows_and_few_folders(spark, table, monkeypatch):
     for folder in table.superseded_folders():
         shutil.rmtree(folder)
     assert rows_of(table.read()) == sorted(expected.items())
-    assert len(list(Path(table.path).iterdir())) <= 6
+    assert len(list(Path(table.path).glob("*/_SUCCESS"))) <= 6
 
 
 def test_writes_that_would_corrupt_the_table_are_refused(spark, table):
@@ -82,16 +82,48 @@ def test_writes_that_would_corrupt_the_table_are_refused(spark, table):
     with pytest.raises(ValueError, match="token"):
         table.append(pairs(spark, (2, "b")), "../elsewhere")
     with pytest.raises(ValueError, match="key"):
-        StoredTable(spark, table.path).upsert(pairs(spark, (1, "b")))
+        StoredTable(spark, f"{table.path}-keyless").upsert(pairs(spark, (1, "b")))
     assert rows_of(table.read()) == [(1, "a")]
 
 
-def test_writers_that_collided_are_noticed(spark, table):
-    table.append(pairs(spark, (1, "a")), "mine")
-    (folder,) = Path(table.path).iterdir()
-    shutil.copytree(folder, str(folder).replace("mine", "theirs"))
+def test_the_second_of_two_writers_is_stopped(spark, table, monkeypatch):
+    table.append(pairs(spark, (1, "a")))
+
+    def overtaken(state):
+        StoredTable(spark, table.path).append(pairs(spark, (2, "theirs")))
+        return state
+
+    monkeypatch.setattr(table, "_merge_recent", overtaken)
     with pytest.raises(RuntimeError, match="two writers"):
-        table.read()
+        table.append(pairs(spark, (3, "mine")))
+    assert rows_of(table.read()) == [(1, "a"), (2, "theirs")]
+
+
+def test_sql_reads_a_registered_table_as_of_its_last_write(spark, table):
+    table.register("Stock").replace(pairs(spark, (1, "a"), (2, "b")))
+    before = spark.sql("SELECT * FROM Stock")
+    table.update(F.col("id") == 2, {"value": F.lit("c")})
+    assert rows_of(spark.sql("SELECT * FROM Stock")) == [(1, "a"), (2, "c")]
+    assert rows_of(before) == [(1, "a"), (2, "b")]
+
+
+def test_a_primary_key_is_checked_adopted_and_then_kept(spark, tmp_path):
+    def offending(operation, argument):
+        with pytest.raises(KeyViolation) as refusal:
+            operation(argument)
+        return rows_of(refusal.value.rows)
+
+    table = StoredTable(spark, tmp_path)
+    table.replace(pairs(spark, (1, "a"), (2, "b"), (2, "b"), (None, "c")))
+    assert offending(table.add_primary_key, ["id"]) == [(None, "c"), (2, "b"), (2, "b")]
+    assert table.primary_key == []
+    table.replace(table.read().where("id = 1"))
+    table.add_primary_key(["id"])
+
+    reopened = StoredTable(spark, tmp_path)
+    assert offending(reopened.append, pairs(spark, (1, "x"), (3, "y"))) == [(1, "x")]
+    reopened.append(pairs(spark, (3, "y")))
+    assert reopened.primary_key == ["id"] and rows_of(table.read()) == [(1, "a"), (3, "y")]
 
 
 def test_a_missing_table_is_not_an_empty_one(table):
