@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.functions.phones import MASK
-from stowline.models.phone_detector import PhoneDetector, SearchedTable
-from stowline.operators.redaction import redact_table
-from stowline.sources.delimited import read_csv_by_header
+from stowline.models.phone_detector import PhoneDetector
+from stowline.operators.redaction import RedactionPolicy, redact_table
+from stowline.sources.delimited import CsvFormat, read_csv_by_header
 from stowline.sources.parquet import write_parquet
 from stowline.sources.storage import require_outside
 
@@ -22,18 +22,16 @@ def redact_files(
     partition_keys: Sequence[str] = (),
     mode: str = "errorifexists",
     sensitivity: str | None = None,
+    detector: PhoneDetector | None = None,
+    spare: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Redact the CSV files under ``input_path``, whatever their columns, into snappy Parquet.
 
-    Numbers are found by fixed rules or, given a ``sensitivity``, by a detector that is trained on
-    the files themselves. Returns the output, and only once it is completely written.
+    Numbers are found by fixed rules or, given a ``sensitivity`` or a trained ``detector``, by their
+    shape and context. Returns the output, and only once it is completely written.
     """
     require_outside(spark, input_path, output_path)
-    cells, _ = read_csv_by_header(spark, input_path)
-    if sensitivity is None:
-        redacted = redact_table(cells, mask)
-    else:
-        table = SearchedTable.of(cells)
-        detector = PhoneDetector.fit(table.candidates, sensitivity=sensitivity, mask=mask)
-        redacted = detector.redact_table(table)
+    cells, _ = read_csv_by_header(spark, input_path, csv_format=CsvFormat(multi_line=multi_line))
+    redacted = redact_table(cells, RedactionPolicy.of(mask, sensitivity, detector), spare)
     return write_parquet(redacted, output_path, partition_keys, mode)

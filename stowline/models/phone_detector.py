@@ -1,170 +1,246 @@
 """A trained detector for phone numbers of any national form, also inside running text.
 
-Every run of digits and separators is a candidate. A classifier weighs its shape, the words
-before it and the name of its column. Nobody has to label examples: columns of known content
-teach it the shapes, and the unmistakable numbers, dates and addresses in text the contexts.
+Every whole run of seven or more digits and separators is a candidate. It is weighed by its shape
+and by the words around it, or its column's name if it stands alone. Numbers that are listed
+together share those words. Training adds naive Bayes evidence to a few built-in cues, and learns
+the shapes by which two numbers in one run are told apart.
+
+A detector is a small table of weights, and redacting with it is a column expression. It needs no
+shuffle, works on streams, and stores no unmasked number anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import logging
+import math
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import phones
-from stowline.functions.cells import any_of, column, fully_matches
-from stowline.models.classifier import Classifier
-from stowline.operators.redaction import entity_report, text_columns
+from stowline.functions.cells import column, fully_matches
 from stowline.operators.rowwise import spread
-from stowline.sources.storage import materialize
 
-# The least score at which a candidate is redacted. A higher sensitivity redacts more.
-SENSITIVITIES = {"LOW": 0.99, "MEDIUM": 0.5, "HIGH": 0.05}
+log = logging.getLogger(__name__)
+
+# The least log-odds at which a candidate is redacted. A higher sensitivity redacts more.
+SENSITIVITIES = {"LOW": 3.0, "MEDIUM": 0.0, "HIGH": -2.0}
+
+# Words that announce a phone number, and words that announce some other number.
+_PHONE_CUE = r"phone|fax|\bt[eé]l\b|telefon|mobil|\bcell\b|\bcall|\bring|\bdial|hotline|\breach"
+_OTHER_CUE = (
+    r"isbn|barcode|price|total|amount|order|invoice|account|serial|tracking|ticket|voucher|postal"
+    r"|\bzip|\blot\b|\bbatch|\bref\b|date\b|(?:\b|_)id\b"
+)
+# Dates, amounts, book numbers, postal codes and network addresses.
+_LOOK_ALIKE = (
+    r"(?:19|20)\d\d([-./])[01]?\d\1[0-3]?\d(?: \d\d?)?|[0-3]?\d([-./])[0-3]?\d\2(?:19|20)\d\d"
+    r"|\d+\.\d\d|\d{1,3}(?:\.\d{3})+|97[89](?:-?\d){10}|\d{5}-\d{3}"
+    r"|(?!(?:\d\d\.){3}\d\d\z)(?:\d{1,3}\.){3}\d{1,3}"
+)
+_BUILT_IN = {
+    "number": -0.5,
+    "phone cue": 6.0,
+    "other cue": -6.0,
+    "dialling prefix": 3.0,
+    "look-alike": -8.0,
+}
+
+# Digits may be those of any script, and blanks and dashes of any width.
+_BLANK, _DASH = r"\p{Zs}", r"[\p{Pd}−]"
+_NEXT_DIGIT = rf"(?:(?:{_BLANK}?{_DASH}{_BLANK}?|[./]|\)[-\p{{Zs}}]?|{_BLANK}?\(|{_BLANK})?\p{{Nd}})"
+_SEVEN_DIGITS = rf"(?<!\p{{Nd}})(?:\+?\((?=\+?\p{{Nd}}{{1,6}}\)))?\+?\p{{Nd}}{_NEXT_DIGIT}{{6}}"
+_RUN = f"{_SEVEN_DIGITS}{_NEXT_DIGIT}*+"
+_LIST = rf"(?=[+(\p{{Nd}}]){_RUN}(?:(?i:[,;]? | / | or ){_RUN})*+"
+
+_CONTEXT_CHARACTERS = 60
+_WORDS_BEFORE, _WORDS_AFTER = 3, 3
+_MAX_FEATURES, _MAX_SHAPES, _LEAST_SUPPORT = 600, 60, 3
+
+
+@dataclass(frozen=True)
+class PhoneDetector:
+    """Log-odds by feature, and known shapes with 9 for a digit. Untrained, it has the cues alone."""
+
+    weights: Mapping[str, float] = field(default_factory=_BUILT_IN.copy)
+    shapes: Sequence[str] = ()
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> PhoneDetector:
+        """Learn from all of :func:`marked_examples` or :func:`column_examples`, in one pass.
+
+        The most frequent features are kept, which bounds the detector's size.
+        """
+        counts = (
+            examples.where(F.col("is_phone").isNotNull())
+            .select(F.explode("features").alias("feature"), "is_phone")
+            .groupBy("feature")
+            .agg(F.count_if("is_phone").alias("yes"), F.count_if(~F.col("is_phone")).alias("no"))
+            .orderBy(F.desc(F.col("yes") + F.col("no")), "feature")
+            .take(_MAX_FEATURES)
+        )
+        positives, negatives = next(((y, n) for name, y, n in counts if name == "number"), (0, 0))
+        if not positives or not negatives:
+            log.warning("examples of one class are missing; only the built-in rules will apply")
+            return cls()
+        rate, weights = positives / (positives + negatives), _BUILT_IN.copy()
+        for name, yes, no in counts:
+            if yes + no >= _LEAST_SUPPORT:
+                evidence = math.log((yes / rate + 1) / (no / (1 - rate) + 1))
+                weights[name] = weights.get(name, round(evidence, 2))
+        shapes = [
+            name.removeprefix("shape ")
+            for name, yes, no in counts
+            if name.startswith("shape ") and yes >= max(_LEAST_SUPPORT, no / 4)
+        ]
+        return cls(weights, sorted(shapes[:_MAX_SHAPES], key=len, reverse=True))
+
+    @classmethod
+    def from_json(cls, text: str) -> PhoneDetector:
+        """The detector that :meth:`to_json` has written."""
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        """The detector as text. It holds words and shapes, but no number."""
+        return json.dumps(asdict(self), sort_keys=True)
+
+    def redact(
+        self, text: Column, mask: str, sensitivity: str, column_name: Column | str = ""
+    ) -> Column:
+        """A struct of the ``text`` with each phone number replaced, and their ``count``."""
+
+        def in_list(before: Column, numbers: Column, after: Column) -> Column:
+            context = self._log_odds(_context_features(before, after, F.lit(column_name)))
+
+            def one(_before: Column, number: Column, _after: Column) -> Column:
+                likely = context + self._log_odds(_form_features(number)) >= SENSITIVITIES[sensitivity]
+                is_phone = likely | number.rlike(phones.PHONE_IN_TEXT)
+                return F.when(is_phone, _redacted(F.lit(mask), 1)).otherwise(_redacted(number, 0))
 
-# Digits may be those of any script.
-_DIGIT_RUN = r"(?<!\p{Nd})\+?\(?\p{Nd}(?:(?:[ .-]|\) ?| ?\()?\p{Nd}){5,14}(?!\p{Nd})"
-_CANDIDATE = rf"(?=[+(\p{{Nd}}])(?:{phones.PHONE_IN_TEXT}|{_DIGIT_RUN})"
-_MAY_HOLD_CANDIDATE = r"\p{Nd}[\p{Nd} ().-]{5}"
-_DATE = "(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
-_NETWORK_ADDRESS = r"(?!(?:[0-9]{2}\.){3}[0-9]{2}\z)(?:[0-9]{1,3}\.){3}[0-9]{1,3}"
-_FEWEST_DIGITS = 7
-_WORDS_BEFORE = 3
-_PRIOR_ROWS = 5
-_FEATURE_SLOTS = 1 << 16
-_ROW = "_row"
+            return _rewrite(numbers, self._number_pattern(), one)
 
+        has_candidate = text.rlike(rf"\p{{Nd}}{_NEXT_DIGIT}{{6}}")
+        return F.when(has_candidate, _rewrite(text, _LIST, in_list)).otherwise(_redacted(text, 0))
+
+    def _log_odds(self, features: Column) -> Column:
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
+        return F.aggregate(
+            features, F.lit(0.0), lambda total, one: total + F.zeroifnull(weights[one])
+        )
+
+    def _number_pattern(self) -> str:
+        """One number of a run. It is divided at a blank only if a known shape lies on one side."""
+        if not self.shapes:
+            return _RUN
+        known = "(?:" + "|".join(re.escape(shape) for shape in self.shapes).replace("9", r"\p{Nd}") + ")"
+        last = f"{known}(?!{_NEXT_DIGIT})"
+        first = f"(?:{known}|{_SEVEN_DIGITS}{_NEXT_DIGIT}{{0,10}}?)(?={_BLANK}{last})"
+        return rf"(?<!\p{{Nd}})(?:{last}|{first}|{known}(?={_BLANK}{_SEVEN_DIGITS})|{_RUN})"
 
-def find_candidates(rows: DataFrame, row_key: Column) -> DataFrame:
-    """One row per candidate in a text column, with all that training and redacting need.
 
-    The candidates of one cell share a ``cell_id``; ``row_key`` is only carried along. They lie
-    unmasked in the shared scratch folder until the application ends.
+def marked_examples(notes: DataFrame, text: str, spans: str) -> DataFrame:
+    """Examples from texts in which people have marked the phone numbers.
+
+    ``spans`` holds each number's ``start``, from 1, and ``length``. Unmarked rows have null there.
     """
+    marked = F.transform(spans, lambda span: F.substr(text, span["start"], span["length"]))
+    cells = spread(notes).where(F.col(spans).isNotNull())
+    found = _candidates(cells.select(F.col(text).alias("cell"), marked.alias("marked")))
+    own = F.filter("marked", lambda one: (F.length(one) > 6) & F.contains("numbers", one))
+    first = F.regexp_substr("numbers", F.lit(_RUN))
+    numbers = found.withColumn("own", F.explode_outer(own))
+    return _examples(numbers, F.coalesce("own", first), F.lit(""), F.col("own").isNotNull())
+
+
+def column_examples(rows: DataFrame) -> DataFrame:
+    """Examples that need nobody's marks: those that their form or their column's name labels."""
     cells = [
         F.struct(F.lit(name).alias("column_name"), column(name).alias("cell"))
-        for name in text_columns(rows)
+        for name, kind in rows.dtypes
+        if kind == "string"
     ]
-    gaps = F.col("gaps")
-    pieces = F.arrays_zip(
-        gaps.alias("before"),
-        F.regexp_extract_all("cell", F.lit(_CANDIDATE), 0).alias("number"),
-        F.slice(gaps, 2, F.size(gaps)).alias("after"),
-    )
-    return materialize(
-        spread(rows)
-        .select(row_key.alias("row_key"), F.inline(F.array(*cells)))
-        .where(F.col("cell").rlike(_MAY_HOLD_CANDIDATE))
-        .withColumn("cell_id", F.monotonically_increasing_id())
-        .withColumn("gaps", F.split("cell", _CANDIDATE))
-        .select("*", F.posexplode(pieces).alias("index", "piece"))
-        .select("row_key", "column_name", "cell_id", "index", "piece.*")
-        .where(F.col("number").isNotNull())
-        .withColumn("features", _features())
+    name, number = F.lower("column_name"), F.col("number")
+    is_phone = (
+        F.when(number.rlike(phones.PHONE_IN_TEXT), True)
+        .when(fully_matches(number, _LOOK_ALIKE), False)
+        .when(name.rlike(_PHONE_CUE), True)
+        .when(name.rlike(_OTHER_CUE), False)
     )
+    found = _candidates(spread(rows).select(F.inline(F.array(*cells))))
+    numbers = found.withColumn("number", F.explode(F.regexp_extract_all("numbers", F.lit(_RUN), 0)))
+    return _examples(numbers, number, name, is_phone)
 
 
-@dataclass(frozen=True)
-class SearchedTable:
-    """A table that needs no key of its own, with its candidates, for training and redacting."""
+def _candidates(cells: DataFrame) -> DataFrame:
+    pieces = F.inline(_pieces(F.col("cell"), _LIST)).alias("before", "numbers", "after")
+    return cells.where(F.col("cell").rlike(r"\p{Nd}")).select("*", pieces).dropna(subset="numbers")
 
-    numbered: DataFrame
-    candidates: DataFrame
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> SearchedTable:
-        """Number the rows and search them. Written down, the numbers survive a retried task."""
-        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
-        return cls(numbered, find_candidates(numbered, F.col(_ROW)))
+def _examples(found: DataFrame, number: Column, column_name: Column, is_phone: Column) -> DataFrame:
+    context = _context_features(F.col("before"), F.col("after"), column_name)
+    features = F.concat(context, _form_features(number))
+    return found.select(features.alias("features"), is_phone.alias("is_phone"))
 
 
-@dataclass(frozen=True)
-class PhoneDetector:
-    """Redacts the candidates that its classifier takes for phone numbers."""
+def _context_features(before: Column, after: Column, column_name: Column) -> Column:
+    def words(text: Column, side: str) -> Column:
+        found = F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)
+        return F.transform(found, lambda word: F.concat(F.lit(f"{side} "), word))
 
-    classifier: Classifier
-    sensitivity: str = "HIGH"
-    mask: str = phones.MASK
+    # The sentence so far. A stop right before the number may end an abbreviation, as in "Tel.".
+    recent = F.lower(F.right(before, F.lit(_CONTEXT_CHARACTERS)))
+    lead_in = F.regexp_replace(recent, r"(?s).*[.!?;\n](?=.*\p{L})", "")
+    follow_up = F.regexp_extract(F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS))), r"^[^.!?;\n]*", 0)
+    announcement = F.when(F.trim(before) == "", F.lower(column_name)).otherwise(lead_in)
+    nearest_cue = (
+        F.when(announcement.rlike(f"(?s)(?:{_PHONE_CUE})(?!.*(?:{_OTHER_CUE}))"), "phone cue")
+        .when(announcement.rlike(_OTHER_CUE), "other cue")
+    )
+    return F.concat(
+        F.array_compact(F.array(nearest_cue)),
+        F.slice(F.reverse(words(lead_in, "before")), 1, _WORDS_BEFORE),
+        F.slice(words(follow_up, "after"), 1, _WORDS_AFTER),
+    )
 
-    def __post_init__(self) -> None:
-        if self.sensitivity not in SENSITIVITIES:
-            raise ValueError(f"the sensitivity must be one of {', '.join(SENSITIVITIES)}")
 
-    @classmethod
-    def fit(
-        cls,
-        candidates: DataFrame,
-        phone_columns: Sequence[str] = ("phone", "fax"),
-        other_number_columns: Sequence[str] = ("postalcode",),
-        **settings: str,
-    ) -> PhoneDetector:
-        """Learn from the candidates that their form or their column labels with confidence."""
-        name = F.col("column_name")
-        look_alike = any_of(
-            [
-                _digit_count() < _FEWEST_DIGITS,
-                name.isin(list(other_number_columns)),
-                fully_matches(F.col("number"), f"{_DATE}|{_NETWORK_ADDRESS}"),
-            ]
-        )
-        label = (
-            F.when(_is_unmistakable(), True)
-            .when(look_alike, False)
-            .when(name.isin(list(phone_columns)), True)
-        )
-        model = Classifier.fit(candidates, F.col("features"), label, _PRIOR_ROWS, _FEATURE_SLOTS)
-        return cls(model, **settings)
-
-    def redact_cells(self, candidates: DataFrame) -> DataFrame:
-        """The cells with a phone number: where they are, ``phone_count`` and ``redacted_text``."""
-        is_phone = (F.col("score") >= SENSITIVITIES[self.sensitivity]) | _is_unmistakable()
-        shown = F.concat("before", F.when(is_phone, self.mask).otherwise(F.col("number")))
-        pieces = F.sort_array(F.collect_list(F.struct("index", shown.alias("text"))))["text"]
-        text = F.concat(F.array_join(pieces, ""), F.max_by("after", "index"))
-        return (
-            self.classifier.score(candidates, F.col("features"), "score")
-            .groupBy("cell_id", "row_key", "column_name")
-            .agg(F.count_if(is_phone).cast("int").alias("phone_count"), text.alias("redacted_text"))
-            .where(F.col("phone_count") > 0)
-            .drop("cell_id")
-        )
+def _form_features(number: Column) -> Column:
+    features = F.array(
+        F.lit("number"),
+        F.concat(F.lit("shape "), F.regexp_replace(number, r"\p{Nd}", "9")),
+        F.when(number.rlike(r"\A[+(]"), "dialling prefix"),
+        F.when(fully_matches(number, _LOOK_ALIKE), "look-alike"),
+    )
+    return F.array_compact(features)
 
-    def redact_table(self, table: SearchedTable) -> DataFrame:
-        """Mask the phone numbers in every text column, and add ``DetectedEntities``."""
-        change = F.struct("column_name", F.struct("phone_count", "redacted_text"))
-        changes = (
-            self.redact_cells(table.candidates)
-            .groupBy(F.col("row_key").alias(_ROW))
-            .agg(F.map_from_entries(F.collect_list(change)).alias("_changes"))
-        )
-        rows = table.numbered.drop(_ROW)
-        found = {name: F.try_element_at("_changes", F.lit(name)) for name in text_columns(rows)}
-        redacted = {name: F.coalesce(found[name]["redacted_text"], column(name)) for name in found}
-        return table.numbered.join(changes, _ROW, "left").select(
-            *(redacted.get(name, column(name)).alias(name) for name in rows.columns),
-            entity_report({name: cell["phone_count"] for name, cell in found.items()}),
-        )
+
+def _pieces(text: Column, pattern: str) -> Column:
+    """Each ``match`` with the text ``before`` and ``after`` it, and last the rest without one."""
+    gaps = F.split(text, pattern)
+    return F.arrays_zip(
+        gaps.alias("before"),
+        F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"),
+        F.slice(gaps, 2, F.length(text)).alias("after"),
+    ).cast("array<struct<before string, match string, after string>>")
 
 
-def _features() -> Column:
-    def words(text: Column) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
+def _rewrite(text: Column, pattern: str, change: Callable[[Column, Column, Column], Column]) -> Column:
+    """The text with each match replaced by the ``text`` that ``change`` gives; counts add up."""
 
-    before, after = F.col("before"), F.col("after")
-    # A number alone in its cell has no neighbours, so the column's name is its context.
-    alone = (F.trim(before) == "") & (F.trim(after) == "")
-    lead_in = words(F.when(alone, F.col("column_name")).otherwise(before))
-    form = F.array(
-        F.concat(F.lit("shape="), F.regexp_replace("number", r"\p{Nd}", "9")),
-        F.concat(F.lit("digits="), _digit_count().cast("string")),
-    )
-    return F.concat(form, F.slice(F.reverse(lead_in), 1, _WORDS_BEFORE))
+    def rewritten(piece: Column) -> Column:
+        changed = change(piece["before"], piece["match"], piece["after"])
+        return F.array(_redacted(piece["before"], 0), F.when(piece["match"].isNotNull(), changed))
 
+    def joined(parts: Column) -> Column:
+        count = F.aggregate(parts["count"], F.lit(0), lambda total, one: total + F.zeroifnull(one))
+        return _redacted(F.array_join(parts["text"], ""), count)
 
-def _is_unmistakable() -> Column:
-    return fully_matches(F.col("number"), phones.PHONE_IN_TEXT)
+    # The array of one element gives the parts a name, so that they are worked out only once.
+    return F.transform(F.array(F.flatten(F.transform(_pieces(text, pattern), rewritten))), joined)[0]
 
 
-def _digit_count() -> Column:
-    return F.length(F.translate("number", " +().-", ""))
+def _redacted(text: Column, count: Column | int) -> Column:
+    return F.named_struct(F.lit("text"), text, F.lit("count"), F.lit(count))

@@ -2,33 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import phones
 from stowline.functions.cells import column
+from stowline.models.phone_detector import SENSITIVITIES, PhoneDetector
 
 REPORT_COLUMN = "DetectedEntities"
 
 
-def redact_table(rows: DataFrame, mask: str = phones.MASK) -> DataFrame:
-    """Mask every phone number and add ``DetectedEntities``, without a shuffle.
+@dataclass(frozen=True)
+class RedactionPolicy:
+    """What every redacting job masks, and with which text.
+
+    Without a ``detector`` the fixed rules apply, which are the same at every sensitivity.
+    """
+
+    mask: str = phones.MASK
+    sensitivity: str = "HIGH"
+    detector: PhoneDetector | None = None
+
+    def __post_init__(self) -> None:
+        if self.sensitivity not in SENSITIVITIES:
+            raise ValueError(f"the sensitivity must be one of {', '.join(SENSITIVITIES)}")
+
+    @classmethod
+    def of(cls, mask: str, sensitivity: str | None, detector: PhoneDetector | None) -> RedactionPolicy:
+        """The policy of a job's options. A sensitivity alone asks for the built-in detector."""
+        if sensitivity is None:
+            return cls(mask, detector=detector)
+        return cls(mask, sensitivity, detector or PhoneDetector())
+
+    @property
+    def settings(self) -> dict[str, str | None]:
+        """What a resumed job must find unchanged, or its output would mix two policies."""
+        digest = self.detector and hashlib.sha256(self.detector.to_json().encode()).hexdigest()
+        return {"mask": self.mask, "sensitivity": self.sensitivity, "detector": digest}
+
+    def redact(self, text: Column, column_name: Column | str = "") -> Column:
+        """For running text, a struct of the masked ``text`` and the ``count`` of numbers."""
+        if self.detector:
+            return self.detector.redact(text, self.mask, self.sensitivity, column_name)
+        masked, count = phones.redact_text(text, self.mask), phones.count_in_text(text)
+        return F.struct(masked.alias("text"), count.alias("count"))
+
+
+def redact_table(
+    rows: DataFrame, policy: RedactionPolicy = RedactionPolicy(), spare: Sequence[str] = ()
+) -> DataFrame:
+    """Mask every phone number outside the ``spare`` columns and add ``DetectedEntities``.
 
     The report lists the row's affected columns in table order, each with the entity type and the
-    number of values found. It never holds the values themselves.
+    number of values found. It never holds the values themselves. Nothing is shuffled.
     """
-    names = text_columns(rows)
-    counts = F.array(*(phones.count_in_cell(column(name)) for name in names))
-    found = {name: F.col("_found")[index] for index, name in enumerate(names)}
-    redacted = {
-        name: F.when(count > 0, phones.redact_cell(column(name), mask)).otherwise(column(name))
-        for name, count in found.items()
-    }
-    return rows.withColumn("_found", counts).select(
+    names = text_columns(rows.drop(*spare))
+    if policy.detector:
+        cells = F.array(*(F.struct(F.lit(name).alias("name"), column(name).alias("cell")) for name in names))
+        found = F.transform(cells, lambda one: policy.redact(one["cell"], one["name"]))
+        counts = {name: F.col("_found")[index]["count"] for index, name in enumerate(names)}
+        masked = {name: F.col("_found")[index]["text"] for index, name in enumerate(names)}
+    else:
+        found = F.array(*(phones.count_in_cell(column(name)) for name in names))
+        counts = {name: F.col("_found")[index] for index, name in enumerate(names)}
+        masked = {name: phones.redact_cell(column(name), policy.mask) for name in names}
+    redacted = {name: F.when(counts[name] > 0, masked[name]).otherwise(column(name)) for name in names}
+    return rows.withColumn("_found", found).select(
         *(redacted.get(name, column(name)).alias(name) for name in rows.columns),
-        entity_report(found),
+        entity_report(counts),
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions import phones
-from stowline.models.phone_detector import PhoneDetector, find_candidates
-from stowline.operators.redaction import detection_report
-from stowline.session import run_together
+from stowline.models.phone_detector import PhoneDetector, column_examples
+from stowline.operators.redaction import RedactionPolicy, detection_report, text_columns
+from stowline.operators.rowwise import computed_once, spread
 from stowline.sources.tables import load_table
 
 _REVIEW_TEXTS = ("review_headline", "review_body")
@@ -39,14 +39,19 @@ def phone_entity_detection_model(
     """
     customers = load_table(spark, data_dir, "trade_customers")
     reviews = load_table(spark, data_dir, "product_reviews").select("num", *_REVIEW_TEXTS)
-    in_customers, in_reviews = run_together(
-        spark,
-        lambda: find_candidates(customers, phones.redact_cell(F.col("customerid"))),
-        lambda: find_candidates(reviews, F.col("num").cast("string")),
-    )
-    detector = PhoneDetector.fit(in_customers.union(in_reviews), sensitivity=sensitivity)
+    detector = PhoneDetector.fit(column_examples(customers).union(column_examples(reviews)))
+    policy = RedactionPolicy(sensitivity=sensitivity, detector=detector)
 
-    def findings(table: str, candidates: DataFrame) -> DataFrame:
-        return detector.redact_cells(candidates).select(F.lit(table).alias("table_name"), "*")
+    def cells(table: str, rows: DataFrame, row_key: Column) -> DataFrame:
+        keyed = spread(rows).withColumns({"table_name": F.lit(table), "row_key": row_key})
+        return keyed.unpivot(["table_name", "row_key"], text_columns(rows), "column_name", "cell")
 
-    return findings("trade_customers", in_customers).union(findings("product_reviews", in_reviews))
+    both = cells("trade_customers", customers, phones.redact_cell(F.col("customerid"))).union(
+        cells("product_reviews", reviews, F.col("num").cast("string"))
+    )
+    return (
+        computed_once(both, found=policy.redact(F.col("cell"), F.col("column_name")))
+        .withColumns({"phone_count": F.col("found.count"), "redacted_text": F.col("found.text")})
+        .where(F.col("phone_count") > 0)
+        .drop("cell", "found")
+    )

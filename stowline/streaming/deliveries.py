@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.cells import parse_cell
+from stowline.functions.phones import MASK
 from stowline.jobs.item_store import ItemStore
+from stowline.models.phone_detector import PhoneDetector
 from stowline.operators.items import STORE_NAME
-from stowline.operators.redaction import redact_table
+from stowline.operators.redaction import REPORT_COLUMN, RedactionPolicy, redact_table
 from stowline.schemas import wholesale
-from stowline.sources.delimited import STANDARD, read_csv, text_schema
-from stowline.sources.storage import escape_glob, require_outside
-from stowline.streaming.runner import run_batches, run_writer, stream_files
+from stowline.sources.delimited import MALFORMED, CsvFormat, read_csv_by_header
+from stowline.sources.storage import cached, escape_glob, require_outside
+from stowline.streaming.runner import pin_settings, run_batches, stream_files
 from stowline.streaming.state import accumulate, output_table
 
+log = logging.getLogger(__name__)
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_DELIVERY = 10_000
 
@@ -26,38 +31,51 @@ def redact_new_files(
     input_path: str,
     output: str,
     columns: Sequence[str] | None = None,
+    mask: str = MASK,
+    sensitivity: str | None = None,
+    detector: PhoneDetector | None = None,
+    spare: Sequence[str] = (),
+    multi_line: bool = True,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the CSV files that no earlier run has seen to ``output``, redacted, as snappy Parquet.
+    """Append the CSV files that no earlier run has seen to the table ``redacted``.
 
-    All files must have the header ``columns``, by default that of one of them. Spark logs the
-    finished output files, and its readers ignore those of a run that was cut off.
+    Each file's header is matched by name to ``columns``, by default those of the first delivery.
+    No odd file holds up the others: a malformed record goes to the table ``rejected``, with all its
+    digits masked.
     """
     require_outside(spark, input_path, output)
-    if columns is None:
-        sample = spark.read.options(**STANDARD.options).csv(input_path, recursiveFileLookup=True)
-        columns = sample.columns
-    cells = stream_files(spark, input_path, text_schema(columns), "csv", **STANDARD.options)
-    redacted = redact_table(cells)
-    writer = redacted.writeStream.format("parquet").options(path=output, compression="snappy")
-    run_writer(writer, output, every)
-    return spark.read.schema(redacted.schema).parquet(escape_glob(output))
+    arrivals, policy = _arrivals(spark, input_path), RedactionPolicy.of(mask, sensitivity, detector)
+    pin_settings(arrivals, output, **policy.settings)
+    redacted, rejected = (output_table(arrivals, output, name) for name in ("redacted", "rejected"))
+
+    def handle(files: DataFrame, token: str) -> None:
+        names = redacted.read().drop(REPORT_COLUMN).columns if redacted.exists() else columns
+        with cached(_read_delivery(files, names, multi_line)) as cells:
+            no_digits = F.array_join(F.split(MALFORMED, r"\p{Nd}+"), mask).alias(MALFORMED)
+            rejected.append(cells.select(no_digits).dropna().hint("rebalance"), token)
+            whole = cells.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+            redacted.append(redact_table(whole, policy, spare), token)
+
+    run_batches(arrivals, output, handle, every)
+    return redacted.read()
 
 
 def total_product_units(
-    spark: SparkSession, input_path: str, output: str, every: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    multi_line: bool = False,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the table ``totals`` of lines and units per product as order-line files arrive.
 
     A file is known by its name: offered again, in whatever folder, it is not read again. The
-    table ``applied`` records the files that count. The stream carries file names only, and each
-    delivery is read as a batch, which lets several tasks share one outsized file.
+    table ``applied`` records the files that count, and ``rejected`` their malformed records.
     """
     require_outside(spark, input_path, output)
-    arrivals = stream_files(
-        spark, input_path, _FILE_LISTING, "binaryFile", maxFilesPerTrigger=_FILES_PER_DELIVERY
-    ).select("_metadata.file_name", "path")
-    applied = output_table(arrivals, output, "applied")
+    arrivals = _arrivals(spark, input_path)
+    applied, rejected = (output_table(arrivals, output, name) for name in ("applied", "rejected"))
     totals = output_table(arrivals, output, "totals", ("productid",))
     figures = {
         "line_count": F.count("*"),
@@ -68,14 +86,15 @@ def total_product_units(
         files = files.groupBy("file_name").agg(F.min("path").alias("path"))
         if applied.exists():
             files = files.join(applied.read(), "file_name", "left_anti")
-        paths = [escape_glob(file["path"]) for file in applied.append(files, token).collect()]
         delivery = (
-            read_csv(spark, paths, wholesale.ORDER_LINE_FILE)
-            .where(F.col("productid").isNotNull())
-            .groupBy("productid")
+            _read_delivery(applied.append(files, token), ["productid", "quantity"], multi_line)
+            .groupBy(parse_cell(F.col("productid"), "bigint").alias("productid"), MALFORMED)
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
-        accumulate(totals, delivery, dict.fromkeys(figures, F.sum), token)
+        with cached(delivery):
+            rejected.append(delivery.select(MALFORMED, "line_count").dropna(), token)
+            counted = delivery.dropna(subset="productid").drop(MALFORMED)
+            accumulate(totals, counted, dict.fromkeys(figures, F.sum), token)
 
     run_batches(arrivals, output, handle, every)
     return totals.read()
@@ -91,3 +110,21 @@ def follow_requests(
     store = ItemStore(requests.sparkSession, output, store_name)
     run_batches(requests, output, lambda rows, _: store.apply(rows), every)
     return store.scan()
+
+
+def _arrivals(spark: SparkSession, input_path: str) -> DataFrame:
+    """A stream of file names only. Each delivery is then read as a batch job would read it."""
+    return stream_files(
+        spark, input_path, _FILE_LISTING, "binaryFile", maxFilesPerTrigger=_FILES_PER_DELIVERY
+    ).select("_metadata.file_name", "path")
+
+
+def _read_delivery(files: DataFrame, columns: Sequence[str] | None, multi_line: bool) -> DataFrame:
+    paths = [escape_glob(file["path"]) for file in files.collect()]
+    cells, layouts = read_csv_by_header(
+        files.sparkSession, paths, columns, CsvFormat(multi_line=multi_line), keep_malformed=True
+    )
+    for layout in layouts:
+        if missing := layout.missing(cells.drop(MALFORMED).columns):
+            log.warning("%d file(s) like %s lack %s", len(layout.files), layout.files[0], missing)
+    return cells

@@ -13,17 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import phones
 from stowline.functions.cells import cast_if_matches, parse_cell
 from stowline.functions.clock import epoch_hour
 from stowline.functions.payloads import decode_base64, utf8_text
+from stowline.functions.phones import MASK
+from stowline.models.phone_detector import PhoneDetector
 from stowline.operators.ordering import in_sequence
+from stowline.operators.redaction import RedactionPolicy
 from stowline.operators.rowwise import computed_once
 from stowline.schemas.wholesale import QUANTITY
 from stowline.sources.parquet import clustered
 from stowline.sources.stored_table import StoredTable
 from stowline.streaming.runner import pin_settings, run_batches
-from stowline.streaming.state import HOUR, accumulate, by_hour, output_table, same_hours, unseen
+from stowline.streaming.state import HOUR, accumulate, by_hour, output_table, unseen
 
 ORDER_LINE_STREAM = "order-lines"
 
@@ -47,17 +49,26 @@ def ingest_records(records: DataFrame, output: str, every: str | None = None) ->
     return table.read().drop(HOUR)
 
 
-def redact_records(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
+def redact_records(
+    records: DataFrame,
+    output: str,
+    mask: str = MASK,
+    sensitivity: str | None = None,
+    detector: PhoneDetector | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Append each text record once to ``records``, its phone numbers masked.
 
     Payloads are redacted before the first shuffle, so no raw one is written anywhere.
     """
     table = _record_table(records, output)
-    redacted = _texts(_dated(records)).select(
+    policy = RedactionPolicy.of(mask, sensitivity, detector)
+    pin_settings(records, output, **policy.settings)
+    redacted = computed_once(_texts(_dated(records)), found=policy.redact(F.col("text"))).select(
         *table.key,
         "stream_name",
-        phones.redact_text(F.col("text")).alias("redacted_text"),
-        phones.count_in_text(F.col("text")).alias("phone_count"),
+        F.col("found.text").alias("redacted_text"),
+        F.col("found.count").alias("phone_count"),
     )
 
     def handle(rows: DataFrame, token: str) -> None:
@@ -110,7 +121,7 @@ def measure_throughput(records: DataFrame, output: str, every: str | None = None
             affected = table.append(by_hour(fresh), token)
         if minutes.exists():
             touched = affected.select(*minutes.key).distinct()
-            affected = same_hours(table.read(), affected).join(touched, minutes.key, "left_semi")
+            affected = table.lookup(affected, [HOUR]).join(touched, minutes.key, "left_semi")
         figures = affected.groupBy(*minutes.key).agg(
             F.count("*").alias("record_count"),
             F.count_distinct("partition_key").alias("key_count"),
@@ -126,10 +137,12 @@ def measure_throughput(records: DataFrame, output: str, every: str | None = None
 def collapse_retries(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep in ``kept`` the first record of each payload per stream and key, with its put count.
 
-    A retry may come at any later time, so stored payloads are found by a SHA-256 digest.
+    A retry may come at any later time, so earlier puts are found by a SHA-256 digest. The payloads
+    lie apart, in ``payloads``, and no batch reads them.
     """
     seen = _record_table(records, output)
     kept = output_table(records, output, "kept", ("digest",))
+    payloads = output_table(records, output, "payloads")
     put = (*_PARTITION, "data")
     digest = F.unhex(F.sha2(F.to_json(F.array(*put)), 256)).alias("digest")
     first_of_all = (
@@ -140,16 +153,19 @@ def collapse_retries(records: DataFrame, output: str, every: str | None = None)
 
     def handle(rows: DataFrame, token: str) -> None:
         with unseen(seen, rows) as fresh:
-            puts = fresh.drop(HOUR).withColumn("put_count", F.lit(1))
+            contents = fresh.select(*put).distinct().select(digest, *put)
+            puts = fresh.select(digest, _SEQUENCE, "arrived_at", F.lit(1).alias("put_count"))
             if kept.exists():
-                puts = puts.unionByName(kept.lookup(rows.select(digest)).drop("digest"))
-            kept.upsert(puts.groupBy(*put).agg(*first_of_all, digest), token)
+                earlier = kept.lookup(rows.select(digest))
+                contents, puts = contents.join(earlier, "digest", "left_anti"), puts.union(earlier)
+            payloads.append(contents, token)
+            kept.upsert(puts.groupBy("digest").agg(*first_of_all).sortWithinPartitions("digest"), token)
         # Records are marked as seen last, so a repeated batch still finds them new until then.
         with unseen(seen, rows.select(*seen.key)) as fresh:
             seen.append(by_hour(fresh), token)
 
     run_batches(_dated(records), output, handle, every)
-    return kept.read().select(_SEQUENCE, *put, "arrived_at", "put_count")
+    return kept.read().join(payloads.read(), "digest").select(_SEQUENCE, *put, "arrived_at", "put_count")
 
 
 def rank_products(

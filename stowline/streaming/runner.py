@@ -52,7 +52,7 @@ def stream_files(
     return spark.readStream.format(file_format).schema(schema).options(**settings).load(pattern)
 
 
-def pin_settings(stream: DataFrame, output: str, **settings: float) -> None:
+def pin_settings(stream: DataFrame, output: str, **settings: float | str | None) -> None:
     """Record a job's settings, and refuse others on a restart: their figures would not add up."""
     spark, path = stream.sparkSession, storage.subpath(output, _SETTINGS)
     if not storage.exists(spark, storage.subpath(output, _CHECKPOINT)):
@@ -81,12 +81,12 @@ def run_batches(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{stream_id}.{batch_id}")
 
-    run_writer(stream.writeStream.outputMode(output_mode).foreachBatch(with_token), output, every)
+    _run(stream.writeStream.outputMode(output_mode).foreachBatch(with_token), output, every)
     if set(storage.list_names(spark, output)) <= {_CHECKPOINT, _SETTINGS}:
         handle(no_rows(spark, stream.schema), "no-input-yet")
 
 
-def run_writer(writer: DataStreamWriter, output: str, every: str | None = None) -> None:
+def _run(writer: DataStreamWriter, output: str, every: str | None) -> None:
     """Start a stream with its checkpoint below ``output`` and wait until it ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = storage.subpath(output, _CHECKPOINT)

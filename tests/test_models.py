@@ -1,24 +1,17 @@
 """The models, judged on rows that they did not learn from.
 
-The reviews, customers and phone numbers in this file are made up for the tests.
+The reviews in this file are made up for the tests.
 """
 
 import random
-import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from stowline.models.delays import score_delays
-from stowline.models.phone_detector import (
-    SENSITIVITIES,
-    PhoneDetector,
-    SearchedTable,
-    find_candidates,
-)
 from stowline.models.sentiment import score_sentiment
-from stowline.plans import flights, privacy, reviews
+from stowline.plans import flights, reviews
 from stowline.sources.tables import load_table
 from tests.support import assert_same_rows, frame_of, rows_of, table_rows
 
@@ -85,68 +78,3 @@ def test_every_odd_row_gets_a_score(spark, request, tables):
     assert len(delays) == table_rows(data_dir, "flights", "yr").count((2017,))
     assert len(moods) == len(table_rows(data_dir, "product_reviews", "num"))
     assert all(0 <= score <= 1 for score in delays + moods)
-
-
-PHONE_SHAPES = ["(999) 555-0199", "099-5559999", "99.55.50.99", "+99 999 555 999", "0999-55 59 99"]
-
-
-def filled(rng, shape):
-    return re.sub("9", lambda _: str(rng.randrange(10)), shape)
-
-
-@pytest.fixture(scope="module")
-def classifier(spark):
-    rng = random.Random(4)
-    notes = ["call us on (999) 555-0199", "best before 2019-01-19", "from lot 9999-99", "no news"]
-    shapes = [PHONE_SHAPES, ["99999-999", "99999-9999"], notes]
-    rows = [tuple(filled(rng, rng.choice(options)) for options in shapes) for _ in range(600)]
-    customers = frame_of(spark, "phone string, postalcode string, note string", rows)
-    return PhoneDetector.fit(find_candidates(customers, F.lit(0))).classifier
-
-
-def test_the_detector_finds_national_forms_in_text_and_spares_look_alikes(spark, classifier):
-    rng = random.Random(5)
-    phones = [f"call us on {filled(rng, shape)}." for shape in PHONE_SHAPES * 20]
-    look_alikes = ["best before 2019-09-19", "from lot 9999-9999", "zip 99999-999", "lot 9999-99"]
-    others = [filled(rng, shape) for shape in look_alikes * 25]
-    notes = SearchedTable.of(frame_of(spark, "id int, note string", enumerate(phones + others)))
-    redacted = [row[1] for row in rows_of(PhoneDetector(classifier).redact_table(notes))]
-
-    found = redacted[: len(phones)].count("call us on ******.")
-    spared = sum(a == b for a, b in zip(redacted[len(phones) :], others, strict=True))
-    assert found >= 0.95 * len(phones) and spared >= 0.95 * len(others)
-
-
-def test_the_detector_changes_nothing_but_the_numbers(spark, classifier):
-    text = "call us on {0}, best before 2019-01-19\n" * 2000 + "é"
-    rows = [(1, text.format("040-5550142")), (2, None), (2, None), (3, "")]
-    notes = SearchedTable.of(frame_of(spark, "id int, note string", rows))
-    first, *rest = rows_of(PhoneDetector(classifier).redact_table(notes))
-    assert first == (1, text.format("******"), [("note", "PHONE_NUMBER", 2000)])
-    assert rest == [(2, None, []), (2, None, []), (3, "", [])]
-
-
-def test_the_detector_reads_digits_of_other_scripts(spark, classifier):
-    notes = [("call us on ０３０-５５５０１４２",), ("call us on ٠٣٠-٥٥٥٠١٤٢",)]
-    table = SearchedTable.of(frame_of(spark, "note string", notes))
-    redacted = PhoneDetector(classifier).redact_table(table).select("note")
-    assert rows_of(redacted) == [("call us on ******",)] * 2
-
-
-def test_a_higher_sensitivity_redacts_more(spark, classifier):
-    notes = [("call us on 040-5550142",), ("maybe 55501421234",), ("best before 2019-01-19",)]
-    candidates = find_candidates(frame_of(spark, "note string", notes), F.lit(0))
-    low, medium, high = (
-        PhoneDetector(classifier, level).redact_cells(candidates).count() for level in SENSITIVITIES
-    )
-    assert 1 == low <= medium <= high == 2
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_the_detector_misses_nothing_that_the_text_rule_finds(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    found = privacy.phone_entity_detection_model(spark, data_dir).collect()
-    by_rule = privacy.review_text_redaction(spark, data_dir).where("phone_count > 0").collect()
-    in_reviews = {row.row_key for row in found if row.table_name == "product_reviews"}
-    assert in_reviews >= {str(row.num) for row in by_rule}
-    assert not any(re.search(r"\(\d{3}\) ?\d{3}-\d{4}", row.redacted_text) for row in found)

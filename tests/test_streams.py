@@ -8,6 +8,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,13 +73,13 @@ class Inbox:
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_incomplete")
         (folder / "_incomplete").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
-    def deliver_usage(self, usage_by_minute, delay=timedelta()):
+    def deliver_usage(self, usage_by_minute, delay=timedelta(), machine="vm"):
         taken = {NOON + timedelta(minutes=n): usage for n, usage in usage_by_minute.items()}
         rows = [
             {"sampled_at": at, "received_at": at + delay, "mem_available": 1000 - 10 * usage - 5}
             for at, usage in taken.items()
         ]
-        self.deliver(SAMPLES, [{"instance_id": "vm", "mem_total": 1000, **row} for row in rows])
+        self.deliver(SAMPLES, [{"instance_id": machine, "mem_total": 1000, **row} for row in rows])
 
     def run(self, job, **options):
         return job(self.spark, str(self.data_dir), str(self.output), **options)
@@ -187,7 +188,7 @@ def test_late_samples_rewrite_the_alarm_history(inbox):
 def test_an_announced_period_is_never_revised(inbox):
     def announced_after(usage_by_minute):
         inbox.deliver_usage(usage_by_minute)
-        announced = rows_of(inbox.run(streams.memory_alarm_announcements))
+        announced = rows_of(inbox.run(streams.memory_alarm_announcements, flush=False))
         return [(at.minute, mean, state) for _, at, _, mean, state in announced]
 
     assert announced_after({0: 90, 14: 10}) == []
@@ -195,6 +196,22 @@ def test_an_announced_period_is_never_revised(inbox):
     assert announced_after({2: 0, 25: 10}) == [(0, 85, "ALARM"), (10, 10, "OK")]
 
 
+def test_a_wrong_clock_silences_nobody_and_every_sample_is_accounted_for(inbox):
+    announce = partial(streams.memory_alarm_announcements, flush=False)
+    inbox.deliver_usage(dict.fromkeys(range(20), 99))
+    inbox.deliver_usage({1440: 10}, delay=timedelta(days=-1), machine="fast")
+    for write in (2, 2):
+        with pytest.raises(StreamingQueryException), crash_at_write(inbox.output, write):
+            inbox.run(announce)
+    assert inbox.run(announce).count() == 1
+
+    inbox.deliver_usage(dict.fromkeys([3, *range(20, 105)], 99) | {105: 200})
+    announced = rows_of(inbox.run(streams.memory_alarm_announcements).drop("period_start"))
+    assert announced == [("vm", 5, 99, "ALARM")] * 21
+    left_out = rows_of(inbox.table("left_out").read().select("instance_id", "reason"))
+    assert left_out == [("fast", "ahead"), ("vm", "invalid"), ("vm", "late")]
+
+
 def test_the_alarm_job_publishes_its_metric_and_keeps_its_settings(inbox):
     inbox.deliver_usage({0: 50, 20: 71})
     alarms = inbox.run(streams.memory_alarm_stream, period_minutes=30, threshold=60)
@@ -246,14 +263,27 @@ def test_each_file_is_redacted_once_even_if_a_run_is_cut_off(spark, tmp_path):
     assert run() == run() == [("A", "******")] * 2
 
     write_file(tmp_path / "in" / "late" / "b.csv", "id,tel\nB,none\n")
-    run()
-    # As if the run had stopped after writing its files, but before recording that.
-    for log in ("_checkpoint/commits", "_spark_metadata"):
-        for record in (tmp_path / "out" / log).glob("*1*"):
-            record.unlink()
+    for number, finished in (2, False), (1, True):
+        with pytest.raises(StreamingQueryException), crash_at_write(tmp_path / "out", number, finished):
+            run()
     assert run() == [("A", "******"), ("A", "******"), ("B", "none")]
 
 
+def test_no_odd_file_holds_up_later_deliveries(spark, tmp_path):
+    def run():
+        return rows_of(redact_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), mask="#"))
+
+    write_file(tmp_path / "in" / "a.csv", "id,tel\nA,none\n")
+    run()
+    write_file(tmp_path / "in" / "b.csv", "TEL,id\r\n555-0142,B\nC,555-0143,surplus\n")
+    write_file(tmp_path / "in" / "c.csv", "id,id\nD,555-0144\n")
+    assert [row[:2] for row in run()] == [("A", "none"), ("B", "#")]
+    rejected = StoredTable(spark, tmp_path / "out" / "rejected").read()
+    assert rows_of(rejected) == [("C,#-#,surplus",), ("D,#-#",)]
+    with pytest.raises(ValueError, match="new folder"):
+        redact_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), mask="other")
+
+
 def test_no_order_line_file_counts_twice(spark, tmp_path):
     def run():
         return rows_of(total_product_units(spark, str(tmp_path / "in"), str(tmp_path / "out")))
