@@ -13,16 +13,18 @@ from stowline.functions.attributes import attribute_compares, only_attributes
 from stowline.jobs import flight_lake, warehouse
 from stowline.jobs.item_store import ItemStore, read_request_files
 from stowline.jobs.redact_files import redact_files
+from stowline.jobs.request_export import MAX_PUTS, export_requests
 from stowline.jobs.review_import import import_reviews
 from stowline.jobs.top_products import write_top_products
+from stowline.models.phone_detector import PhoneDetector, marked_examples
 from stowline.operators import items
 from stowline.plans.index import REPORTS
-from stowline.plans.stored import shop_database_build
+from stowline.plans.stored import sales_fact_build, shop_database_build
 from stowline.schemas.feeds import MEMORY_SAMPLES, RECORDS, WRITE_REQUESTS
 from stowline.sources.catalog import Database
 from stowline.sources.parquet import clustered
-from stowline.sources.stored_table import StoredTable
-from stowline.sources.tables import register_tables
+from stowline.sources.stored_table import KeyViolation, StoredTable, register_stored_tables
+from stowline.sources.tables import load_table, register_tables
 from stowline.streaming import deliveries, memory, records
 
 
@@ -46,8 +48,9 @@ def report(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
-    """Run a query in which the tables of a folder go by their names."""
+    """Run a query in which the tables of a folder go by their names, also those that jobs keep."""
     register_tables(spark, data_dir)
+    register_stored_tables(spark, data_dir)
     return spark.sql(query)
 
 
@@ -67,11 +70,54 @@ def cluster_table(spark: SparkSession, table_path: str, cluster_by: Sequence[str
     return spark.createDataFrame(folders, "superseded_folder string")
 
 
+def add_primary_key(spark: SparkSession, table_path: str, key: Sequence[str]) -> DataFrame:
+    """Give a stored table a primary key that later writes must keep. Offending rows fail the job."""
+    table = StoredTable(spark, table_path)
+    try:
+        table.add_primary_key(key)
+    except KeyViolation as refusal:
+        refusal.rows.show()
+        raise
+    return table.read()
+
+
+def train_detector(spark: SparkSession, notes_path: str, detector_file: str) -> DataFrame:
+    """Learn phone numbers from marked notes, and save the detector. Returns its weights."""
+    detector = PhoneDetector.fit(marked_examples(spark.read.parquet(notes_path), "body", "phone_spans"))
+    with open(detector_file, "x", encoding="utf-8") as file:
+        file.write(detector.to_json())
+    return spark.createDataFrame(list(detector.weights.items()), "feature string, log_odds double")
+
+
+def build_sales(
+    spark: SparkSession, data_dir: str, database: str, location: str | None = None
+) -> DataFrame:
+    """Replace the table ``sales``: order lines with their order, product and customer, by month."""
+    return sales_fact_build(spark, data_dir, Database.create(spark, database, location))
+
+
+def export_items(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output_path: str,
+    store_name: str = items.STORE_NAME,
+    max_puts: int = MAX_PUTS,
+) -> DataFrame:
+    """Publish a typed table as batch-write requests, replacing the last export."""
+    return export_requests(load_table(spark, data_dir, table), output_path, store_name, max_puts)
+
+
 def load_warehouse(
-    spark: SparkSession, data_source: str, database: str, location: str | None = None
+    spark: SparkSession,
+    data_source: str,
+    database: str,
+    location: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load the wholesale CSV exports into typed tables, and account for every row."""
-    return warehouse.load_warehouse(Database.create(spark, database, location), data_source)
+    target = Database.create(spark, database, location)
+    return warehouse.load_warehouse(target, data_source, multi_line=multi_line)
 
 
 def build_shop(
@@ -144,8 +190,10 @@ def rank_products(
 COMMANDS = {
     "top-products": Command("rank products by units sold, CSV to CSV", write_top_products),
     "redact": Command("mask phone numbers, CSV to Parquet", redact_files),
+    "train-detector": Command("learn phone numbers from marked notes", train_detector),
     "load-warehouse": Command("load CSV exports into typed tables", load_warehouse),
     "build-shop": Command("load the shop database under its keys", build_shop),
+    "build-sales": Command("join order lines into one sales table", build_sales),
     "import-reviews": Command("import the review files of a manifest", import_reviews),
     "flights-to-lake": Command("convert flight CSV to Parquet", flight_lake.convert_to_lake),
     "top-origins": Command("rank the lake's origins by departures", flight_lake.top_origins),
@@ -153,10 +201,12 @@ COMMANDS = {
     "store-write": Command("apply request files to the item store", write_items),
     "store-scan": Command("filter, project and page the item store", scan_items),
     "store-query": Command("fetch one client's items", query_items),
+    "store-export": Command("publish a table as request bodies", export_items),
     "report": Command("run a report over a folder of tables", report),
     "sql": Command("query a folder of tables in SQL", run_sql),
     "read-table": Command("read a table that a job keeps", read_table),
     "cluster-table": Command("rewrite such a table for lookups", cluster_table),
+    "add-primary-key": Command("check such a table and enforce a key", add_primary_key),
     "redact-new": Command("redact the CSV files that are new", deliveries.redact_new_files),
     "product-units": Command("add new order lines to totals", deliveries.total_product_units),
     "follow-store": Command("apply streamed requests", deliveries.follow_requests, WRITE_REQUESTS),

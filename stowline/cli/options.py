@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import re
 from decimal import Decimal
+from pathlib import Path
 
 from stowline.functions.attributes import COMPARISONS, NUMBER_TYPE
 from stowline.functions.cells import value_pattern
-from stowline.models.phone_detector import SENSITIVITIES
+from stowline.models.phone_detector import SENSITIVITIES, PhoneDetector
 from stowline.plans.index import REPORTS
 
 Condition = tuple[str, str, str | Decimal]
@@ -27,6 +28,13 @@ def condition(argument: str) -> Condition:
     return parts["name"], parts["comparison"], operand
 
 
+def saved_detector(file: str) -> PhoneDetector:
+    """The detector in a file that ``train-detector`` has written."""
+    return PhoneDetector.from_json(Path(file).read_text("utf-8"))
+
+
+_SWITCH = {"action": argparse.BooleanOptionalAction}
+
 OPTIONS = {
     # Locations
     "data_dir": {"help": "the folder that holds the tables as <name>.parquet"},
@@ -41,7 +49,12 @@ OPTIONS = {
     "output_path": {"help": "the folder to write to"},
     "output_uri": {"help": "the folder to replace with the result"},
     "table_path": {"help": "the folder of a stored table"},
+    "notes_path": {"help": "Parquet with a body and its marked phone_spans"},
+    "detector_file": {"help": "the new local file for the detector"},
     # Tables
+    "multi_line": {**_SWITCH, "help": "CSV cells may hold line feeds, so files cannot be split"},
+    "replace_years": {**_SWITCH, "help": "replace each delivered year instead of adding to it"},
+    "key": {"nargs": "+", "help": "the key's columns"},
     "cluster_by": {"nargs": "+", "help": "the columns by which rows are looked up"},
     "database": {"help": "the database's name"},
     "location": {"help": "the folder of a new database, by default in Spark's warehouse"},
@@ -53,15 +66,18 @@ OPTIONS = {
     "query": {"help": "the Spark SQL to run"},
     "limit": {"type": int, "help": "the length of the ranking"},
     # Redaction
-    "columns": {"nargs": "+", "help": "the header that every file must have"},
+    "columns": {"nargs": "+", "help": "the columns to take from every file, by name"},
+    "detector": {"type": saved_detector, "help": "a file that train-detector has written"},
+    "spare": {"nargs": "+", "help": "columns to leave as they are, such as ids"},
     "mask": {"help": "the text that replaces a phone number"},
     "mode": {"choices": ("errorifexists", "append", "overwrite"), "help": "if the output exists"},
     "partition_keys": {"nargs": "+", "help": "the columns to make folders of"},
-    "sensitivity": {"choices": SENSITIVITIES, "help": "use a trained detector, not the rules"},
+    "sensitivity": {"choices": SENSITIVITIES, "help": "judge by context, not by the fixed rules"},
     # Item store
     "store_path": {"help": "the store's folder"},
     "store_name": {"help": "the list in each request that is meant for this store"},
     "request_files": {"nargs": "+", "help": "JSON files or folders, in the order to apply them"},
+    "max_puts": {"type": int, "help": "the items in one request"},
     "clientid": {"help": "the partition key to fetch"},
     "attributes": {"nargs": "+", "help": "return only these attributes"},
     "where": {"type": condition, "help": "a filter such as \"size > 12\" or \"size = 'Small'\""},
@@ -74,6 +90,7 @@ OPTIONS = {
     "threshold": {"type": float, "help": "the mean usage in percent above which to alarm"},
     "in_a_row": {"type": int, "help": "the breaching minutes that it takes to alarm"},
     "wait_minutes": {"type": int, "help": "how long a period stays open for late samples"},
+    "flush": {**_SWITCH, "help": "close the open periods too, once caught up"},
     "allowed_delay_minutes": {"type": int, "help": "the delay beyond which a sample is late"},
     "share": {"type": float, "help": "the share of all deliveries that makes a key hot"},
 }

@@ -6,6 +6,7 @@ A request is JSON such as ``{"mystore": [{"PutRequest": {"Item": {...}}}]}``. Re
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ STORE_NAME = "mystore"
 KEY = ("clientid", "created")
 VERSION = ("batch_id", "put_position")
 
+# A name that no request can know, so none can forge the frame that it is parsed in.
+_END = f"end_{uuid.uuid4().hex}"
+_NESTED_VALUE = rf'"[{TEXT_TAG}{NUMBER_TAG}]"\s*+:\s*+[\[{{]'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,7 +45,7 @@ def read_entries(requests: DataFrame, store_name: str = STORE_NAME) -> DataFrame
     "missing_key" for an entry without both key values as non-empty text, and "unreadable_file"
     for a body that is not JSON, which gets position 0 and is kept in ``body``.
     """
-    readable = F.col("framed.end_of_request").isNotNull()
+    readable = F.get("framed", 1)[_END].isNotNull() & (F.size("framed") == 2)
     has_key = (F.col("clientid") != "") & (F.col("created") != "")
     unreadable = F.col("body").isNotNull()
     refusal = F.when(unreadable, "unreadable_file").when(has_key, None).otherwise("missing_key")
@@ -50,12 +54,12 @@ def read_entries(requests: DataFrame, store_name: str = STORE_NAME) -> DataFrame
         .select(
             "batch_id",
             F.when(~readable, F.col("body")).alias("body"),
-            F.when(readable, F.col("framed.request")[store_name]).alias("entries"),
+            F.when(readable, F.get("framed", 0)[store_name]).alias("entries"),
         )
         .select("batch_id", "body", F.posexplode_outer("entries").alias("index", "entry"))
         .where(unreadable | F.col("index").isNotNull())
         .withColumn("put_position", F.coalesce(F.col("index") + 1, F.lit(0)))
-        .withColumn("item", F.col("entry.PutRequest.Item"))
+        .withColumn("item", _last_of_each_name(F.col("entry.PutRequest.Item")))
         .withColumns({name: text_attribute(name) for name in KEY})
         .select(*VERSION, *KEY, "item", refusal.alias("refusal"), "body")
     )
@@ -163,20 +167,47 @@ def after_key(items: DataFrame, key: tuple[str, str]) -> DataFrame:
 
 
 def _parsed(requests: DataFrame, store_name: str) -> DataFrame:
-    """Add ``framed``: the parsed ``request``, and an ``end_of_request`` that is null for bad JSON.
+    """Add ``framed``, which for valid JSON is an array of just the request and an end mark.
 
     Spark's parsers stop after the first value, so the body is framed to expose anything after it.
-    The fast parser gives up on a whole list for one entry of another shape; such a request is
-    parsed again as VARIANT, which blanks just that entry.
+    The fast parser gives up on a whole list for one entry of another shape, and takes an object
+    where text belongs. Such a request is parsed again as VARIANT, which blanks just that part.
     """
-    entries = f"array<struct<PutRequest: struct<Item: {ITEM_TYPE}>>>"
-    request = f"struct<`{store_name.replace('`', '``')}`: {entries}>"
-    schema = f"struct<request: {request}, end_of_request: boolean, misfit: string>"
-    text = F.concat(F.lit('{"request":'), "body", F.lit(',"end_of_request":true}'))
-    lenient = F.try_variant_get(F.try_parse_json(text), "$", schema)
-    return requests.withColumn("framed", F.from_json(text, schema, _STRICT_JSON)).withColumn(
-        "framed", F.when(F.col("framed.misfit").isNull(), F.col("framed")).otherwise(lenient)
+
+    def schema(item_type: str) -> str:
+        entries = f"array<struct<PutRequest: struct<Item: {item_type}>>>"
+        return f"array<struct<`{store_name.replace('`', '``')}`: {entries}, {_END}: boolean>>"
+
+    def as_text(tag: Column, value: Column) -> Column:
+        is_nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+        return F.when(~(tag.isin(TEXT_TAG, NUMBER_TAG) & is_nested), value.try_cast("string"))
+
+    def plain_entry(entry: Column) -> Column:
+        item = entry["PutRequest"]["Item"]
+        texts = F.transform_values(item, lambda _, tagged: F.transform_values(tagged, as_text))
+        return F.struct(F.struct(texts))
+
+    text = F.concat(F.lit(f'{{"{_END}":['), "body", F.lit(f',{{"{_END}":true}}]}}'))
+    loose = F.try_variant_get(F.try_parse_json(text), f"$.{_END}", schema("map<string, map<string, variant>>"))
+    lenient = F.transform(
+        loose, lambda part: F.struct(F.transform(part[store_name], plain_entry), part[_END])
+    ).cast(schema(ITEM_TYPE))
+    fast = F.from_json(text, f"{_END} {schema(ITEM_TYPE)}, misfit string", _STRICT_JSON)
+    fitting = F.when(F.col("fast.misfit").isNull(), F.col("fast")[_END])
+    doubtful = fitting.isNull() | F.col("body").rlike(_NESTED_VALUE)
+    framed = F.coalesce(F.when(doubtful, lenient), fitting)
+    return requests.withColumn("fast", fast).withColumn("framed", framed)
+
+
+def _last_of_each_name(item: Column) -> Column:
+    """JSON may repeat a name within an object. As in most readers, the last value stands."""
+    names = F.map_keys(item)
+    last = F.filter(
+        F.map_entries(item),
+        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(item)), entry["key"]),
     )
+    repeats = F.size(F.array_distinct(names)) < F.size(item)
+    return F.when(repeats, F.map_from_entries(last)).otherwise(item)
 
 
 def _require_page_size(page_size: int) -> None:

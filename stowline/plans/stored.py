@@ -8,22 +8,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.money import exact_total
-from stowline.jobs.sale import Campaign, price_list, run_campaign
+from stowline.jobs.request_export import export_requests
+from stowline.jobs.sale import Campaign, campaign_steps, price_list, run_campaign
+from stowline.jobs.sales_fact import build_sales
 from stowline.jobs.shop_database import build_shop_database
 from stowline.jobs.warehouse import load_cells
 from stowline.operators.conform import bad_columns
+from stowline.operators.constraints import split_by_key
+from stowline.operators.items import read_entries
 from stowline.operators.metrics import usage_points
 from stowline.plans.shop import FEBRUARY_2024
 from stowline.schemas import shop, wholesale
 from stowline.sources.catalog import Database, scratch_database
 from stowline.sources.parquet import clustered, gathered, write_parquet
 from stowline.sources.storage import require_apart, scratch_path, subpath
-from stowline.sources.stored_table import StoredTable
+from stowline.sources.stored_table import KeyViolation, StoredTable
 from stowline.sources.tables import load_table, table_path
 
 # The shop's markdown factors by category, and the two list prices that change afterwards.
@@ -48,15 +53,94 @@ def sale_products_lifecycle(
     spark: SparkSession, data_dir: str, output: str | None = None, campaign: Campaign = SEASON_SALE
 ) -> DataFrame:
     """Store the shop's products, run a sale campaign on them and return the final price list."""
-    output = output or scratch_path(spark, "sale")
-    products = StoredTable(spark, subpath(output, "products"), shop.PRODUCTS.primary_key)
-    sale = StoredTable(spark, subpath(output, "sale_products"))
-    if not products.exists():
-        products.replace(load_table(spark, data_dir, "shop_products"))
+    products, sale = _sale_tables(spark, data_dir, output)
     run_campaign(campaign, products, sale)
     return price_list(products, sale)
 
 
+def sale_tables_sql_session(
+    spark: SparkSession, data_dir: str, output: str | None = None, campaign: Campaign = SEASON_SALE
+) -> DataFrame:
+    """Run a sale campaign, and after each write select the written table in SQL by its name.
+
+    The names ``Product`` and ``SaleProducts`` stay usable in the session.
+    """
+    products, sale = _sale_tables(spark, data_dir, output)
+    reads = []
+    for stage in campaign_steps(campaign, products.register("Product"), sale.register("SaleProducts")):
+        table, price = ("Product", "listprice") if stage == "updated" else ("SaleProducts", "saleprice")
+        labels = f"'{stage}' AS stage, '{table}' AS table_name"
+        reads.append(spark.sql(f"SELECT {labels}, productid, {price} AS price FROM {table}"))
+    return reduce(DataFrame.union, reads)
+
+
+def customer_add_primary_key(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "shop_customers",
+    key: Sequence[str] = shop.CUSTOMERS.primary_key,
+) -> DataFrame:
+    """Bring a stored copy of a table under a primary key, and report on each step.
+
+    The key is tried, the offending rows are moved aside, and the key is added. Then all of those
+    rows are offered again, then one per key, and then those once more.
+    """
+    stored, aside = (StoredTable(spark, scratch_path(spark, name)) for name in (table, "aside"))
+    stored.replace(load_table(spark, data_dir, table))
+
+    def add_key() -> None:
+        stored.add_primary_key(key)
+
+    def move_aside() -> int:
+        sound, offending = split_by_key(stored.read(), key)
+        moved = aside.replace(offending)
+        stored.replace(sound)
+        return moved.count()
+
+    def append_all() -> None:
+        stored.append(aside.read())
+
+    def append_one_per_key() -> None:
+        stored.append(aside.read().dropna(subset=list(key)).dropDuplicates(list(key)))
+
+    steps = add_key, move_aside, add_key, append_all, append_one_per_key, append_one_per_key
+    report = []
+    for number, step in enumerate(steps, 1):
+        try:
+            accepted, offending = True, step() or 0
+        except KeyViolation as refusal:
+            accepted, offending = False, refusal.rows.count()
+        report.append((number, accepted, offending, stored.read().count(), bool(stored.primary_key)))
+    schema = "step int, accepted boolean, offending_rows bigint, rows_after bigint, has_key boolean"
+    return spark.createDataFrame(report, schema)
+
+
+def sales_fact_build(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Build the table ``sales`` of order lines with their order, product and customer."""
+    return build_sales(database or scratch_database(spark, "sales"), data_dir).loaded
+
+
+def store_request_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    table: str = "shop_products",
+    key: str = "productid",
+) -> DataFrame:
+    """Export a table as batch-write requests; returns every attribute as the bodies hold it."""
+    rows = load_table(spark, data_dir, table)
+    entries = read_entries(export_requests(rows, output or scratch_path(spark, "requests")))
+    own_key = F.map_values(F.col("item")[key])[0].cast(rows.schema[key].dataType).alias(key)
+    return entries.select(own_key, "batch_id", F.explode("item").alias("attribute", "tagged")).select(
+        key,
+        "attribute",
+        F.explode("tagged").alias("tag", "value"),
+        F.col("batch_id").cast("string").alias("request_id"),
+    )
+
+
 def orders_clustered_by_date(
     spark: SparkSession,
     data_dir: str,
@@ -121,6 +205,16 @@ def memory_usage_points(spark: SparkSession, data_dir: str, output: str | None =
     return points
 
 
+def _sale_tables(
+    spark: SparkSession, data_dir: str, output: str | None
+) -> tuple[StoredTable, StoredTable]:
+    output = output or scratch_path(spark, "sale")
+    products = StoredTable(spark, subpath(output, "products"), shop.PRODUCTS.primary_key)
+    if not products.exists():
+        products.replace(load_table(spark, data_dir, "shop_products"))
+    return products, StoredTable(spark, subpath(output, "sale_products"))
+
+
 def _clustered_copy(
     spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], output: str | None
 ) -> DataFrame:

@@ -76,3 +76,55 @@ SELECT 'Custom/Memory' AS namespace, 'MemUsage' AS metric_name, instance_id, sam
        usage AS metric_value, 'Percent' AS unit
 FROM {SAMPLES_WITH_USAGE} WHERE usage IS NOT NULL
 """
+
+SALE_TABLES_BY_STAGE = """
+WITH sale AS (
+    SELECT productid, category,
+           round(listprice * if(category = 'Mens', 0.75, 0.70), 2)::DECIMAL(10, 2) AS price
+    FROM shop_products WHERE category IN ('Accessories', 'Mens'))
+SELECT 'created' AS stage, 'SaleProducts' AS table_name, productid, price
+FROM sale WHERE category = 'Accessories'
+UNION ALL SELECT 'appended', 'SaleProducts', productid, price FROM sale
+UNION ALL SELECT 'updated', 'Product', productid, if(productid IN (545, 549), 29.95, listprice)
+FROM shop_products
+"""
+
+PRIMARY_KEY_STEPS = """
+WITH keys AS (
+    SELECT customerid, count(*) AS n, customerid IS NULL OR count(*) > 1 AS offends
+    FROM shop_customers GROUP BY 1
+), counts AS (
+    SELECT coalesce(sum(n) FILTER (offends), 0)::BIGINT AS bad,
+           count(*) FILTER (NOT offends) AS good, count(customerid) FILTER (offends) AS shared
+    FROM keys)
+SELECT 1 AS step, bad = 0 AS accepted, bad AS offending_rows, good + bad AS rows_after,
+       bad = 0 AS has_key FROM counts
+UNION ALL SELECT 2, true, bad, good, bad = 0 FROM counts
+UNION ALL SELECT 3, true, 0, good, true FROM counts
+UNION ALL SELECT 4, bad = 0, bad, good, true FROM counts
+UNION ALL SELECT 5, true, 0, good + shared, true FROM counts
+UNION ALL SELECT 6, shared = 0, shared, good + shared, true FROM counts
+"""
+
+SALES_WITH_DETAILS = f"""
+WITH lines AS (
+    SELECT orderid, productid, {UNIT_PRICE} AS unitprice, {QUANTITY} AS quantity,
+           {DISCOUNT} AS discount
+    FROM order_details
+), orders AS (
+    SELECT DISTINCT ON (order_id) order_id AS orderid, order_date, customer_id, ship_country
+    FROM trade_orders ORDER BY order_date, customer_id, ship_country
+), articles AS (
+    SELECT DISTINCT ON (productid) productid, categoryid, productname
+    FROM products ORDER BY categoryid, productname
+), customers AS (
+    SELECT customerid AS customer_id, min(companyname) AS companyname
+    FROM trade_customers GROUP BY 1)
+SELECT orderid, productid, unitprice, quantity, discount,
+       (unitprice::DECIMAL(24, 2) * quantity * (1 - discount))::DECIMAL(38, 4) AS net_value,
+       order_date, date_trunc('month', order_date)::DATE AS order_month, customer_id, ship_country,
+       categoryid, productname, companyname
+FROM lines LEFT JOIN orders USING (orderid) LEFT JOIN articles USING (productid)
+     LEFT JOIN customers USING (customer_id)
+WHERE net_value IS NOT NULL
+"""

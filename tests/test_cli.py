@@ -1,5 +1,6 @@
 """The command line. Clients and phone numbers are made up for these tests."""
 
+import base64
 import json
 import subprocess
 import sys
@@ -88,6 +89,8 @@ def test_a_stream_job_leaves_a_table_to_cluster_and_read(run, awkward_dir, tmp_p
     assert superseded.count() == 1
     alarms = run("read-table", table_path=tmp_path / "alarms")
     assert_matches_sql(alarms, streams_sql.ALARM_STATES, awkward_dir)
+    assert rows_of(run("sql", query="SELECT * FROM alarms", data_dir=tmp_path)) == rows_of(alarms)
+    run("add-primary-key", table_path=tmp_path / "alarms", key=["instance_id", "period_start"])
 
 
 def test_best_sellers_are_ranked_against_a_catalogue(run, awkward_dir, tmp_path):
@@ -127,6 +130,22 @@ def test_redaction_by_rule_or_by_detector(run, tmp_path, options, note):
     assert [row[:3] for row in rows_of(output)] == expected
 
 
+def test_all_redacting_jobs_follow_one_policy(run, sample_dir, tmp_path):
+    note, detector = "Call 030/555 01 42. Invoice 555-0143 is still open.", tmp_path / "detector.json"
+    run("train-detector", notes_path=f"{sample_dir}/contact_notes.parquet", detector_file=detector)
+    policy = {"mask": "[$1\\]", "sensitivity": "LOW", "detector": detector}
+    files = Path(write_file(tmp_path / "files" / "a.csv", f"body\n{note}\n")).parent
+    record = {"sequence_number": 1, "arrived_at": "2024-03-04T20:00:00"}
+    record["data"] = base64.b64encode(note.encode()).decode()
+    feed = write_file(tmp_path / "feed.json", json.dumps(record))
+
+    batch = run("redact", input_path=files, output_path=tmp_path / "a", **policy)
+    incremental = run("redact-new", input_path=files, output=tmp_path / "b", **policy)
+    stream = run("redact-records", input=feed, input_format="json", output=tmp_path / "c", **policy)
+    texts = {batch.first().body, incremental.first().body, stream.first().redacted_text}
+    assert texts == {"Call [$1\\]. Invoice 555-0143 is still open."}
+
+
 def test_reviews_are_imported_through_a_manifest(run, tmp_path):
     header = "num,star_rating,vine,review_date,Sentiment_grcry\r\n"
     write_file(tmp_path / "reviews" / "a.csv", header + "1,5,1 \t(Y),7/4/15,positive\r\n2,five,,,")

@@ -9,9 +9,12 @@ from stowline.jobs.item_store import ItemStore
 from stowline.operators import items
 from stowline.plans.store import store_scan_one_item
 from stowline.plans.store_sql import TYPED_ITEMS
+from stowline.plans.stored import store_request_export
 from stowline.schemas.feeds import WRITE_REQUESTS
+from stowline.schemas.shop import PRODUCTS
+from stowline.sources.stored_table import StoredTable
 from tests.crashes import Crash, crash_at_write
-from tests.support import frame_of, physical_plan, rows_of, run_sql
+from tests.support import frame_of, physical_plan, rows_of, run_sql, table_rows
 
 
 def put(client, created, **attributes):
@@ -78,6 +81,41 @@ def test_what_cannot_be_stored_is_set_aside_once(spark, store):
     assert store.next_batch_id() == 9
 
 
+@pytest.mark.parametrize("tail", [',"x":1', "}", "]", ",{}", '],"x":[1', " x"])
+def test_nothing_may_follow_the_json_of_a_request(spark, tail):
+    entries = items.read_entries(frame_of(spark, WRITE_REQUESTS, [(1, request(put("a", "1")) + tail)]))
+    assert rows_of(entries.select("refusal")) == [("unreadable_file",)]
+
+
+def test_a_repeated_attribute_has_one_value_and_an_object_is_no_key(spark):
+    repeated = request(put("a", "1", size={"N": "1"}, other={"S": "L"})).replace("other", "size")
+    nested = request(put({"x": 1}, "1"), put('{"x":1}', "1", S={"S": "an attribute named S"}))
+    entries = items.read_entries(frame_of(spark, WRITE_REQUESTS, [(1, repeated), (2, nested)]))
+    assert rows_of(items.refused_entries(entries).drop("text")) == [(2, 1, "missing_key")]
+    decoded = items.decode_attributes(items.winning_puts(entries)).where("attribute NOT LIKE 'c%'")
+    assert rows_of(decoded.select("clientid", "attribute", "value_text")) == [
+        ("a", "size", "L"),
+        ('{"x":1}', "S", "an attribute named S"),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_an_export_decodes_to_its_table(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = [
+        (row[0], name, "S" if isinstance(value, str) else "N", str(value))
+        for row in table_rows(data_dir, "shop_products", *PRODUCTS.columns)
+        for name, value in zip(PRODUCTS.columns, row)
+        if value is not None
+    ]
+    for _ in range(2):
+        attributes = store_request_export(spark, data_dir, str(tmp_path))
+    assert rows_of(attributes.drop("request_id")) == rows_of(expected)
+    bodies = (json.loads(body) for _, body in rows_of(StoredTable(spark, tmp_path).read()))
+    sizes = [len(body["mystore"]) for body in bodies]
+    assert set(sizes[:-1]) <= {25} and sum(sizes) == len({row[0] for row in expected})
+
+
 @pytest.mark.parametrize("limit", [1, 5, 10_000])
 def test_a_peek_shows_only_items_that_are_stored(spark, awkward_dir, limit):
     query = f"SELECT clientid, created, sku, category FROM ({TYPED_ITEMS})"

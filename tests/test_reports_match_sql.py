@@ -48,6 +48,9 @@ REPORTS = [
     (shop.customer_spend_summary, shop_sql.CUSTOMER_SPEND_SUMMARY),
     (stored.shop_database_build, stored_sql.SHOP_LOAD_OUTCOMES),
     (stored.sale_products_lifecycle, stored_sql.PRICE_LIST_AFTER_SALE),
+    (stored.sale_tables_sql_session, stored_sql.SALE_TABLES_BY_STAGE),
+    (stored.customer_add_primary_key, stored_sql.PRIMARY_KEY_STEPS),
+    (stored.sales_fact_build, stored_sql.SALES_WITH_DETAILS),
     (stored.orders_clustered_by_date, stored_sql.FEBRUARY_ORDERS),
     (stored.customers_clustered_by_location, stored_sql.CUSTOMERS_AT_LOCATION),
     (stored.orders_partitioned_export, stored_sql.ORDER_TOTALS_BY_COUNTRY),
