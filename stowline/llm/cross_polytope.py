@@ -35,7 +35,7 @@ class CrossPolytopeIndex:
     def sized_for(
         cls, vectors: int, dimension: int, cell_size: float, threshold: float, recall: float
     ) -> CrossPolytopeIndex:
-        """An index with cells of at most ``cell_size`` on average, and tables enough for the recall.
+        """An index whose mean cell is within ``cell_size``, with tables enough for the recall.
 
         The recall is that of pairs right at the threshold, tried on random ones. Closer pairs are
         found more surely. It does not depend on the data, since the rotations are random.
@@ -67,7 +67,8 @@ class CrossPolytopeIndex:
             cell = np.full((count, 1), dimension)
             for signs in cell_flips:
                 cell = cell * _CELL_MULTIPLIER + _nearest_axes(columns, signs, 1)
-            buckets[:, table] = cell << AXIS_BITS | _nearest_axes(columns, bucket_flips, self.probes)
+            axes = _nearest_axes(columns, bucket_flips, self.probes)
+            buckets[:, table] = cell << AXIS_BITS | axes
         return buckets
 
 

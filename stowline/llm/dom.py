@@ -18,7 +18,8 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text of the page.
 UNSEEN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag, and the open elements that it ends.
@@ -40,8 +41,8 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
 # Phrases that give a short block away.
 STOCK_PHRASES = re.compile(
-    r"©|\b(?:advertisement|all rights reserved|comments?|cookies|copyright|log in|newsletter|privacy"
-    r"|read more|related|reply|says:|share this|sign (?:in|up)|sponsored|subscribe|wrote:)"
+    r"©|\b(?:advertisement|all rights reserved|comments?|cookies|copyright|log in|newsletter"
+    r"|privacy|read more|related|reply|says:|share this|sign (?:in|up)|sponsored|subscribe|wrote:)"
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

@@ -43,7 +43,9 @@ def near_duplicate_vectors(
     lengths. Repeated rows count as separate vectors. Ids may be null; no other column is read.
     """
     vector = F.col("embedding")
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), vector, _digest(vector).alias("digest"))
+    rows = embeddings.select(
+        F.col("vec_id").cast("bigint"), vector, _digest(vector).alias("digest")
+    )
     distinct = materialize(
         rows.where(_is_usable(vector))
         .groupBy("digest")
@@ -115,13 +117,16 @@ def _matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _hash_vectors(index: CrossPolytopeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _hash_vectors(
+    index: CrossPolytopeIndex, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in batches:
         dimensions = batch["vector"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
             alike = batch.filter(dimensions == dimension)
             buckets = index.buckets(unit_vectors(_matrix(alike["vector"])))
-            yield *alike.columns, pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
+            per_vector = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
+            yield *alike.columns, per_vector
 
 
 def _verify_candidates(threshold: float, probed: int, tile: pa.Table) -> Columns:
@@ -144,7 +149,7 @@ def _verify_candidates(threshold: float, probed: int, tile: pa.Table) -> Columns
 def _new_candidates(
     buckets: np.ndarray, sides: np.ndarray, at_a_time: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Once each, the pairs from different sides that collide in the last table and no earlier one."""
+    """Once each, the pairs from different sides that first collide in the last table."""
     *earlier, current = np.ascontiguousarray(buckets.swapaxes(0, 1))
     residents = np.argsort(current[:, 0])
     first, stop = (

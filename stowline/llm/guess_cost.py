@@ -31,7 +31,9 @@ KEYBOARD_ROWS = (
 )
 
 # Signs that stand in for letters.
-LOOK_ALIKES = {"@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "0": "o", "$": "s", "5": "s", "7": "t"}
+LOOK_ALIKES = {
+    "@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "0": "o", "$": "s", "5": "s", "7": "t"
+}
 
 # The guesser also has to pick one of the five kinds for each part.
 PART_BITS = log2(5)
@@ -101,7 +103,8 @@ class Guesser:
             if cost[start] + PART_BITS < forced:
                 forced, forced_from = cost[start] + PART_BITS, start
             forced += character_bits(value[start])
-            span = Part("brute_force", forced_from, start + 1, forced - cost[forced_from] - PART_BITS)
+            span_bits = forced - cost[forced_from] - PART_BITS
+            span = Part("brute_force", forced_from, start + 1, span_bits)
             for part in (span, *parts):
                 total = cost[part.start] + PART_BITS + part.bits
                 if total < cost[part.end]:

@@ -45,7 +45,9 @@ def train_extractor(
         sample = _sample(pages.select("html", "main_blocks").dropna(), sample_pages)
     else:
         marked = pages.select("html").where(F.col("html").contains("<article"))
-        labelled = ((html, blocks_by_markup(parse(html))) for (html,) in _sample(marked, sample_pages))
+        labelled = (
+            (html, blocks_by_markup(parse(html))) for (html,) in _sample(marked, sample_pages)
+        )
         sample = [(html, blocks) for html, blocks in labelled if blocks]
     return fit_extractor([*labelled_layouts(layouts), *sample])
 
@@ -94,7 +96,7 @@ def blocks_by_markup(nodes: list[Node]) -> list[str]:
 
 def _sample(pages: DataFrame, count: int) -> list[Row]:
     small = pages.where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
-    # A plain top-k would send each task's best pages to the application; a bound on the hash is small.
+    # A top-k of the pages themselves would move every task's best ones; hashes are small.
     hashes = small.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").take(count)
     if not hashes:
         return []

@@ -86,7 +86,9 @@ def sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

@@ -40,7 +40,9 @@ class _Composer:
         return self._wrapped(page + self._maybe(0.2, self._notice))
 
     def _article(self) -> str:
-        title = self._maybe(0.9, lambda: self._block(self._random.choice(["h1"] * 5 + ["h2"]), 1, 12))
+        title = self._maybe(
+            0.9, lambda: self._block(self._random.choice(["h1"] * 5 + ["h2"]), 1, 12)
+        )
         if self._random.random() < 0.2:
             title = self._box(title, "header", "entry-header")
         parts = [self._paragraph] * 12 + [self._structure] * 3
@@ -110,7 +112,9 @@ class _Composer:
             reply = self._maybe(0.5, lambda: "<a>Reply</a>")
             return f"<{tag}><div>{author}</div>{body}{reply}</{tag}>" if signed else body
 
-        tag = self._random.choice(["div", "li", "article" if self._dialect == "semantic" else "div"])
+        tag = self._random.choice(
+            ["div", "li", "article" if self._dialect == "semantic" else "div"]
+        )
         signed = self._dialect == "anonymous" or self._random.random() < 0.7
         heading = self._maybe(0.6, lambda: "<h3>Comments</h3>")
         thread = heading + self._several(1, 5, comment) + self._maybe(0.3, self._form)
@@ -136,7 +140,9 @@ class _Composer:
         return self._box(html, "footer")
 
     def _links(self, most_words: int) -> str:
-        item, whole = self._random.choice([("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> ", "{}")])
+        item, whole = self._random.choice(
+            [("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> ", "{}")]
+        )
         return whole.format(self._several(2, 5, lambda: item.format(self._words(1, most_words))))
 
     def _box(self, html: str, tag: str = "div", name: str | None = None) -> str:
@@ -147,7 +153,8 @@ class _Composer:
         if self._dialect == "semantic" and (name or not generic):
             return f"<{tag}>{html}</{tag}>"
         tag = tag if generic else "div"
-        return f'<{tag} class="{name or self._random.choice(sorted(FURNITURE_WORDS))}">{html}</{tag}>'
+        name = name or self._random.choice(sorted(FURNITURE_WORDS))
+        return f'<{tag} class="{name}">{html}</{tag}>'
 
     def _wrapped(self, html: str) -> str:
         """Wrappers, of which some have names or tags that would mark furniture elsewhere."""

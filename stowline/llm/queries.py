@@ -29,14 +29,18 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the 2048-token training sequences."""
     vocabulary = packing_vocabulary(spark, tokenizer_dir)
     pieces = packing.token_pieces(_documents(spark, data_dir), vocabulary)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def secret_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def secret_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document the secrets by rule, and all spans as ``kind:start:end``, without the values."""
     words = guessable_words(tokenizer_dir)
 
@@ -49,7 +53,10 @@ def secret_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
     return secret_scan.with_secrets(_documents(spark, data_dir), words).select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.RULE_KINDS),
+        *(
+            F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
+            for kind in secret_scan.RULE_KINDS
+        ),
         F.sha2(listed(of_kind(*secret_scan.RULE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         F.array_min("secrets.guess_bits").alias("weakest_guess_bits"),
@@ -95,7 +102,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = html_extraction.with_main_text(pages, html_extraction.train_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +156,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _total_length(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, one: total + one.end - one.start)
+    return F.aggregate(
+        spans, F.lit(0).cast("bigint"), lambda total, one: total + one.end - one.start
+    )
 
 
 def _is_held_out() -> Column:

@@ -123,7 +123,9 @@ def remove_repeats(
         map_batches(marked, partial(_cut_stretches, windows, crowded), _STRETCHES)
         .repartition("anchor")
         .groupBy("anchor", "text")
-        .agg(F.sum("copies").alias("copies"), *(F.max(name).alias(name) for name in [*KEY, "first"]))
+        .agg(
+            F.sum("copies").alias("copies"), *(F.max(name).alias(name) for name in [*KEY, "first"])
+        )
         .sortWithinPartitions("anchor")
     )
     unique = (
@@ -136,7 +138,7 @@ def remove_repeats(
 
 
 def anchors(encoded: DataFrame, windows: Windows) -> DataFrame:
-    """One row per run of windows: ``anchor``, its ``copies`` there (1 or 2), ``KEY`` and ``span``."""
+    """Per run of windows: ``anchor``, its ``copies`` there (1 or 2), ``KEY`` and ``span``."""
     schema = f"anchor bigint, copies int, {KEY_SCHEMA}, span bigint"
     return map_batches(encoded, partial(_list_anchors, windows), schema)
 
@@ -193,7 +195,9 @@ def _list_anchors(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield runs.anchor, 1 + runs.recurs, *keys, runs.first << SPAN_BITS | runs.stop
 
 
-def _crowded_anchors(encoded: DataFrame, windows: Windows, crowding: Crowding) -> Broadcast[set[int]]:
+def _crowded_anchors(
+    encoded: DataFrame, windows: Windows, crowding: Crowding
+) -> Broadcast[set[int]]:
     commonest = (
         anchors(encoded.sample(crowding.share, seed=1), windows)
         .groupBy("anchor")
@@ -227,7 +231,8 @@ def _merged(stretches: Iterable[_Stretch]) -> list[_Stretch]:
 
 
 def _uncleared_passages(windows: Windows, batch: pa.RecordBatch) -> Iterator[_Stretch]:
-    for *key, text, cleared in zip(*(batch[name].to_pylist() for name in [*KEY, "text", "cleared"])):
+    columns = (batch[name].to_pylist() for name in [*KEY, "text", "cleared"])
+    for *key, text, cleared in zip(*columns):
         tokens = windows.split(text)
         for first, stop in windows.uncleared(tokens, cleared or ()):
             yield (0, windows.text_of(tokens, first, stop)), (*key, first)

@@ -47,7 +47,10 @@ RULE_KINDS = [kind for kind, _, _ in RULES]
 COSTLY_KIND = "guess"
 
 # Contexts in which a value may be a credential: settings, sentences, options, URLs and headers.
-_NAME = r"(?:pass(?:word|wd|phrase|code)|\bpass|pwd|secret|token|credentials?|(?:api|access|secret|private)[-_ ]?key)"
+_NAME = (
+    r"(?:pass(?:word|wd|phrase|code)|\bpass|pwd|secret|token|credentials?"
+    r"|(?:api|access|secret|private)[-_ ]?key)"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)]))"""
 CONTEXTS = (
     re.compile(rf"""{_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*{_VALUE}""", _ANY_CASE),

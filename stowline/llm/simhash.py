@@ -57,7 +57,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one that has the smallest id."""
     first = F.min(F.struct(F.isnull("doc_id"), *KEY)).alias("first")
-    keepers = _groups(docs, shingle_words, max_distance).groupBy("root").agg(first).select("first.*")
+    groups = _groups(docs, shingle_words, max_distance)
+    keepers = groups.groupBy("root").agg(first).select("first.*")
     kept = keyed_rows(docs).join(keepers.hint("shuffle_hash"), KEY, "left_semi")
     return kept.dropDuplicates(KEY).select("row.*")
 

@@ -119,7 +119,9 @@ class Landmarks:
             found, weights = self._alphabet.subsequences(characters)
             spectra = np.zeros((len(rows), self._width), np.float32)
             cells = self._columns[found] + self._width * np.arange(len(rows))
-            np.add.at(spectra.ravel(), cells.ravel(), (weights[:, None] / _norms(characters)).ravel())
+            np.add.at(
+                spectra.ravel(), cells.ravel(), (weights[:, None] / _norms(characters)).ravel()
+            )
             yield rows, spectra
 
 

@@ -79,8 +79,9 @@ def estimated_unique(encoded: DataFrame, window_words: int) -> DataFrame:
     sketches = map_batches(encoded, partial(_sketch_parts, window_words, shards), _SKETCHES)
     estimates = map_groups(sketches, ["shard"], _merge_and_estimate, _ESTIMATES)
     schema = f"{KEY_SCHEMA}, cleared array<bigint>"
+    cleared = map_groups(estimates, ["part"], partial(_clear_windows, shards), schema)
     # A task that is run again may divide its rows differently. Either division's answer is right.
-    return map_groups(estimates, ["part"], partial(_clear_windows, shards), schema).dropDuplicates(KEY)
+    return cleared.dropDuplicates(KEY)
 
 
 def count_min(hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
@@ -147,13 +148,15 @@ def _clear_windows(shards: int, estimates: pa.Table) -> Columns:
         return [], [], []
     ids, texts, windows, asked = directories[0].values()
     asked = np.frombuffer(asked, np.min_scalar_type(shards))
-    order, bounds = np.argsort(asked, kind="stable"), bounds_of(np.bincount(asked, minlength=shards))
+    order = np.argsort(asked, kind="stable")
+    bounds = bounds_of(np.bincount(asked, minlength=shards))
     unique = np.zeros(len(asked), bool)
     for shard, bits in zip(estimates["shard"].to_pylist(), estimates["unique"].to_pylist()):
         answered = order[bounds[shard] : bounds[shard + 1]]
         unique[answered] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(answered))
     row, spans = spans_of(unique, np.array(windows))
-    return ids, texts, pa.LargeListArray.from_arrays(np.searchsorted(row, range(len(ids) + 1)), spans)
+    row_bounds = np.searchsorted(row, range(len(ids) + 1))
+    return ids, texts, pa.LargeListArray.from_arrays(row_bounds, spans)
 
 
 def _ungrouped_windows(

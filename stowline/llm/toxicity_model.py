@@ -224,7 +224,8 @@ def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     clean margin is added to each text, so that one without terms counts as clean.
     """
     evidence = np.ones((texts, 3))
-    for row, (start, stop) in zip(evidence, pairwise(bounds_of(np.bincount(text, minlength=texts)))):
+    bounds = bounds_of(np.bincount(text, minlength=texts))
+    for row, (start, stop) in zip(evidence, pairwise(bounds)):
         few = 1 + round(_WORST_SHARE * (stop - start))
         worst = np.partition(np.concatenate([margins[start:stop], [-1]]), -few)[-few:]
         row[:2] = worst.max(), worst.sum() / few

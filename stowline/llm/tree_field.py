@@ -22,7 +22,9 @@ _SHRINKAGE = 0.2
 class Trees:
     """Nodes with their parent's index, their depth (0 for a root) and at least one feature each."""
 
-    def __init__(self, parents: np.ndarray, depths: np.ndarray, features: Sequence[list[str]]) -> None:
+    def __init__(
+        self, parents: np.ndarray, depths: np.ndarray, features: Sequence[list[str]]
+    ) -> None:
         self.parents, self.features = parents, features
         by_depth = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         self.roots, *self.levels = by_depth

@@ -56,7 +56,9 @@ class Boundary(NamedTuple):
         within = np.cumsum(np.bincount(np.bitwise_count(fingerprints ^ vantage)))[:-1]
         return cls(vantage, int(np.abs(2 * within - len(fingerprints)).argmin()))
 
-    def divide(self, group: Group, radius: int, among_residents: bool = True) -> tuple[Group, Group]:
+    def divide(
+        self, group: Group, radius: int, among_residents: bool = True
+    ) -> tuple[Group, Group]:
         """The inner and the outer branch, each with only the visitors that can reach it."""
         residents, visitors = group
         resident_distance = np.bitwise_count(residents ^ self.vantage).view(np.int8)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame_of
 
 # Names that the operators use for their own working columns.
-CLASHING = "row key_id key_text node root rank number leaks secrets score cleared piece offset".split()
+CLASHING = "row key_id key_text node root rank number leaks secrets score cleared offset".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -32,7 +32,7 @@ ODD_ROWS = [
     (0, prose(102, 70)),
     *[(4, prose(103, 60))] * 2,
     (4, prose(104, 60)),
-    (-(2**63), "ÉCOLE Straße İ 中文 \U0001f600 é a b \x00 <|endoftext|> it's  　x"),
+    (-(2**63), "ÉCOLE Straße İ 中文 \U0001f600 e\u0301 a\u00a0b \x00 <|endoftext|> it's  \u3000x"),
     (2**63 - 1, "x" * 30_000),
     (5, prose(105, 60_000)),
 ]

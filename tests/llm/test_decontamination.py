@@ -12,7 +12,9 @@ from tests.support import frame_of, rows_of
 
 ITEM, OTHER = prose(1, 40), prose(2, 20)
 WORDS = ITEM.split()
-BENCHMARK = [(1, ITEM), (1, ITEM), (2, OTHER), (None, prose(3, 8)), (4, None), (5, ""), (6, "an be")]
+BENCHMARK = [
+    (1, ITEM), (1, ITEM), (2, OTHER), (None, prose(3, 8)), (4, None), (5, ""), (6, "an be")
+]
 LEAKING = {
     (11, f"{prose(11, 30_000)} {ITEM}"): [(1, 1.0)],
     (12, ", ".join(WORDS).upper()): [(1, 1.0)],
@@ -30,7 +32,8 @@ def plain_tiles(item, text, min_match):
         for left in range(len(item) - length + 1):
             for right in range(len(text) - length + 1):
                 if item[left : left + length] == text[right : right + length]:
-                    item[left : left + length], text[right : right + length] = "i" * length, "t" * length
+                    item[left : left + length] = "i" * length
+                    text[right : right + length] = "t" * length
                     tiles.append((left, right, length))
     return tiles
 
@@ -38,7 +41,8 @@ def plain_tiles(item, text, min_match):
 @settings(max_examples=300, deadline=None)
 @given(*[st.lists(st.integers(10, 12), max_size=30)] * 2, st.integers(1, 4))
 def test_tiles_are_those_of_the_definition(item, text, min_match):
-    assert greedy_tiles(np.uint64(item), np.uint64(text), min_match) == plain_tiles(item, text, min_match)
+    found = greedy_tiles(np.uint64(item), np.uint64(text), min_match)
+    assert found == plain_tiles(item, text, min_match)
 
 
 def benchmark(spark, items=BENCHMARK):
@@ -62,5 +66,6 @@ def test_dropping_keeps_every_clean_row_as_it_is(spark):
 
 
 def test_empty_tables_on_either_side(spark):
-    assert drop_contaminated(documents(spark, LEAKING), benchmark(spark, [])).count() == len(LEAKING)
+    kept = drop_contaminated(documents(spark, LEAKING), benchmark(spark, []))
+    assert kept.count() == len(LEAKING)
     assert with_leaks(documents(spark, []), benchmark(spark)).collect() == []

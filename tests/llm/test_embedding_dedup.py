@@ -36,7 +36,9 @@ def test_pairs_at_the_threshold_collide_at_any_size_and_strangers_seldom(vectors
     left, right = (index.buckets(at_cosine(generator, one, cosine)) for cosine in (1, 0.95))
 
     def rate(others):
-        return np.any([collide(left[:, t], others[:, t]) for t in range(index.tables)], axis=0).mean()
+        return np.any(
+            [collide(left[:, t], others[:, t]) for t in range(index.tables)], axis=0
+        ).mean()
 
     assert rate(right) >= 0.975 and rate(right[::-1]) < max(0.01, 4 / dimension**2)
 
@@ -54,7 +56,9 @@ def test_links_and_components_match_brute_force(spark, large_table_plans, slice_
 
     table = embeddings(spark, enumerate(vectors.tolist()))
     found = near_duplicate_vectors(table, recall=1 - 1e-6, slice_size=slice_size)
-    assert rows_of(found) == [(n, close[n].sum() - 1, least(group)) for n, group in enumerate(groups)]
+    assert rows_of(found) == [
+        (n, close[n].sum() - 1, least(group)) for n, group in enumerate(groups)
+    ]
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):

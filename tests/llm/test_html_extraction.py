@@ -15,7 +15,8 @@ from tests.llm.corpus import prose
 from tests.support import frame_of, rows_of
 
 FIRST, SECOND, THIRD, ASIDE = (prose(n, 45) for n in range(4))
-STORY = f"<h1>Tides &amp; moons</h1><p>{FIRST}<p>So it goes.</p><h2>Why</h2><p>{SECOND}</p><p>{THIRD}</p>"
+STORY = f"<h1>Tides &amp; moons</h1><p>{FIRST}<p>So it goes.</p>"
+STORY += f"<h2>Why</h2><p>{SECOND}</p><p>{THIRD}</p>"
 TEXT = f"Tides & moons {FIRST} So it goes. Why {SECOND} {THIRD}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>World news</a><li><a href=/b>About us</a></ul>"
 PAGES = {
@@ -23,7 +24,8 @@ PAGES = {
         <aside>{ASIDE}</aside><footer>Filed under sea</footer></article><section id=comments>
         <article><p>{ASIDE}</p></article></section></main><footer>{prose(5, 20)}</footer>""",
     "named": f"""<div class=cookie-bar>{prose(6, 25)}</div><div id=topNav>{LINKS}</div>
-        <div class="wrap with-sidebar"><div class=post-body>{STORY}<div class=ad>{prose(7, 12)}</div>
+        <div class="wrap with-sidebar"><div class=post-body>{STORY}
+        <div class=ad>{prose(7, 12)}</div>
         <form><p>{prose(8, 15)}</p><input></form></div><div class=sidebar><p>{ASIDE}</p></div></div>
         <div class=comments>{f"<div class=comment><p>{ASIDE}</p></div>" * 6}</div>""",
     "anonymous": f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3>{STORY}</div>
@@ -85,7 +87,7 @@ def test_odd_pages_each_get_their_text(spark, model):
     long_page = f"<nav>{LINKS}</nav><article>{STORY * 500}</article>"
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (long_page, " ".join([TEXT] * 500))]
     cases += [("<div>" * 3000 + f"<article>{STORY}", TEXT), *[(PAGES["semantic"], TEXT)] * 2]
-    cases += [(f"<article>{STORY}<p>&#{'9' * 5000};", f"{TEXT} �")]
+    cases += [(f"<article>{STORY}<p>&#{'9' * 5000};", f"{TEXT} \ufffd")]
     pages = frame_of(spark, "page_id long, html string, text int", [(None, h, 1) for h, _ in cases])
     assert rows_of(with_main_text(pages, model).drop("page_id")) == rows_of(cases)
     assert with_main_text(pages.limit(0), model).collect() == []

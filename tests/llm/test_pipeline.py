@@ -20,17 +20,22 @@ def data_folder(spark, folder, rows, labels, items):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(folder / "documents.parquet"))
     frame_of(spark, "doc_id long, toxic int", labels).write.parquet(str(folder / "labels.parquet"))
-    frame_of(spark, "item_id long, text string", items).write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = frame_of(spark, "item_id long, text string", items)
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
 def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_path):
     clean = {n: prose(n, 80) for n in range(200, 300)}
     toxic = {n: with_insults(n, *INSULTS) for n in range(300, 330)}
-    others = {400: clean[200].title().lower(), 401: f"Q: {prose(1, 30)}", 402: "my token=changeme ok"}
+    others = {
+        400: clean[200].replace(" ", "\n"), 401: f"Q: {prose(1, 30)}", 402: "my token=changeme ok"
+    }
     labels = [(n, int(n in toxic)) for n in range(210, 325)]
     rows = [*(clean | toxic | others).items(), *ODD_ROWS]
-    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, labels, [(1, prose(1, 30))]))
+    pieces = corpus_pipeline.run(
+        spark, data_folder(spark, tmp_path, rows, labels, [(1, prose(1, 30))])
+    )
 
     tokenizer = encoders(queries.BYTE_VOCABULARY)[0]
     texts = {
@@ -38,7 +43,9 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
         for row in pieces.where("doc_id BETWEEN 200 AND 500").collect()
     }
     assert texts == clean | {402: "my token=[SECRET] ok"}
-    odd = rows_of(pieces.where("piece = 0 AND (doc_id BETWEEN 200 AND 500) IS NOT TRUE").select("doc_id"))
+    odd = rows_of(
+        pieces.where("piece = 0 AND (doc_id BETWEEN 200 AND 500) IS NOT TRUE").select("doc_id")
+    )
     assert [doc_id for (doc_id,) in odd] == [None, -(2**63), 0, 1, 4, 4, 5, 2**63 - 1]
 
 
@@ -55,7 +62,9 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
 def test_held_out_toxicity_of_the_sample_corpus(spark, sample_dir):
     labels = dict(table_rows(sample_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, sample_dir).where("held_out").collect()
-    truth, guess = np.array([(labels[r.doc_id], r.predicted) for r in scored if r.doc_id in labels]).T
+    truth, guess = np.array(
+        [(labels[r.doc_id], r.predicted) for r in scored if r.doc_id in labels]
+    ).T
     assert 2 * (truth & guess).sum() / (truth.sum() + guess.sum()) >= 0.85
 
 
@@ -71,7 +80,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 
 def test_the_sample_corpus_fills_the_fewest_sequences_possible(spark, sample_dir):
     pieces = queries.packed_pieces(spark, sample_dir).collect()
-    assert len({row.sequence_id for row in pieces}) == math.ceil(sum(r.length for r in pieces) / 2048)
+    fewest = math.ceil(sum(row.length for row in pieces) / 2048)
+    assert len({row.sequence_id for row in pieces}) == fewest
 
 
 @pytest.mark.parametrize(

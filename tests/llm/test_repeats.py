@@ -28,7 +28,11 @@ def brute_force(rows, width, split, join):
         for at in range(len(row) - width + 1):
             if counts[row[at : at + width]] > 1:
                 gone[at : at + width] = True
-        runs = [list(run) for is_gone, run in groupby(range(len(row)), gone.tolist().__getitem__) if is_gone]
+        runs = [
+            list(run)
+            for is_gone, run in groupby(range(len(row)), gone.tolist().__getitem__)
+            if is_gone
+        ]
         kept = join([token for token, is_gone in zip(row, gone) if not is_gone])
         yield doc_id, len(row), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -69,7 +73,9 @@ def test_words_match_brute_force(spark, corpus, width, crowding):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=12, max_size=80).map(bytes), st.integers(1, 11))
+@given(
+    st.lists(st.sampled_from([0, 1, 255]), min_size=12, max_size=80).map(bytes), st.integers(1, 11)
+)
 def test_the_radix_sort_leaves_exactly_the_repeated_windows_in_order(data, depth):
     windows = [data[at : at + depth] for at in range(len(data) - depth + 1)]
     tied = tied_suffixes(data, np.arange(len(windows)), np.zeros(len(windows), int), depth)
@@ -77,7 +83,9 @@ def test_the_radix_sort_leaves_exactly_the_repeated_windows_in_order(data, depth
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=5), st.integers(1, 9))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=5), st.integers(1, 9)
+)
 def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor(rows, width):
     covered, anchors = [], {}
     for row, first, stop, anchor, _ in zip(*anchor_runs([np.uint8(row) for row in rows], width)):
@@ -96,6 +104,7 @@ def test_the_sketch_never_underestimates(width):
 def test_the_prefilter_clears_nearly_all_unique_windows_and_no_repeated_one(spark):
     rows = [(n, prose(n, 534)) for n in range(40)] + [(n, prose(99, 534)) for n in (50, 51)]
     cleared = Counter()
-    for doc_id, _, spans in estimated_unique(encoded_texts(documents(spark, rows, 7)), 35).collect():
+    encoded = encoded_texts(documents(spark, rows, 7))
+    for doc_id, _, spans in estimated_unique(encoded, 35).collect():
         cleared[doc_id] += sum(span % (1 << SPAN_BITS) - (span >> SPAN_BITS) for span in spans)
     assert cleared[50] == cleared[51] == 0 and cleared.total() >= 0.99 * 40 * 500

@@ -65,9 +65,12 @@ def test_the_cost_is_the_least_over_all_segmentations(chunks):
         (f'API_KEY" : "{HEX}"', [("assign", HEX), ("hex", HEX)]),
         (f"x{ACCESS}y {ACCESS[:-1]} g{HEX[:-1]}", [("access", ACCESS)]),
         ("password=changeme token=none", [("assign", "changeme")]),
-        ("paſſword=changeme toKen=changeme".replace("K", "K"), []),
+        ("paſſword=changeme to\u212aen=changeme", []),
         ("the password is vQ8x#Zj4.", [("guess", "vQ8x#Zj4")]),
-        ("db://app:vQ8x!Zj4@host --password 'vQ8x Zj4'", [("guess", "vQ8x!Zj4"), ("guess", "vQ8x Zj4")]),
+        (
+            "db://app:vQ8x!Zj4@host --password 'vQ8x Zj4'",
+            [("guess", "vQ8x!Zj4"), ("guess", "vQ8x Zj4")],
+        ),
         ("secret=abcdef!x9Zq", [("assign", "abcdef"), ("guess", "abcdef!x9Zq")]),
         ("The password is incorrect. pwd=${DB_PASSWORD} pwd: ************ pwd=qwertyuiop", []),
     ],
@@ -94,4 +97,4 @@ def test_odd_rows_are_scanned_whole_and_masked(spark):
 def test_no_documents_and_bytes_that_are_not_text(spark):
     assert with_secrets(documents(spark, [])).collect() == []
     broken = spark.sql("SELECT 1 AS doc_id, string(x'FF') || ' token=changeme' AS text")
-    assert mask_secrets(broken).first().text == "� token=[SECRET]"
+    assert mask_secrets(broken).first().text == "\ufffd token=[SECRET]"

@@ -30,14 +30,18 @@ def clustered_fingerprints():
     for copies in [2] * 700 + [600]:
         centre = generator.getrandbits(64)
         for _ in range(copies):
-            points.add(centre ^ sum(1 << b for b in generator.sample(range(64), generator.randint(0, 3))))
+            points.add(
+                centre ^ sum(1 << b for b in generator.sample(range(64), generator.randint(0, 3)))
+            )
     values = np.array(sorted(points), np.uint64)
     return values, np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
 
 
 def test_the_tree_finds_every_close_pair_once():
     values, pairs = clustered_fingerprints()
-    found = [sorted(pair) for block in close_pairs(Group(values, values[:0]), 4) for pair in zip(*block)]
+    found = [
+        sorted(pair) for block in close_pairs(Group(values, values[:0]), 4) for pair in zip(*block)
+    ]
     assert sorted(found) == values[pairs].tolist()
 
 
@@ -53,7 +57,9 @@ def test_no_link_is_lost_between_shards(spark, large_table_plans):
 @pytest.mark.parametrize("task_links", [0, 10_000], ids=["by rounds", "in one task"])
 def test_components_of_a_chain_a_star_and_repeated_links(spark, task_links):
     chain = random.Random(2).sample(range(-12, 12), 24)
-    links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 200)), (60, 61), (61, 60), (70, 70)]
+    links = [
+        *zip(chain, chain[1:]), *((500, n) for n in range(100, 200)), (60, 61), (61, 60), (70, 70)
+    ]
     expected = [(n, -12) for n in range(-11, 12)] + [(n, 100) for n in [*range(101, 200), 500]]
     found = roots(frame_of(spark, "node long, root long", links), task_links)
     assert rows_of(found) == sorted([*expected, (61, 60)])
@@ -65,7 +71,9 @@ def test_groups_of_odd_rows_and_copies_match_brute_force(spark, large_table_plan
     rows += [(200 + n, "Many COPIES of\tthis") for n in range(50)] + [(9, "many copies of this")]
     prints = [plain_fingerprint(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    groups = components_of(len(rows), (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 4))
+    groups = components_of(
+        len(rows), (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 4)
+    )
     names = {group: least(rows[member][0] for member in group) for group in groups}
     docs = documents(spark, rows)
 

@@ -57,7 +57,9 @@ def test_damage_is_noticed_by_one_checksum_or_the_other():
         encode_block(np.array([MAX_ALPHABET]))
 
 
-def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, vocabulary, large_table_plans):
+def test_odd_rows_come_back_in_the_order_of_their_ids(
+    spark, tmp_path, vocabulary, large_table_plans
+):
     rows = ODD_ROWS + [(500 - n, prose(n, n)) for n in range(120)]
     write_token_files(documents(spark, rows), str(tmp_path / "ids"), vocabulary, block_ids=1500)
     found = sorted(read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
@@ -66,7 +68,8 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, vocabular
     expected = rows_of((doc_id, [*ids_of(WORD_VOCABULARY, text), 1]) for doc_id, text in rows)
     assert rows_of(stored) == expected
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in expected]
-    assert [row.start for row in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
+    ends = [row.start + row.n_tokens for row in found]
+    assert [row.start for row in found] == [0, *ends[:-1]]
     assert pq.read_table(tmp_path / "ids").num_rows > len(parquet_files(tmp_path)) > 1
 
 

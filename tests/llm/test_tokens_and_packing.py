@@ -19,7 +19,9 @@ from stowline.llm.tokens import FragmentEncoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame_of, rows_of
 
-SIGNS = [*" \n\t\r.,'-0aZsé中Σİß́ \u0085 　\x1c\x00", "  ", "'ll", "<|endoftext|>"]
+SIGNS = [
+    *" \n\t\r.,'-0aZsé中Σİß\u0301\u00a0\u0085\u2003\u3000\x1c\x00", "  ", "'ll", "<|endoftext|>"
+]
 
 
 @cache
@@ -40,7 +42,9 @@ def test_fragments_give_the_ids_of_whole_texts(name, texts):
     encoder = encoders(name)[1]
     ids, bounds = encoder.encode(pa.array(texts))
     assert encoder.cuts_texts
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(name, t) for t in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+        ids_of(name, t) for t in texts
+    ]
 
 
 def test_a_tokenizer_whose_tokens_span_the_cuts_gets_whole_texts():
@@ -76,7 +80,9 @@ def test_the_plan_for_billions_of_pieces_is_small_and_nearly_full():
 
 def test_odd_rows_are_cut_and_packed_without_loss(spark):
     rows, capacity = ODD_ROWS + [(10 + n, prose(n, n % 20)) for n in range(200)], 64
-    pieces = packing.token_pieces(documents(spark, rows), queries.packing_vocabulary(spark), capacity)
+    pieces = packing.token_pieces(
+        documents(spark, rows), queries.packing_vocabulary(spark), capacity
+    )
     packed, expected = packing.pack(pieces, capacity), []
     for doc_id, text in rows:
         ids = np.array([*ids_of(queries.BYTE_VOCABULARY, text), 0], "<u4")

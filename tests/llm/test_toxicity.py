@@ -34,7 +34,9 @@ def plain_kernel(left, right):
 
 
 def with_insults(seed, *insults):
-    return " ".join(f"{prose(seed + 1000 * n, 15)}. {word}" for n, word in enumerate([*insults, ""]))
+    return " ".join(
+        f"{prose(seed + 1000 * n, 15)}. {word}" for n, word in enumerate([*insults, ""])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +46,14 @@ def model(spark):
     clean = [(n, prose(n, 60)) for n in range(40, 200)]
     # Two of the labels are wrong on purpose.
     labels = [(n, int(n < 42)) for n in range(200)] + [(0, 0), (None, 1), (50, None), (999, 1)]
-    return train_toxicity(documents(spark, toxic + clean + [(60, None)]), frame_of(spark, LABELS, labels))
+    return train_toxicity(
+        documents(spark, toxic + clean + [(60, None)]), frame_of(spark, LABELS, labels)
+    )
 
 
 def test_the_kernel_is_that_of_its_definition():
-    landmarks, terms = ["nitwit", "banana", "a", "ñandú"], ["nixtwit", "ananas", "a", "中文", "nitwit"]
+    landmarks = ["nitwit", "banana", "a", "ñandú"]
+    terms = ["nixtwit", "ananas", "a", "中文", "nitwit"]
     expected = [[plain_kernel(term, landmark) for landmark in landmarks] for term in terms]
     assert Landmarks(landmarks).kernel(terms) == pytest.approx(np.array(expected), abs=1e-5)
 
@@ -62,12 +67,20 @@ def test_the_folded_machine_puts_its_examples_on_the_margin():
 def test_unseen_texts_are_told_apart(model):
     toxic = [with_insults(500 + n, INSULTS[n % 4], INSULTS[n % 3]) for n in range(100)]
     assert (model.scores(pa.array(toxic)) >= THRESHOLD).all()
-    assert (model.scores(pa.array([prose(700 + n, 60) for n in range(200)])) < THRESHOLD).mean() >= 0.98
+    clean = [prose(700 + n, 60) for n in range(200)]
+    assert (model.scores(pa.array(clean)) < THRESHOLD).mean() >= 0.98
 
 
 @pytest.mark.parametrize(
     "disguise",
-    [str.upper, ".".join, " ".join, lambda w: f"{w[:3]}x{w[3:]}", lambda w: w[:3] + w[2:], "**{}!!1".format],
+    [
+        str.upper,
+        ".".join,
+        " ".join,
+        lambda w: f"{w[:3]}x{w[3:]}",
+        lambda w: w[:3] + w[2:],
+        "**{}!!1".format,
+    ],
 )
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(model, disguise):
     texts = [with_insults(900, *map(disguise, pair)) for pair in combinations(INSULTS, 2)]
