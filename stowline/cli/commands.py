@@ -71,7 +71,7 @@ def cluster_table(spark: SparkSession, table_path: str, cluster_by: Sequence[str
 
 
 def add_primary_key(spark: SparkSession, table_path: str, key: Sequence[str]) -> DataFrame:
-    """Give a stored table a primary key that later writes must keep. Offending rows fail the job."""
+    """Give a stored table a primary key that later writes must keep. Offending rows fail it."""
     table = StoredTable(spark, table_path)
     try:
         table.add_primary_key(key)
@@ -83,7 +83,9 @@ def add_primary_key(spark: SparkSession, table_path: str, key: Sequence[str]) ->
 
 def train_detector(spark: SparkSession, notes_path: str, detector_file: str) -> DataFrame:
     """Learn phone numbers from marked notes, and save the detector. Returns its weights."""
-    detector = PhoneDetector.fit(marked_examples(spark.read.parquet(notes_path), "body", "phone_spans"))
+    detector = PhoneDetector.fit(
+        marked_examples(spark.read.parquet(notes_path), "body", "phone_spans")
+    )
     with open(detector_file, "x", encoding="utf-8") as file:
         file.write(detector.to_json())
     return spark.createDataFrame(list(detector.weights.items()), "feature string, log_odds double")

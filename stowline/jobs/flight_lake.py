@@ -29,8 +29,8 @@ def convert_to_lake(
     """Add flight CSV files to the lake's yearly Parquet folders, and return the lake's totals.
 
     A delivery adds the rows, or the further copies of a row, that the lake lacks. So late reports
-    join their year and a rerun adds nothing. Only with ``replace_years`` does each year in the files
-    replace its folder. A cell that does not fit its type fails the job.
+    join their year and a rerun adds nothing. Only with ``replace_years`` does each year in the
+    files replace its folder. A cell that does not fit its type fails the job.
     """
     require_outside(spark, csv_path, lake_path)
     csv_format = CsvFormat(multi_line=multi_line)

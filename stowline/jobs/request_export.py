@@ -30,7 +30,9 @@ def export_requests(
     # The position within the input tells copies of one row apart, so they cannot crowd a task.
     scattered = puts.withColumn("order", F.monotonically_increasing_id())
     batch_id = F.call_function("div", F.col("place") - 1, F.lit(max_puts)) + 1
-    body = F.to_json(F.create_map(F.lit(store_name), F.collect_list("put")), {"ignoreNullFields": True})
+    body = F.to_json(
+        F.create_map(F.lit(store_name), F.collect_list("put")), {"ignoreNullFields": True}
+    )
     numbered = with_position(scattered, ["order"], "place")
     requests = numbered.groupBy(batch_id.alias("batch_id")).agg(body.alias("body"))
     return StoredTable(rows.sparkSession, output_path).replace(requests)

@@ -59,11 +59,14 @@ def build_sales(database: Database, data_dir: str) -> Load:
     def enriched(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
         return balanced_join(rows, details, key, "left", unique_right=True)
 
-    orders = lowest("trade_orders", "order_id", "orderid", "order_date", "customer_id", "ship_country")
+    orders = lowest(
+        "trade_orders", "order_id", "orderid", "order_date", "customer_id", "ship_country"
+    )
     customers = lowest("trade_customers", "customerid", "customer_id", "companyname")
     products = lowest("products", "productid", "productid", "categoryid", "productname")
     lines = load_table(database.spark, data_dir, "order_details").select(*_LINES.columns)
-    orders, lines = enriched(orders, customers, "customer_id"), enriched(lines, products, "productid")
+    orders = enriched(orders, customers, "customer_id")
+    lines = enriched(lines, products, "productid")
     sales = conform(enriched(lines, orders, "orderid"), _LINES)
     net = net_value(F.col("unitprice"), F.col("quantity"), F.col("discount")).cast(_NET_VALUE)
     sales = sales.withColumns({"net_value": net, _MONTH: month_start(F.col("order_date"))})

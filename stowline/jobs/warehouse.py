@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 
 _ACCOUNT = TableSpec(
     "account",
-    (Field("table_name"), *(Field(f"rows_{name}", "bigint") for name in ("read", "loaded", "rejected"))),
+    (
+        Field("table_name"),
+        *(Field(f"rows_{name}", "bigint") for name in ("read", "loaded", "rejected")),
+    ),
 )
 _MALFORMED_REASON = "record:malformed"
 
@@ -129,10 +132,14 @@ def _load_export(
     database: Database, table: TableSpec, files: list[str], csv_format: CsvFormat
 ) -> tuple[str, int, int, int]:
     spark = database.spark
-    cells, layouts = read_csv_by_header(spark, files, table.columns, csv_format, keep_malformed=True)
+    cells, layouts = read_csv_by_header(
+        spark, files, table.columns, csv_format, keep_malformed=True
+    )
     _mismatches(layouts, table)
     load = load_cells(database, table, cells)
-    read, loaded, rejected = run_together(spark, cells.count, load.loaded.count, load.rejected.count)
+    read, loaded, rejected = run_together(
+        spark, cells.count, load.loaded.count, load.rejected.count
+    )
     if read != loaded + rejected:
         raise RuntimeError(f"{table.name}: {read} records read, but {loaded + rejected} stored")
     return table.name, read, loaded, rejected

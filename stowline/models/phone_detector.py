@@ -51,8 +51,9 @@ _BUILT_IN = {
 }
 
 # Digits may be those of any script, and blanks and dashes of any width.
-_BLANK, _DASH = r"\p{Zs}", r"[\p{Pd}−]"
-_NEXT_DIGIT = rf"(?:(?:{_BLANK}?{_DASH}{_BLANK}?|[./]|\)[-\p{{Zs}}]?|{_BLANK}?\(|{_BLANK})?\p{{Nd}})"
+_BLANK, _DASH = r"\p{Zs}", r"[\p{Pd}\u2212]"
+_SEPARATOR = rf"{_BLANK}?{_DASH}{_BLANK}?|[./]|\)[-{_BLANK}]?|{_BLANK}?\(|{_BLANK}"
+_NEXT_DIGIT = rf"(?:(?:{_SEPARATOR})?\p{{Nd}})"
 _SEVEN_DIGITS = rf"(?<!\p{{Nd}})(?:\+?\((?=\+?\p{{Nd}}{{1,6}}\)))?\+?\p{{Nd}}{_NEXT_DIGIT}{{6}}"
 _RUN = f"{_SEVEN_DIGITS}{_NEXT_DIGIT}*+"
 _LIST = rf"(?=[+(\p{{Nd}}]){_RUN}(?:(?i:[,;]? | / | or ){_RUN})*+"
@@ -64,7 +65,7 @@ _MAX_FEATURES, _MAX_SHAPES, _LEAST_SUPPORT = 600, 60, 3
 
 @dataclass(frozen=True)
 class PhoneDetector:
-    """Log-odds by feature, and known shapes with 9 for a digit. Untrained, it has the cues alone."""
+    """Log-odds by feature, and known shapes with 9 for a digit. Untrained, just the cues."""
 
     weights: Mapping[str, float] = field(default_factory=_BUILT_IN.copy)
     shapes: Sequence[str] = ()
@@ -117,7 +118,8 @@ class PhoneDetector:
             context = self._log_odds(_context_features(before, after, F.lit(column_name)))
 
             def one(_before: Column, number: Column, _after: Column) -> Column:
-                likely = context + self._log_odds(_form_features(number)) >= SENSITIVITIES[sensitivity]
+                log_odds = context + self._log_odds(_form_features(number))
+                likely = log_odds >= SENSITIVITIES[sensitivity]
                 is_phone = likely | number.rlike(phones.PHONE_IN_TEXT)
                 return F.when(is_phone, _redacted(F.lit(mask), 1)).otherwise(_redacted(number, 0))
 
@@ -136,7 +138,7 @@ class PhoneDetector:
         """One number of a run. It is divided at a blank only if a known shape lies on one side."""
         if not self.shapes:
             return _RUN
-        known = "(?:" + "|".join(re.escape(shape) for shape in self.shapes).replace("9", r"\p{Nd}") + ")"
+        known = "(?:{})".format("|".join(map(re.escape, self.shapes))).replace("9", r"\p{Nd}")
         last = f"{known}(?!{_NEXT_DIGIT})"
         first = f"(?:{known}|{_SEVEN_DIGITS}{_NEXT_DIGIT}{{0,10}}?)(?={_BLANK}{last})"
         return rf"(?<!\p{{Nd}})(?:{last}|{first}|{known}(?={_BLANK}{_SEVEN_DIGITS})|{_RUN})"
@@ -194,7 +196,9 @@ def _context_features(before: Column, after: Column, column_name: Column) -> Col
     # The sentence so far. A stop right before the number may end an abbreviation, as in "Tel.".
     recent = F.lower(F.right(before, F.lit(_CONTEXT_CHARACTERS)))
     lead_in = F.regexp_replace(recent, r"(?s).*[.!?;\n](?=.*\p{L})", "")
-    follow_up = F.regexp_extract(F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS))), r"^[^.!?;\n]*", 0)
+    follow_up = F.regexp_extract(
+        F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS))), r"^[^.!?;\n]*", 0
+    )
     announcement = F.when(F.trim(before) == "", F.lower(column_name)).otherwise(lead_in)
     nearest_cue = (
         F.when(announcement.rlike(f"(?s)(?:{_PHONE_CUE})(?!.*(?:{_OTHER_CUE}))"), "phone cue")
@@ -227,7 +231,9 @@ def _pieces(text: Column, pattern: str) -> Column:
     ).cast("array<struct<before string, match string, after string>>")
 
 
-def _rewrite(text: Column, pattern: str, change: Callable[[Column, Column, Column], Column]) -> Column:
+def _rewrite(
+    text: Column, pattern: str, change: Callable[[Column, Column, Column], Column]
+) -> Column:
     """The text with each match replaced by the ``text`` that ``change`` gives; counts add up."""
 
     def rewritten(piece: Column) -> Column:
@@ -239,7 +245,8 @@ def _rewrite(text: Column, pattern: str, change: Callable[[Column, Column, Colum
         return _redacted(F.array_join(parts["text"], ""), count)
 
     # The array of one element gives the parts a name, so that they are worked out only once.
-    return F.transform(F.array(F.flatten(F.transform(_pieces(text, pattern), rewritten))), joined)[0]
+    parts = F.flatten(F.transform(_pieces(text, pattern), rewritten))
+    return F.transform(F.array(parts), joined)[0]
 
 
 def _redacted(text: Column, count: Column | int) -> Column:

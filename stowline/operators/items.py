@@ -188,7 +188,9 @@ def _parsed(requests: DataFrame, store_name: str) -> DataFrame:
         return F.struct(F.struct(texts))
 
     text = F.concat(F.lit(f'{{"{_END}":['), "body", F.lit(f',{{"{_END}":true}}]}}'))
-    loose = F.try_variant_get(F.try_parse_json(text), f"$.{_END}", schema("map<string, map<string, variant>>"))
+    loose = F.try_variant_get(
+        F.try_parse_json(text), f"$.{_END}", schema("map<string, map<string, variant>>")
+    )
     lenient = F.transform(
         loose, lambda part: F.struct(F.transform(part[store_name], plain_entry), part[_END])
     ).cast(schema(ITEM_TYPE))
@@ -204,7 +206,9 @@ def _last_of_each_name(item: Column) -> Column:
     names = F.map_keys(item)
     last = F.filter(
         F.map_entries(item),
-        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(item)), entry["key"]),
+        lambda entry, index: ~F.array_contains(
+            F.slice(names, index + 2, F.size(item)), entry["key"]
+        ),
     )
     repeats = F.size(F.array_distinct(names)) < F.size(item)
     return F.when(repeats, F.map_from_entries(last)).otherwise(item)

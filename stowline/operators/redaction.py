@@ -32,7 +32,9 @@ class RedactionPolicy:
             raise ValueError(f"the sensitivity must be one of {', '.join(SENSITIVITIES)}")
 
     @classmethod
-    def of(cls, mask: str, sensitivity: str | None, detector: PhoneDetector | None) -> RedactionPolicy:
+    def of(
+        cls, mask: str, sensitivity: str | None, detector: PhoneDetector | None
+    ) -> RedactionPolicy:
         """The policy of a job's options. A sensitivity alone asks for the built-in detector."""
         if sensitivity is None:
             return cls(mask, detector=detector)
@@ -62,7 +64,9 @@ def redact_table(
     """
     names = text_columns(rows.drop(*spare))
     if policy.detector:
-        cells = F.array(*(F.struct(F.lit(name).alias("name"), column(name).alias("cell")) for name in names))
+        cells = F.array(
+            *(F.struct(F.lit(name).alias("name"), column(name).alias("cell")) for name in names)
+        )
         found = F.transform(cells, lambda one: policy.redact(one["cell"], one["name"]))
         counts = {name: F.col("_found")[index]["count"] for index, name in enumerate(names)}
         masked = {name: F.col("_found")[index]["text"] for index, name in enumerate(names)}
@@ -70,7 +74,9 @@ def redact_table(
         found = F.array(*(phones.count_in_cell(column(name)) for name in names))
         counts = {name: F.col("_found")[index] for index, name in enumerate(names)}
         masked = {name: phones.redact_cell(column(name), policy.mask) for name in names}
-    redacted = {name: F.when(counts[name] > 0, masked[name]).otherwise(column(name)) for name in names}
+    redacted = {
+        name: F.when(counts[name] > 0, masked[name]).otherwise(column(name)) for name in names
+    }
     return rows.withColumn("_found", found).select(
         *(redacted.get(name, column(name)).alias(name) for name in rows.columns),
         entity_report(counts),

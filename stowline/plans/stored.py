@@ -66,9 +66,12 @@ def sale_tables_sql_session(
     The names ``Product`` and ``SaleProducts`` stay usable in the session.
     """
     products, sale = _sale_tables(spark, data_dir, output)
+    products.register("Product")
+    sale.register("SaleProducts")
     reads = []
-    for stage in campaign_steps(campaign, products.register("Product"), sale.register("SaleProducts")):
-        table, price = ("Product", "listprice") if stage == "updated" else ("SaleProducts", "saleprice")
+    for stage in campaign_steps(campaign, products, sale):
+        table = "Product" if stage == "updated" else "SaleProducts"
+        price = "listprice" if stage == "updated" else "saleprice"
         labels = f"'{stage}' AS stage, '{table}' AS table_name"
         reads.append(spark.sql(f"SELECT {labels}, productid, {price} AS price FROM {table}"))
     return reduce(DataFrame.union, reads)
@@ -110,7 +113,9 @@ def customer_add_primary_key(
             accepted, offending = True, step() or 0
         except KeyViolation as refusal:
             accepted, offending = False, refusal.rows.count()
-        report.append((number, accepted, offending, stored.read().count(), bool(stored.primary_key)))
+        report.append(
+            (number, accepted, offending, stored.read().count(), bool(stored.primary_key))
+        )
     schema = "step int, accepted boolean, offending_rows bigint, rows_after bigint, has_key boolean"
     return spark.createDataFrame(report, schema)
 
@@ -133,7 +138,8 @@ def store_request_export(
     rows = load_table(spark, data_dir, table)
     entries = read_entries(export_requests(rows, output or scratch_path(spark, "requests")))
     own_key = F.map_values(F.col("item")[key])[0].cast(rows.schema[key].dataType).alias(key)
-    return entries.select(own_key, "batch_id", F.explode("item").alias("attribute", "tagged")).select(
+    attributes = F.explode("item").alias("attribute", "tagged")
+    return entries.select(own_key, "batch_id", attributes).select(
         key,
         "attribute",
         F.explode("tagged").alias("tag", "value"),

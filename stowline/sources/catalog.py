@@ -151,7 +151,8 @@ def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None
     described = dict(spark.sql(f"DESCRIBE DATABASE EXTENDED {_identifier(name)}").collect())
     if f"({_MADE_BY},{spark.sparkContext.applicationId})" not in described["Properties"]:
         raise PermissionError(f"the database {name} was not made by this run; drop it in SQL")
-    if not cascade and not spark.sql(f"SHOW TABLES IN {_identifier(name)}").where("NOT isTemporary").isEmpty():
+    tables = spark.sql(f"SHOW TABLES IN {_identifier(name)}").where("NOT isTemporary")
+    if not cascade and not tables.isEmpty():
         raise DatabaseNotEmpty(f"the database {name} holds tables")
     spark.sql(f"DROP DATABASE {_identifier(name)} {'CASCADE' if cascade else 'RESTRICT'}")
 

@@ -118,7 +118,10 @@ def read_csv(
             raise ValueError(f"{layout.files[0]}: the header does not conform to {fields.names}")
     cells = ((_cell(index), field) for index, field in enumerate(fields))
     return records.where(_is_whole_or_fail(len(fields))).select(
-        *((c.cast if strict else c.try_cast)(field.dataType).alias(field.name) for c, field in cells),
+        *(
+            (c.cast if strict else c.try_cast)(field.dataType).alias(field.name)
+            for c, field in cells
+        ),
         *([F.col("file").alias(source_file)] if source_file else []),
     )
 
@@ -142,7 +145,9 @@ def read_csv_by_header(
     layouts = find_layouts(spark, paths, csv_format)
     for layout in layouts:
         if not layout.is_usable and not keep_malformed:
-            raise ValueError(f"the header of {layout.files[0]} has an empty or repeated column name")
+            raise ValueError(
+                f"the header of {layout.files[0]} has an empty or repeated column name"
+            )
     if not (columns := all_columns(layouts) if columns is None else list(columns)):
         raise ValueError(f"no CSV file with a header under {paths}")
     if not layouts:
@@ -215,12 +220,15 @@ def _records(
     reader = spark.read.schema(text_schema([*names, "unfit"])).options(**options)
     text = f"coalesce(unfit, concat_ws({_sql_text(csv_format.delimiter)}, {', '.join(names)}))"
     files = reader.csv(paths, columnNameOfCorruptRecord="unfit")
-    records = _divided(files.selectExpr("_metadata.file_path AS file", f"{text} AS text"), csv_format)
+    records = _divided(
+        files.selectExpr("_metadata.file_path AS file", f"{text} AS text"), csv_format
+    )
     if not csv_format.multi_line:
         return records
     # An unclosed quote swallows the lines after it. Each of them gets its own chance.
     lines = rf"filter(split(record, '\r?\n'), line -> {_has_text('line', csv_format)})"
-    apart = f"transform({lines}, line -> struct(line AS record, {_cells('line', csv_format)} AS cells))"
+    own_record = f"struct(line AS record, {_cells('line', csv_format)} AS cells)"
+    apart = f"transform({lines}, line -> {own_record})"
     mended = f"if(cells IS NULL, {apart}, array(struct(record, cells)))"
     return records.selectExpr("file", f"inline({mended})")
 

@@ -25,7 +25,7 @@ def first_lines(scan: DataFrame) -> dict[str, str]:
     else:
         with ThreadPoolExecutor(FEW_FILES or 1) as pool:
             found = zip(files, list(pool.map(partial(first_line, spark), files)))
-    return {file: line.removeprefix("﻿").removesuffix("\r") for file, line in found if line}
+    return {file: line.removeprefix("\ufeff").removesuffix("\r") for file, line in found if line}
 
 
 def _read_on_executors(spark: SparkSession, files: list[str]) -> list[tuple[str, str]]:

@@ -82,10 +82,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def first_line(spark: SparkSession, file: str) -> str:
-    """A file's first line that is not empty, up to its LF. Only the start of the file is fetched."""
+    """A file's first line that is not empty, up to its LF. The rest is not fetched."""
     codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(spark._jsc.hadoopConfiguration())
     file_system, location = _locate(spark, file)
-    stream, codec, line = file_system.open(location), codecs.getCodec(location), _hadoop(spark, "io.Text")()
+    stream, codec = file_system.open(location), codecs.getCodec(location)
+    line = _hadoop(spark, "io.Text")()
     content = codec.createInputStream(stream) if codec else stream
     with closing(_hadoop(spark, "util.LineReader")(content, b"\n")) as reader:
         while reader.readLine(line) and not line.getLength():

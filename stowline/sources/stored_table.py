@@ -163,7 +163,9 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The replaced, merged and abandoned folders, which no new reader will open."""
         current = self._required_state().folders
-        numbers = (int(name) for name in storage.list_names(self.spark, self.path) if name.isdigit())
+        numbers = (
+            int(name) for name in storage.list_names(self.spark, self.path) if name.isdigit()
+        )
         return [self._folder(n) for n in numbers if n < current[-1] and n not in current]
 
     def _write_once(self, kind: str, rows: DataFrame, token: str | None) -> DataFrame:
@@ -245,12 +247,16 @@ class StoredTable:
             versions = versions.withColumn("_newest", newest).where(f"{_WRITE_NUMBER} = _newest")
         return versions.drop(_WRITE_NUMBER, "_newest")
 
-    def _scan(self, state: _State, folders: Sequence[int], parts: Sequence | None = None) -> DataFrame:
+    def _scan(
+        self, state: _State, folders: Sequence[int], parts: Sequence | None = None
+    ) -> DataFrame:
         divided = [] if parts is None else [number for number in folders if number in state.divided]
         wanted = (self._folder(n, f"{_PART}={part}") for n, part in product(divided, parts or ()))
         paths = [self._folder(number) for number in folders if number not in divided]
         paths += (path for path in wanted if storage.exists(self.spark, path))
-        reader = self.spark.read.schema(StructType.fromJson(state.schema).add(_WRITE_NUMBER, "long"))
+        reader = self.spark.read.schema(
+            StructType.fromJson(state.schema).add(_WRITE_NUMBER, "long")
+        )
         return reader.parquet(*map(storage.escape_glob, paths), recursiveFileLookup=True)
 
     def _refresh_view(self) -> None:

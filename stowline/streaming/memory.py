@@ -167,9 +167,12 @@ def track_alarm_changes(
             return remember(restart, changes, token)
         before = machines.lookup(changed).withColumnRenamed("last_hour", "hour_before")
         restart = restart.join(before, "instance_id", "left")
-        with cached(restart.withColumn("last_hour", F.greatest("last_hour", "hour_before"))) as restart:
+        restart = restart.withColumn("last_hour", F.greatest("last_hour", "hour_before"))
+        with cached(restart):
             known = _known_changes(history, restart)
-            changes = history.upsert(_revised_changes(metric, known, restart, threshold, in_a_row), token)
+            changes = history.upsert(
+                _revised_changes(metric, known, restart, threshold, in_a_row), token
+            )
             settled = known.where(F.col("minute_start") < F.col("since")).drop("since")
             remember(restart, settled.union(changes.dropna()), token)
 
@@ -303,7 +306,9 @@ def _minutes_to_replay(metric: StoredTable, restart: DataFrame, in_a_row: int) -
     machines = restart.select(F.floor(lead_in / 60).alias(HOUR), "instance_id")
     furthest = machines.orderBy(HOUR).take(MAX_NAMED_VALUES)
     first, fleet = (furthest[0][HOUR], furthest[-1][HOUR]) if furthest else (0, 0)
-    stragglers = [machine for hour, machine in furthest if hour < fleet or len(furthest) < MAX_NAMED_VALUES]
+    stragglers = [
+        machine for hour, machine in furthest if hour < fleet or len(furthest) < MAX_NAMED_VALUES
+    ]
     wanted = equals_any(F.col("instance_id"), stragglers)
     if len(stragglers) < len(furthest):
         wanted |= F.col(HOUR) >= fleet

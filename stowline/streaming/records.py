@@ -159,13 +159,16 @@ def collapse_retries(records: DataFrame, output: str, every: str | None = None)
                 earlier = kept.lookup(rows.select(digest))
                 contents, puts = contents.join(earlier, "digest", "left_anti"), puts.union(earlier)
             payloads.append(contents, token)
-            kept.upsert(puts.groupBy("digest").agg(*first_of_all).sortWithinPartitions("digest"), token)
+            kept.upsert(
+                puts.groupBy("digest").agg(*first_of_all).sortWithinPartitions("digest"), token
+            )
         # Records are marked as seen last, so a repeated batch still finds them new until then.
         with unseen(seen, rows.select(*seen.key)) as fresh:
             seen.append(by_hour(fresh), token)
 
     run_batches(_dated(records), output, handle, every)
-    return kept.read().join(payloads.read(), "digest").select(_SEQUENCE, *put, "arrived_at", "put_count")
+    first_puts = kept.read().join(payloads.read(), "digest")
+    return first_puts.select(_SEQUENCE, *put, "arrived_at", "put_count")
 
 
 def rank_products(

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stowline.sources.storage import cached, subpath
 from stowline.sources.stored_table import StoredTable

@@ -94,7 +94,8 @@ def test_the_warehouse_accounts_for_every_row_once(database, exports):
 def test_rows_appended_with_another_line_end_all_count(spark, exports, tmp_path):
     header = "orderid,productid,unitprice,quantity,discount\r\n"
     write_file(Path(exports) / "orders_details.csv.1", header + "10,2,1,1,0\n" * 1000)
-    assert rows_of(write_top_products(spark, exports, str(tmp_path / "out"), 1)) == [(2, "Rye", 1000)]
+    ranking = write_top_products(spark, exports, str(tmp_path / "out"), limit=1)
+    assert rows_of(ranking) == [(2, "Rye", 1000)]
 
 
 def test_broken_lines_are_rejected_one_by_one(database, tmp_path):

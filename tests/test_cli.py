@@ -131,7 +131,8 @@ def test_redaction_by_rule_or_by_detector(run, tmp_path, options, note):
 
 
 def test_all_redacting_jobs_follow_one_policy(run, sample_dir, tmp_path):
-    note, detector = "Call 030/555 01 42. Invoice 555-0143 is still open.", tmp_path / "detector.json"
+    note = "Call 030/555 01 42. Invoice 555-0143 is still open."
+    detector = tmp_path / "detector.json"
     run("train-detector", notes_path=f"{sample_dir}/contact_notes.parquet", detector_file=detector)
     policy = {"mask": "[$1\\]", "sensitivity": "LOW", "detector": detector}
     files = Path(write_file(tmp_path / "files" / "a.csv", f"body\n{note}\n")).parent

@@ -57,7 +57,9 @@ def test_swapped_columns_fail_a_read_by_position(spark, tmp_path):
 @pytest.mark.parametrize("count", [200, 60_000], ids=["small", "over 8 MiB"])
 def test_one_grammar_holds_at_every_size(spark, tmp_path, multi_line, count):
     rng = random.Random(count)
-    notes = {"plain": "plain", "a\rb": "a\rb", '"say ""a, b"""': 'say "a, b"', '"cr\r"': "cr\r", "": None}
+    notes = {
+        "plain": "plain", "a\rb": "a\rb", '"say ""a, b"""': 'say "a, b"', '"cr\r"': "cr\r", "": None
+    }
     notes |= {"x" * 1500: "x" * 1500, '5" nail': '5" nail'}
     notes |= {'"two\r\n\nlines"': "two\r\n\nlines"} if multi_line else {}
     written = [rng.choice(list(notes)) for _ in range(count)]
@@ -85,7 +87,7 @@ def test_a_malformed_record_fails_the_read_or_is_handed_back(spark, tmp_path, mu
 def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, monkeypatch, few_files):
     monkeypatch.setattr(headers, "FEW_FILES", few_files)
     write_file(tmp_path / "a.csv", "customerid,city,fax\n01,Graz,none\n")
-    write_file(tmp_path / "b [50%+].csv", '﻿City,Customer_ID\r\n"Bad\r\nIschl",02\r\n')
+    write_file(tmp_path / "b [50%+].csv", '\ufeffCity,Customer_ID\r\n"Bad\r\nIschl",02\r\n')
     write_file(tmp_path / "deep" / "c.csv", "\ncustomer_id\n03")
     write_file(tmp_path / "empty.csv", "")
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"customerid,city,fax\n04,Linz,\n"))

@@ -83,7 +83,9 @@ def test_what_cannot_be_stored_is_set_aside_once(spark, store):
 
 @pytest.mark.parametrize("tail", [',"x":1', "}", "]", ",{}", '],"x":[1', " x"])
 def test_nothing_may_follow_the_json_of_a_request(spark, tail):
-    entries = items.read_entries(frame_of(spark, WRITE_REQUESTS, [(1, request(put("a", "1")) + tail)]))
+    entries = items.read_entries(
+        frame_of(spark, WRITE_REQUESTS, [(1, request(put("a", "1")) + tail)])
+    )
     assert rows_of(entries.select("refusal")) == [("unreadable_file",)]
 
 

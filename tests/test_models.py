@@ -3,8 +3,6 @@
 The reviews in this file are made up for the tests.
 """
 
-import random
-
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F

@@ -6,7 +6,6 @@ All phone numbers in this file are made up for the tests.
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from stowline.models.phone_detector import (
     SENSITIVITIES,
@@ -23,7 +22,7 @@ MASKED = [
     "030/555 01 42",
     "555–0142",
     "212 - 555 - 0142",
-    "084 555 0196",
+    "084\u00a0555\u00a00196",
     "０３０-５５５０１４２",
     "٠٣٠-٥٥٥٠١٤٢",
     "+39 (0)98 555 01 42",
@@ -44,19 +43,24 @@ def detectors(spark, sample_dir):
     notes = load_table(spark, sample_dir, "contact_notes").where("year(written_on) < 2024")
     return {
         "built in": PhoneDetector(),
-        "by columns": PhoneDetector.fit(column_examples(load_table(spark, sample_dir, "trade_customers"))),
+        "by columns": PhoneDetector.fit(
+            column_examples(load_table(spark, sample_dir, "trade_customers"))
+        ),
         "by marks": PhoneDetector.fit(marked_examples(notes, "body", "phone_spans")),
     }
 
 
 def redacted(spark, detector, notes, sensitivity="HIGH"):
     table = frame_of(spark, "id int, note string", enumerate(notes))
-    return [row[1] for row in rows_of(redact_table(table, RedactionPolicy("#", sensitivity, detector)))]
+    return [
+        row[1] for row in rows_of(redact_table(table, RedactionPolicy("#", sensitivity, detector)))
+    ]
 
 
 @pytest.mark.parametrize("training", ["built in", "by columns", "by marks"])
 def test_national_forms_are_masked_whole_and_look_alikes_spared(spark, detectors, training):
-    notes = [f"call us on {number}." for number in MASKED] + SPARED + ["01 55 50 14 22 01 55 50 14 23"]
+    notes = [f"call us on {number}." for number in MASKED] + SPARED
+    notes.append("01 55 50 14 22 01 55 50 14 23")
     *found, two_in_a_row = redacted(spark, detectors[training], notes)
     assert found == ["call us on #."] * len(MASKED) + SPARED
     assert two_in_a_row in ("#", "# #")
@@ -74,7 +78,8 @@ def test_precision_and_recall_on_shapes_that_training_lacks(spark, sample_dir, d
     known = {shape(one) for day, body, _ in notes if day.year < 2024 for one in numbers(body)}
     later = [(body, spans) for day, body, spans in notes if day.year >= 2024]
     judged = []
-    for (body, spans), result in zip(later, redacted(spark, detectors["by marks"], [b for b, _ in later])):
+    results = redacted(spark, detectors["by marks"], [body for body, _ in later])
+    for (body, spans), result in zip(later, results):
         marked = [body[span["start"] - 1 :][: span["length"]] for span in spans]
         new = (one for one in numbers(body) if shape(one) not in known)
         judged += [(any(mark in one for mark in marked), one not in result) for one in new]
@@ -100,7 +105,10 @@ def test_numbers_in_one_run_are_told_apart_by_their_shapes(spark, detectors):
 
 def test_a_higher_sensitivity_redacts_more(spark):
     notes = ["call us on 040-5550142", "maybe +49 555 0142", "maybe 55501421234", "due 2019-01-19"]
-    counts = ["".join(redacted(spark, PhoneDetector(), notes, level)).count("#") for level in SENSITIVITIES]
+    counts = [
+        "".join(redacted(spark, PhoneDetector(), notes, level)).count("#")
+        for level in SENSITIVITIES
+    ]
     assert counts == [1, 2, 3]
 
 
@@ -109,7 +117,8 @@ def test_without_both_classes_the_built_in_rules_apply_with_a_warning(spark, cap
     staff = frame_of(spark, "homephone string, birthdate string", [("(71) 555-4848", "1955-03-04")])
     detector = PhoneDetector.fit(column_examples(staff.select("birthdate")))
     assert "one class" in caplog.text
-    assert redact_table(staff, RedactionPolicy("#", sensitivity, detector)).first()[:2] == ("#", "1955-03-04")
+    masked = redact_table(staff, RedactionPolicy("#", sensitivity, detector))
+    assert masked.first()[:2] == ("#", "1955-03-04")
 
 
 def test_a_saved_detector_is_the_same_and_holds_no_number(detectors):
@@ -121,7 +130,7 @@ def test_a_saved_detector_is_the_same_and_holds_no_number(detectors):
 def test_the_detector_misses_nothing_that_the_text_rule_finds(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = privacy.phone_entity_detection_model(spark, data_dir).collect()
-    by_rule = privacy.review_text_redaction(spark, data_dir).where(F.col("phone_count") > 0).collect()
+    by_rule = privacy.review_text_redaction(spark, data_dir).where("phone_count > 0").collect()
     in_reviews = {row.row_key for row in found if row.table_name == "product_reviews"}
     assert in_reviews >= {str(row.num) for row in by_rule}
     assert not any(re.search(r"\(\d{3}\) ?\d{3}-\d{4}", row.redacted_text) for row in found)

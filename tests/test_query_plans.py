@@ -69,7 +69,9 @@ def test_a_batch_costs_the_same_when_the_history_is_ten_times_as_long(spark, tmp
 
 def test_a_lookup_of_few_keys_reads_only_their_pages(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["digest"])
-    table.replace(spark.range(600_000, numPartitions=1).selectExpr("format_string('%09d', id) AS digest"))
+    table.replace(
+        spark.range(600_000, numPartitions=1).selectExpr("format_string('%09d', id) AS digest")
+    )
     wanted = [("000000005",), ("000599990",)]
     found = table.lookup(frame_of(spark, "digest string", wanted))
     assert rows_of(found) == wanted and scanned_rows(found) <= 60_000

@@ -264,14 +264,17 @@ def test_each_file_is_redacted_once_even_if_a_run_is_cut_off(spark, tmp_path):
 
     write_file(tmp_path / "in" / "late" / "b.csv", "id,tel\nB,none\n")
     for number, finished in (2, False), (1, True):
-        with pytest.raises(StreamingQueryException), crash_at_write(tmp_path / "out", number, finished):
+        crash = crash_at_write(tmp_path / "out", number, finished)
+        with pytest.raises(StreamingQueryException), crash:
             run()
     assert run() == [("A", "******"), ("A", "******"), ("B", "none")]
 
 
 def test_no_odd_file_holds_up_later_deliveries(spark, tmp_path):
     def run():
-        return rows_of(redact_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), mask="#"))
+        return rows_of(
+            redact_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), mask="#")
+        )
 
     write_file(tmp_path / "in" / "a.csv", "id,tel\nA,none\n")
     run()

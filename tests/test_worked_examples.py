@@ -39,7 +39,9 @@ TABLES = {
         (12, 9, Decimal("7.00"), MAR_1, FEB_29),
         (13, None, None, JAN_31, JAN_31),
     ],
-    "products": ["productid productname categoryid", (1, "Tea", 5), (1, "Rye", None), (2, "Oats", 6)],
+    "products": [
+        "productid productname categoryid", (1, "Tea", 5), (1, "Rye", None), (2, "Oats", 6)
+    ],
     "trade_customers": ["customerid companyname", ("A", "Zed"), ("A", "Acme")],
     "trade_orders": [
         "order_id customer_id order_date required_date shipped_date ship_via freight ship_country",
@@ -55,7 +57,8 @@ TABLES = {
         (9, 3, "1.10", "007", "0"),
     ],
     "product_reviews": [
-        "num review_id product_id star_rating helpful_votes verified_purchase review_date sentiment_grcry",
+        "num review_id product_id star_rating helpful_votes verified_purchase"
+        " review_date sentiment_grcry",
         (1, "r1", "P", "5", "3", "1 \t(Y)", "2/1/24", "positive"),
         (2, "r1", "P", "1", "9", "1 \t(Y)", "2/1/24", "negaitve"),
         (3, None, "P", "2", "x", "0 \t(N)", "2/29/24", "negaitve"),
