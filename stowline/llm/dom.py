@@ -48,7 +48,9 @@ STOCK_PHRASES = re.compile(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
+_SET_TEXT = HEADINGS | {"p", "pre", "dd", "td", "th", "figcaption"}
 _SHORT_BLOCK = 200
+_LONGEST_NAME = 40
 TEXT = "#text"
 
 
@@ -64,6 +66,7 @@ class Node:
     characters: int = 0
     linked: int = 0
     paragraphs: int = 0
+    opening: str = ""
     holds: set[str] = field(default_factory=set)
 
     @property
@@ -91,6 +94,8 @@ def parse(html: str) -> list[Node]:
         parent.linked += node.linked
         parent.paragraphs += node.characters - node.linked > 40
         parent.holds |= node.holds
+        if node.characters:
+            parent.opening = parent.tag if parent.tag in _SET_TEXT else node.opening
     kept, places = [], {-1: -1}
     for index, node in enumerate(builder.nodes):
         if node.characters or not index:
@@ -117,6 +122,7 @@ def describe(nodes: list[Node]) -> list[list[str]]:
             features += (
                 f"tag {node.tag} {zone} title {place}",
                 f"{kind} title {place}",
+                f"{node.tag} opens with {node.opening}, paragraphs {node.paragraphs > 0}, {zone}",
                 f"{kind} share {share}",
                 f"{kind} size {node.characters.bit_length() // 2}",
                 f"{kind} paragraphs {min(node.paragraphs, 3)}",
@@ -187,6 +193,7 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._run).split()):
             parent = self._stack[-1].node
             leaf = Node(TEXT, parent, self.nodes[parent].depth + 1, text=text, characters=len(text))
+            leaf.opening = "a name" if len(text) < _LONGEST_NAME else "text"
             leaf.linked = min(self._linked, len(text))
             if len(text) < _SHORT_BLOCK and STOCK_PHRASES.search(text.lower()):
                 leaf.holds.add("stock phrase")

@@ -107,16 +107,18 @@ class _Composer:
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = self._random.choice(["<a>{}</a>", "{} says:", "{}"]).format(self._words(1, 2))
+            name = self._words(1, 3)
+            author = self._random.choice(["<a>{}</a>", "{} says:", "{}", "{}"]).format(name)
+            author = self._random.choice(["<div>{}</div>", "<b>{}</b>"]).format(author)
             body = self._several(1, 2, lambda: f"<p>{self._words(4, 90)}</p>")
-            reply = self._maybe(0.5, lambda: "<a>Reply</a>")
-            return f"<{tag}><div>{author}</div>{body}{reply}</{tag}>" if signed else body
+            reply = self._maybe(0.3, lambda: "<a>Reply</a>")
+            return f"<{tag}>{author}{body}{reply}</{tag}>" if signed else body
 
         tag = self._random.choice(
             ["div", "li", "article" if self._dialect == "semantic" else "div"]
         )
         signed = self._dialect == "anonymous" or self._random.random() < 0.7
-        heading = self._maybe(0.6, lambda: "<h3>Comments</h3>")
+        heading = self._maybe(0.4, lambda: "<h3>Comments</h3>")
         thread = heading + self._several(1, 5, comment) + self._maybe(0.3, self._form)
         return self._box(thread, self._random.choice(["div", "section"]))
 
