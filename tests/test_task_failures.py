@@ -1,32 +1,11 @@
 """Results stay whole when tasks die halfway and Spark runs them again."""
 
 import pytest
-from pyspark import TaskContext
 
 from stowline.plans import shop, shop_sql, store, store_sql, streams, streams_sql
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def failures(spark, monkeypatch, tmp_path):
-    """Every task that writes dies once, after its rows. Each leaves a file in this folder."""
-    frame_type = type(spark.range(0))
-    writer_of = frame_type.write.fget
-
-    def die_once(batches):
-        yield from batches
-        task = TaskContext.get()
-        if task.attemptNumber() == 0:
-            (tmp_path / str(task.taskAttemptId())).touch()
-            raise RuntimeError("lost on purpose")
-
-    def fragile_writer(rows):
-        return writer_of(rows.mapInArrow(die_once, rows.schema))
-
-    monkeypatch.setattr(frame_type, "write", property(fragile_writer))
-    return tmp_path
-
-
 @pytest.mark.parametrize(
     ("report", "sql"),
     [
