@@ -173,11 +173,17 @@ class _TreeBuilder(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            heights = reversed(range(len(self._stack)))
-            self._close_from(next(height for height in heights if self._stack[height].tag == tag))
-        elif tag in ("p", "br"):
-            self.handle_data(" ")
+        if not self._open_tags[tag]:
+            return self.handle_data(" " if tag in ("p", "br") else "")
+        heights = reversed(range(len(self._stack)))
+        height = next(height for height in heights if self._stack[height].tag == tag)
+        element = self._stack[height]
+        if element.height < height < self._stack[-1].height and not element.unseen:
+            # An inline element cannot end the blocks that were opened inside it.
+            self._stack[height] = element._replace(tag="")
+            self._open_tags[tag] -= 1
+        else:
+            self._close_from(height)
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:

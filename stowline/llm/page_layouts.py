@@ -65,6 +65,7 @@ class _Composer:
             [
                 ("", "h2", 1),
                 ("", "h3", 1),
+                ("", "h4", 1),
                 ("", "pre", 1),
                 ("", "blockquote", 1),
                 ("blockquote", "p", 2),
@@ -73,6 +74,7 @@ class _Composer:
                 ("figure", "figcaption", 1),
                 ("ul", "li", 5),
                 ("ol", "li", 5),
+                ("dl", "dt", 3),
                 ("dl", "dd", 3),
                 ("table tr", "td", 4),
                 ("table tr", "th", 4),

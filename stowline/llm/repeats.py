@@ -33,6 +33,8 @@ SPAN_BITS = 32
 _LOW = (1 << SPAN_BITS) - 1
 
 _TILE_TOKENS = 1 << 15
+# Periodic text keeps one anchor however long it is. Cut up, it merges into a few stretches.
+_LONGEST_STRETCH = 840
 _MERGED_AT_A_TIME = 1 << 17
 _BUCKET_BYTES = 1 << 20
 _MAX_CROWDED_ANCHORS = 1 << 16
@@ -242,7 +244,9 @@ def _by_anchor(windows: Windows, passages: list[_Stretch]) -> Iterator[_Stretch]
     tokens = [windows.split(text) for (_, text), _ in passages]
     runs = anchor_runs([windows.numbers(row) for row in tokens], windows.width)
     for row, first, stop, anchor, _ in zip(*(column.tolist() for column in runs)):
-        yield (anchor, windows.text_of(tokens[row], first, stop)), _moved(passages[row][1], first)
+        for start in range(first, stop, _LONGEST_STRETCH):
+            text = windows.text_of(tokens[row], start, min(stop, start + _LONGEST_STRETCH))
+            yield (anchor, text), _moved(passages[row][1], start)
 
 
 def _thinned(windows: Windows, stretches: list[_Stretch], crowded: set[int]) -> Iterator[_Stretch]:

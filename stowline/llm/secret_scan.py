@@ -68,13 +68,13 @@ _FINDINGS = "array<struct<kind string, start bigint, end bigint, guess_bits doub
 
 
 class Finding(NamedTuple):
-    """A secret at ``text[start:end]``, its guess cost, and the kinds of its cheapest parts."""
+    """A secret at ``text[start:end]``. One in a credential context has its cheapest guess too."""
 
     kind: str
     start: int
     end: int
-    guess_bits: float
-    parts: str
+    guess_bits: float | None = None
+    parts: str | None = None
 
 
 def with_secrets(
@@ -110,7 +110,7 @@ def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_GUESS_BITS)
         return Finding(kind, start, end, bits, "+".join(part.kind for part in parts))
 
     found = [
-        rated(kind, start, end)
+        rated(kind, start, end) if kind == "assign" else Finding(kind, start, end)
         for kind, pattern, shortest in RULES
         for start, end in _values(pattern, text)
         if end - start >= shortest

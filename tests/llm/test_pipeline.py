@@ -59,6 +59,16 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
     assert last(spark, docs, folder).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.repeated_words])
+def test_retried_tasks_change_no_result(spark, request, tmp_path, query):
+    rows = [(n, prose(n % 40, 90)) for n in range(60)]
+    folder = data_folder(spark, tmp_path / "data", rows, [], [])
+    expected = rows_of(query(spark, folder))
+    deaths = request.getfixturevalue("failures")
+    assert rows_of(query(spark, folder)) == expected
+    assert any(path.is_file() for path in deaths.iterdir())
+
+
 def test_held_out_toxicity_of_the_sample_corpus(spark, sample_dir):
     labels = dict(table_rows(sample_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, sample_dir).where("held_out").collect()
