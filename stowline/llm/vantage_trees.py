@@ -5,7 +5,11 @@ inequality, a fingerprint further than the radius from that boundary has no part
 
 The top of the tree is fitted on a sample and its leaves are the shards. Every fingerprint lives in
 one shard and visits those whose boundaries it overlaps; each task continues the tree over its
-shard. Visits start only from the inner side of a boundary, so every pair is compared at most once.
+shard. Visits start only from the inner side of a boundary, so a tree compares no pair twice.
+
+A tree over n fingerprints takes about n ** 1.75 steps, so millions of them get a forest instead.
+Cut into ``radius + 1`` blocks, two close fingerprints agree in at least one; there is a tree for
+each block and each value of its first bits. That changes the cost, never the pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.llm.arrays import changes
 from stowline.llm.components import LINK_SCHEMA, Forest
 from stowline.llm.tasks import Columns, map_batches
 from stowline.sources.sizing import shuffle_width
@@ -29,6 +34,10 @@ from stowline.sources.sizing import shuffle_width
 # The fingerprints that live in a shard, and the visitors that a task takes on at a time.
 SHARD_SIZE = 2 << 20
 
+# The fingerprints in one tree of a forest, as far as the bits of a block allow.
+TREE_SIZE = 1 << 16
+
+_MAX_TREE_BITS = 16
 _SMALLEST_SHARD = 256
 _SAMPLES_PER_SHARD = 32
 _LEAF_SIZE = 48
@@ -80,7 +89,33 @@ class Branch(NamedTuple):
     outer: Branch | int
 
 
-def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+class Blocks(NamedTuple):
+    """The ``bits`` from each of the ``shifts`` on choose a tree. Without bits there is one tree."""
+
+    shifts: range
+    bits: int
+
+    @classmethod
+    def for_size(cls, fingerprints: int, radius: int, tree_size: int) -> Blocks:
+        """A forest, if its smaller trees save more than putting everything into several costs."""
+        width = 64 // (radius + 1)
+        bits = min(width, _MAX_TREE_BITS, (fingerprints // tree_size).bit_length() - 1)
+        pays = bits > 0 and 2 ** (0.75 * bits) > radius + 1
+        return cls(range(0, width * (radius + 1), width), bits) if pays else cls(range(1), 0)
+
+    def trees(self, fingerprints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each tree that some of the fingerprints belong to, and those."""
+        for shift in self.shifts:
+            numbers = shift << self.bits | fingerprints >> shift & ((1 << self.bits) - 1)
+            order = np.argsort(numbers, kind="stable")
+            firsts = np.flatnonzero(changes(numbers[order]))
+            members = np.split(fingerprints[order], firsts[1:])
+            yield from zip(numbers[order[firsts]].tolist(), members)
+
+
+def hamming_links(
+    fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE, tree_size: int = TREE_SIZE
+) -> DataFrame:
     """Links with the same components as all pairs of fingerprints within ``radius`` bits.
 
     ``fingerprints`` has distinct values in ``node`` and is read several times. The sample decides
@@ -89,12 +124,16 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_
     nodes, total = fingerprints.select("node"), fingerprints.count()
     busy = min(shuffle_width(nodes.sparkSession), total // _SMALLEST_SHARD)
     shards = max(1, busy, math.ceil(total / shard_size))
-    sample = nodes.orderBy(F.xxhash64("node")).take(shards * _SAMPLES_PER_SHARD)
-    top = _top_of_tree(np.array([row.node for row in sample], np.int64).view(np.uint64), count())
-    routed = map_batches(
-        nodes, partial(_route_to_shards, top, radius), "shard int, visiting boolean, nodes binary"
+    rows = nodes.orderBy(F.xxhash64("node")).take(shards * _SAMPLES_PER_SHARD)
+    sample = np.array([row.node for row in rows], np.int64).view(np.uint64)
+    blocks = Blocks.for_size(total, radius, tree_size)
+    tops = {tree: _top_of_tree(members, count()) for tree, members in blocks.trees(sample)}
+    schema = "shard bigint, visiting boolean, nodes binary"
+    by_shard = (
+        map_batches(nodes, partial(_route_to_shards, blocks, tops, radius), schema)
+        .repartition(shards * len(blocks.shifts), "shard")
+        .sortWithinPartitions("shard", "visiting")
     )
-    by_shard = routed.repartition(shards, "shard").sortWithinPartitions("shard", "visiting")
     return map_batches(by_shard, partial(_search_shards, radius, shard_size), LINK_SCHEMA)
 
 
@@ -128,17 +167,18 @@ def _top_of_tree(sample: np.ndarray, shard_numbers: Iterator[int]) -> Branch | i
 
 
 def _route_to_shards(
-    top: Branch | int, radius: int, batches: Iterator[pa.RecordBatch]
+    blocks: Blocks, tops: dict[int, Branch | int], radius: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     arriving = (batch["node"].to_numpy().view(np.uint64) for batch in batches)
     for fingerprints in _gathered(arriving, SHARD_SIZE):
-        pending = [(top, Group(fingerprints, _NOBODY))]
-        while pending:
-            place, group = pending.pop()
-            if isinstance(place, Branch):
-                pending += zip((place.inner, place.outer), place.boundary.divide(group, radius))
-            else:
-                yield [place] * 2, [False, True], [members.tobytes() for members in group]
+        for tree, members in blocks.trees(fingerprints):
+            pending = [(tops.get(tree, 0), Group(members, _NOBODY))]
+            while pending:
+                place, group = pending.pop()
+                if isinstance(place, Branch):
+                    pending += zip((place.inner, place.outer), place.boundary.divide(group, radius))
+                else:
+                    yield [tree << 32 | place] * 2, [False, True], [one.tobytes() for one in group]
 
 
 def _search_shards(

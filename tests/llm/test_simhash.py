@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from stowline.llm import simhash
 from stowline.llm.components import roots
-from stowline.llm.vantage_trees import Group, close_pairs, hamming_links
+from stowline.llm.vantage_trees import TREE_SIZE, Group, close_pairs, hamming_links
 from tests.llm.corpus import CLASHING, ODD_ROWS, components_of, documents, least, prose
 from tests.support import frame_of, rows_of
 
@@ -45,13 +45,14 @@ def test_the_tree_finds_every_close_pair_once():
     assert sorted(found) == values[pairs].tolist()
 
 
-def test_no_link_is_lost_between_shards(spark, large_table_plans):
+@pytest.mark.parametrize("tree_size", [TREE_SIZE, 40], ids=["one tree", "a forest"])
+def test_no_link_is_lost_between_shards(spark, large_table_plans, tree_size):
     values, pairs = clustered_fingerprints()
     place = {node: index for index, node in enumerate(values.view(np.int64).tolist())}
-    links = hamming_links(frame_of(spark, "node long", zip(place)), 4, shard_size=150).collect()
+    links = hamming_links(frame_of(spark, "node long", zip(place)), 4, 150, tree_size).collect()
     found = components_of(len(values), ((place[node], place[root]) for node, root in links))
     assert found == components_of(len(values), pairs.tolist())
-    assert len(links) < len(pairs) / 5
+    assert len(links) < len(pairs) / 4
 
 
 @pytest.mark.parametrize("task_links", [0, 10_000], ids=["by rounds", "in one task"])
