@@ -28,7 +28,7 @@ FURNITURE, WRAPPER, ARTICLE = STATES = range(3)
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 256 << 10
-LAYOUTS = 450
+LAYOUTS = 600
 
 
 def train_extractor(

@@ -23,6 +23,16 @@ def labelled_layouts(count: int, seed: int = 0) -> Iterator[tuple[str, list[str]
         yield composer.page(), composer.blocks
 
 
+def _as_table(rows: list[list[str]]) -> str:
+    """An old-fashioned layout, in which table cells stand in for the simple boxes."""
+
+    def cell(html: str) -> str:
+        is_one_box = html.count("<div>") == 1
+        return f"<td>{html.removeprefix('<div>').removesuffix('</div>') if is_one_box else html}"
+
+    return "<table>" + "".join("<tr>" + "".join(map(cell, row)) for row in rows) + "</table>"
+
+
 class _Composer:
     def __init__(self, generator: random.Random) -> None:
         self.blocks: list[str] = []
@@ -34,6 +44,8 @@ class _Composer:
             article = self._box(article, "main", "main")
         columns = [article, self._maybe(0.6, self._sidebar), self._maybe(0.4, self._advert)]
         self._random.shuffle(columns)
+        if self._dialect == "anonymous" and self._random.random() < 0.25:
+            return _as_table([[self._masthead()], columns, [self._footer()]])
         page = self._maybe(0.3, self._notice) + self._maybe(0.9, self._masthead)
         page += self._maybe(0.4, self._advert) + self._wrapped("".join(columns))
         page += self._maybe(0.3, self._form) + self._maybe(0.9, self._footer)

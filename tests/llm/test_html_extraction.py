@@ -68,8 +68,8 @@ def test_most_unseen_layouts_are_extracted_exactly(model):
 
 
 def test_markup_is_decoded_mended_and_hidden_text_left_out(model):
-    page = """<em><article><h1>A</em>&nbsp;&#66;\n c</h1><p>un<b>broken</b><br>line <i>open<p hidden>no
-        <p>1 &lt; 2<script>var p = "</p>";</script><!-- no --><![odd[x]]></span> end"""
+    page = """<em><article><h1>A</em>&nbsp;&#66;\n c</h1><p>un<b>broken</b><br>line <i>open
+        <p hidden>no<p>1 &lt; 2<script>var p = "</p>";</script><!-- no --><![odd[x]]></span> end"""
     assert main_texts(model, [page]) == ["A B c unbroken line open 1 < 2 end"]
 
 
