@@ -34,10 +34,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret with a mask. The documents stay, and ``n_chars`` follows the text."""
-    masked = secret_scan.mask_secrets(docs, guessable_words())
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return secret_scan.mask_secrets(docs, guessable_words())
+    length = F.zeroifnull(F.length("text"))
+    uncounted = docs.withColumn("n_chars", F.col("n_chars") - length)
+    masked = secret_scan.mask_secrets(uncounted, guessable_words())
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
