@@ -59,8 +59,9 @@ def read_entries(requests: DataFrame, store_name: str = STORE_NAME) -> DataFrame
         .select("batch_id", "body", F.posexplode_outer("entries").alias("index", "entry"))
         .where(unreadable | F.col("index").isNotNull())
         .withColumn("put_position", F.coalesce(F.col("index") + 1, F.lit(0)))
-        .withColumn("item", _last_of_each_name(F.col("entry.PutRequest.Item")))
+        .withColumn("item", F.col("entry.PutRequest.Item"))
         .withColumns({name: text_attribute(name) for name in KEY})
+        .withColumn("item", _first_of_each_name(F.col("item")))
         .select(*VERSION, *KEY, "item", refusal.alias("refusal"), "body")
     )
 
@@ -201,17 +202,11 @@ def _parsed(requests: DataFrame, store_name: str) -> DataFrame:
     return requests.withColumn("fast", fast).withColumn("framed", framed)
 
 
-def _last_of_each_name(item: Column) -> Column:
-    """JSON may repeat a name within an object. As in most readers, the last value stands."""
-    names = F.map_keys(item)
-    last = F.filter(
-        F.map_entries(item),
-        lambda entry, index: ~F.array_contains(
-            F.slice(names, index + 2, F.size(item)), entry["key"]
-        ),
-    )
-    repeats = F.size(F.array_distinct(names)) < F.size(item)
-    return F.when(repeats, F.map_from_entries(last)).otherwise(item)
+def _first_of_each_name(item: Column) -> Column:
+    """JSON may repeat a name within an object. The first value stands, as in a lookup by name."""
+    names = F.array_distinct(F.map_keys(item))
+    firsts = F.map_from_arrays(names, F.transform(names, lambda name: item[name]))
+    return F.when(F.size(names) < F.size(item), firsts).otherwise(item)
 
 
 def _require_page_size(page_size: int) -> None:

@@ -148,7 +148,8 @@ def read_csv_by_header(
             raise ValueError(
                 f"the header of {layout.files[0]} has an empty or repeated column name"
             )
-    if not (columns := all_columns(layouts) if columns is None else list(columns)):
+    columns = _all_columns(layouts) if columns is None else list(columns)
+    if not columns and not keep_malformed:
         raise ValueError(f"no CSV file with a header under {paths}")
     if not layouts:
         return no_rows(spark, text_schema(columns + [MALFORMED] * keep_malformed)), layouts
@@ -179,19 +180,18 @@ def find_layouts(
     return _layouts(spark.read.text(paths, recursiveFileLookup=True), csv_format)
 
 
-def all_columns(layouts: Sequence[Layout]) -> list[str]:
-    """Each column of the usable headers once, as it is first spelt."""
+def text_schema(columns: Sequence[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(name, StringType()) for name in columns])
+
+
+def _all_columns(layouts: Sequence[Layout]) -> list[str]:
     columns = []
     for layout in layouts:
         columns += layout.surplus(columns) if layout.is_usable else []
     return columns
 
 
-def text_schema(columns: Sequence[str]) -> StructType:
-    """A schema in which every column is text."""
-    return StructType([StructField(name, StringType()) for name in columns])
-
-
 def _layouts(scan: DataFrame, csv_format: CsvFormat) -> list[Layout]:
     alike = defaultdict(list)
     for file, line in sorted(first_lines(scan).items()):

@@ -27,7 +27,7 @@ from stowline.sources.parquet import clustered
 
 # A stream adds a folder per batch. This many recent ones are rewritten as one.
 FOLDERS_PER_MERGE = 16
-# A lookup names so many values of the first key column to the scan; of more, only their range.
+# A lookup names so many values of the first key column to the scan; of more, only the least.
 MAX_NAMED_VALUES = 256
 
 _NOTES = "_writes"
@@ -112,12 +112,12 @@ class StoredTable:
         """
         state, key = self._required_state(), self._required_key()
         wanted, first = rows.select(*(on or key)), F.col(key[0])
-        values = [row[0] for row in wanted.select(first).distinct().take(MAX_NAMED_VALUES + 1)]
+        lowest = wanted.select(first).dropna().distinct().orderBy(first)
+        values = [value for (value,) in lowest.take(MAX_NAMED_VALUES + 1)]
         if len(values) <= MAX_NAMED_VALUES:
             stored = self._scan(state, state.folders, values).where(equals_any(first, values))
         else:
-            ends = wanted.agg(F.min(first), F.max(first)).first()
-            stored = self._scan(state, state.folders).where(first.between(*map(F.lit, ends)))
+            stored = self._scan(state, state.folders).where(first >= F.lit(values[0]))
         return self._newest(state, stored.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def read_parts(self, values: range, where: Column) -> DataFrame:

@@ -55,7 +55,8 @@ def redact_new_files(
             no_digits = F.array_join(F.split(MALFORMED, r"\p{Nd}+"), mask).alias(MALFORMED)
             rejected.append(cells.select(no_digits).dropna().hint("rebalance"), token)
             whole = cells.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
-            redacted.append(redact_table(whole, policy, spare), token)
+            if whole.columns:
+                redacted.append(redact_table(whole, policy, spare), token)
 
     run_batches(arrivals, output, handle, every)
     return redacted.read()

@@ -96,7 +96,7 @@ def test_a_repeated_attribute_has_one_value_and_an_object_is_no_key(spark):
     assert rows_of(items.refused_entries(entries).drop("text")) == [(2, 1, "missing_key")]
     decoded = items.decode_attributes(items.winning_puts(entries)).where("attribute NOT LIKE 'c%'")
     assert rows_of(decoded.select("clientid", "attribute", "value_text")) == [
-        ("a", "size", "L"),
+        ("a", "size", "1"),
         ('{"x":1}', "S", "an attribute named S"),
     ]
 

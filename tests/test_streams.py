@@ -276,6 +276,9 @@ def test_no_odd_file_holds_up_later_deliveries(spark, tmp_path):
             redact_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), mask="#")
         )
 
+    write_file(tmp_path / "in" / "no-header.csv", "\n")
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run()
     write_file(tmp_path / "in" / "a.csv", "id,tel\nA,none\n")
     run()
     write_file(tmp_path / "in" / "b.csv", "TEL,id\r\n555-0142,B\nC,555-0143,surplus\n")
