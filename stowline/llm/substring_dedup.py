@@ -39,10 +39,10 @@ from stowline.llm.tasks import Columns, end_phase, map_batches, map_groups, text
 from stowline.sources.sizing import shuffle_width
 
 WINDOW_WORDS = 35
-# The text whose windows one shard of the sketch counts: about four million windows.
-SHARD_TEXT_BYTES = 24 << 20
+# The text whose windows one shard of the sketch counts: about two million windows.
+SHARD_TEXT_BYTES = 12 << 20
 
-_PART_BYTES = 12 << 20
+_PART_BYTES = 6 << 20
 # With five rows, about one unique window in a thousand is estimated to repeat.
 _CELLS_PER_WINDOW = 4
 _ROW_MULTIPLIERS = np.array([xxh3_64_intdigest(bytes([row])) | 1 for row in range(5)], np.uint64)
