@@ -27,6 +27,7 @@ from xxhash import xxh3_64_intdigest
 from stowline.llm.arrays import bounds_of, changes, lengths_of, rolling_hashes
 from stowline.llm.documents import KEY, KEY_SCHEMA, row_key, texts
 from stowline.llm.tasks import PORTION_BYTES, Columns, map_batches, text_portions
+from stowline.sources.sizing import shuffle_width
 
 # A span of windows is the number ``first << SPAN_BITS | stop``.
 SPAN_BITS = 32
@@ -74,14 +75,16 @@ class Windows:
 
 @dataclass(frozen=True)
 class Crowding:
-    """An anchor seen ``sightings`` times in this share of the documents is too common for a task.
+    """How anchors that are too common for one task are spotted in a ``share`` of the documents.
 
-    Its windows are sent one by one, each to the task of its own hash. The sample therefore decides
-    where a window is compared, never whether.
+    Those with a quarter of a task's even load are, but with at least ``fewest`` sightings needed
+    and ``most`` sufficing. Their windows are sent one by one, each to the task of its own hash. The
+    sample therefore decides where a window is compared, never whether.
     """
 
     share: float = 0.02
-    sightings: int = 200
+    fewest: int = 10
+    most: int = 600
 
 
 class Runs(NamedTuple):
@@ -120,7 +123,8 @@ def remove_repeats(
     """
     # Both uses of this join take the same columns, so Spark shuffles the texts only once.
     marked = encoded.join(cleared.hint("shuffle_hash"), KEY, "left")
-    crowded = _crowded_anchors(encoded, windows, crowding)
+    context = encoded.sparkSession.sparkContext
+    crowded = context.broadcast(_crowded_anchors(encoded, windows, crowding))
     distinct = (
         map_batches(marked, partial(_cut_stretches, windows, crowded), _STRETCHES)
         .repartition("anchor")
@@ -197,18 +201,18 @@ def _list_anchors(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield runs.anchor, 1 + runs.recurs, *keys, runs.first << SPAN_BITS | runs.stop
 
 
-def _crowded_anchors(
-    encoded: DataFrame, windows: Windows, crowding: Crowding
-) -> Broadcast[set[int]]:
+def _crowded_anchors(encoded: DataFrame, windows: Windows, crowding: Crowding) -> set[int]:
     commonest = (
         anchors(encoded.sample(crowding.share, seed=1), windows)
-        .groupBy("anchor")
+        .rollup("anchor")
         .count()
-        .where(F.col("count") >= crowding.sightings)
+        .where(F.col("count") >= crowding.fewest)
         .orderBy(F.desc("count"))
-        .take(_MAX_CROWDED_ANCHORS)
     )
-    return encoded.sparkSession.sparkContext.broadcast({row.anchor for row in commonest})
+    sightings = dict(commonest.take(_MAX_CROWDED_ANCHORS))
+    even_load = sightings.pop(None, 0) / shuffle_width(encoded.sparkSession)
+    enough = min(even_load / 4, crowding.most)
+    return {anchor for anchor, count in sightings.items() if count >= enough}
 
 
 def _cut_stretches(

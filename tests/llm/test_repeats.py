@@ -17,7 +17,7 @@ from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
-EVERY_SHARED_ANCHOR = Crowding(share=1.0, sightings=2)
+EVERY_SHARED_ANCHOR = Crowding(share=1.0, fewest=2, most=2)
 
 
 def brute_force(rows, width, split, join):
