@@ -151,7 +151,7 @@ def guessable_words(tokenizer_dir: str | None = None) -> list[str]:
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels without the quarter that is held out to judge the model."""
+    """The labels without the quarter that is held out to evaluate the model."""
     return load_table(spark, data_dir, "labels").where(~_is_held_out())
 
 

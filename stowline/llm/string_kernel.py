@@ -53,7 +53,10 @@ class TermClassifier:
     table: np.ndarray
 
     def margins(self, terms: Sequence[str]) -> np.ndarray:
-        """The decision value of each term: about 1 and more for one class, -1 for the other."""
+        """The decision value of each term: about 1 and more for one class, -1 for the other.
+
+        It is rounded from double precision, so it does not depend on the other terms of a block.
+        """
         values = np.zeros(len(terms), np.float32)
         for rows, characters in _blocks(terms):
             found, weights = self.alphabet.subsequences(characters)
@@ -74,19 +77,23 @@ class Landmarks:
         held = np.zeros(self._alphabet.size**3, bool)
         for _, block in _blocks(self.terms):
             held[self._alphabet.subsequences(block)[0]] = True
-        # Column 0 collects the subsequences that no landmark has.
-        self._columns, self._width = np.cumsum(held) * held, np.count_nonzero(held) + 1
-        self._spectra = np.zeros((len(self.terms), self._width), np.float32)
-        for rows, spectra in self._spectra_of(self.terms):
-            self._spectra[rows] = spectra
-        values, vectors = np.linalg.eigh((self._spectra @ self._spectra.T).astype(np.float64))
+        # Row 0 stands for the subsequences that no landmark has.
+        self._rows = np.cumsum(held, dtype=np.int32) * held
+        self._spectra = np.zeros((np.count_nonzero(held) + 1, len(self.terms)), np.float32)
+        for landmarks, characters in _blocks(self.terms):
+            found, weights = self._alphabet.subsequences(characters)
+            shares = np.float32(weights[:, None] / _norms(characters))
+            np.add.at(self._spectra, (self._rows[found], landmarks), shares)
+        values, vectors = np.linalg.eigh(self.kernel(self.terms).astype(np.float64))
         self._whitening = (vectors / np.sqrt(np.maximum(values, 1e-4))).astype(np.float32)
 
     def kernel(self, terms: Sequence[str]) -> np.ndarray:
         """The kernel of each term with each landmark."""
         values = np.zeros((len(terms), len(self.terms)), np.float32)
-        for rows, spectra in self._spectra_of(terms):
-            values[rows] = spectra @ self._spectra.T
+        for indexes, characters in _blocks(terms):
+            found, weights = self._alphabet.subsequences(characters)
+            for index, rows, norm in zip(indexes, self._rows[found.T], _norms(characters)):
+                values[index] = np.float32(weights) @ self._spectra.take(rows, axis=0) / norm
         return values
 
     def fit(self, terms: Sequence[str], signs: np.ndarray, costs: np.ndarray) -> TermClassifier:
@@ -94,35 +101,24 @@ class Landmarks:
 
         The bias is fixed, so that a term like no landmark falls in the negative class.
         """
-        features = self.kernel(terms) @ self._whitening * signs[:, None]
-        needed = 1 - signs * _BIAS
+        features = self.kernel(terms) @ self._whitening * np.float32(signs)[:, None]
+        needed, costs = np.float32(1 - signs * _BIAS), np.float32(costs)
 
         def loss(weights: np.ndarray) -> float:
             return weights @ weights + costs @ np.maximum(needed - features @ weights, 0) ** 2
 
-        weights = np.zeros(features.shape[1])
+        weights = np.zeros(features.shape[1], np.float32)
         for _ in range(_NEWTON_STEPS):
             support = features @ weights < needed
             weighted = features[support].T * costs[support]
             curvature = np.eye(len(weights)) + weighted @ features[support]
-            step = np.linalg.solve(curvature, weighted @ needed[support]) - weights
+            step = np.float32(np.linalg.solve(curvature, weighted @ needed[support])) - weights
             better = min((weights + step * share for share in (1, 0.5, 0.25, 0.1)), key=loss)
             if loss(better) > 0.999 * loss(weights):
                 break
             weights = better
-        per_subsequence = (self._whitening @ weights).astype(np.float32) @ self._spectra
-        return TermClassifier(self._alphabet, per_subsequence[self._columns])
-
-    def _spectra_of(self, terms: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In blocks, each term's normalised weight for each of the landmarks' subsequences."""
-        for rows, characters in _blocks(terms):
-            found, weights = self._alphabet.subsequences(characters)
-            spectra = np.zeros((len(rows), self._width), np.float32)
-            cells = self._columns[found] + self._width * np.arange(len(rows))
-            np.add.at(
-                spectra.ravel(), cells.ravel(), (weights[:, None] / _norms(characters)).ravel()
-            )
-            yield rows, spectra
+        per_subsequence = self._spectra @ (self._whitening @ weights).astype(np.float32)
+        return TermClassifier(self._alphabet, per_subsequence[self._rows])
 
 
 def code_points(terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +141,7 @@ def _blocks(terms: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _norms(characters: np.ndarray) -> np.ndarray:
     """The root of each term's kernel with itself: over matches, those before times those after."""
     length, terms = characters.shape
-    matches = (characters[:, None] == characters[None, :]).astype(np.float32)
+    matches = (characters[:, None] == characters[None, :]).astype(np.float64)
 
     def decayed(gaps: np.ndarray) -> np.ndarray:
         return gaps @ (gaps @ matches.reshape(length, -1)).reshape(matches.shape)
@@ -157,10 +153,10 @@ def _norms(characters: np.ndarray) -> np.ndarray:
 @cache
 def _gap_weights(length: int) -> np.ndarray:
     skipped = np.arange(length)[:, None] - np.arange(length) - 1
-    return np.where(skipped >= 0, DECAY ** np.maximum(skipped, 0), 0).astype(np.float32)
+    return np.where(skipped >= 0, DECAY ** np.maximum(skipped, 0), 0)
 
 
 @cache
 def _triples(length: int) -> tuple[np.ndarray, ...]:
     first, second, third = np.array(list(combinations(range(length), 3))).T
-    return first, second, third, (DECAY ** (third - first - 2)).astype(np.float32)
+    return first, second, third, DECAY ** (third - first - 2)

@@ -86,6 +86,7 @@ def fit_model(texts: Sequence[str], toxic: np.ndarray, landmarks: int = LANDMARK
     """
     sentences = [_SENTENCE_END.split(text) for text in texts]
     terms = terms_of(pa.array(chain.from_iterable(sentences), pa.string()))
+    pa.default_memory_pool().release_unused()
     document = np.repeat(np.arange(len(texts)), lengths_of(sentences))[terms.text]
     in_toxic, in_clean = (
         _document_counts(terms, document, toxic[document] == label) for label in (True, False)
