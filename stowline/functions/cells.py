@@ -20,7 +20,17 @@ _DECIMAL_TYPE = re.compile(r"decimal\((\d+), ?(\d+)\)")
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
+
+
+def sql_name(name: str) -> str:
+    """A name quoted for SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: int | str) -> str:
+    """A value as a SQL text literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.functions.cells import sql_name, sql_text
 from stowline.schemas.spec import TableSpec
 from stowline.sources import storage
 
@@ -41,7 +42,7 @@ class CatalogTable:
     def register_partitions(self, column: str, folders: Mapping[int | str, str]) -> None:
         """Make the given values visible, each read from its own folder."""
         partitions = " ".join(
-            f"PARTITION ({_identifier(column)} = {_text(value)}) {_location(self.spark, folder)}"
+            f"PARTITION ({sql_name(column)} = {sql_text(value)}) {_location(self.spark, folder)}"
             for value, folder in folders.items()
         )
         if partitions:
@@ -59,21 +60,21 @@ class Database:
     def create(cls, spark: SparkSession, name: str, location: str | None = None) -> Database:
         """The database of that name, which is created if it is missing."""
         place = _location(spark, location) if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {place}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} {place}")
         return cls(spark, name)
 
     @property
     def location(self) -> str:
         """The folder below which the database's own tables lie."""
-        return unquote(self.spark.catalog.getDatabase(_identifier(self.name)).locationUri)
+        return unquote(self.spark.catalog.getDatabase(sql_name(self.name)).locationUri)
 
     def use(self) -> None:
         """Let the session's SQL name this database's tables without a prefix."""
-        self.spark.sql(f"USE {_identifier(self.name)}")
+        self.spark.sql(f"USE {sql_name(self.name)}")
 
     def table(self, name: str) -> CatalogTable:
         """A table of this database."""
-        return CatalogTable(self.spark, f"{_identifier(self.name)}.{_identifier(name)}")
+        return CatalogTable(self.spark, f"{sql_name(self.name)}.{sql_name(name)}")
 
     def declare(
         self,
@@ -85,10 +86,10 @@ class Database:
         """Declare a typed table over a folder, unless it exists. No file is read."""
         table = self.table(spec.name)
         columns = ", ".join(field.ddl for field in spec.fields)
-        keys = ", ".join(map(_identifier, partitioned_by))
+        keys = ", ".join(map(sql_name, partitioned_by))
         partitioning = f"PARTITIONED BY ({keys})" if keys else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING {_identifier(file_format)} "
+            f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING {sql_name(file_format)} "
             f"{partitioning} {_location(self.spark, location)}"
         )
         return table
@@ -132,8 +133,8 @@ class Database:
 def create_scratch_database(spark: SparkSession, name: str) -> Database:
     """A new database of this name in scratch space. It is an error if the name is taken."""
     place = _location(spark, storage.scratch_path(spark, "database"))
-    owner = f"{_text(_MADE_BY)} = {_text(spark.sparkContext.applicationId)}"
-    spark.sql(f"CREATE DATABASE {_identifier(name)} {place} WITH DBPROPERTIES ({owner})")
+    owner = f"{sql_text(_MADE_BY)} = {sql_text(spark.sparkContext.applicationId)}"
+    spark.sql(f"CREATE DATABASE {sql_name(name)} {place} WITH DBPROPERTIES ({owner})")
     return Database(spark, name)
 
 
@@ -148,13 +149,13 @@ def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None
     Dropping deletes the database's folder, and the library deletes only what it has made in the
     same run. So any database that this application did not make in scratch space is refused.
     """
-    described = dict(spark.sql(f"DESCRIBE DATABASE EXTENDED {_identifier(name)}").collect())
+    described = dict(spark.sql(f"DESCRIBE DATABASE EXTENDED {sql_name(name)}").collect())
     if f"({_MADE_BY},{spark.sparkContext.applicationId})" not in described["Properties"]:
         raise PermissionError(f"the database {name} was not made by this run; drop it in SQL")
-    tables = spark.sql(f"SHOW TABLES IN {_identifier(name)}").where("NOT isTemporary")
+    tables = spark.sql(f"SHOW TABLES IN {sql_name(name)}").where("NOT isTemporary")
     if not cascade and not tables.isEmpty():
         raise DatabaseNotEmpty(f"the database {name} holds tables")
-    spark.sql(f"DROP DATABASE {_identifier(name)} {'CASCADE' if cascade else 'RESTRICT'}")
+    spark.sql(f"DROP DATABASE {sql_name(name)} {'CASCADE' if cascade else 'RESTRICT'}")
 
 
 @contextmanager
@@ -167,13 +168,5 @@ def temporary_database(spark: SparkSession, prefix: str) -> Iterator[Database]:
         drop_database(spark, database.name, cascade=True)
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: int | str) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _location(spark: SparkSession, folder: str) -> str:
-    return f"LOCATION {_text(storage.absolute(spark, folder))}"
+    return f"LOCATION {sql_text(storage.absolute(spark, folder))}"

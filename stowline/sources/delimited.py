@@ -17,11 +17,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stowline.operators.rowwise import computed_once
+from stowline.functions.cells import sql_name, sql_text
 from stowline.schemas.spec import match_key
 from stowline.sources.headers import first_lines
 from stowline.sources.storage import escape_glob
@@ -116,14 +115,13 @@ def read_csv(
     for layout in _layouts(records, csv_format) if csv_format.header else []:
         if list(map(match_key, layout.header)) != list(map(match_key, fields.names)):
             raise ValueError(f"{layout.files[0]}: the header does not conform to {fields.names}")
-    cells = ((_cell(index), field) for index, field in enumerate(fields))
-    return records.where(_is_whole_or_fail(len(fields))).select(
-        *(
-            (c.cast if strict else c.try_cast)(field.dataType).alias(field.name)
-            for c, field in cells
-        ),
-        *([F.col("file").alias(source_file)] if source_file else []),
-    )
+    cast = "cast" if strict else "try_cast"
+    typed = [
+        f"{cast}({_cell(index)} AS {field.dataType.simpleString()}) AS {sql_name(field.name)}"
+        for index, field in enumerate(fields)
+    ]
+    origin = [f"file AS {sql_name(source_file)}"] if source_file else []
+    return records.where(_is_whole_or_fail(len(fields))).selectExpr(*typed, *origin)
 
 
 def read_csv_by_header(
@@ -159,16 +157,18 @@ def read_csv_by_header(
         width = len(layout.header)
         records = _records(spark, files, csv_format, width)
         if keep_malformed:
-            is_whole = F.array_size("cells").eqNullSafe(width) & F.lit(layout.is_usable)
-            records = records.select(
-                F.when(is_whole, F.col("cells")).alias("cells"),
-                F.when(~is_whole, F.col("record")).alias(MALFORMED),
+            is_whole = f"array_size(cells) = {width} AND {layout.is_usable}"
+            records = records.selectExpr(
+                f"if({is_whole}, cells, NULL) AS cells",
+                f"if({is_whole}, NULL, record) AS {MALFORMED}",
             )
         else:
             records = records.where(_is_whole_or_fail(width))
         places = {match_key(name): index for index, name in enumerate(layout.header)}
-        cells = (_cell(places.get(match_key(name), width)).alias(name) for name in columns)
-        return records.select(*cells, *[MALFORMED] * keep_malformed)
+        cells = (
+            f"{_cell(places.get(match_key(one), width))} AS {sql_name(one)}" for one in columns
+        )
+        return records.selectExpr(*cells, *[MALFORMED] * keep_malformed)
 
     return reduce(DataFrame.union, map(read_layout, layouts)), layouts
 
@@ -218,10 +218,14 @@ def _records(
     else:
         names, options = ["_0"], options | {"sep": "\x1f", "quote": ""}
     reader = spark.read.schema(text_schema([*names, "unfit"])).options(**options)
-    text = f"coalesce(unfit, concat_ws({_sql_text(csv_format.delimiter)}, {', '.join(names)}))"
-    files = reader.csv(paths, columnNameOfCorruptRecord="unfit")
-    records = _divided(
-        files.selectExpr("_metadata.file_path AS file", f"{text} AS text"), csv_format
+    text = f"coalesce(unfit, concat_ws({sql_text(csv_format.delimiter)}, {', '.join(names)}))"
+    record = rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    # Coming out of a generator, a value is not worked out again by the filters that follow.
+    records = (
+        reader.csv(paths, columnNameOfCorruptRecord="unfit")
+        .selectExpr("_metadata.file_path AS file", f"{record} AS record")
+        .selectExpr("*", f"explode(array({_cells('record', csv_format)})) AS cells")
+        .where(f"array_size(cells) > 1 OR {_has_text('record', csv_format)}")
     )
     if not csv_format.multi_line:
         return records
@@ -233,22 +237,16 @@ def _records(
     return records.selectExpr("file", f"inline({mended})")
 
 
-def _divided(texts: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    record = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
-    records = computed_once(texts, record=record).where(_has_text("record", csv_format))
-    return computed_once(records, cells=F.expr(_cells("record", csv_format)))
-
-
 def _cells(record: str, csv_format: CsvFormat) -> str:
     """SQL for the cells of a record's text, or null if its quotes are broken."""
-    quote, delimiter = _sql_text(csv_format.quote), _sql_text(csv_format.delimiter)
+    quote, delimiter = sql_text(csv_format.quote), sql_text(csv_format.delimiter)
     q, d = (rf"\x{{{ord(sign):x}}}" for sign in (csv_format.quote, csv_format.delimiter))
     cell = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}|(?!{q})[^{d}\\n]*+"
-    well_formed, each_cell = _sql_text(rf"\A(?:(?:{cell}){d})*+\z"), _sql_text(f"({cell}){d}")
+    well_formed, each_cell = sql_text(rf"\A(?:(?:{cell}){d})*+\z"), sql_text(f"({cell}){d}")
     unquoted = f"replace(substr(cell, 2, length(cell) - 2), {quote} || {quote}, {quote})"
     return f"""CASE
         WHEN NOT contains({record}, {quote})
-        THEN split({record}, {_sql_text(_literal_pattern(csv_format.delimiter))})
+        THEN split({record}, {sql_text(_literal_pattern(csv_format.delimiter))})
         WHEN {record} || {delimiter} RLIKE {well_formed}
         THEN transform(regexp_extract_all({record} || {delimiter}, {each_cell}),
                        cell -> if(startswith(cell, {quote}), {unquoted}, cell))
@@ -261,21 +259,17 @@ def _literal_pattern(sign: str) -> str:
 
 
 def _has_text(line: str, csv_format: CsvFormat) -> str:
-    return rf"contains({line}, {_sql_text(csv_format.delimiter)}) OR {line} RLIKE r'[^\x00- ]'"
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return rf"contains({line}, {sql_text(csv_format.delimiter)}) OR {line} RLIKE r'[^\x00- ]'"
 
 
-def _cell(index: int) -> Column:
-    return F.expr(f"nullif(get(cells, {index}), '')")
+def _cell(index: int) -> str:
+    return f"if(get(cells, {index}) = '', NULL, get(cells, {index}))"
 
 
-def _is_whole_or_fail(width: int) -> Column:
+def _is_whole_or_fail(width: int) -> str:
     """The message names the file but not the record, which may hold personal data."""
     complaint = f"file || ' has a malformed record: broken quotes, or not {width} cells'"
-    return F.expr(f"if(array_size(cells) = {width}, true, raise_error({complaint}))")
+    return f"if(array_size(cells) = {width}, true, raise_error({complaint}))"
 
 
 def _unmatched(names: Sequence[str], others: Sequence[str]) -> list[str]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowline.functions.cells import column, equals_any
+from stowline.functions.cells import column, equals_any, sql_name
 from stowline.operators.constraints import split_by_key
 from stowline.sources import storage
 from stowline.sources.parquet import clustered
@@ -100,7 +100,7 @@ class StoredTable:
 
     def register(self, name: str) -> StoredTable:
         """Let the session's SQL read the table by a name, which follows this object's writes."""
-        self._view = "`" + name.replace("`", "``") + "`"
+        self._view = sql_name(name)
         self._refresh_view()
         return self
 
