@@ -3,15 +3,20 @@
 Equal vectors are merged first and carry a weight. A pair is verified only in the first table in
 which it collides, so tasks can return counts and a spanning forest instead of pairs. A crowded cell
 is cut into slices, and every two slices meet in a task of their own; no candidate is dropped.
+
+A dominant group of near copies would make that quadratic. Its members are verified against their
+centre (see ``tight_balls``) and linked by a sum, so its slices meet only those of other vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +24,18 @@ from stowline.llm.arrays import portions, ranges
 from stowline.llm.components import Forest, with_components
 from stowline.llm.cross_polytope import AXIS_BITS, CrossPolytopeIndex, collide, probes, unit_vectors
 from stowline.llm.tasks import Columns, map_batches, map_groups
+from stowline.llm.tight_balls import LOOSE, Balls
 from stowline.operators.rowwise import spread
 from stowline.sources.storage import materialize
 
 THRESHOLD = 0.95
 RECALL = 0.999
 SLICE_SIZE = 4096
+# The sample in which dominant groups are spotted. One that it misses is verified pair by pair.
+SAMPLE_VECTORS = 2048
 
+_FEWEST_SIGHTINGS = 4
+_CELLS_PER_SLICE = 8
 _VALUES_PER_BLOCK = 1 << 21
 
 
@@ -58,13 +68,15 @@ def near_duplicate_vectors(
     )
     count, dimension = distinct.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     index = CrossPolytopeIndex.sized_for(count, dimension or 1, slice_size / 2, threshold, recall)
+    balls = _dominant_balls(distinct, count, dimension, threshold, slice_size)
+    hashed = _hashed(distinct, index, balls)
     found = materialize(
         map_groups(
-            _tiles(distinct, index, slice_size),
+            _tiles(hashed, count, index, slice_size),
             ["table", "cell", "dimension", "low", "high"],
             partial(_verify_candidates, threshold, index.probes),
             "node bigint, root bigint, links bigint",
-        )
+        ).union(_links_within_balls(hashed))
     )
     judged = materialize(
         with_components(distinct.drop("vector"), found)
@@ -86,30 +98,67 @@ def _digest(vector: Column) -> Column:
     return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
 
 
-def _tiles(distinct: DataFrame, index: CrossPolytopeIndex, slice_size: int) -> DataFrame:
-    """Each vector once per table and slice of its cell, with its buckets up to that table."""
+def _dominant_balls(
+    distinct: DataFrame, count: int, dimension: int | None, threshold: float, slice_size: int
+) -> Balls:
+    """Balls around the groups that, to judge by a bounded sample, fill more than a slice."""
+    share, sample = SAMPLE_VECTORS / max(count, SAMPLE_VECTORS), []
+    if count > slice_size:
+        usual = distinct.select("vector").where(F.size("vector") == dimension)
+        sample = usual.sample(share, seed=1).limit(SAMPLE_VECTORS).toArrow()["vector"]
+    units = unit_vectors(_matrix(sample.combine_chunks())) if len(sample) else np.zeros((0, 1))
+    return Balls.around_crowds(units, threshold, max(_FEWEST_SIGHTINGS, slice_size * share))
+
+
+def _hashed(distinct: DataFrame, index: CrossPolytopeIndex, balls: Balls) -> DataFrame:
+    """Each vector with its ``buckets`` in all tables, and its ``ball``."""
     vectors = spread(distinct).select("node", "weight", "vector")
-    schema = f"node bigint, weight bigint, vector {vectors.dtypes[2][1]}, buckets array<bigint>"
-    table = F.col("table")
+    schema = f"{vectors.schema.toDDL()}, buckets array<bigint>, ball bigint"
+    shared = distinct.sparkSession.sparkContext.broadcast(balls)
+    return materialize(map_batches(vectors, partial(_hash_vectors, index, shared), schema))
+
+
+def _links_within_balls(hashed: DataFrame) -> DataFrame:
+    """A member links with all others. There are fewer balls than sampled vectors."""
+    members = hashed.where(F.col("ball") != LOOSE)
+    totals = members.groupBy("ball").agg(F.min("node").alias("root"), F.sum("weight").alias("size"))
+    return members.join(F.broadcast(totals), "ball").selectExpr("node", "root", "size - weight")
+
+
+def _tiles(hashed: DataFrame, count: int, index: CrossPolytopeIndex, slice_size: int) -> DataFrame:
+    """Each vector once per table and slice that it must meet, with its buckets up to that table.
+
+    Cells too small to be worth a call are folded together; their buckets keep them apart. In a
+    crowded cell each ball has slices of its own, numbered ``ball << 32 | part``.
+    """
+    table, cells = F.col("table"), 1 + count * _CELLS_PER_SLICE // slice_size
+    cell = F.shiftright(F.get("buckets", table * index.probes), AXIS_BITS)
     placed = (
-        materialize(map_batches(vectors, partial(_hash_vectors, index), schema))
-        .withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(index.tables - 1))))
-        .withColumn("cell", F.shiftright(F.get("buckets", table * index.probes), AXIS_BITS))
+        hashed.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(index.tables - 1))))
+        .withColumn("cell", F.pmod(F.xxhash64(cell), F.lit(cells)))
         .withColumn("buckets", F.slice("buckets", 1, (table + 1) * index.probes))
     )
+    per_ball = F.collect_list(F.struct("ball", F.ceil(F.col("count") / slice_size)))
     crowded = materialize(
-        placed.groupBy("table", "cell")
-        .agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-        .where("slices > 1")
+        placed.groupBy("table", "cell", "ball")
+        .count()
+        .groupBy("table", "cell")
+        .agg(F.sum("count").alias("size"), F.map_from_entries(per_ball).alias("slices"))
+        .where(F.col("size") > slice_size)
     )
-    slices = F.coalesce("slices", F.lit(1))
+    slices, own, facing = F.col("slices"), F.col("own"), F.col("facing")
     return (
         placed.join(crowded, ["table", "cell"], "left")
-        .withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumn("own", F.when(slices.isNull(), LOOSE).otherwise(F.col("ball")))
+        .withColumn("slices", F.coalesce(slices, F.create_map(own, F.lit(1))))
+        .withColumn("slice", F.shiftleft(own, 32) + F.pmod(F.xxhash64("node"), slices[own]))
+        .select("*", F.explode(slices).alias("facing", "parts"))
+        .where((own != facing) | (own == LOOSE))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.shiftleft(facing, 32) + F.col("other"))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .withColumn("dimension", F.size("vector"))
-        .drop("slices", "other")
+        .drop("size", "slices", "own", "facing", "parts", "other")
     )
 
 
@@ -118,25 +167,29 @@ def _matrix(rows: pa.Array) -> np.ndarray:
 
 
 def _hash_vectors(
-    index: CrossPolytopeIndex, batches: Iterator[pa.RecordBatch]
+    index: CrossPolytopeIndex, balls: Broadcast[Balls], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
         dimensions = batch["vector"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
             alike = batch.filter(dimensions == dimension)
-            buckets = index.buckets(unit_vectors(_matrix(alike["vector"])))
+            units = unit_vectors(_matrix(alike["vector"]))
+            buckets = index.buckets(units)
             per_vector = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
-            yield *alike.columns, per_vector
+            yield *alike.columns, per_vector, balls.value.of(units)
 
 
 def _verify_candidates(threshold: float, probed: int, tile: pa.Table) -> Columns:
     """For each vector with a link that is new in this tile: their weight, and its local root."""
-    nodes, weights, slices = (tile[name].to_numpy() for name in ("node", "weight", "slice"))
+    nodes, weights, balls = (tile[name].to_numpy() for name in ("node", "weight", "ball"))
     units = unit_vectors(_matrix(tile["vector"].combine_chunks()))
     buckets = _matrix(tile["buckets"].combine_chunks()).reshape(len(tile), -1, probed)
-    sides = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else slices
+    sides = np.where(balls == LOOSE, -np.arange(len(tile)), balls)
+    low, high = (np.flatnonzero(np.equal(tile["slice"], tile[end])) for end in ("low", "high"))
+    meetings = [(low, low)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
+    search = partial(_new_candidates, buckets, sides, max(1, _VALUES_PER_BLOCK // units.shape[1]))
     forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
-    for left, right in _new_candidates(buckets, sides, max(1, _VALUES_PER_BLOCK // units.shape[1])):
+    for left, right in chain.from_iterable(starmap(search, meetings)):
         close = np.vecdot(units[left], units[right]) >= threshold
         left, right = left[close], right[close]
         np.add.at(links, left, weights[right])
@@ -147,15 +200,13 @@ def _verify_candidates(threshold: float, probed: int, tile: pa.Table) -> Columns
 
 
 def _new_candidates(
-    buckets: np.ndarray, sides: np.ndarray, at_a_time: int
+    buckets: np.ndarray, sides: np.ndarray, at_a_time: int, seekers: np.ndarray, sought: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Once each, the pairs from different sides that first collide in the last table."""
     *earlier, current = np.ascontiguousarray(buckets.swapaxes(0, 1))
-    residents = np.argsort(current[:, 0])
-    first, stop = (
-        np.searchsorted(current[residents, 0], current.ravel(), side) for side in ("left", "right")
-    )
-    seekers, sizes = np.arange(current.size) // current.shape[1], stop - first
+    residents, probed = sought[np.argsort(current[sought, 0])], current[seekers].ravel()
+    first, stop = (np.searchsorted(current[residents, 0], probed, end) for end in ("left", "right"))
+    seekers, sizes = np.repeat(seekers, current.shape[1]), stop - first
     for some in portions(sizes, at_a_time):
         left = np.repeat(seekers[some], sizes[some])
         right = residents[ranges(first[some], sizes[some])]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.cross_polytope import CrossPolytopeIndex, collide, hadamard, unit_vectors
 from stowline.llm.embedding_dedup import SLICE_SIZE, near_duplicate_vectors
+from stowline.llm.tight_balls import LOOSE, Balls
 from tests.llm.corpus import components_of, least
 from tests.support import frame_of, rows_of
 
@@ -61,6 +62,36 @@ def test_links_and_components_match_brute_force(spark, large_table_plans, slice_
     ]
 
 
+def crowds(generator):
+    """Two neighbouring crowds, each with a tight core and a fringe, among strangers."""
+    centre = generator.normal(size=(1, 48))
+    shells = [
+        at_cosine(generator, np.tile(middle, (size, 1)), cosine)
+        for middle in (centre, at_cosine(generator, centre, 0.93))
+        for size, cosine in [(90, 0.998), (20, 0.9875), (20, 0.96)]
+    ]
+    return unit_vectors(np.concatenate([*shells, shells[0][:10], generator.normal(size=(50, 48))]))
+
+
+def test_all_members_of_a_ball_are_close_to_each_other():
+    units = crowds(np.random.default_rng(3))
+    balls = Balls.around_crowds(units, 0.95, 40).of(units)
+    assert set(balls) == {LOOSE, 1, 2} and np.count_nonzero(balls != LOOSE) >= 190
+    for members in (units[balls == 1], units[balls == 2]):
+        assert (members @ members.T).min() >= 0.95
+
+
+def test_dominant_groups_keep_every_link_within_and_beyond_them(spark, large_table_plans):
+    units = crowds(np.random.default_rng(3))
+    close = units @ units.T >= 0.95
+    groups = components_of(len(units), np.argwhere(close).tolist())
+
+    table = embeddings(spark, [*enumerate(units.tolist()), (999, [1.0, 2.0])])
+    found = near_duplicate_vectors(table, recall=1 - 1e-7, slice_size=40)
+    expected = [(n, close[n].sum() - 1, least(group)) for n, group in enumerate(groups)]
+    assert rows_of(found) == [*expected, (999, 0, 999)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1e-300])]
