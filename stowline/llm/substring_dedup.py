@@ -103,12 +103,16 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _sketch_parts(width: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per part and shard, the 32-bit hashes seen once, in text order, and those seen more often."""
+    """Per part and shard, the 32-bit hashes seen once, in text order, and those seen more often.
 
-    def by_shard(hashes: np.ndarray) -> pa.Array:
+    Parts and shards both grow with the corpus, so a part writes only to the shards that it touches.
+    """
+
+    def by_shard(hashes: np.ndarray, touched: np.ndarray) -> pa.Array:
         shard = _scaled(hashes, shards).astype(np.min_scalar_type(shards))
-        entries = hashes.astype(np.uint32)[np.argsort(shard, kind="stable")]
-        return binary_rows(entries, bounds_of(np.bincount(shard, minlength=shards)))
+        order = np.argsort(shard, kind="stable")
+        bounds = np.append(np.searchsorted(shard, touched, sorter=order), len(hashes))
+        return binary_rows(hashes.astype(np.uint32)[order], bounds)
 
     part = TaskContext.get().partitionId()
     for batch in text_portions(batches, _PART_BYTES):
@@ -117,18 +121,20 @@ def _sketch_parts(width: int, shards: int, batches: Iterator[pa.RecordBatch]) ->
         inside = ranges(bounds_of(lengths_of(words))[:-1], windows)
         hashes = rolling_hashes(np.concatenate(words), width)[inside]
         order = np.argsort(hashes)
-        again = np.flatnonzero(~changes(hashes[order]))
+        ascending = hashes[order]
+        again = np.flatnonzero(~changes(ascending))
         once = np.ones(len(hashes), bool)
         once[order[again]] = once[order[again - 1]] = False
-        twice = hashes[order[again]]
+        twice, reached = ascending[again], _scaled(ascending, shards)
         asked = np.where(once, _scaled(hashes, shards), shards).astype(np.min_scalar_type(shards))
         keys = np.stack([batch[name].to_numpy() for name in KEY])
         # Named after its rows, a part can never be given the estimates of another division.
         part = xxh3_64_intdigest(keys, part) >> 1
-        directories = [None] * shards
-        directories[part % shards] = (*keys, windows, asked.tobytes())
-        entries = by_shard(hashes[once]), by_shard(twice[changes(twice)])
-        yield np.arange(shards), np.full(shards, part), *entries, directories
+        touched = np.union1d(reached[changes(reached)], [part % shards])
+        directories = [None] * len(touched)
+        directories[np.searchsorted(touched, part % shards)] = (*keys, windows, asked.tobytes())
+        entries = by_shard(hashes[once], touched), by_shard(twice[changes(twice)], touched)
+        yield touched, np.full(len(touched), part), *entries, directories
 
 
 def _merge_and_estimate(sketches: pa.Table) -> Columns:
@@ -149,10 +155,10 @@ def _clear_windows(shards: int, estimates: pa.Table) -> Columns:
     ids, texts, windows, asked = directories[0].values()
     asked = np.frombuffer(asked, np.min_scalar_type(shards))
     order = np.argsort(asked, kind="stable")
-    bounds = bounds_of(np.bincount(asked, minlength=shards))
+    ends = (np.searchsorted(asked, estimates["shard"], side, order) for side in ("left", "right"))
     unique = np.zeros(len(asked), bool)
-    for shard, bits in zip(estimates["shard"].to_pylist(), estimates["unique"].to_pylist()):
-        answered = order[bounds[shard] : bounds[shard + 1]]
+    for first, stop, bits in zip(*ends, estimates["unique"].to_pylist()):
+        answered = order[first:stop]
         unique[answered] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(answered))
     row, spans = spans_of(unique, np.array(windows))
     row_bounds = np.searchsorted(row, range(len(ids) + 1))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stowline.llm import substring_dedup
 from stowline.llm.repeats import SPAN_BITS, Crowding, anchor_runs, encoded_texts
 from stowline.llm.substring_dedup import count_min, estimated_unique, remove_repeated_words
 from stowline.llm.suffix_dedup import remove_repeated_bytes, tied_suffixes
@@ -72,6 +73,13 @@ def test_words_match_brute_force(spark, corpus, width, crowding):
     assert rows_of(found) == rows_of(brute_force(corpus(), width, split, join))
 
 
+def test_a_sketch_with_far_more_shards_than_windows_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_TEXT_BYTES", 1e-4)
+    found = remove_repeated_words(documents(spark, dense()), 3)
+    split, join = lambda text: tuple(text.split()), lambda words: b" ".join(words).decode()
+    assert rows_of(found) == rows_of(brute_force(dense(), 3, split, join))
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.sampled_from([0, 1, 255]), min_size=12, max_size=80).map(bytes), st.integers(1, 11)
