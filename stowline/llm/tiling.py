@@ -17,7 +17,8 @@ import numpy as np
 
 from stowline.llm.arrays import bounds_of, lengths_of, ranges, rolling_hashes
 
-_WORD = re.compile(r"\w+")
+# Han characters are written without spaces, so each is a word of its own.
+_WORD = re.compile(r"[^\W\u3400-\u9fff\U00020000-\U0003ffff]+|\w")
 # Word numbers that match nothing: a word that no item has, and each side's tiled words.
 _UNKNOWN, _TILED_IN_ITEM, _TILED_IN_TEXT, _FIRST_WORD = range(4)
 

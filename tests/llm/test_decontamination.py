@@ -65,6 +65,13 @@ def test_dropping_keeps_every_clean_row_as_it_is(spark):
     assert rows_of(kept) == rows_of((*row, *CLASHING) for row in CLEAN)
 
 
+def test_an_item_written_without_spaces_is_found_reordered(spark):
+    first, second = "一列火车每小时行驶六十公里", "三小时后它走了多远"
+    rows = [(1, f"请问{second}？已知{first}呢"), (2, "这列火车三小时后到站")]
+    items = benchmark(spark, [(1, f"{first}，{second}？")])
+    assert [row.doc_id for row in drop_contaminated(documents(spark, rows), items).collect()] == [2]
+
+
 def test_empty_tables_on_either_side(spark):
     kept = drop_contaminated(documents(spark, LEAKING), benchmark(spark, []))
     assert kept.count() == len(LEAKING)
