@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.cells import parse_cell
 from stowline.schemas import wholesale
 from stowline.schemas.spec import TableSpec
-from stowline.sources.delimited import CsvFormat, read_csv, write_csv
-from stowline.sources.storage import escape_glob, find_named, require_apart
+from stowline.session import run_together
+from stowline.sources.delimited import CsvFormat, read_back, read_csv, write_csv
+from stowline.sources.storage import find_named, require_apart
 
 PRODUCTS_VIEW = "products"
 ORDER_LINES_VIEW = "orders_details"
@@ -30,7 +33,7 @@ def write_top_products(
     require_apart(spark, data_source, output_uri)
     ranking = best_sellers(*register_exports(spark, data_source, multi_line), limit)
     write_csv(ranking, output_uri, mode="overwrite")
-    return read_csv(spark, escape_glob(output_uri), ranking.schema)
+    return read_back(spark, output_uri, ranking.schema)
 
 
 def register_exports(
@@ -38,8 +41,11 @@ def register_exports(
 ) -> tuple[DataFrame, DataFrame]:
     """Read the product and order-line files, and name them for the session's SQL."""
     product_files = _export(spark, data_source, wholesale.PRODUCTS)
-    products = read_csv(spark, product_files, wholesale.PRODUCT_FILE)
-    lines = read_order_lines(spark, data_source, multi_line)
+    products, lines = run_together(
+        spark,
+        partial(read_csv, spark, product_files, wholesale.PRODUCT_FILE),
+        partial(read_order_lines, spark, data_source, multi_line),
+    )
     products.createOrReplaceTempView(PRODUCTS_VIEW)
     lines.createOrReplaceTempView(ORDER_LINES_VIEW)
     return products, lines

@@ -97,6 +97,13 @@ def write_csv(
     rows.write.mode(mode).options(**csv_format.options).csv(path)
 
 
+def read_back(
+    spark: SparkSession, path: str, schema: str | StructType, csv_format: CsvFormat = STANDARD
+) -> DataFrame:
+    """The folder that :func:`write_csv` has just written, whose records need no checking."""
+    return spark.read.schema(schema).options(**csv_format.options).csv(escape_glob(path))
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -219,11 +226,12 @@ def _records(
         names, options = ["_0"], options | {"sep": "\x1f", "quote": ""}
     reader = spark.read.schema(text_schema([*names, "unfit"])).options(**options)
     text = f"coalesce(unfit, concat_ws({sql_text(csv_format.delimiter)}, {', '.join(names)}))"
-    record = rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
     # Coming out of a generator, a value is not worked out again by the filters that follow.
     records = (
         reader.csv(paths, columnNameOfCorruptRecord="unfit")
-        .selectExpr("_metadata.file_path AS file", f"{record} AS record")
+        .selectExpr("_metadata.file_path AS file", f"{text} AS text")
+        .selectExpr("file", f"{record} AS record")
         .selectExpr("*", f"explode(array({_cells('record', csv_format)})) AS cells")
         .where(f"array_size(cells) > 1 OR {_has_text('record', csv_format)}")
     )

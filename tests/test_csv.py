@@ -11,6 +11,7 @@ from stowline.sources import headers
 from stowline.sources.delimited import (
     MALFORMED,
     CsvFormat,
+    read_back,
     read_csv,
     read_csv_by_header,
     write_csv,
@@ -36,6 +37,7 @@ def test_every_text_survives_a_round_trip(spark, tmp_path, csv_format):
     write_csv(frame_of(spark, schema, rows), path, csv_format=csv_format)
     empty_as_null = [(a or None, b or None) for a, b in rows]
     assert_same_rows(read_csv(spark, path, schema, csv_format), empty_as_null)
+    assert_same_rows(read_back(spark, path, schema, csv_format), empty_as_null)
 
 
 def test_shards_in_nested_folders_are_one_table(spark, tmp_path):
