@@ -3,16 +3,22 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on everything its predecessor kept. All but
 the last return the columns of the documents. The data folder holds ``documents``, the toxicity
 ``labels`` and the ``benchmark``; the tokenizer files lie in the folder ``TOKENIZER_DIR`` names.
+
+    spark-submit --py-files stowline.zip corpus_pipeline.py --data_dir tables/ --output sequences/
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm import decontamination, packing, secret_scan, simhash, toxicity
 from stowline.llm.queries import guessable_words, packing_vocabulary, training_labels
-from stowline.sources.storage import materialize
+from stowline.session import job_session
+from stowline.sources.parquet import write_parquet
+from stowline.sources.storage import exists, materialize
 from stowline.sources.tables import load_table
 
 
@@ -63,3 +69,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Run the stages, and write one Parquet row per training sequence to a new folder."""
+    if exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    return write_parquet(packing.sequences(run(spark, data_dir)), output)
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own."""
+    parser = argparse.ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("--data_dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    with job_session("corpus-pipeline") as spark:
+        written = write_sequences(spark, arguments.data_dir, arguments.output)
+        print(f"{written.count()} sequences written to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
