@@ -49,6 +49,16 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert [doc_id for (doc_id,) in odd] == [None, -(2**63), 0, 1, 4, 4, 5, 2**63 - 1]
 
 
+def test_sequences_go_to_a_new_folder_only(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [(n, prose(n, 200)) for n in range(12)], [], [])
+    output = str(tmp_path / "sequences")
+    written = corpus_pipeline.write_sequences(spark, folder, output).collect()
+    assert sorted(doc_id for row in written for doc_id in row.doc_ids) == list(range(12))
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 2048 for row in written)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, folder, output)
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
     folder = data_folder(spark, tmp_path, [], [], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
