@@ -41,14 +41,27 @@ def packed_pieces(
 def secret_report(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Per document the secrets by rule, and all spans as ``kind:start:end``, without the values."""
+    """Per document the secrets by rule, and all spans as ``kind:start:end``, without the values.
+
+    A rule's span is its whole match. Spans are ordered by start, and then by rule.
+    """
     words = guessable_words(tokenizer_dir)
+    kind_order = F.lit([*secret_scan.RULE_KINDS, secret_scan.COSTLY_KIND])
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        return F.struct(
+            F.coalesce(secret.match_start, secret.start).alias("start"),
+            F.array_position(kind_order, secret.kind).alias("rank"),
+            secret.end.alias("end"),
+            secret.kind.alias("kind"),
+        )
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        ordered = F.sort_array(F.transform(secrets, span))
+        spans = F.transform(ordered, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     return secret_scan.with_secrets(_documents(spark, data_dir), words).select(

@@ -1,13 +1,14 @@
 """The secret scan. Every password, key and address in this file is made up for the tests."""
 
 from functools import cache
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stowline.llm.guess_cost import PART_BITS, Guesser, character_bits
-from stowline.llm.queries import guessable_words
+from stowline.llm.queries import guessable_words, secret_report
 from stowline.llm.secret_scan import find_secrets, mask_secrets, with_secrets
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -94,6 +95,26 @@ def test_odd_rows_are_scanned_whole_and_masked(spark):
     assert rows_of(mask_secrets(mask_secrets(docs))) == expected
 
 
+def test_the_report_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = [
+        (None, ""),
+        (f'\U0001f600 Token = "{HEX}"', "assign:2:35,hex:11:35"),
+        (f"secret:{ACCESS}", "assign:0:27,access:7:27"),
+        (f"{HEX[:-1]}api_key=qwerty", "hex:0:24,assign:23:37"),
+        (f"token: token: qwerty {ACCESS[:-1]} {HEX[:-1]}", ""),
+        ("secret=abcdef!x9Zq", "assign:0:13,guess:7:18"),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    expected = []
+    for doc_id, (_, spans) in enumerate(cases):
+        counts = map(spans.count, ("assign", "access", "hex"))
+        by_rule = spans.partition(",guess")[0]
+        expected.append((doc_id, *counts, sha256(by_rule.encode()).hexdigest(), spans))
+    assert [row[:6] for row in rows_of(secret_report(spark, str(tmp_path)))] == expected
+
+
 def test_no_documents_and_bytes_that_are_not_text(spark):
     assert with_secrets(documents(spark, [])).collect() == []
     broken = spark.sql("SELECT 1 AS doc_id, string(x'FF') || ' token=changeme' AS text")
