@@ -15,8 +15,10 @@ import json
 import logging
 import math
 import re
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ _BUILT_IN = {
 # Digits may be those of any script, and blanks and dashes of any width.
 _BLANK, _DASH = r"\p{Zs}", r"[\p{Pd}\u2212]"
 _SEPARATOR = rf"{_BLANK}?{_DASH}{_BLANK}?|[./]|\)[-{_BLANK}]?|{_BLANK}?\(|{_BLANK}"
-_NEXT_DIGIT = rf"(?:(?:{_SEPARATOR})?\p{{Nd}})"
+_NEXT_DIGIT = rf"(?:\p{{Nd}}|(?:{_SEPARATOR})\p{{Nd}})"
 _SEVEN_DIGITS = rf"(?<!\p{{Nd}})(?:\+?\((?=\+?\p{{Nd}}{{1,6}}\)))?\+?\p{{Nd}}{_NEXT_DIGIT}{{6}}"
 _RUN = f"{_SEVEN_DIGITS}{_NEXT_DIGIT}*+"
 _LIST = rf"(?=[+(\p{{Nd}}]){_RUN}(?:(?i:[,;]? | / | or ){_RUN})*+"
@@ -62,6 +64,9 @@ _CONTEXT_CHARACTERS = 60
 _WORDS_BEFORE, _WORDS_AFTER = 3, 3
 _MAX_FEATURES, _MAX_SHAPES, _LEAST_SUPPORT = 600, 60, 3
 
+# Takes the text before a match, the match, and the text after it.
+_OnMatch = Callable[[Column, Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class PhoneDetector:
@@ -114,25 +119,32 @@ class PhoneDetector:
     ) -> Column:
         """A struct of the ``text`` with each phone number replaced, and their ``count``."""
 
-        def in_list(before: Column, numbers: Column, after: Column) -> Column:
-            context = self._log_odds(_context_features(before, after, F.lit(column_name)))
-
-            def one(_before: Column, number: Column, _after: Column) -> Column:
-                log_odds = context + self._log_odds(_form_features(number))
-                likely = log_odds >= SENSITIVITIES[sensitivity]
-                is_phone = likely | number.rlike(phones.PHONE_IN_TEXT)
-                return F.when(is_phone, _redacted(F.lit(mask), 1)).otherwise(_redacted(number, 0))
+        def judged(context: Column, _before: Column, number: Column, _after: Column) -> Column:
+            log_odds = context + self._log_odds(_form_features(number))
+            likely = log_odds >= SENSITIVITIES[sensitivity]
+            is_phone = likely | number.rlike(phones.PHONE_IN_TEXT)
+            return F.when(is_phone, _redacted(F.lit(mask), 1)).otherwise(_redacted(number, 0))
 
-            return _rewrite(numbers, self._number_pattern(), one)
+        def in_list(before: Column, numbers: Column, after: Column) -> Column:
+            return _once(
+                self._log_odds(_context_features(before, after, F.lit(column_name))),
+                lambda context: _rewrite(numbers, self._number_pattern(), partial(judged, context)),
+            )
 
         has_candidate = text.rlike(rf"\p{{Nd}}{_NEXT_DIGIT}{{6}}")
         return F.when(has_candidate, _rewrite(text, _LIST, in_list)).otherwise(_redacted(text, 0))
 
     def _log_odds(self, features: Column) -> Column:
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
-        return F.aggregate(
-            features, F.lit(0.0), lambda total, one: total + F.zeroifnull(weights[one])
-        )
+        """Spark searches a map key by key, so the weights are dealt over many small ones."""
+        buckets = [{} for _ in range(len(self.weights) + 1)]
+        for name, weight in self.weights.items():
+            buckets[zlib.crc32(name.encode()) % len(buckets)][name] = weight
+        weights = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+
+        def add(total: Column, one: Column) -> Column:
+            return total + F.coalesce(F.get(weights, F.crc32(one) % len(buckets))[one], F.lit(0.0))
+
+        return F.aggregate(features, F.lit(0.0), add)
 
     def _number_pattern(self) -> str:
         """One number of a run. It is divided at a blank only if a known shape lies on one side."""
@@ -178,75 +190,85 @@ def column_examples(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(cells: DataFrame) -> DataFrame:
-    pieces = F.inline(_pieces(F.col("cell"), _LIST)).alias("before", "numbers", "after")
-    return cells.where(F.col("cell").rlike(r"\p{Nd}")).select("*", pieces).dropna(subset="numbers")
+    cell = F.col("cell")
+    found = _once(_gaps(cell, _LIST), lambda gaps: _each_match(cell, _LIST, gaps, F.struct))
+    pieces = F.inline(found).alias("before", "numbers", "after")
+    return cells.where(cell.rlike(r"\p{Nd}")).select("*", pieces)
 
 
 def _examples(found: DataFrame, number: Column, column_name: Column, is_phone: Column) -> DataFrame:
     context = _context_features(F.col("before"), F.col("after"), column_name)
-    features = F.concat(context, _form_features(number))
+    features = F.array_compact(F.concat(context, _form_features(number)))
     return found.select(features.alias("features"), is_phone.alias("is_phone"))
 
 
 def _context_features(before: Column, after: Column, column_name: Column) -> Column:
-    def words(text: Column, side: str) -> Column:
-        found = F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)
-        return F.transform(found, lambda word: F.concat(F.lit(f"{side} "), word))
+    """The nearest cue, or null without one, and the words on both sides."""
+
+    def nearest(words: Column, side: str, count: int) -> Column:
+        return F.transform(F.slice(words, 1, count), lambda word: F.concat(F.lit(f"{side} "), word))
+
+    def features(lead_in: Column) -> Column:
+        announcement = F.when(F.trim(before) == "", F.lower(column_name)).otherwise(lead_in)
+        nearest_cue = (
+            F.when(announcement.rlike(f"(?s)(?:{_PHONE_CUE})(?!.*(?:{_OTHER_CUE}))"), "phone cue")
+            .when(announcement.rlike(_OTHER_CUE), "other cue")
+        )
+        earlier = F.regexp_extract_all(lead_in, F.lit(r"\p{L}++"), 0)
+        later = F.regexp_extract_all(follow_up, F.lit(r"\G[^.!?;\n\p{L}]*+(\p{L}++)"), 1)
+        return F.concat(
+            F.array(nearest_cue),
+            nearest(F.reverse(earlier), "before", _WORDS_BEFORE),
+            nearest(later, "after", _WORDS_AFTER),
+        )
 
-    # The sentence so far. A stop right before the number may end an abbreviation, as in "Tel.".
     recent = F.lower(F.right(before, F.lit(_CONTEXT_CHARACTERS)))
-    lead_in = F.regexp_replace(recent, r"(?s).*[.!?;\n](?=.*\p{L})", "")
-    follow_up = F.regexp_extract(
-        F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS))), r"^[^.!?;\n]*", 0
-    )
-    announcement = F.when(F.trim(before) == "", F.lower(column_name)).otherwise(lead_in)
-    nearest_cue = (
-        F.when(announcement.rlike(f"(?s)(?:{_PHONE_CUE})(?!.*(?:{_OTHER_CUE}))"), "phone cue")
-        .when(announcement.rlike(_OTHER_CUE), "other cue")
-    )
-    return F.concat(
-        F.array_compact(F.array(nearest_cue)),
-        F.slice(F.reverse(words(lead_in, "before")), 1, _WORDS_BEFORE),
-        F.slice(words(follow_up, "after"), 1, _WORDS_AFTER),
-    )
+    follow_up = F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS)))
+    # The sentence so far. A stop right before the number may end an abbreviation, as in "Tel.".
+    return _once(F.regexp_extract(recent, r"(?s)\A(?:.*[.!?;\n](?=.*\p{L}))?(.*)", 1), features)
 
 
 def _form_features(number: Column) -> Column:
-    features = F.array(
+    """What the number looks like. A feature that it lacks is null."""
+    return F.array(
         F.lit("number"),
         F.concat(F.lit("shape "), F.regexp_replace(number, r"\p{Nd}", "9")),
-        F.when(number.rlike(r"\A[+(]"), "dialling prefix"),
+        F.when(number.startswith("+") | number.startswith("("), "dialling prefix"),
         F.when(fully_matches(number, _LOOK_ALIKE), "look-alike"),
     )
-    return F.array_compact(features)
 
 
-def _pieces(text: Column, pattern: str) -> Column:
-    """Each ``match`` with the text ``before`` and ``after`` it, and last the rest without one."""
-    gaps = F.split(text, pattern)
-    return F.arrays_zip(
-        gaps.alias("before"),
-        F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"),
-        F.slice(gaps, 2, F.length(text)).alias("after"),
-    ).cast("array<struct<before string, match string, after string>>")
+def _gaps(text: Column, pattern: str) -> Column:
+    """The text before each match and after the last one; an empty gap may follow.
 
+    ``split`` would compile the pattern anew for every text, at many times the cost of matching.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"((?s:.*?))(?:{pattern}|\z)"), 1)
 
-def _rewrite(
-    text: Column, pattern: str, change: Callable[[Column, Column, Column], Column]
-) -> Column:
+
+def _each_match(text: Column, pattern: str, gaps: Column, use: _OnMatch) -> Column:
+    """What ``use`` makes of each match and the gaps before and after it."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(matches, lambda match, at: use(F.get(gaps, at), match, F.get(gaps, at + 1)))
+
+
+def _rewrite(text: Column, pattern: str, change: _OnMatch) -> Column:
     """The text with each match replaced by the ``text`` that ``change`` gives; counts add up."""
 
-    def rewritten(piece: Column) -> Column:
-        changed = change(piece["before"], piece["match"], piece["after"])
-        return F.array(_redacted(piece["before"], 0), F.when(piece["match"].isNotNull(), changed))
+    def joined(gaps: Column, changed: Column) -> Column:
+        parts = F.zip_with(gaps, changed, lambda gap, one: F.concat_ws("", gap, one["text"]))
+        count = F.aggregate(changed, F.lit(0), lambda total, one: total + one["count"])
+        return _redacted(F.array_join(parts, ""), count)
+
+    def rewritten(gaps: Column) -> Column:
+        return _once(_each_match(text, pattern, gaps, change), partial(joined, gaps))
+
+    return _once(_gaps(text, pattern), rewritten)
 
-    def joined(parts: Column) -> Column:
-        count = F.aggregate(parts["count"], F.lit(0), lambda total, one: total + F.zeroifnull(one))
-        return _redacted(F.array_join(parts["text"], ""), count)
 
-    # The array of one element gives the parts a name, so that they are worked out only once.
-    parts = F.flatten(F.transform(_pieces(text, pattern), rewritten))
-    return F.transform(F.array(parts), joined)[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. An array of one element names the value, so it is worked out only once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _redacted(text: Column, count: Column | int) -> Column:

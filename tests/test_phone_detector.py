@@ -103,6 +103,22 @@ def test_numbers_in_one_run_are_told_apart_by_their_shapes(spark, detectors):
     assert redacted(spark, detectors["by marks"], notes) == ["Call # #", "Call # #, #"]
 
 
+def test_no_pattern_is_compiled_anew_for_each_text(spark):
+    schema = "note string, spans array<struct<start int, length int>>"
+    notes = spark.createDataFrame([("call 555-0142", [(6, 8)])], schema)
+    policy = RedactionPolicy(detector=PhoneDetector(shapes=["999-9999"]))
+    for rows in redact_table(notes, policy), marked_examples(notes, "note", "spans"):
+        assert "split(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_every_weight_of_a_large_detector_is_found_under_its_own_word(spark):
+    words = [first + second for first in "abcdefghéñßж中" for second in "klmnopqrstüяの"]
+    weights = {f"after {word}": (9.0, -9.0)[place % 2] for place, word in enumerate(words)}
+    notes = [f"555-0142 {word}" for word in [*words, "unknown", f". {words[0]}"]]
+    found = redacted(spark, PhoneDetector(weights), notes, "LOW")
+    assert [note for note in found if note not in notes] == [f"# {word}" for word in words[::2]]
+
+
 def test_a_higher_sensitivity_redacts_more(spark):
     notes = ["call us on 040-5550142", "maybe +49 555 0142", "maybe 55501421234", "due 2019-01-19"]
     counts = [
