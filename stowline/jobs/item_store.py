store_load_and_update: scan an updated store once

Symptom: Scanning the store after a large update read the updated items twice and shuffled whole items to return twelve values of each.
Evidence: On 77,805 requests the final scan read 503,814 rows of a table that holds 330,436, and shuffled 60 MB to drop the replaced ones.
Fix: ItemStore.scan and StoredTable.read take the wanted columns, and pick the newest version of those in one pass when the updated keys are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 822 s, shuffle 2.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 3.11 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 344 -> 151 MB; at 6 GB of input CPU 2386 -> 2309 s, shuffle 11.99 -> 4.93 GB, spill 0.48 -> 0.00 GB, read 61.22 -> 18.48 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 1141 -> 470 MB; with hot keys, at 1 GB of input CPU 924 -> 803 s, shuffle 2.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 3.14 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 344 -> 143 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import items
@@ -42,9 +42,12 @@ class ItemStore:
             else:
                 self.items.upsert(clustered(puts, KEY))
 
-    def scan(self) -> DataFrame:
-        """All items: their key, the version of the put that stored them, and the whole ``item``."""
-        return self.items.read()
+    def scan(self, *columns: Column | str) -> DataFrame:
+        """All items: their key, the version of the put that stored them, and the whole ``item``.
+
+        With ``columns``, the key and those expressions are returned, and only they are shuffled.
+        """
+        return self.items.read(*columns)
 
     def lookup(self, clientid: str) -> DataFrame:
         """One client's items. File statistics rule out the row groups of other clients."""

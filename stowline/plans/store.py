@@ -39,8 +39,7 @@ def store_load_and_update(
     store = ItemStore(spark, output or scratch_path(spark, "store"))
     store.apply(requests.where(F.col("batch_id") <= import_until))
     store.apply(requests.where(F.col("batch_id") > import_until))
-    return store.scan().select(
-        *KEY,
+    return store.scan(
         *text_attributes("sku", "category", "colour", "brand", "model", "finish"),
         *number_attributes("qty", "price"),
         text_attribute("size").alias("size_s"),

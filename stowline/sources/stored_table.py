@@ -24,6 +24,7 @@ from stowline.functions.cells import column, equals_any, sql_name
 from stowline.operators.constraints import split_by_key
 from stowline.sources import storage
 from stowline.sources.parquet import clustered
+from stowline.sources.sizing import fits_broadcast
 
 # A stream adds a folder per batch. This many recent ones are rewritten as one.
 FOLDERS_PER_MERGE = 16
@@ -93,10 +94,14 @@ class StoredTable:
         """Whether any write has finished."""
         return self._state() is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, *columns: Column | str) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        With ``columns``, the key and those expressions are returned. They are taken from every
+        version of a row before the newest is picked, so a narrow scan moves little data.
+        """
         state = self._required_state()
-        return self._resolve(state, state.folders)
+        return self._resolve(state, state.folders, columns)
 
     def register(self, name: str) -> StoredTable:
         """Let the session's SQL read the table by a name, which follows this object's writes."""
@@ -230,12 +235,20 @@ class StoredTable:
         self._write(merged, None, state._replace(folders=older), is_upsert, self._divided)
         return self._required_state()
 
-    def _resolve(self, state: _State, folders: Sequence[int]) -> DataFrame:
+    def _resolve(
+        self, state: _State, folders: Sequence[int], columns: Sequence[Column | str] = ()
+    ) -> DataFrame:
         rows = self._scan(state, folders)
+        if columns:
+            rows = rows.select(*state.key, *columns, _WRITE_NUMBER)
         if upserts := [number for number in folders[1:] if number in state.upserts]:
             # Only upserted keys are aggregated; while they are few, the bulk is never shuffled.
             versions = self._scan(state, upserts).groupBy(*state.key)
             newest = versions.agg(F.max(_WRITE_NUMBER).alias("_newest"))
+            if columns and not fits_broadcast(newest):
+                # The join would shuffle every row as well, and read the upserts a second time.
+                # Whole rows keep it, since it lets a filter on any column run before the shuffle.
+                return self._newest(state, rows)
             same_key = [rows[name] == newest[name] for name in state.key]
             is_older = rows[_WRITE_NUMBER] < newest["_newest"]
             rows = rows.join(newest, [*same_key, is_older], "left_anti")

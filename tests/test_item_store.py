@@ -1,20 +1,30 @@
 """The keyed store on disk. Clients, orders and broken requests are made up for these tests."""
 
 import json
+import re
 
 import pytest
 
-from stowline.functions.attributes import text_attribute
+from stowline.functions.attributes import number_attributes, text_attribute, text_attributes
 from stowline.jobs.item_store import ItemStore
 from stowline.operators import items
-from stowline.plans.store import store_scan_one_item
+from stowline.plans.store import store_load_and_update, store_scan_one_item
 from stowline.plans.store_sql import TYPED_ITEMS
 from stowline.plans.stored import store_request_export
 from stowline.schemas.feeds import WRITE_REQUESTS
 from stowline.schemas.shop import PRODUCTS
 from stowline.sources.stored_table import StoredTable
 from tests.crashes import Crash, crash_at_write
-from tests.support import frame_of, physical_plan, rows_of, run_sql, table_rows
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    frame_of,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    table_rows,
+)
 
 
 def put(client, created, **attributes):
@@ -45,6 +55,13 @@ def other_attributes(stored):
     }
 
 
+def assert_one_scan_and_no_item_shuffled(frame):
+    plan = physical_plan(frame)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert plan.count(") Scan parquet") == len(shuffled) == 1
+    assert "item#" not in shuffled[0]
+
+
 def test_the_last_put_is_the_whole_item_in_any_order_of_arrival(spark, store):
     for arrival in (UPDATE, LATE, UPDATE):
         store.apply(frame_of(spark, WRITE_REQUESTS, [arrival]))
@@ -58,6 +75,25 @@ def test_the_last_put_is_the_whole_item_in_any_order_of_arrival(spark, store):
     assert scans and all("EqualTo(clientid,b)" in scan for scan in scans)
 
 
+def test_an_updated_store_is_scanned_once(spark, awkward_dir, large_table_plans):
+    typed = store_load_and_update(spark, awkward_dir)
+    assert_one_scan_and_no_item_shuffled(typed)
+    assert_matches_sql(typed, TYPED_ITEMS, awkward_dir)
+
+
+@pytest.mark.parametrize(("options", "method"), [({}, "Broadcast"), (AS_IF_LARGE, "Window")])
+def test_a_narrow_scan_shows_nothing_of_a_replaced_item(spark, store, options, method):
+    odd = request(put("b", "1", colour={"S": ""}, size={"N": "x"}), put(None, "1"), None)
+    for arrivals in ([UPDATE, UPDATE], [], [(6, odd), (7, None)]):
+        store.apply(frame_of(spark, WRITE_REQUESTS, arrivals))
+    wanted = [*text_attributes("colour"), *number_attributes("size")]
+    with settings(spark, options):
+        narrow = store.scan(*wanted)
+        assert method in physical_plan(narrow)
+        assert rows_of(narrow) == [("a", "1", "Blue", None), ("b", "1", "", None)]
+        assert rows_of(narrow) == rows_of(store.scan().select(*items.KEY, *wanted))
+
+
 def test_a_stop_during_an_update_loses_nothing(spark, store, tmp_path):
     before, update = other_attributes(store.scan()), frame_of(spark, WRITE_REQUESTS, [UPDATE])
     with pytest.raises(Crash), crash_at_write(tmp_path, 2, finished=False):
