store_stream_upsert: read the items of later batches once

Symptom: From the second micro-batch on, the result read all upserted items twice and shuffled whole items to return three attributes.
Evidence: With 77,805 requests arriving in four micro-batches, the final scan read 594,294 rows of a table that holds 339,082, and shuffled 69.5 MB.
Fix: The report names its columns to the store's scan, which takes them first and picks the newest version in one pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 617 -> 692 s, shuffle 1.30 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 2.92 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 352 -> 151 MB; at 6 GB of input CPU 1833 -> 1942 s, shuffle 7.54 -> 4.20 GB, spill 3.14 -> 0.00 GB, read 36.09 -> 17.09 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 617 -> 686 s, shuffle 1.30 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 2.92 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 352 -> 151 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.attributes import number_attributes, text_attributes
+from stowline.jobs.item_store import ItemStore
 from stowline.operators import items
 from stowline.schemas import feeds
 from stowline.sources.storage import scratch_path
@@ -69,8 +70,9 @@ def stream_hot_keys_approx(
 def store_stream_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The store's items, each with the put that stored it, from requests in any order."""
     requests = stream_files(spark, table_path(data_dir, "store_batches"), feeds.WRITE_REQUESTS)
-    return deliveries.follow_requests(requests, _folder(spark, output)).select(
-        *items.KEY,
+    folder = _folder(spark, output)
+    deliveries.follow_requests(requests, folder)
+    return ItemStore(spark, folder).scan(
         *items.VERSION,
         *text_attributes("category", "colour"),
         *number_attributes("qty"),

@@ -11,6 +11,7 @@ from stowline.operators import items
 from stowline.plans.store import store_load_and_update, store_scan_one_item
 from stowline.plans.store_sql import TYPED_ITEMS
 from stowline.plans.stored import store_request_export
+from stowline.plans.streams import store_stream_upsert
 from stowline.schemas.feeds import WRITE_REQUESTS
 from stowline.schemas.shop import PRODUCTS
 from stowline.sources.stored_table import StoredTable
@@ -81,6 +82,20 @@ def test_an_updated_store_is_scanned_once(spark, awkward_dir, large_table_plans)
     assert_matches_sql(typed, TYPED_ITEMS, awkward_dir)
 
 
+def test_a_store_that_follows_a_stream_is_scanned_once(spark, tmp_path, large_table_plans):
+    odd = [(6, request(put(None, "1"), None)), (7, None), (8, request())]
+    for delivery in ([IMPORT], [UPDATE, *odd], [LATE, UPDATE]):
+        requests = frame_of(spark, WRITE_REQUESTS, delivery)
+        requests.write.parquet(str(tmp_path / "store_batches.parquet"), "append")
+        stored = store_stream_upsert(spark, str(tmp_path), str(tmp_path / "store"))
+    assert_one_scan_and_no_item_shuffled(stored)
+    assert rows_of(stored) == [
+        ("a", "1", 5, 2, None, "Blue", None),
+        ("a", "2", 3, 2, None, None, None),
+        ("b", "1", 1, 2, None, None, None),
+    ]
+
+
 @pytest.mark.parametrize(("options", "method"), [({}, "Broadcast"), (AS_IF_LARGE, "Window")])
 def test_a_narrow_scan_shows_nothing_of_a_replaced_item(spark, store, options, method):
     odd = request(put("b", "1", colour={"S": ""}, size={"N": "x"}), put(None, "1"), None)
