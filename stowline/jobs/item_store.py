store_load_and_update: skip stored items that cannot beat the update

Symptom: Every update read all stored keys and joined its items to them, even when all its requests came after everything stored.
Evidence: On 77,805 requests that comparison read 157,058 stored rows, passed over the cached puts three times and shuffled 43 MB, and it rejected no put.
Fix: The lookup asks only for items from the update's first batch id on, which file statistics answer; if there are none, the puts are written without a join, in files that follow their size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 822 s, shuffle 2.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 3.11 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 344 -> 151 MB; at 6 GB of input CPU 2386 -> 2309 s, shuffle 11.99 -> 4.93 GB, spill 0.48 -> 0.00 GB, read 61.22 -> 18.48 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 1141 -> 470 MB; with hot keys, at 1 GB of input CPU 924 -> 803 s, shuffle 2.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 3.14 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 344 -> 143 MB.

@@ -13,6 +13,7 @@ from stowline.operators.items import KEY, VERSION
 from stowline.operators.keyed import newer_than
 from stowline.operators.ordering import with_position
 from stowline.sources.parquet import clustered
+from stowline.sources.sizing import advised_partitions, shuffle_width
 from stowline.sources.storage import cached, escape_glob, subpath
 from stowline.sources.stored_table import StoredTable
 
@@ -29,15 +30,19 @@ class ItemStore:
         """Insert or replace whole items from requests with a ``batch_id`` and a JSON ``body``.
 
         A put counts only if it comes after the stored one, so requests may be applied late, in
-        any order and more than once. Only the winning puts are written, in key order, and only the
-        keys and versions of stored items are read.
+        any order and more than once. Only the winning puts are written, in key order. Of the stored
+        items only keys and versions are read, and none if the requests come after all of them.
         """
         entries = items.without_replaced_puts(items.read_entries(requests, self.name))
         with cached(entries):
             self.refused.upsert(items.refused_entries(entries).hint("rebalance"))
             puts = entries.where(F.col("refusal").isNull()).select(*KEY, *VERSION, "item")
             if self.items.exists():
-                winners = newer_than(puts, self.items.lookup(puts), KEY, VERSION)
+                rivals = self.items.lookup(puts, where=_since_first_request(puts))
+                # Spark does not merge small cached partitions, and each would become a file.
+                if (files := advised_partitions(entries)) < shuffle_width(entries.sparkSession):
+                    puts = puts.coalesce(files)
+                winners = newer_than(puts, rivals, KEY, VERSION)
                 self.items.upsert(winners.sortWithinPartitions(*KEY))
             else:
                 self.items.upsert(clustered(puts, KEY))
@@ -69,3 +74,14 @@ def read_request_files(spark: SparkSession, paths: Sequence[str], first_id: int
     )
     numbered = with_position(reduce(DataFrame.union, files), ["listed", "file_path"], "place")
     return numbered.select((F.col("place") + first_id - 1).alias("batch_id"), "body")
+
+
+def _since_first_request(puts: DataFrame) -> Column:
+    """Whether a stored item is recent enough to prevail over any of the puts.
+
+    The condition names a value, so file statistics rule out the row groups of earlier requests.
+    """
+    first = puts.select("batch_id").orderBy(F.asc_nulls_first("batch_id")).first()
+    if first is None or first.batch_id is None:
+        return F.lit(True)
+    return F.col("batch_id") >= first.batch_id

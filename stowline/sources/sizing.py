@@ -16,6 +16,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def advised_partitions(rows: DataFrame) -> int:
+    """How many partitions of ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` the rows fill."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return 1 + estimated_bytes(rows) // size
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,6 +25,7 @@ from stowline.operators.constraints import split_by_key
 from stowline.sources import storage
 from stowline.sources.parquet import clustered
 from stowline.sources.sizing import fits_broadcast
+from stowline.sources.tables import no_rows
 
 # A stream adds a folder per batch. This many recent ones are rewritten as one.
 FOLDERS_PER_MERGE = 16
@@ -109,13 +110,23 @@ class StoredTable:
         self._refresh_view()
         return self
 
-    def lookup(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def lookup(
+        self, rows: DataFrame, on: Sequence[str] = (), where: Column | None = None
+    ) -> DataFrame:
         """The stored rows that match ``rows`` in the key, or in its leading columns ``on``.
 
         The wanted values are named to the scan, which skips the subfolders, files and pages without
         them. Versions are compared for the matching keys only.
+
+        ``where`` narrows the scan further, and if no stored row meets it, nothing is joined. It
+        must hold for a key's newest version whenever it holds for an older one.
         """
         state, key = self._required_state(), self._required_key()
+        if where is not None:
+            # Unlike isEmpty(), first() opens no further files once it has found a row.
+            found = self._scan(state, state.folders).where(where).select(_WRITE_NUMBER).first()
+            if found is None:
+                return no_rows(self.spark, StructType.fromJson(state.schema))
         wanted, first = rows.select(*(on or key)), F.col(key[0])
         lowest = wanted.select(first).dropna().distinct().orderBy(first)
         values = [value for (value,) in lowest.take(MAX_NAMED_VALUES + 1)]
@@ -123,6 +134,8 @@ class StoredTable:
             stored = self._scan(state, state.folders, values).where(equals_any(first, values))
         else:
             stored = self._scan(state, state.folders).where(first >= F.lit(values[0]))
+        if where is not None:
+            stored = stored.where(where)
         return self._newest(state, stored.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def read_parts(self, values: range, where: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from stowline.functions.attributes import number_attributes, text_attribute, text_attributes
@@ -20,9 +21,11 @@ from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     frame_of,
+    parquet_files,
     physical_plan,
     rows_of,
     run_sql,
+    scanned_rows,
     settings,
     table_rows,
 )
@@ -49,6 +52,19 @@ def store(spark, tmp_path):
     return created
 
 
+@pytest.fixture
+def upserted(store, monkeypatch):
+    """The frames that are written to the store's items from now on."""
+    frames, upsert = [], store.items.upsert
+
+    def recorded(rows):
+        frames.append(rows)
+        return upsert(rows)
+
+    monkeypatch.setattr(store.items, "upsert", recorded)
+    return frames
+
+
 def other_attributes(stored):
     return {
         (row.clientid, row.created): {k: v for k, v in row.item.items() if k not in items.KEY}
@@ -109,6 +125,46 @@ def test_a_narrow_scan_shows_nothing_of_a_replaced_item(spark, store, options, m
         assert rows_of(narrow) == rows_of(store.scan().select(*items.KEY, *wanted))
 
 
+def test_an_update_reads_only_items_that_could_prevail(spark, store, upserted, large_table_plans):
+    for arrival in (UPDATE, LATE):
+        store.apply(frame_of(spark, WRITE_REQUESTS, [arrival]))
+    in_order, late = upserted
+    assert "Join" not in physical_plan(in_order)
+    assert (scanned_rows(in_order), scanned_rows(late)) == (0, 1)
+
+
+@pytest.mark.parametrize(("advised", "files"), [("64MB", 1), ("1k", 8)])
+def test_the_files_of_an_update_follow_its_size(spark, store, tmp_path, advised, files):
+    keys = [(f"client-{number:03d}", "1") for number in range(200)]
+    update = frame_of(spark, WRITE_REQUESTS, [(2, request(*(put(*key) for key in keys)))])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": advised}):
+        store.apply(update)
+    written = parquet_files(tmp_path / "items" / "0000000002")
+    clients = [pq.read_table(file)["clientid"].to_pylist() for file in written]
+    assert len(clients) == files and sum(map(len, clients)) == len(keys)
+    assert all(in_file == sorted(in_file) for in_file in clients)
+
+
+def test_requests_without_an_id_or_with_a_used_one_keep_their_rank(spark, store):
+    def red(client):
+        return put(client, "1", colour={"S": "Red"})
+
+    for arrivals in (
+        [(None, request(red("b"), red("c"), red("d"))), (9, request(red("e")))],
+        [(9, request(put("e", "1")))],
+        [(1, request(put("c", "1"), put("a", "1")))],
+        [],
+    ):
+        store.apply(frame_of(spark, WRITE_REQUESTS, arrivals))
+    assert rows_of(store.scan().select("clientid", *items.VERSION, text_attribute("colour"))) == [
+        ("a", 1, 2, None),
+        ("b", 1, 2, None),
+        ("c", 1, 1, None),
+        ("d", None, 3, "Red"),
+        ("e", 9, 1, "Red"),
+    ]
+
+
 def test_a_stop_during_an_update_loses_nothing(spark, store, tmp_path):
     before, update = other_attributes(store.scan()), frame_of(spark, WRITE_REQUESTS, [UPDATE])
     with pytest.raises(Crash), crash_at_write(tmp_path, 2, finished=False):
