store_client_lookup: shuffle and cache items as JSON text

Symptom: Storing the items shuffles them twice and passes over their cache three times, at many times the size of the requests.
Evidence: 77,805 requests with 97 million characters of JSON made a 271 MB cache, since every attribute is a map of its own; no step before the write looks into an item.
Fix: ItemStore.apply carries each item as JSON text and turns only the rows that it writes back into maps; the stored tables are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 275 -> 373 s, shuffle 1.30 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 2.76 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 352 -> 151 MB; at 6 GB of input CPU 964 -> 1119 s, shuffle 7.54 -> 4.20 GB, spill 3.14 -> 0.00 GB, read 35.74 -> 16.14 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 380 -> 417 s, shuffle 1.30 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 2.76 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 352 -> 151 MB.

@@ -33,19 +33,22 @@ class ItemStore:
         any order and more than once. Only the winning puts are written, in key order. Of the stored
         items only keys and versions are read, and none if the requests come after all of them.
         """
-        entries = items.without_replaced_puts(items.read_entries(requests, self.name))
+        # Nothing looks into an item until it is written, so it is shuffled and cached as text.
+        entries = items.with_item_as_text(items.read_entries(requests, self.name))
+        entries = items.without_replaced_puts(entries)
         with cached(entries):
-            self.refused.upsert(items.refused_entries(entries).hint("rebalance"))
+            refused = items.refused_entries(items.with_item_as_map(entries))
+            self.refused.upsert(refused.hint("rebalance"))
             puts = entries.where(F.col("refusal").isNull()).select(*KEY, *VERSION, "item")
             if self.items.exists():
                 rivals = self.items.lookup(puts, where=_since_first_request(puts))
                 # Spark does not merge small cached partitions, and each would become a file.
                 if (files := advised_partitions(entries)) < shuffle_width(entries.sparkSession):
                     puts = puts.coalesce(files)
-                winners = newer_than(puts, rivals, KEY, VERSION)
-                self.items.upsert(winners.sortWithinPartitions(*KEY))
+                winners = newer_than(puts, rivals, KEY, VERSION).sortWithinPartitions(*KEY)
             else:
-                self.items.upsert(clustered(puts, KEY))
+                winners = clustered(puts, KEY)
+            self.items.upsert(items.with_item_as_map(winners))
 
     def scan(self, *columns: Column | str) -> DataFrame:
         """All items: their key, the version of the put that stored them, and the whole ``item``.

@@ -36,6 +36,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A nested value is kept as one text, which may be longer than any text in its request.
+_LOSSLESS_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 def read_entries(requests: DataFrame, store_name: str = STORE_NAME) -> DataFrame:
@@ -91,6 +93,16 @@ def refused_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def with_item_as_text(rows: DataFrame) -> DataFrame:
+    """The rows with their ``item`` as JSON, which is far smaller than a map for each attribute."""
+    return rows.withColumn("item", F.to_json("item"))
+
+
+def with_item_as_map(rows: DataFrame) -> DataFrame:
+    """The rows as they were before :func:`with_item_as_text`."""
+    return rows.withColumn("item", F.from_json("item", ITEM_TYPE, _LOSSLESS_JSON))
+
+
 def put_outcomes(entries: DataFrame) -> DataFrame:
     """Whether each entry was "inserted", "replaced", "unchanged" or "refused".
 

@@ -2,11 +2,13 @@
 
 import json
 import re
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 
 from stowline.functions.attributes import number_attributes, text_attribute, text_attributes
+from stowline.jobs import item_store
 from stowline.jobs.item_store import ItemStore
 from stowline.operators import items
 from stowline.plans.store import store_load_and_update, store_scan_one_item
@@ -15,6 +17,8 @@ from stowline.plans.stored import store_request_export
 from stowline.plans.streams import store_stream_upsert
 from stowline.schemas.feeds import WRITE_REQUESTS
 from stowline.schemas.shop import PRODUCTS
+from stowline.sources.sizing import estimated_bytes
+from stowline.sources.storage import cached
 from stowline.sources.stored_table import StoredTable
 from tests.crashes import Crash, crash_at_write
 from tests.support import (
@@ -165,6 +169,53 @@ def test_requests_without_an_id_or_with_a_used_one_keep_their_rank(spark, store)
     ]
 
 
+def test_puts_take_little_more_memory_than_their_request(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    @contextmanager
+    def weighed(rows):
+        with cached(rows):
+            yield rows
+            sizes.append(estimated_bytes(rows))
+
+    monkeypatch.setattr(item_store, "cached", weighed)
+    attributes = {name: {"S": "plain"} for name in ("sku", "category", "colour", "brand")}
+    body = request(*(put(f"client-{number}", "1", **attributes) for number in range(100)))
+    ItemStore(spark, str(tmp_path)).apply(frame_of(spark, WRITE_REQUESTS, [(1, body)]))
+    assert len(body) / 2 < sum(sizes) < 2 * len(body)
+
+
+def test_odd_items_are_stored_and_refused_just_as_they_were_read(spark, tmp_path):
+    odd = {
+        "": {"S": ""},
+        "note": {"S": 'a "b" \\ \n \x00 \ud800 😀'},
+        "qty": {"N": 1.5},
+        "absent": None,
+        "untagged": {},
+        "blank": {"S": None},
+        "sizes": {"L": [{"N": "1"}, None]},
+        "both": {"S": "first", "again": "second"},
+    }
+    store, as_text = ItemStore(spark, str(tmp_path)), ["clientid", "to_json(item)"]
+    for number, extra in enumerate([{}, {"colour": {"S": {"x": 1}}, "price": 3}]):
+        entries = put(str(number), "1", **odd, **extra), put("", "1", **odd), {"PutRequest": {}}
+        body = request(*entries).replace('"again"', '"N"' if extra else '"S"')
+        requests = frame_of(spark, WRITE_REQUESTS, [(number, body)] * 2)
+        store.apply(requests)
+        read, own = items.read_entries(requests), f"batch_id = {number}"
+        stored = rows_of(store.lookup(str(number)).selectExpr(*as_text))
+        assert len(stored) == 1 and stored == rows_of(items.winning_puts(read).selectExpr(*as_text))
+        refused = rows_of(store.refused.read().where(own))
+        assert len(refused) == 2 and refused == rows_of(items.refused_entries(read).distinct())
+
+
+def test_a_very_long_nested_value_is_stored_whole(spark, store):
+    values = ["x" * 1000] * 21_000
+    body = request(put("c", "1", notes={"L": values}))
+    store.apply(frame_of(spark, WRITE_REQUESTS, [(2, body)]))
+    assert json.loads(store.lookup("c").first().item["notes"]["L"]) == values
+
+
 def test_a_stop_during_an_update_loses_nothing(spark, store, tmp_path):
     before, update = other_attributes(store.scan()), frame_of(spark, WRITE_REQUESTS, [UPDATE])
     with pytest.raises(Crash), crash_at_write(tmp_path, 2, finished=False):
